@@ -1,0 +1,66 @@
+"""A stored trending table with one current row per country, video and day."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trendlearn.operators.trending import dated, having
+from trendlearn.sources.versioned import VersionedTable
+
+DAILY_KEY = ("country", "video_id", "trending_day")
+DAILY_SCHEMA = (
+    "country string, video_id string, trending_day date, "
+    "category string, views bigint, received_at timestamp"
+)
+
+
+def daily_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Open the table at ``path``; read its current rows with ``partitions()``."""
+    return VersionedTable(spark, path, DAILY_SCHEMA)
+
+
+def merge_delivery(table: VersionedTable, delivery: DataFrame) -> None:
+    """Insert the new keys of a delivery of raw trending rows, and update the known ones.
+
+    The row received last wins; ties go to the higher views, then the later category. As that is a
+    maximum, deliveries may come in any order or twice. Only the weeks that the delivery touches are
+    read and written again, and they become visible together or not at all.
+    """
+    arrivals = dated(having(delivery, "country", "video_id")).select(
+        "country",
+        "video_id",
+        F.col("day").alias("trending_day"),
+        "category",
+        "views",
+        "received_at",
+    )
+    weeks = {week for (week,) in arrivals.select(_week()).distinct().collect()}
+    if not weeks:
+        return
+    merged = _newest_rows(table.partitions(weeks).unionByName(arrivals))
+    # Rebalancing gathers each week into few files, yet splits a large week over many tasks.
+    by_week = merged.withColumn("week", _week()).hint("rebalance", "week")
+    table.commit(by_week, table.last_version() + 1, partition_by="week")
+
+
+def backfill(table: VersionedTable, history: DataFrame, deliveries: int) -> None:
+    """Merge a history in steps that cover equal spans of ``received_at``, oldest first.
+
+    A failure then costs one step, not the whole history. Rows without a time go with the first.
+    """
+    received = F.unix_seconds("received_at")
+    first, last = history.agg(F.min(received), F.max(received)).fillna(0).first()
+    step = F.width_bucket(received, F.lit(first), F.lit(last + 1), deliveries)
+    for number in range(1, deliveries + 1):
+        merge_delivery(table, history.where(F.coalesce(step, F.lit(1)) == number))
+
+
+def _week() -> Column:
+    return F.trunc("trending_day", "week").cast("string")
+
+
+def _newest_rows(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy("video_id", "country", "trending_day")
+        .agg(F.max(F.struct("received_at", "views", "category")).alias("newest"))
+        .select(*DAILY_KEY, "newest.category", "newest.views", "newest.received_at")
+    )
