@@ -10,5 +10,9 @@ LOGISTIC_DIMENSION = 128
 LOGISTIC_ITERATIONS = 100
 SMOOTHING = 1.0
 
+# The grid that studies of the dimension and of the number of neighbours run over.
+STUDIED_DIMENSIONS = (8, 16, 50)
+STUDIED_KS = (1, 3, 5)
+
 # The customary sizes of the two sets, for runs that are to be compared with published ones.
 EXAMPLE_LIMITS = {"train": 60_000, "test": 10_000}

@@ -86,6 +86,8 @@ class CloserCount:
 
     def _count(self, vectors: np.ndarray, limits: np.ndarray, lower_ids: np.ndarray) -> np.ndarray:
         closer = np.zeros(len(vectors), np.int64)
+        if not len(self._ids):
+            return closer
         margin, tiles = self._points.estimate(vectors)
         for part, tile in tiles:
             query, point, squared = entries_within(tile, part.start, limits + margin)

@@ -46,7 +46,7 @@ class PointSet:
 
     def __init__(self, points: np.ndarray):
         self.points = points
-        self._origin = points.mean(axis=0)
+        self._origin = points.sum(axis=0) / max(len(points), 1)
         self._factors: dict[type, np.ndarray] = {}
 
     def measure(self, queries: np.ndarray, query: np.ndarray, point: np.ndarray) -> np.ndarray:

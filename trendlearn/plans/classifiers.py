@@ -1,19 +1,17 @@
-"""Naive Bayes and logistic regression on the digit tables, and the comparison of all classifiers."""
+"""Naive Bayes and logistic regression on the digit tables, and all classifiers compared."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlearn.digits import LOGISTIC_DIMENSION, LOGISTIC_ITERATIONS
-from trendlearn.jobs import costs, sweeps
+from trendlearn.digits import LOGISTIC_DIMENSION, LOGISTIC_ITERATIONS, STUDIED_DIMENSIONS
+from trendlearn.jobs import costs, sweeps, tables
 from trendlearn.jobs.output import JobOutput
 from trendlearn.models import naive_bayes
-from trendlearn.models.logistic import ReducedLogisticModel, fit_logistic, fit_reduced_logistic
+from trendlearn.models.logistic import fit_logistic, fit_reduced_logistic
 from trendlearn.models.pca import fit_components
-from trendlearn.operators.examples import complete_examples
-from trendlearn.plans.components import STUDIED_DIMENSIONS
-from trendlearn.plans.inputs import EXAMPLES_SQL, read_test, read_train
-from trendlearn.sources.tables import read_table
+from trendlearn.plans.inputs import EXAMPLES_SQL
+from trendlearn.sources.tables import read_test, read_train
 from trendlearn.workspace import scratch_path
 
 STUDIED_SMOOTHINGS = (1, 100, 10_000, 1_000_000)
@@ -97,15 +95,9 @@ def logistic_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of each digit for every complete test image, from a model in storage."""
-    train = read_train(spark, data_dir)
-    components = fit_components(train, LOGISTIC_DIMENSION)
-    classifier = fit_reduced_logistic(train, components).classifier
     model_path = scratch_path(spark, "logistic-model")
-    ReducedLogisticModel(components, classifier).save(spark, model_path)
-
-    incoming = complete_examples(read_table(spark, data_dir, "digit_test").drop("label"))
-    loaded = ReducedLogisticModel.load(spark, model_path).on_pixels()
-    return loaded.probabilities(incoming).withColumnRenamed("class", "digit")
+    tables.train_logistic_model(spark, data_dir, model_path)
+    return tables.class_probabilities(spark, data_dir, model_path)
 
 
 def logistic_dimension_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,21 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlearn.digits import EXAMPLE_LIMITS, KNN_DIMENSION, PIXELS
+from trendlearn.digits import EXAMPLE_LIMITS, KNN_DIMENSION, PIXELS, STUDIED_DIMENSIONS
 from trendlearn.models.pca import fit_components, sketch_components
 from trendlearn.operators import examples
-from trendlearn.plans.inputs import (
-    EXAMPLES_SQL,
-    IMAGES_SQL,
-    IS_COMPLETE_SQL,
-    read_images,
-    read_test,
-    read_train,
-)
+from trendlearn.plans.inputs import EXAMPLES_SQL, IMAGES_SQL, IS_COMPLETE_SQL, read_images
+from trendlearn.sources.tables import read_test, read_train
 from trendlearn.workspace import scratch_path
 
-STUDIED_DIMENSIONS = (8, 16, 50)
-
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of both sets with their counts and shares, which shows imbalance and strays."""

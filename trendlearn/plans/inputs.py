@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlearn.operators import examples, trending
+from trendlearn.operators import trending
 from trendlearn.operators.distribution import union_all
 from trendlearn.sources.lines import DATASETS
 from trendlearn.sources.tables import read_table
@@ -24,16 +24,6 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending.observations(read_videos(spark, data_dir))
 
 
-def read_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the usable training images."""
-    return examples.usable_examples(read_table(spark, data_dir, "digit_train"))
-
-
-def read_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the usable test images."""
-    return examples.usable_examples(read_table(spark, data_dir, "digit_test"))
-
-
 def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all training and test images, unchecked, told apart by ``dataset``."""
     return union_all(

@@ -6,17 +6,14 @@ Unless a query says otherwise, distances are taken in the 50 leading components
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlearn.digits import KNN_DIMENSION, NEIGHBORS, PIXELS
+from trendlearn.digits import KNN_DIMENSION, NEIGHBORS, PIXELS, STUDIED_DIMENSIONS, STUDIED_KS
 from trendlearn.jobs import costs, sweeps
 from trendlearn.models import neighbors
 from trendlearn.models.classifiers import train_knn
 from trendlearn.models.neighbor_index import IndexLimits, NeighborIndex, build_index
 from trendlearn.models.pca import fit_components
-from trendlearn.plans.components import STUDIED_DIMENSIONS
-from trendlearn.plans.inputs import read_test, read_train
-from trendlearn.sources.tables import read_table
+from trendlearn.sources.tables import read_table, read_test, read_train
 
-STUDIED_KS = (1, 3, 5)
 COSTED_DIMENSIONS = (16, 50)
 COSTED_KS = (1, 5)
 

@@ -1,4 +1,4 @@
-"""Single steps of the jobs as queries of their own, for tracing a surprising result to its cause."""
+"""Single steps of the jobs as queries of their own, to trace a surprising result to its cause."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from trendlearn.plans.overlap import CATEGORY_OVERLAP_SQL, SHARED_VIDEOS_SQL
 from trendlearn.plans.trending_files import PARSED_LINES_SQL
 from trendlearn.sources import matrix_csv, quarantine
 from trendlearn.sources.lines import LINE_KEY
-from trendlearn.sources.tables import read_table
+from trendlearn.sources.tables import read_table, read_test, read_train
 from trendlearn.sources.trending_csv import parse_trending_lines
 
 KEY_FIELDS = ("video_id", "trending_date", "category", "country")
@@ -232,8 +232,8 @@ ENGAGEMENT_VECTORS_SQL = """
 
 def clamped_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test images as naive Bayes sees them: 50 coordinates, the negative ones set to 0."""
-    components = fit_components(inputs.read_train(spark, data_dir), KNN_DIMENSION)
-    projected = components.project(inputs.read_test(spark, data_dir))
+    components = fit_components(read_train(spark, data_dir), KNN_DIMENSION)
+    projected = components.project(read_test(spark, data_dir))
     return projected.withColumn("features", vectors.clamp_negative(F.col("features")))
 
 
@@ -241,14 +241,14 @@ def class_mean_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each test image lies from the mean training image of its own digit."""
     by_feature = F.struct("feature", (F.col("total") / F.col("n")).alias("mean"))
     means = (
-        class_totals(inputs.read_train(spark, data_dir))
+        class_totals(read_train(spark, data_dir))
         .groupBy("label")
         .agg(F.sort_array(F.collect_list(by_feature))["mean"].alias("mean"))
     )
     distance = vectors.euclidean_distance(F.col("features"), F.col("mean"))
     # Usable labels are 0 to 9, so there are at most ten means to broadcast.
     return (
-        inputs.read_test(spark, data_dir)
+        read_test(spark, data_dir)
         .join(F.broadcast(means), "label")
         .select("sample_id", "label", distance.alias("distance"))
     )

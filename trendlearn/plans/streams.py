@@ -2,21 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlearn.models.classifiers import train_knn
+from trendlearn.jobs.tables import run_stream
 from trendlearn.plans.classifiers import BAYES_PARAMETERS_SQL
 from trendlearn.plans.growth import VIEW_GROWTH_SQL
-from trendlearn.plans.inputs import SIGHTINGS_SQL, read_train
+from trendlearn.plans.inputs import SIGHTINGS_SQL
 from trendlearn.plans.overlap import CATEGORY_OVERLAP_SQL
 from trendlearn.plans.trending_files import PARSED_LINES_SQL
-from trendlearn.sources.tables import read_table, stream_table
-from trendlearn.streaming import learning, trending
 from trendlearn.workspace import scratch_path
 
 
 def stream_trending_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: how many arriving lines were headers, loaded or rejected, and the days loaded."""
-    lines = stream_table(spark, data_dir, "trending_lines")
-    return trending.ingest_lines(lines, scratch_path(spark, "ingest")).final()
+    return run_stream(spark, "ingest", data_dir, scratch_path(spark, "live-ingest"))
 
 
 STREAM_TRENDING_INGEST_SQL = f"""
@@ -32,8 +29,7 @@ STREAM_TRENDING_INGEST_SQL = f"""
 
 def stream_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlap of GB with the US per category, kept current as rows arrive."""
-    videos = stream_table(spark, data_dir, "trending_videos")
-    return trending.track_category_overlap(videos, scratch_path(spark, "live-overlap")).final()
+    return run_stream(spark, "overlap", data_dir, scratch_path(spark, "live-overlap"))
 
 
 STREAM_CATEGORY_OVERLAP_SQL = CATEGORY_OVERLAP_SQL
@@ -41,8 +37,7 @@ STREAM_CATEGORY_OVERLAP_SQL = CATEGORY_OVERLAP_SQL
 
 def stream_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos with tenfold growth, kept current and corrected when earlier days come late."""
-    videos = stream_table(spark, data_dir, "trending_videos")
-    return trending.track_view_growth(videos, scratch_path(spark, "live-growth")).final()
+    return run_stream(spark, "growth", data_dir, scratch_path(spark, "live-growth"))
 
 
 STREAM_VIEW_GROWTH_SQL = f"SELECT * EXCLUDE (rank) FROM ({VIEW_GROWTH_SQL})"
@@ -50,8 +45,7 @@ STREAM_VIEW_GROWTH_SQL = f"SELECT * EXCLUDE (rank) FROM ({VIEW_GROWTH_SQL})"
 
 def stream_weekly_category_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and distinct videos per week, country and category, kept current."""
-    videos = stream_table(spark, data_dir, "trending_videos")
-    return trending.track_weekly_videos(videos, scratch_path(spark, "live-weeks")).final()
+    return run_stream(spark, "weekly", data_dir, scratch_path(spark, "live-weeks"))
 
 
 STREAM_WEEKLY_CATEGORY_VIDEOS_SQL = f"""
@@ -64,15 +58,12 @@ STREAM_WEEKLY_CATEGORY_VIDEOS_SQL = f"""
 
 def stream_knn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbour vote for each arriving test image, from a classifier trained beforehand."""
-    predict = train_knn(read_train(spark, data_dir))
-    images = stream_table(spark, data_dir, "digit_test")
-    return learning.score_images(images, predict, scratch_path(spark, "live-scores")).final()
+    return run_stream(spark, "knn", data_dir, scratch_path(spark, "live-scores"))
 
 
 def stream_naive_bayes_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The naive Bayes parameters, kept current as training images arrive."""
-    images = stream_table(spark, data_dir, "digit_train")
-    model = learning.update_naive_bayes(images, scratch_path(spark, "live-bayes")).final()
+    model = run_stream(spark, "naive-bayes", data_dir, scratch_path(spark, "live-bayes"))
     return model.withColumnRenamed("feature", "pixel").drop("total")
 
 
@@ -81,9 +72,7 @@ STREAM_NAIVE_BAYES_UPDATE_SQL = BAYES_PARAMETERS_SQL
 
 def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy per day, kept current without counting redelivered rows twice."""
-    log = stream_table(spark, data_dir, "prediction_log")
-    truth = read_table(spark, data_dir, "sample_classes")
-    return learning.track_daily_accuracy(log, truth, scratch_path(spark, "live-accuracy")).final()
+    return run_stream(spark, "accuracy", data_dir, scratch_path(spark, "live-accuracy"))
 
 
 STREAM_DAILY_ACCURACY_SQL = """

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendlearn.operators.examples import usable_examples
+
 LINES_SCHEMA = "file_id bigint, byte_offset bigint, line string"
 SET_LINES_SCHEMA = "file_id bigint, byte_offset bigint, dataset string, line string"
 DIGITS_SCHEMA = "sample_id bigint, label int, pixels array<int>"
@@ -37,6 +39,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the usable training images."""
+    return usable_examples(read_table(spark, data_dir, "digit_train"))
+
+
+def read_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the usable test images."""
+    return usable_examples(read_table(spark, data_dir, "digit_test"))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream that takes up each of its files once, as they appear."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
