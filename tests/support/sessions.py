@@ -1,5 +1,15 @@
 from pyspark.sql import SparkSession
 
+# The tests run thousands of tiny jobs, so planning and compiling outweigh the work itself.
+_QUICK_START = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 def local_session(checkpoint_dir):
     """The time zone is far from UTC on purpose: no result may depend on it."""
@@ -8,6 +18,7 @@ def local_session(checkpoint_dir):
         .appName("trendlearn tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=_QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.checkpoint.dir", str(checkpoint_dir))

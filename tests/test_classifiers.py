@@ -108,6 +108,13 @@ def test_probabilities_from_the_saved_model(spark, data_dir):
     assert np.mean(chances.argmax(axis=1) == test.labels) >= 0.5
 
 
+def test_logistic_predictions_on_held_out_images(spark, small_dir):
+    _, test = brute_force.train_and_test(small_dir)
+    ids, labels, guesses, _ = zip(*sorted(rows_of(plans.logistic_predictions(spark, small_dir))))
+    assert (list(ids), list(labels)) == (test.ids, test.labels)
+    assert np.mean(np.equal(labels, guesses)) >= 0.5
+
+
 def test_logistic_dimension_sweep(spark, small_dir):
     rows = sorted(rows_of(plans.logistic_dimension_sweep(spark, small_dir)))
     assert [row[0] for row in rows] == [16, 50, 128]
@@ -139,9 +146,9 @@ def test_knn_costs_are_measured_for_each_run(spark, tiny_dir):
 
 
 def test_training_and_scoring_are_measured_apart(spark, tiny_dir):
-    steps = {row[:2]: row for row in plans.classifier_cost_comparison(spark, tiny_dir).collect()}
-    assert len(steps) == 6
-    for model in plans.COSTED_MODELS:
-        training, scoring = steps[model, "train"], steps[model, "score"]
-        assert training.input_bytes > scoring.input_bytes > 0
-        assert training.seconds > 0 and scoring.seconds > 0 and scoring.n > 0
+    runs = {run.model: run for run in plans.classifier_cost_comparison(spark, tiny_dir).collect()}
+    assert set(runs) == set(plans.COSTED_MODELS)
+    for run in runs.values():
+        assert run.seconds == run.train_seconds + run.score_seconds
+        assert min(run.train_seconds, run.score_seconds, run.input_bytes, run.n) > 0
+    assert runs["logistic_raw"].tasks > runs["naive_bayes"].tasks

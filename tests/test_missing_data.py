@@ -17,7 +17,7 @@ FIXED_ROWS = {
     "logistic_convergence": 101,
     "logistic_dimension_sweep": 3,
     "classifier_comparison": 4,
-    "classifier_cost_comparison": 6,
+    "classifier_cost_comparison": 3,
 }
 
 

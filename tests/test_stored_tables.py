@@ -21,7 +21,7 @@ def test_a_version_counts_once_and_only_when_complete(spark, tmp_path):
         table.commit(spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped").isNull()), 2)
     assert_same_rows(table.snapshot(), [(2,)])
     assert_same_rows(table.appended(), [(0,), (1,), (2,)])
-    assert_same_rows(table.appended(before=1), [(0,), (1,)])
+    assert_same_rows(table.appended([0]), [(0,), (1,)])
     with pytest.raises(FileNotFoundError):
         table.snapshot(2)
 

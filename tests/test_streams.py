@@ -1,5 +1,7 @@
 """Streams give the batch result, whatever the batches and wherever they were stopped."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -54,9 +56,10 @@ def troubled_run(spark, odd_dir, tmp_path, folder, monkeypatch):
     [
         (trending.track_category_overlap, streams.STREAM_CATEGORY_OVERLAP_SQL),
         (trending.track_view_growth, streams.STREAM_VIEW_GROWTH_SQL),
+        (partial(trending.track_view_growth, compact_every=1), streams.STREAM_VIEW_GROWTH_SQL),
         (trending.track_weekly_videos, streams.STREAM_WEEKLY_CATEGORY_VIDEOS_SQL),
     ],
-    ids=["overlap", "growth", "weekly"],
+    ids=["overlap", "growth", "compacted growth", "weekly"],
 )
 def test_trending_streams(troubled_run, odd_dir, start, sql):
     assert_matches_sql(troubled_run("trending_videos", start), sql, odd_dir)

@@ -76,6 +76,12 @@ def test_overlap_is_directional(run):
     assert text_of(output) == ["(\"Kids'\", (1, 100.0))", "('Music', (1, 100.0))"]
 
 
+def test_the_country_is_the_last_field_of_any_width(run, tmp_path):
+    lines = [f"a,,,,,News,,,,{'x,' * 8}{country}" for country in ("GB", "US")]
+    (tmp_path / "in/3.csv").write_text("\n".join(lines))
+    assert text_of(run("category-overlap", "--width=18")) == ["('News', (1, 100.0))"]
+
+
 def test_growth_job(spark, run):
     output = run("view-growth")
     assert text_of(output) == ["GB; b:1, 25.0", "GB; e, 10.0", "GB; a, 10.0"]

@@ -29,7 +29,8 @@ def vector_sum(vector: Column) -> Column:
 
 def euclidean_distance(left: Column, right: Column) -> Column:
     """Give the distance between two vectors, or null if their lengths differ."""
-    return F.sqrt(vector_sum(F.zip_with(left, right, lambda a, b: F.pow(a.cast("double") - b, 2))))
+    squares = F.zip_with(left.cast("array<double>"), right, lambda a, b: (a - b) * (a - b))
+    return F.sqrt(vector_sum(squares))
 
 
 def clamp_negative(vector: Column) -> Column:

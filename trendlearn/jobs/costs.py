@@ -1,23 +1,31 @@
-"""What the classifiers cost in time and I/O. The runs go one after another, so none slows another.
+"""What the classifiers cost in time and I/O. Steps run one after another, so none slows another.
 
-``seconds`` is elapsed time. ``tasks``, ``task_seconds`` and the bytes come from Spark's event log.
+A result has one row for each run: the elapsed seconds of each phase and of all together, and the
+``tasks``, ``task_seconds`` and bytes that Spark's event log records for them. The first run also
+pays for warming up the session.
 """
 
 import itertools
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
+from typing import NamedTuple, TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.digits import PIXELS
-from trendlearn.models.classifiers import TRAINERS, train_knn
+from trendlearn.models.classifiers import TRAINERS
+from trendlearn.models.neighbor_index import NeighborIndex, build_index
+from trendlearn.models.neighbors import with_vote
+from trendlearn.models.pca import fit_components
 from trendlearn.operators import metrics
 from trendlearn.sources import event_log
 from trendlearn.workspace import scratch_path
 
+Result = TypeVar("Result")
+
 
 class Allocation(NamedTuple):
     """A number of executors and of cores on each."""
@@ -43,65 +51,84 @@ def knn_costs(
     allocations: Sequence[Allocation] | None = None,
     width: int = PIXELS,
 ) -> DataFrame:
-    """Measure a whole neighbour classification for every dimension, ``k`` and allocation.
+    """Measure neighbour classification for every allocation, dimension and ``k``.
+
+    Its phases are to fit the components, to index the training set and to search. A phase that
+    several runs have in common is measured once and counted in each.
 
-    A running application cannot resize its executors. A smaller allocation is imitated by reading
-    the inputs with no more tasks than it has cores in all; to compare real ones, submit the study
-    once with each.
+    A running application cannot resize its executors. A smaller allocation is imitated by working
+    through the inputs with no more tasks than it has cores in all; to compare real allocations,
+    submit the study once with each.
     """
-    spark = train.sparkSession
-    grid = itertools.product(allocations or session_allocations(spark), dimensions, ks)
-    study = _Study(spark, "executors int, cores int, d int, k int")
-    with study.recording() as step:
-        for allocation, dimension, k in grid:
+    study = _Study(train.sparkSession)
+    with study.recording():
+        for allocation in allocations or session_allocations(train.sparkSession):
             slots = allocation.executors * allocation.cores
-            with step(**allocation._asdict(), d=dimension, k=k) as outcome:
-                predict = train_knn(train.coalesce(slots), dimension, k, width)
-                outcome.update(_score(predict(test).coalesce(slots)))
+            examples = train.coalesce(slots)
+            components, fit = study.measure(fit_components, examples, max(dimensions), width)
+            for d in dimensions:
+                project = components.leading(d).project
+                index, indexing = study.measure(build_index, project(examples), d, components.count)
+                for k in ks:
+                    score, search = study.measure(_score_search, index, project(test), k, slots)
+                    run = {**allocation._asdict(), "d": d, "k": k, **score}
+                    study.add_run(run, fit=fit, index=indexing, search=search)
     return study.table()
 
 
 def classifier_costs(train: DataFrame, test: DataFrame, models: Sequence[str]) -> DataFrame:
     """Measure the training and the scoring of each of the named classifiers."""
-    study = _Study(train.sparkSession, "model string, phase string")
-    with study.recording() as step:
+    study = _Study(train.sparkSession)
+    with study.recording():
         for model in models:
-            with step(model=model, phase="train"):
-                predict = TRAINERS[model](train)
-            with step(model=model, phase="score") as outcome:
-                outcome.update(_score(predict(test)))
+            predictor, training = study.measure(TRAINERS[model], train)
+            score, scoring = study.measure(lambda predict: _score(predict(test)), predictor)
+            study.add_run({"model": model, **score}, train=training, score=scoring)
     return study.table()
 
 
+class _Step(NamedTuple):
+    name: str
+    seconds: float
+
+
 class _Study:
-    """A series of timed steps, each described by the columns of ``settings_schema``."""
+    """Timed steps, and the runs that are made up of them."""
 
-    def __init__(self, spark: SparkSession, settings_schema: str):
+    def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._schema = f"step string, {settings_schema}, n bigint, correct bigint, seconds double"
         self._log_folder = scratch_path(spark, "events")
-        self._steps: list[dict] = []
+        self._step_names = map(str, itertools.count())
+        self._runs: list[dict] = []
 
-    @contextmanager
-    def recording(self) -> Iterator[Callable]:
-        with event_log.logging_events(self._spark, self._log_folder):
-            yield self._step
+    def recording(self) -> AbstractContextManager:
+        return event_log.logging_events(self._spark, self._log_folder)
+
+    def measure(self, work: Callable[..., Result], *arguments) -> tuple[Result, _Step]:
+        name, started = next(self._step_names), time.perf_counter()
+        with event_log.named_step(self._spark, name):
+            result = work(*arguments)
+        return result, _Step(name, time.perf_counter() - started)
+
+    def add_run(self, columns: dict, **phases: _Step) -> None:
+        seconds = {f"{phase}_seconds": step.seconds for phase, step in phases.items()}
+        steps = [step.name for step in phases.values()]
+        self._runs.append({**columns, **seconds, "seconds": sum(seconds.values()), "step": steps})
 
     def table(self) -> DataFrame:
+        runs = self._spark.createDataFrame(pa.Table.from_pylist(self._runs))
+        costs = event_log.step_costs(self._spark, self._log_folder)
         return (
-            self._spark.createDataFrame(self._steps, self._schema)
+            runs.withColumn("step", F.explode("step"))
+            .join(costs, "step", "left")
+            .groupBy(*runs.drop("step").columns)
+            .agg(*(F.sum(name).alias(name) for name in costs.drop("step").columns))
             .withColumn("accuracy", F.try_divide("correct", "n"))
-            .join(event_log.step_costs(self._spark, self._log_folder), "step", "left")
-            .drop("step")
         )
 
-    @contextmanager
-    def _step(self, **settings) -> Iterator[dict]:
-        outcome = {"step": str(len(self._steps)), **settings}
-        started = time.perf_counter()
-        with event_log.named_step(self._spark, outcome["step"]):
-            yield outcome
-        self._steps.append({**outcome, "seconds": time.perf_counter() - started})
+
+def _score_search(index: NeighborIndex, queries: DataFrame, k: int, slots: int) -> dict[str, int]:
+    return _score(with_vote(index.nearest(queries, k)).coalesce(slots))
 
 
 def _score(predictions: DataFrame) -> dict[str, int]:

@@ -29,19 +29,20 @@ class JobOutput:
 
     def write_text(self, lines: DataFrame) -> None:
         """Write the result as text: the column ``line``, in the order of the other columns."""
-        _write_in_order(lines, self._path)
+        lines.orderBy(*lines.drop("line").columns).select("line").write.text(self._path)
 
     def set_aside(self, rejected_lines: DataFrame) -> None:
         """Write the lines that the job could not use, after its result."""
         rejected_lines.hint("rebalance").write.parquet(f"{self._path}/{REJECTED}")
 
     def write_report(self, *sections: DataFrame) -> None:
-        """Write sections of text lines one after another, after the job's result."""
-        numbered = (
+        """Write short sections of text lines into one file, after the job's result."""
+        lines = union_all(
             section.select(F.lit(number).alias("section"), "*")
             for number, section in enumerate(sections)
         )
-        _write_in_order(union_all(numbered), f"{self._path}/{REPORT}")
+        in_order = lines.repartition(1).sortWithinPartitions(*lines.drop("line").columns)
+        in_order.select("line").write.text(f"{self._path}/{REPORT}")
 
 
 def read_rejected(spark: SparkSession, output_path: str) -> DataFrame:
@@ -56,10 +57,6 @@ def read_report(spark: SparkSession, output_path: str) -> DataFrame:
     return (
         spark.read.text(f"{output_path}/{REPORT}/part-*")
         .withColumn("serial", F.monotonically_increasing_id())
-        .orderBy("_metadata.file_name", "_metadata.file_block_start", "serial")
+        .orderBy("_metadata.file_block_start", "serial")
         .select(F.col("value").alias("line"))
     )
-
-
-def _write_in_order(lines: DataFrame, path: str) -> None:
-    lines.orderBy(*lines.drop("line").columns).select("line").write.text(path)

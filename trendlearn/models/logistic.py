@@ -20,7 +20,7 @@ TOLERANCE = 1e-6
 # than to run.
 MIN_VALUES_PER_TASK = 1_500_000
 
-# A coordinate whose mean square is below this is rounding noise.
+# A direction whose mean square is below this is rounding noise.
 _NOISE_POWER = 1e-6
 
 
@@ -92,14 +92,27 @@ def fit_logistic(
 def fit_reduced_logistic(
     examples: DataFrame, components: Components, max_iter: int = LOGISTIC_ITERATIONS
 ) -> LogisticFit:
-    """Fit weights for the coordinates of the examples that ``components`` were fitted to."""
-    # With fewer distinct examples than components, some coordinates are zero but for rounding.
-    # Spark would scale that noise up to unit variance and learn from it.
-    power = components.variances + (components.mean @ components.loadings) ** 2
-    informative = replace(components, loadings=components.loadings * (power > _NOISE_POWER))
-    return fit_logistic(
-        informative.project(examples), components.dimension, max_iter, components.count
-    )
+    """Fit weights for the coordinates of the examples that ``components`` were fitted to.
+
+    The coordinates are not centred, so their common mean ties them together and slows the solver.
+    It is given whitened ones, which describe the same models, and the weights are mapped back.
+    """
+    whitening = _whitening(components)
+    whitened = replace(components, loadings=components.loadings @ whitening).project(examples)
+    fit = fit_logistic(whitened, components.dimension, max_iter, components.count)
+    classifier = replace(fit.classifier, weights=fit.classifier.weights @ whitening)
+    return LogisticFit(classifier, fit.losses)
+
+
+def _whitening(components: Components) -> np.ndarray:
+    """Give the inverse root of the coordinates' second moments.
+
+    With fewer distinct examples than components, some directions hold nothing but rounding noise.
+    They are mapped to zero, not blown up for the solver to learn from.
+    """
+    mean = components.mean @ components.loadings
+    powers, directions = np.linalg.eigh(np.diag(components.variances) + np.outer(mean, mean))
+    return directions / np.sqrt(np.where(powers > _NOISE_POWER, powers, np.inf)) @ directions.T
 
 
 def _sized_for_iteration(rows: DataFrame, values: int) -> DataFrame:

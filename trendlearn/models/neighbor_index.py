@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -29,10 +29,15 @@ Comparison = Callable[[pa.Table], Callable[[pa.Table], pa.Table]]
 # Against fewer training values, comparing a query costs less than moving it to another core.
 _VALUES_WORTH_SPREADING = 1_000_000
 
+# Among fewer cells, finding out which ones to skip costs more than visiting all of them.
+_CELLS_WORTH_SKIPPING = 8
+
+_SHORTEST_LANE = 2048
+
 
 @dataclass(frozen=True)
 class IndexLimits:
-    """Bounds on what is held in one place, in feature values of at most 8 bytes each."""
+    """Bounds on what is held in one place. A feature value takes at most 8 bytes."""
 
     broadcast_values: int = 2**23
     block_values: int = 2**24
@@ -80,8 +85,8 @@ class PartitionedIndex:
     """Training examples that stay distributed, each marked with its ``cell``.
 
     A cell's examples are cut into shards and its visiting queries into lanes, both of bounded size
-    and both by hash. One task compares one shard with one lane, so a crowded cell becomes many
-    ordinary tasks.
+    and both by hash. A tile, the unit of work, is one shard with one lane, so a crowded cell
+    becomes many ordinary tiles.
     """
 
     def __init__(self, train: DataFrame, cells: Cells, block_rows: int):
@@ -111,17 +116,18 @@ class PartitionedIndex:
         neighbour. The search proper then skips every cell beyond that bound.
         """
         search = partial(NearestSearch, k=k, group_by=group_by)
-        first_look = self._visit(
-            queries,
-            F.array(home_cell(self._cells)),
-            search,
-            _with_neighbors(queries, self._train.schema),
-            first_shard_only=True,
-        )
-        bound = F.coalesce(F.get("neighbors", k - 1)["squared_distance"], F.lit(math.inf))
-        bounded = first_look.withColumn(LIMIT, bound).drop("neighbors")
         schema = _with_neighbors(queries.drop("features", GROUPS), self._train.schema)
-        return _merge_neighbors(self.compare(bounded, search, schema), k)
+        if len(self._cells) >= _CELLS_WORTH_SKIPPING:
+            first_look = self._visit(
+                queries,
+                F.array(home_cell(self._cells)),
+                search,
+                _with_neighbors(queries, self._train.schema),
+                first_shard_only=True,
+            )
+            bound = F.coalesce(F.get("neighbors", k - 1)["squared_distance"], F.lit(math.inf))
+            queries = first_look.withColumn(LIMIT, bound).drop("neighbors")
+        return _merge_neighbors(self.compare(queries, search, schema), k)
 
     def nearest_in_cells(self, queries: DataFrame, k: int) -> DataFrame:
         """Search only the cells that each query lists as its ``GROUPS``."""
@@ -138,33 +144,14 @@ class PartitionedIndex:
         first_shard_only: bool = False,
     ) -> DataFrame:
         """Compare each query with the shards of the cells that ``route`` lists for it."""
-        spark = queries.sparkSession
         routed = checkpoint(queries.withColumn("_route", route))
         visits = routed.select(*queries.columns, F.explode("_route").alias("cell"))
-        visitors = self._count_by_cell(visits)
-
-        shards = np.ceil(self._sizes / self._block_rows).astype(np.int32)
-        used_shards = np.minimum(shards, 1) if first_shard_only else shards
-        lanes = np.ceil(visitors / self._block_rows).astype(np.int32)
-        tiles = used_shards.astype(np.int64) * lanes
-        layout = pa.table(
-            {
-                "cell": np.arange(len(tiles), dtype=np.int32),
-                "_shards": shards,
-                "_used_shards": used_shards,
-                "_lanes": lanes,
-                "_first_tile": tiles.cumsum() - tiles,
-            }
-        )
-        by_cell = F.broadcast(spark.createDataFrame(layout).where("_shards > 0 AND _lanes > 0"))
-        moved_rows = int(visitors @ used_shards + self._sizes @ (tiles / np.maximum(shards, 1)))
-        wanted_tasks = max(moved_rows // self._block_rows, spark.sparkContext.defaultParallelism)
-        tasks = max(1, min(wanted_tasks, int(tiles.sum())))
+        layout, tasks = self._tile_layout(self._count_by_cell(visits), first_shard_only)
 
-        def by_tile(rows: DataFrame, shard: Column, lane: Column):
+        def by_tile(rows: DataFrame, shard: Column, lane: Column) -> GroupedData:
             tile = F.col("_first_tile") + F.col("_shard") * F.col("_lanes") + F.col("_lane")
             return (
-                rows.join(by_cell, "cell")
+                rows.join(F.broadcast(layout), "cell")
                 .select("*", shard.alias("_shard"), lane.alias("_lane"))
                 .where("_shard < _used_shards")
                 .select(*rows.columns, tile.cast("int").alias("_tile"))
@@ -179,6 +166,30 @@ class PartitionedIndex:
         lane_tiles = by_tile(visits, _each_of("_used_shards"), _one_of("_lanes"))
         return shard_tiles.cogroup(lane_tiles).applyInArrow(answer_tile, schema)
 
+    def _tile_layout(self, visitors: np.ndarray, first_shard_only: bool) -> tuple[DataFrame, int]:
+        """Give one row per cell with its shards, lanes and first tile, and the number of tasks."""
+        spark = self._train.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        shards = np.ceil(self._sizes / self._block_rows).astype(np.int64)
+        used_shards = np.minimum(shards, 1) if first_shard_only else shards
+        moved_queries = int(visitors @ used_shards)
+        # Shorter lanes keep idle cores busy, but each lane needs its own copy of the shard.
+        lane_rows = min(self._block_rows, max(moved_queries // cores, _SHORTEST_LANE))
+        lanes = np.ceil(visitors / lane_rows).astype(np.int64)
+        tiles = used_shards * lanes
+        layout = pa.table(
+            {
+                "cell": np.arange(len(tiles), dtype=np.int32),
+                "_shards": shards,
+                "_used_shards": used_shards,
+                "_lanes": lanes,
+                "_first_tile": tiles.cumsum() - tiles,
+            }
+        )
+        moved_examples = int((self._sizes // np.maximum(shards, 1)) @ tiles)
+        tasks = max((moved_queries + moved_examples) // self._block_rows, cores)
+        return spark.createDataFrame(layout.filter(tiles > 0)), max(1, min(tasks, int(tiles.sum())))
+
     def _count_by_cell(self, rows: DataFrame) -> np.ndarray:
         counts = np.zeros(len(self._cells), np.int64)
         found = rows.groupBy("cell").count().toArrow()
@@ -207,6 +218,7 @@ def build_index(
         return ReplicatedIndex(train.withColumn("cell", home_cell(cells)) if cells else train)
     block_rows = limits.rows_per_block(width)
     if cells is None:
+        train = checkpoint(train)
         sample = sample_vectors(train, count, limits.sample_values // width)
         cell_count = min(math.ceil(2 * count / block_rows), limits.cells)
         cells = Cells.around(sample if len(sample) else np.zeros((1, width)), cell_count)

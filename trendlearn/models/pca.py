@@ -74,12 +74,14 @@ class Components(Storable):
 
     def reconstruction_errors(self, examples: DataFrame, dimensions: Sequence[int]) -> DataFrame:
         """Give each example, for each ``d``, the length of what ``d`` components leave of it."""
-        mean, bases = self.mean, [self.leading(d).loadings for d in dimensions]
+        mean, basis = self.mean, self.leading(max(dimensions)).loadings
 
         def errors(features: np.ndarray) -> pa.Array:
-            centred = features - mean
-            rests = (centred - centred @ basis @ basis.T for basis in bases)
-            return to_lists(np.column_stack([np.sqrt(np.vecdot(rest, rest)) for rest in rests]))
+            rest = features - mean
+            coordinates = rest @ basis
+            rest -= coordinates @ basis.T
+            dropped = [np.square(coordinates[:, d:]).sum(axis=1) for d in dimensions]
+            return to_lists(np.sqrt(np.column_stack(dropped) + np.vecdot(rest, rest)[:, None]))
 
         by_dimension = F.map_from_arrays(F.lit(list(dimensions)), "features")
         return (

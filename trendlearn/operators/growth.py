@@ -95,26 +95,26 @@ def with_min_history(observations: DataFrame, min_rows: int = 2) -> DataFrame:
 def view_history(observations: DataFrame, min_rows: int = 2) -> DataFrame:
     """Gather each series into one row, with its days and its views as arrays.
 
-    The days of a long series are sorted apart, in different tasks, and meet only as packed arrays.
+    The months of a long series are sorted apart, in different tasks, and meet as packed arrays.
     The row is still as long as its series; :func:`daily_views` gives the history in bounded rows.
     """
     _, tie_break = series_order(observations)
-    of_day = F.sort_array(F.collect_list(F.struct(tie_break.alias("tie_break"), "views")))
-    days = F.transform("days", lambda entry: F.array_repeat(entry["day"], F.size(entry["views"])))
+    in_order = F.sort_array(F.collect_list(F.struct("day", tie_break.alias("tie_break"), "views")))
+    packed = F.struct("month", F.col("rows.day").alias("day"), F.col("rows.views").alias("views"))
     return (
-        observations.groupBy("video_id", "country", "day")
-        .agg(of_day["views"].alias("views"))
+        observations.groupBy("video_id", "country", F.trunc("day", "month").alias("month"))
+        .agg(in_order.alias("rows"))
         .groupBy("video_id", "country")
         .agg(
-            F.sum(F.size("views")).alias("n"),
-            F.sort_array(F.collect_list(F.struct("day", "views"))).alias("days"),
+            F.sum(F.size("rows")).alias("n"),
+            F.sort_array(F.collect_list(packed)).alias("parts"),
         )
         .where(F.col("n") >= min_rows)
         .select(
             *SERIES,
             "n",
-            F.flatten(days).alias("trending_days"),
-            F.flatten("days.views").alias("view_counts"),
+            F.flatten("parts.day").alias("trending_days"),
+            F.flatten("parts.views").alias("view_counts"),
         )
     )
 

@@ -21,7 +21,7 @@ def accuracy(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give ``n``, ``correct`` and their quotient, which is null without any prediction."""
     return (
         cells.groupBy(*by)
-        .agg(_total().alias("n"), _total(_is_correct()).alias("correct"))
+        .agg(_total().alias("n"), _total(F.col("prediction") == F.col("label")).alias("correct"))
         .withColumn("accuracy", F.try_divide("correct", "n"))
     )
 
@@ -56,9 +56,29 @@ def class_counts(
     The classes are those that occur as a label or a prediction, unless ``classes`` lists them. A
     null prediction is a miss for its label and counts against no other class.
     """
-    counts = _observed_counts(cells, by) if classes is None else _listed_counts(cells, by, classes)
-    tn = F.col("total") - F.col("tp") - F.col("fp") - F.col("fn")
-    return counts.select(*by, "label", "tp", "fp", "fn", tn.alias("tn"))
+    involved = F.array_distinct(F.array_compact(F.array("label", "prediction")))
+    wanted = F.lit(True)
+    if classes is not None:
+        listed = F.lit(list(classes))
+        involved, wanted = F.array_union(involved, listed), F.array_contains(listed, F.col("class"))
+        if not by:
+            # An empty cell gives the listed classes their rows when there are no predictions.
+            nothing = cells.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("n"))
+            cells = cells.unionByName(nothing, allowMissingColumns=True)
+    has, gets = (F.col(name).eqNullSafe(F.col("class")) for name in ("label", "prediction"))
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return (
+        cells.withColumn("class", F.explode(involved))
+        .groupBy(*by, "class")
+        .agg(
+            _total(has & gets).alias("tp"),
+            _total(~has & gets).alias("fp"),
+            _total(has & ~gets).alias("fn"),
+        )
+        .withColumn("tn", F.sum(tp + fn).over(Window.partitionBy(*by)) - tp - fp - fn)
+        .where(wanted)
+        .withColumnRenamed("class", "label")
+    )
 
 
 def f_measure(beta: float) -> Column:
@@ -92,43 +112,6 @@ def weighted_scores(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scores.groupBy(*by).agg(F.sum(support).alias("n"), *averages)
 
 
-def _is_correct() -> Column:
-    return F.col("prediction").eqNullSafe(F.col("label"))
-
-
 def _total(condition: Column | None = None) -> Column:
     n = F.col("n") if condition is None else F.when(condition, F.col("n"))
     return F.coalesce(F.sum(n), F.lit(0))
-
-
-def _observed_counts(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    involved = F.array_distinct(F.array_compact(F.array("label", "prediction")))
-    has_class = F.col("label") == F.col("class")
-    return (
-        cells.withColumn("class", F.explode(involved))
-        .groupBy(*by, "class")
-        .agg(
-            _total(_is_correct()).alias("tp"),
-            _total(~has_class).alias("fp"),
-            _total(has_class & ~_is_correct()).alias("fn"),
-        )
-        .withColumnRenamed("class", "label")
-        .withColumn("total", F.sum(F.col("tp") + F.col("fn")).over(Window.partitionBy(*by)))
-    )
-
-
-def _listed_counts(cells: DataFrame, by: Sequence[str], classes: Iterable[int]) -> DataFrame:
-    def counts_of(label: int) -> Column:
-        has, gets = F.col("label") == label, F.col("prediction").eqNullSafe(label)
-        return F.struct(
-            F.lit(label).alias("label"),
-            _total(has & gets).alias("tp"),
-            _total(~has & gets).alias("fp"),
-            _total(has & ~gets).alias("fn"),
-        )
-
-    return (
-        cells.groupBy(*by)
-        .agg(_total().alias("total"), F.array(*map(counts_of, classes)).alias("classes"))
-        .select(*by, "total", F.inline("classes"))
-    )

@@ -14,7 +14,7 @@ from trendlearn.operators.distribution import broadcast_if_small
 from trendlearn.workspace import checkpoint
 
 # Offsets are unique within a file, so a stripe of a file has at most this many lines.
-STRIPE_BYTES = 8 * 2**20
+STRIPE_BYTES = 32 * 2**20
 
 
 def sum_before(size: str, groups: Sequence[str], order: Sequence[str]) -> Column:

@@ -7,27 +7,30 @@ from pyspark.sql import functions as F
 
 from trendlearn.functions.ratios import percentage
 from trendlearn.operators.trending import having
+from trendlearn.session import default_setting
+from trendlearn.workspace import checkpoint
 
 # A sketch of 2**14 entries has a relative standard error of about 0.8%.
 SKETCH_BITS = 14
 
+# Beyond this many open sketches a task sorts its input instead. Spark's own limit of 128 is below
+# the usual number of countries times categories, and would make estimating slower than counting.
+MAX_OPEN_SKETCHES = 1024
+_OPEN_SKETCHES_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
 # A quantile's place is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 
 
 def estimate_video_counts(sightings: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Count rows and estimate distinct videos per country and category, with HyperLogLog."""
-    return sightings.groupBy("country", "category").agg(
-        F.count("*").alias("appearances"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(_video_key(), bits)).alias("videos_estimate"),
-    )
+    videos = F.hll_sketch_estimate(F.hll_sketch_agg(_video_key(), bits))
+    return _sketch(sightings, F.count("*").alias("appearances"), videos.alias("videos_estimate"))
 
 
 def estimate_overlap(sightings: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimate the overlap of all ordered pairs of countries by intersecting theta sketches."""
-    sketches = sightings.groupBy("country", "category").agg(
-        F.theta_sketch_agg(_video_key(), bits).alias("videos")
-    )
+    sketches = _sketch(sightings, F.theta_sketch_agg(_video_key(), bits).alias("videos"))
     total = F.theta_sketch_estimate("first.videos")
     shared = F.theta_sketch_estimate(F.theta_intersection("first.videos", "second.videos"))
     return (
@@ -63,6 +66,12 @@ def estimate_growth_quantiles(
     )
 
 
+def _sketch(sightings: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate per country and category now, with room for all their sketches in each task."""
+    with default_setting(sightings.sparkSession, _OPEN_SKETCHES_SETTING, str(MAX_OPEN_SKETCHES)):
+        return checkpoint(sightings.groupBy("country", "category").agg(*aggregates))
+
+
 def _video_key() -> Column:
     # The sketches skip empty strings, but an empty id is a video like any other.
     return F.xxhash64("video_id")

@@ -25,18 +25,14 @@ def merge_delivery(table: VersionedTable, delivery: DataFrame) -> None:
     maximum, deliveries may come in any order or twice. Only the weeks that the delivery touches are
     read and written again, and they become visible together or not at all.
     """
-    arrivals = dated(having(delivery, "country", "video_id")).select(
-        "country",
-        "video_id",
-        F.col("day").alias("trending_day"),
-        "category",
-        "views",
-        "received_at",
-    )
-    weeks = {week for (week,) in arrivals.select(_week()).distinct().collect()}
+    keyed = having(delivery, "country", "video_id")
+    # Dates span one century, so at most some five thousand weeks are collected.
+    days = _with_trending_day(keyed.select("trending_date").distinct())
+    weeks = {week for (week,) in days.select(_week()).distinct().collect()}
     if not weeks:
         return
-    merged = _newest_rows(table.partitions(weeks).unionByName(arrivals))
+    stored = table.partitions(weeks)
+    merged = _newest_rows(stored.unionByName(_with_trending_day(keyed).select(*stored.columns)))
     # Rebalancing gathers each week into few files, yet splits a large week over many tasks.
     by_week = merged.withColumn("week", _week()).hint("rebalance", "week")
     table.commit(by_week, table.last_version() + 1, partition_by="week")
@@ -54,6 +50,10 @@ def backfill(table: VersionedTable, history: DataFrame, deliveries: int) -> None
         merge_delivery(table, history.where(F.coalesce(step, F.lit(1)) == number))
 
 
+def _with_trending_day(rows: DataFrame) -> DataFrame:
+    return dated(rows).withColumnRenamed("day", "trending_day")
+
+
 def _week() -> Column:
     return F.trunc("trending_day", "week").cast("string")
 

@@ -8,6 +8,7 @@ from trendlearn.digits import LOGISTIC_DIMENSION, LOGISTIC_ITERATIONS, STUDIED_D
 from trendlearn.jobs import costs, sweeps, tables
 from trendlearn.jobs.output import JobOutput
 from trendlearn.models import naive_bayes
+from trendlearn.models.classifiers import train_logistic_pca
 from trendlearn.models.logistic import fit_logistic, fit_reduced_logistic
 from trendlearn.models.pca import fit_components
 from trendlearn.plans.inputs import EXAMPLES_SQL
@@ -80,6 +81,11 @@ def logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.weight_table(spark).withColumnRenamed("feature", "pixel")
 
 
+def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test image's digit under logistic regression on 128 components, with its score."""
+    return train_logistic_pca(read_train(spark, data_dir))(read_test(spark, data_dir))
+
+
 def logistic_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training loss after each iteration; the last one repeats if training stops early."""
     train = read_train(spark, data_dir)

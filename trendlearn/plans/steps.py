@@ -217,6 +217,14 @@ def labeled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 LABELED_EXAMPLES_SQL = f"SELECT * RENAME (pixels AS features) FROM ({inputs.EXAMPLES_SQL})"
 
 
+def scored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that occur among the usable test images, in order."""
+    return read_test(spark, data_dir).select("label").distinct().orderBy("label")
+
+
+SCORED_LABELS_SQL = f"SELECT DISTINCT label FROM ({inputs.EXAMPLES_SQL}) WHERE dataset = 'test'"
+
+
 def engagement_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four counts of a trending row packed into ``features``, as any wide table would be."""
     counted = trending.having(inputs.read_videos(spark, data_dir), *ENGAGEMENT_COUNTS)
@@ -248,7 +256,7 @@ def class_mean_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     distance = vectors.euclidean_distance(F.col("features"), F.col("mean"))
     # Usable labels are 0 to 9, so there are at most ten means to broadcast.
     return (
-        read_test(spark, data_dir)
+        spread(read_test(spark, data_dir), "sample_id")
         .join(F.broadcast(means), "label")
         .select("sample_id", "label", distance.alias("distance"))
     )

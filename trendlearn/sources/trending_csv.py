@@ -30,6 +30,7 @@ FIELDS = (
     "description",
     "country",
 )
+WIDTH = len(FIELDS)
 
 # A job checks only the fields that it uses, so an unreadable date does not hide a video from a
 # job that ignores dates.
@@ -38,21 +39,28 @@ GROWTH_FIELDS = ("video_id", "country", "trending_date", "views")
 TABLE_FIELDS = ("video_id", "category", "country", "trending_date", "views")
 
 
-def parse_trending_lines(lines: DataFrame, required: Collection[str] = TABLE_FIELDS) -> DataFrame:
+def parse_trending_lines(
+    lines: DataFrame, required: Collection[str] = TABLE_FIELDS, width: int = WIDTH
+) -> DataFrame:
     """Add the typed fields and a ``reason`` to every line.
 
-    The reason is the first that applies: ``malformed`` (not one CSV record of 14 fields),
+    The reason is the first that applies: ``malformed`` (not one CSV record of ``width`` fields),
     ``header``, ``missing_field``, ``bad_date`` or ``bad_views``. The last three look only at the
     ``required`` fields. ``views_text`` keeps the views as they were written.
+
+    Exports differ in the fields between the views and the country, which is always the last.
     """
+    places = {name: place for place, name in enumerate(FIELDS)} | {"country": width - 1}
+    if places["country"] <= places["views"]:
+        raise ValueError(f"{width} fields are too few for a trending line")
     fields = F.col("_fields")
 
     def field(name: str) -> Column:
-        return strip(unquote(F.get(fields, FIELDS.index(name))))
+        return strip(unquote(F.get(fields, places[name])))
 
     texts = with_columns_once(lines, _fields=csv_fields(F.col("line"))).withColumns(
         {
-            "_well_formed": is_csv_record(F.col("line"), fields, len(FIELDS)),
+            "_well_formed": is_csv_record(F.col("line"), fields, width),
             "video_id": field("video_id"),
             "trending_date": field("trending_date"),
             "title": F.nullif(field("title"), F.lit("")),

@@ -1,6 +1,7 @@
 """Stored results that change in whole steps."""
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,14 +42,16 @@ class VersionedTable:
     def snapshot(self, version: int | None = None) -> DataFrame:
         """Read one version, by default the newest. Version -1 is the empty table."""
         version = self.last_version() if version is None else version
-        folder = self._complete(version)
-        if folder is None and version >= 0:
-            raise FileNotFoundError(f"{self.path} has no version {version}")
-        return self._read([folder] if folder else [])
+        return self.appended([version] if version >= 0 else [])
 
-    def appended(self, before: int | None = None) -> DataFrame:
-        """Read the rows of all versions, or of those below ``before``."""
-        return self._read(self._complete_folders(before))
+    def appended(self, versions: Iterable[int] | None = None) -> DataFrame:
+        """Read the rows of all complete versions, or of the given ones, which must be complete."""
+        if versions is None:
+            return self._read(self._complete_folders())
+        folders = {version: self._complete(version) for version in versions}
+        if missing := [version for version, folder in folders.items() if folder is None]:
+            raise FileNotFoundError(f"{self.path} lacks the versions {missing}")
+        return self._read(list(folders.values()))
 
     def partitions(self, values: set[str] | None = None) -> DataFrame:
         """Read the newest copy of every partition, or of the partitions with these values."""
@@ -77,9 +80,8 @@ class VersionedTable:
                 return f"{folder}/{attempt}"
         return None
 
-    def _complete_folders(self, before: int | None = None) -> list[str]:
-        versions = [number for number in self._started() if before is None or number < before]
-        return [folder for folder in map(self._complete, versions) if folder]
+    def _complete_folders(self) -> list[str]:
+        return [folder for folder in map(self._complete, self._started()) if folder]
 
     def _read(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trendlearn.session import default_setting
 from trendlearn.sources.versioned import VersionedTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -49,14 +50,8 @@ def start(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
-    settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None):
+    with default_setting(stream.sparkSession, _STATE_STORE_SETTING, _ON_DISK_STATE_STORE):
         return writer.start()
-    settings.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE_SETTING)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -134,12 +134,14 @@ def track_view_growth(
     folder: str,
     interval: str | None = None,
     min_ratio: float = growth.SURGE_RATIO,
+    compact_every: int = 32,
 ) -> LiveResult:
     """Keep the list of surging videos current; a late row may add, change or remove an entry.
 
     The table ``leaders`` gains each row that is among the first two of its series when it arrives.
     A batch is judged against the leaders of the series that it touches, and only the series with a
-    new leader are decided again.
+    new leader are decided again. One version in ``compact_every`` holds all leaders so far, which
+    bounds the number of folders that a batch reads.
     """
     leaders = stored_table(videos.sparkSession, folder, "leaders")
     surges = stored_table(videos.sparkSession, folder, "surges")
@@ -148,15 +150,16 @@ def track_view_growth(
     order = growth.series_order(observations)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        known = leaders.appended(before=batch_id).join(
-            batch.select(*series).distinct(), series, "left_semi"
-        )
+        last_full_version = max(batch_id - 1, 0) // compact_every * compact_every
+        stored = leaders.appended(range(last_full_version, batch_id))
+        known = stored.join(batch.select(*series).distinct(), series, "left_semi")
         contenders = known.withColumn("is_new", F.lit(False)).unionByName(
             batch.withColumn("is_new", F.lit(True))
         )
         with persisted(growth.leading_rows(contenders, [*order, F.col("is_new")])) as leading:
             entrants = leading.where("is_new").select(*batch.columns)
-            leaders.commit(entrants, batch_id)
+            carried_over = stored.where(F.lit(batch_id % compact_every == 0))
+            leaders.commit(carried_over.unionByName(entrants).hint("rebalance"), batch_id)
             unchanged = surges.snapshot(batch_id - 1).join(entrants, series, "left_anti")
             changed = growth.surges(growth.openings_of(leading), min_ratio).join(
                 entrants, series, "left_semi"
