@@ -14,6 +14,12 @@ def rows_of(result):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def text_of(folder):
+    """Read the lines of a text folder in the order of its parts."""
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text("utf-8").splitlines()]
+
+
 def assert_same_rows(result, expected, tolerance=1e-9):
     """Check a result against tuples; floats may differ by ``tolerance``, relative or absolute."""
     actual, expected = sorted(rows_of(result), key=_order), sorted(expected, key=_order)

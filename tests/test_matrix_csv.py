@@ -1,6 +1,7 @@
 from tests.support import odd_tables
 from tests.support.compare import assert_same_rows
 from trendlearn.sources import matrix_csv
+from trendlearn.sources.split_files import SplitFiles
 from trendlearn.sources.tables import SET_LINES_SCHEMA
 
 # Made-up lines of a label and two pixels, most of them broken on purpose.
@@ -36,11 +37,11 @@ def test_the_first_fault_is_the_reason(spark):
 def test_a_bad_line_never_shifts_later_labels(spark):
     pixels = lines_of(spark, {0: ["1,1", "", "3,3", "4,4"], 2: ["5,5"]})
     labels = lines_of(spark, {0: ["?", "2", "3"], 4: ["9"]})
+    files = SplitFiles(pixels, labels)
     assert_same_rows(
-        matrix_csv.attach_labels(pixels, labels).select("line", "line_no", "label"),
-        [("1,1", 0, None), ("", 1, 2), ("3,3", 2, 3), ("4,4", 3, None), ("5,5", 0, None)],
+        files.parsed_images(width=2).select("pixels", "line_no", "label"),
+        [([1, 1], 0, None), ([], 1, 2), ([3, 3], 2, 3), ([4, 4], 3, None), ([5, 5], 0, None)],
     )
     assert_same_rows(
-        matrix_csv.check_split_files(pixels, labels, width=2),
-        [(0, 4, 3, 1, False), (2, 1, 0, 0, False), (4, 0, 1, 0, False)],
+        files.check(width=2), [(0, 4, 3, 1, False), (2, 1, 0, 0, False), (4, 0, 1, 0, False)]
     )

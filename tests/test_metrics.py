@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, text_of
 from trendlearn.operators import metrics
 from trendlearn.plans import evaluation
 
@@ -47,7 +47,7 @@ def test_weighted_scores_agree_with_sparks_evaluator(predictions):
     assert_same_rows(metrics.weighted_scores(metrics.with_class_scores(counts)), [(8, *expected)])
 
 
-def test_report_lines(spark, data_dir):
+def test_report_lines(spark, data_dir, tmp_path, monkeypatch):
     def shortest(number):
         return np.format_float_positional(number, trim="0")
 
@@ -69,4 +69,7 @@ def test_report_lines(spark, data_dir):
             for name, score in zip(("precision", "recall", "F1 Measure"), scores):
                 lines.append(f"Label {label}.0 {name} = {shortest(score)}")
         expected += [(model, line_no, line) for line_no, line in enumerate(lines, 1)]
+    monkeypatch.setattr(evaluation, "scratch_path", lambda *_: str(tmp_path / "report"))
     assert_same_rows(evaluation.metrics_report_lines(spark, data_dir), expected)
+    with_headings = sorted(expected + [(model, 0, f"Model {model}") for model in pairs])
+    assert text_of(tmp_path / "report") == [line for _, _, line in with_headings]

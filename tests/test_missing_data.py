@@ -23,7 +23,7 @@ FIXED_ROWS = {
 
 @pytest.fixture(scope="module")
 def untrained_dir(tmp_path_factory):
-    """Test images and predictions, but nothing to learn from or to judge by."""
+    """Test images and predictions, but nothing to learn from or to score by."""
     rows = {
         "digit_test": [dict(sample_id=1, label=3, pixels=[7] * 784)],
         "digit_lines": odd_tables.line_rows({1: ["3" + ",7" * 784]}),

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import brute_force, odd_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from trendlearn.models.classifiers import train_knn
+from trendlearn.models.neighbor_index import IndexLimits
 from trendlearn.plans import streams, trending_files
 from trendlearn.sources.tables import read_table, read_train, stream_table, table_path
 from trendlearn.sources.versioned import VersionedTable
@@ -94,7 +95,7 @@ def test_every_arriving_image_gets_one_row(spark, troubled_run, odd_dir):
     ids = [row["sample_id"] for row in brute_force.table_rows(odd_dir, "digit_test")]
     expected = [(sample_id, votes.get(sample_id)) for sample_id in ids]
 
-    predict = train_knn(read_train(spark, odd_dir))
+    predict = train_knn(read_train(spark, odd_dir), limits=IndexLimits(broadcast_values=0))
     result = troubled_run(
         "digit_test", lambda images, folder: learning.score_images(images, predict, folder)
     )

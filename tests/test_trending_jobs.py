@@ -5,7 +5,7 @@ import gzip
 
 import pytest
 
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_same_rows, rows_of, run_sql, text_of
 from trendlearn import cli
 from trendlearn.jobs.output import read_rejected
 from trendlearn.plans import trending_files
@@ -39,11 +39,6 @@ def csv_line(sighting):
     return f'\t{video_id},{day},"Hello, ""world""",x,x,{category},x,x,{views},x,x,x,x,"{country}"'
 
 
-def text_of(folder):
-    parts = sorted(folder.glob("part-*"))
-    return [line for part in parts for line in part.read_text().splitlines()]
-
-
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command on two files, of which the second has its header in the middle."""

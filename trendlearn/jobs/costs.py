@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.digits import PIXELS
-from trendlearn.models.classifiers import TRAINERS
+from trendlearn.models.classifiers import standard_trainers
 from trendlearn.models.neighbor_index import NeighborIndex, build_index
 from trendlearn.models.neighbors import with_vote
 from trendlearn.models.pca import fit_components
@@ -81,7 +81,7 @@ def classifier_costs(train: DataFrame, test: DataFrame, models: Sequence[str]) -
     study = _Study(train.sparkSession)
     with study.recording():
         for model in models:
-            predictor, training = study.measure(TRAINERS[model], train)
+            predictor, training = study.measure(standard_trainers()[model], train)
             score, scoring = study.measure(lambda predict: _score(predict(test)), predictor)
             study.add_run({"model": model, **score}, train=training, score=scoring)
     return study.table()

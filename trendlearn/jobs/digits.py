@@ -25,8 +25,9 @@ from trendlearn.models import classifiers
 from trendlearn.operators import metrics, reports
 from trendlearn.operators.distribution import persisted, spread
 from trendlearn.sources import matrix_csv
-from trendlearn.sources.lines import DATASETS, LINE_KEY, read_line_sets, read_lines
+from trendlearn.sources.lines import DATASETS, LINE_KEY, read_line_sets
 from trendlearn.sources.quarantine import accepted, rejected
+from trendlearn.sources.split_files import SplitFiles
 
 
 def run_knn(
@@ -44,7 +45,7 @@ def run_knn(
     """
     output = JobOutput(spark, output_path)
     trainer = partial(classifiers.train_knn, dimension=dimension, k=k, width=width)
-    with _labeled(read_line_sets(spark, train_path, test_path), output, width) as images:
+    with _labeled(_read_images(spark, train_path, test_path), output, width) as images:
         scores = _class_scores(_classify(images, trainer, output))
     output.write_report(reports.label_scores(scores, counts=True))
     return scores
@@ -67,13 +68,14 @@ def run_split_knn(
     report starts with the pairs of files whose lengths differ.
     """
     output = JobOutput(spark, output_path)
-    pixel_lines = read_line_sets(spark, train_pixels_path, test_pixels_path)
-    label_lines = read_line_sets(spark, train_labels_path, test_labels_path)
+    files = SplitFiles(
+        _read_images(spark, train_pixels_path, test_pixels_path),
+        read_line_sets(spark, train_labels_path, test_labels_path),
+    )
     trainer = partial(classifiers.train_knn, dimension=dimension, k=k, width=width)
-    with _split(pixel_lines, label_lines, output, width) as images:
+    with _split(files, output, width) as images:
         scores = _class_scores(_classify(images, trainer, output))
-    lengths = matrix_csv.compare_file_lengths(pixel_lines, label_lines)
-    output.write_report(reports.unequal_files(lengths), reports.label_scores(scores))
+    output.write_report(reports.unequal_files(files.lengths()), reports.label_scores(scores))
     return scores
 
 
@@ -91,7 +93,7 @@ def run_logistic_raw(
     """
     output = JobOutput(spark, output_path)
     trainer = partial(classifiers.train_logistic_raw, max_iter=max_iter, width=width)
-    with _labeled(read_line_sets(spark, train_path, test_path), output, width) as images:
+    with _labeled(_read_images(spark, train_path, test_path), output, width) as images:
         predictions = _classify(images, trainer, output)
     output.write_report(_summary(predictions), reports.class_precisions(_class_scores(predictions)))
     return predictions
@@ -114,7 +116,7 @@ def run_logistic_pca(
     trainer = partial(
         classifiers.train_logistic_pca, dimension=dimension, max_iter=max_iter, width=width
     )
-    with _labeled(read_line_sets(spark, train_path, test_path), output, width) as images:
+    with _labeled(_read_images(spark, train_path, test_path), output, width) as images:
         predictions = _classify(images, trainer, output)
     output.write_report(_summary(predictions))
     return predictions
@@ -137,7 +139,7 @@ def run_naive_bayes(
     trainer = partial(
         classifiers.train_naive_bayes_pca, dimension=dimension, smoothing=smoothing, width=width
     )
-    with _labeled(read_line_sets(spark, train_path, test_path), output, width) as images:
+    with _labeled(_read_images(spark, train_path, test_path), output, width) as images:
         predictions = _classify(images, trainer, output)
     output.write_report(_summary(predictions))
     return predictions
@@ -148,7 +150,7 @@ def load_labeled(
 ) -> DataFrame:
     """Load label-first files into a Parquet table of labelled images."""
     output = JobOutput(spark, output_path)
-    with _labeled(read_line_sets(spark, train_path, test_path), output, width) as images:
+    with _labeled(_read_images(spark, train_path, test_path), output, width) as images:
         return output.write_table(images.select(*LINE_KEY, "dataset", "label", "pixels"))
 
 
@@ -163,13 +165,14 @@ def load_split(
 ) -> DataFrame:
     """Load split pixel and label files into a Parquet table; report pairs of unequal length."""
     output = JobOutput(spark, output_path)
-    pixel_lines = read_line_sets(spark, train_pixels_path, test_pixels_path)
-    label_lines = read_line_sets(spark, train_labels_path, test_labels_path)
-    with _split(pixel_lines, label_lines, output, width) as images:
+    files = SplitFiles(
+        _read_images(spark, train_pixels_path, test_pixels_path),
+        read_line_sets(spark, train_labels_path, test_labels_path),
+    )
+    with _split(files, output, width) as images:
         pairs = images.where(F.col("label").isNotNull())
         table = output.write_table(pairs.select("file_id", "line_no", "dataset", "label", "pixels"))
-    lengths = matrix_csv.compare_file_lengths(pixel_lines, label_lines)
-    output.write_report(reports.unequal_files(lengths))
+    output.write_report(reports.unequal_files(files.lengths()))
     return table
 
 
@@ -178,29 +181,29 @@ def quarantine_labeled(
 ) -> DataFrame:
     """Write the label-first lines that cannot be loaded, with their reasons, and load nothing."""
     output = JobOutput(spark, output_path)
-    lines = spread(read_line_sets(spark, train_path, test_path), *LINE_KEY)
-    parsed = matrix_csv.parse_labeled_lines(lines, width)
+    parsed = matrix_csv.parse_labeled_lines(_read_images(spark, train_path, test_path), width)
     return output.write_table(rejected(parsed).hint("rebalance"))
 
 
+def _read_images(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
+    return spread(read_line_sets(spark, train_path, test_path), *LINE_KEY)
+
+
 @contextmanager
 def _labeled(lines: DataFrame, output: JobOutput, width: int) -> Iterator[DataFrame]:
     """Lend out the usable images of label-first lines, then set the other lines aside."""
-    with persisted(matrix_csv.parse_labeled_lines(spread(lines, *LINE_KEY), width)) as parsed:
+    with persisted(matrix_csv.parse_labeled_lines(lines, width)) as parsed:
         yield accepted(parsed)
         output.set_aside(rejected(parsed))
 
 
 @contextmanager
-def _split(
-    pixel_lines: DataFrame, label_lines: DataFrame, output: JobOutput, width: int
-) -> Iterator[DataFrame]:
+def _split(files: SplitFiles, output: JobOutput, width: int) -> Iterator[DataFrame]:
     """Lend out the usable images of split files, labelled or not, then set bad lines aside."""
-    lines = matrix_csv.attach_labels(spread(pixel_lines, *LINE_KEY), label_lines)
-    with persisted(matrix_csv.parse_pixel_lines(lines, width)) as parsed:
+    with persisted(files.parsed_images(width)) as parsed:
         yield accepted(parsed)
-        bad_labels = rejected(matrix_csv.parse_label_lines(label_lines))
-        output.set_aside(rejected(parsed).unionByName(bad_labels, allowMissingColumns=True))
+        faults = rejected(parsed).unionByName(files.rejected_labels(), allowMissingColumns=True)
+        output.set_aside(faults)
 
 
 def _classify(images: DataFrame, trainer: classifiers.Trainer, output: JobOutput) -> DataFrame:

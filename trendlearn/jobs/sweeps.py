@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trendlearn.digits import KNN_DIMENSION, LOGISTIC_ITERATIONS, PIXELS
 from trendlearn.models import naive_bayes, neighbors
-from trendlearn.models.classifiers import TRAINERS, Trainer
+from trendlearn.models.classifiers import standard_trainers
 from trendlearn.models.linear import LinearClassifier
 from trendlearn.models.logistic import fit_reduced_logistic
 from trendlearn.models.neighbor_index import build_index
@@ -109,10 +109,9 @@ def naive_bayes_smoothing_sweep(
     return _accuracy_by(test, "smoothing", models)
 
 
-def compare_classifiers(
-    train: DataFrame, test: DataFrame, trainers: Mapping[str, Trainer] = TRAINERS
-) -> DataFrame:
-    """Train several classifiers on one training set and score them on one test set."""
+def compare_classifiers(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Train the four classifiers on one training set and score them on one test set."""
+    trainers = standard_trainers(fit_components(train, PIXELS))
 
     def score(model: str) -> DataFrame:
         cells = metrics.confusion_cells(trainers[model](train)(test))

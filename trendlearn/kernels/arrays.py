@@ -37,3 +37,10 @@ def copy_codes(matrix: np.ndarray) -> np.ndarray:
     row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
     rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])
     return rows.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def first_copies(matrix: np.ndarray, k: int) -> np.ndarray:
+    """Choose the first ``k`` copies of each row; a later one is never among ``k`` neighbours."""
+    codes = copy_codes(matrix)
+    order = np.argsort(codes, kind="stable")
+    return np.sort(order[place_in_run(codes[order]) < k])

@@ -5,6 +5,7 @@ from functools import cached_property
 
 import numpy as np
 
+from trendlearn.kernels.arrays import first_copies
 from trendlearn.kernels.distances import PointSet, slices
 
 _REFINEMENTS = 6
@@ -63,6 +64,7 @@ class Cells:
 
         Neighbours lie farther apart in a sample than in the whole set, so this errs upwards.
         """
+        sample = sample[first_copies(sample, k)]
         trial, point, _ = PointSet(sample).nearest(trials, k, np.full(len(trials), np.inf))
         ranks = self._squared_distances(trials).argsort(axis=1).argsort(axis=1)
         needed = ranks[trial, self.home(sample[point])] + 1

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trendlearn.kernels.arrays import copy_codes, place_in_run, to_matrix, to_ragged_lists
+from trendlearn.kernels.arrays import copy_codes, first_copies, to_matrix, to_ragged_lists
 from trendlearn.kernels.distances import TILE_QUERIES, Matches, PointSet, entries_within, slices
 
 # Optional column of the queries: the squared distance beyond which no neighbour is wanted.
@@ -40,7 +40,7 @@ class NearestSearch:
         self._labels = block["label"].combine_chunks()
         self._parts = {}
         for group, members in _rows_by_value(groups).items():
-            members = members[_first_copies(points[members], k)]
+            members = members[first_copies(points[members], k)]
             self._parts[group] = members, PointSet(points[members])
 
     def __call__(self, queries: pa.Table) -> pa.Table:
@@ -166,13 +166,6 @@ def _rows_by_value(values: np.ndarray) -> dict[np.number, np.ndarray]:
     return dict(zip(distinct, np.split(order, starts[1:])))
 
 
-def _first_copies(points: np.ndarray, k: int) -> np.ndarray:
-    """Choose the first ``k`` copies of each point; a later one is never among the ``k`` nearest."""
-    codes = copy_codes(points)
-    order = np.argsort(codes, kind="stable")
-    return np.sort(order[place_in_run(codes[order]) < k])
-
-
 def _distinct(points: np.ndarray) -> tuple[PointSet, np.ndarray]:
     """Give the distinct points, and the number of each row's point among them."""
     codes = copy_codes(points)

@@ -3,9 +3,12 @@
 Training reads the training examples only, and returns a function that replaces the ``features`` of
 any examples with a ``prediction``. The neighbour vote and naive Bayes predict only labels that they
 have seen, so without training examples their predictions are null.
+
+``components`` that were already fitted to the same training examples save a pass over them.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +25,7 @@ from trendlearn.models.logistic import fit_logistic, fit_reduced_logistic
 from trendlearn.models.naive_bayes import fit_naive_bayes
 from trendlearn.models.neighbor_index import IndexLimits, build_index
 from trendlearn.models.neighbors import with_vote
-from trendlearn.models.pca import fit_components
+from trendlearn.models.pca import Components, fit_components
 
 Predictor = Callable[[DataFrame], DataFrame]
 Trainer = Callable[[DataFrame], Predictor]
@@ -33,6 +36,7 @@ def train_knn(
     dimension: int = KNN_DIMENSION,
     k: int = NEIGHBORS,
     width: int = PIXELS,
+    components: Components | None = None,
     limits: IndexLimits = IndexLimits(),
 ) -> Predictor:
     """Vote among the ``k`` nearest examples in ``dimension`` principal components.
@@ -41,7 +45,7 @@ def train_knn(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    components = fit_components(train, dimension, width)
+    components = (components or fit_components(train, dimension, width)).leading(dimension)
     labeled = components.project(train.where(F.col("label").isNotNull()))
     index = build_index(labeled, dimension, components.count, limits)
     return lambda examples: with_vote(index.nearest(components.project(examples), k))
@@ -59,24 +63,31 @@ def train_logistic_pca(
     dimension: int = LOGISTIC_DIMENSION,
     max_iter: int = LOGISTIC_ITERATIONS,
     width: int = PIXELS,
+    components: Components | None = None,
 ) -> Predictor:
     """Fit logistic regression to ``dimension`` principal components."""
-    components = fit_components(train, dimension, width)
+    components = (components or fit_components(train, dimension, width)).leading(dimension)
     return fit_reduced_logistic(train, components, max_iter).classifier.after(components).predict
 
 
 def train_naive_bayes_pca(
-    train: DataFrame, dimension: int = PIXELS, smoothing: float = SMOOTHING, width: int = PIXELS
+    train: DataFrame,
+    dimension: int = PIXELS,
+    smoothing: float = SMOOTHING,
+    width: int = PIXELS,
+    components: Components | None = None,
 ) -> Predictor:
     """Fit naive Bayes to principal components, with the negative coordinates set to 0."""
-    components = fit_components(train, dimension, width)
+    components = (components or fit_components(train, dimension, width)).leading(dimension)
     classifier = fit_naive_bayes(components.project(train, clamp=True), dimension, smoothing)
     return lambda examples: classifier.predict(components.project(examples, clamp=True))
 
 
-TRAINERS: dict[str, Trainer] = {
-    "knn": train_knn,
-    "logistic_raw": train_logistic_raw,
-    "logistic_pca": train_logistic_pca,
-    "naive_bayes": train_naive_bayes_pca,
-}
+def standard_trainers(components: Components | None = None) -> dict[str, Trainer]:
+    """Name the classifiers with their usual settings. They can share one fit of all components."""
+    return {
+        "knn": partial(train_knn, components=components),
+        "logistic_raw": train_logistic_raw,
+        "logistic_pca": partial(train_logistic_pca, components=components),
+        "naive_bayes": partial(train_naive_bayes_pca, components=components),
+    }

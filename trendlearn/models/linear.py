@@ -34,7 +34,7 @@ class LinearClassifier(Storable):
         """Give the array of the labels' scores for a row's ``features``."""
         weights, bias = np.ascontiguousarray(self.weights), self.bias
 
-        # One dot product for each score, unlike a matrix product, rounds equal inputs alike.
+        # One dot product for each score, unlike a matrix product, treats equal inputs alike.
         def score(features: np.ndarray) -> pa.Array:
             return to_lists(np.vecdot(features.astype(float)[:, None, :], weights) + bias)
 

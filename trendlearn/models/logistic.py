@@ -13,6 +13,7 @@ from trendlearn.digits import CLASSES, LOGISTIC_ITERATIONS, PIXELS
 from trendlearn.models.linear import LinearClassifier
 from trendlearn.models.pca import Components
 from trendlearn.operators.distribution import spread
+from trendlearn.workspace import checkpoint
 
 TOLERANCE = 1e-6
 
@@ -58,21 +59,19 @@ class ReducedLogisticModel:
 
 
 def fit_logistic(
-    examples: DataFrame,
-    width: int = PIXELS,
-    max_iter: int = LOGISTIC_ITERATIONS,
-    count: int | None = None,
+    examples: DataFrame, width: int = PIXELS, max_iter: int = LOGISTIC_ITERATIONS
 ) -> LogisticFit:
-    """Fit weights for all classes, seen or not. A known ``count`` of examples saves a pass."""
-    count = examples.count() if count is None else count
+    """Fit weights for all classes, seen or not."""
     # Spark refuses an empty set, and ignores a feature that never varies. One blank example cures
     # both. Without an intercept its gradient is zero, so it cannot move the optimum.
     blank = examples.sparkSession.range(1, numPartitions=1).select(
         F.lit(0), F.array_repeat(F.lit(0), width)
     )
-    rows = _sized_for_iteration(examples.select("label", "features").union(blank), count * width)
+    # Every iteration ships the rows' lineage, and a lost executor replays it; so it is cut here.
+    rows = checkpoint(examples.select("label", "features").union(blank))
+    count = rows.count() - 1
     all_classes = {"ml_attr": {"type": "nominal", "num_vals": CLASSES}}
-    vectors = rows.select(
+    vectors = _sized_for_iteration(rows, count * width).select(
         F.col("label").cast("double").alias("label", metadata=all_classes),
         array_to_vector("features").alias("features"),
     )
@@ -99,7 +98,7 @@ def fit_reduced_logistic(
     """
     whitening = _whitening(components)
     whitened = replace(components, loadings=components.loadings @ whitening).project(examples)
-    fit = fit_logistic(whitened, components.dimension, max_iter, components.count)
+    fit = fit_logistic(whitened, components.dimension, max_iter)
     classifier = replace(fit.classifier, weights=fit.classifier.weights @ whitening)
     return LogisticFit(classifier, fit.losses)
 

@@ -33,6 +33,7 @@ _VALUES_WORTH_SPREADING = 1_000_000
 _CELLS_WORTH_SKIPPING = 8
 
 _SHORTEST_LANE = 2048
+_SAMPLE_ROWS_PER_CELL = 256
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,9 @@ class IndexLimits:
     def rows_per_block(self, width: int) -> int:
         return max(1, min(self.block_rows, self.block_values // width))
 
+    def sample_rows(self, width: int, cells: int) -> int:
+        return min(_SAMPLE_ROWS_PER_CELL * cells, self.sample_values // width)
+
 
 class ReplicatedIndex:
     """Training examples as a broadcast. :func:`build_index` checks their size first."""
@@ -219,8 +223,8 @@ def build_index(
     block_rows = limits.rows_per_block(width)
     if cells is None:
         train = checkpoint(train)
-        sample = sample_vectors(train, count, limits.sample_values // width)
         cell_count = min(math.ceil(2 * count / block_rows), limits.cells)
+        sample = sample_vectors(train, count, limits.sample_rows(width, cell_count))
         cells = Cells.around(sample if len(sample) else np.zeros((1, width)), cell_count)
     return PartitionedIndex(train.withColumn("cell", home_cell(cells)), cells, block_rows)
 

@@ -49,12 +49,13 @@ def approximate_nearest(
     """
     train = checkpoint(train)
     count = train.count()
-    sample = sample_vectors(train, count, limits.sample_values // width)
+    cell_count = min(math.isqrt(count) // 4 + 1, limits.cells)
+    sample = sample_vectors(train, count, limits.sample_rows(width, cell_count))
     held_out = min(len(sample) // 4, _MAX_TRIALS)
     if not held_out:
         return build_index(train, width, count, limits).nearest(queries, k)
     trials, sample = sample[:held_out], sample[held_out:]
-    cells = Cells.around(sample, min(math.isqrt(count) // 4 + 1, limits.cells), min_members=k)
+    cells = Cells.around(sample, cell_count, min_members=k)
     probes = cells.probes_needed(trials, sample, k, recall)
     probed = map_vectors(lambda vectors: to_lists(cells.closest(vectors, probes)), "array<int>")
     index = build_index(train, width, count, limits, cells)

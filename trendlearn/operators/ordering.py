@@ -59,14 +59,17 @@ def median_by_position(value: str) -> Column:
 
 
 def number_lines(
-    lines: DataFrame, across: str | None = None, stripe_bytes: int = STRIPE_BYTES
+    lines: DataFrame,
+    across: str | None = None,
+    stripe_bytes: int = STRIPE_BYTES,
+    file_key: Sequence[str] = ("file_id",),
 ) -> DataFrame:
     """Add ``line_no``, the number of lines of the same file with a lower byte offset.
 
     With ``across``, also add ``row_id``, the number of lines with the same value in that column
     that come earlier by file and offset. Neither depends on how the input is stored or divided.
     """
-    stripe = ["file_id", "_stripe"]
+    stripe = [*file_key, "_stripe"]
     parts = [*stripe, across] if across else stripe
     striped = lines.withColumn(
         "_stripe", F.call_function("div", F.col("byte_offset"), F.lit(stripe_bytes))
@@ -76,7 +79,7 @@ def number_lines(
         return F.row_number().over(Window.partitionBy(*keys).orderBy("byte_offset")) - 1
 
     earlier_stripes = (
-        Window.partitionBy("file_id").orderBy("_stripe").rangeBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*file_key).orderBy("_stripe").rangeBetween(Window.unboundedPreceding, -1)
     )
     starts = {"_in_file": F.coalesce(F.sum("count").over(earlier_stripes), F.lit(0))}
     numbers = {"line_no": F.col("_in_file") + place_within(stripe)}

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlearn.jobs import digits as jobs
 from trendlearn.operators.distribution import spread
 from trendlearn.operators.ordering import number_lines
-from trendlearn.sources import matrix_csv
 from trendlearn.sources.lines import LINE_KEY
+from trendlearn.sources.split_files import SplitFiles
 from trendlearn.sources.tables import read_table, table_path
 from trendlearn.workspace import scratch_path
 
@@ -99,7 +99,7 @@ LOAD_SPLIT_MATRIX_SQL = f"""
 def check_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair of pixel and label files: are they equally long, and how many pairs are usable?"""
     pixel_lines = spread(read_table(spark, data_dir, "pixel_lines"), *LINE_KEY)
-    return matrix_csv.check_split_files(pixel_lines, read_table(spark, data_dir, "label_lines"))
+    return SplitFiles(pixel_lines, read_table(spark, data_dir, "label_lines")).check()
 
 
 CHECK_SPLIT_FILES_SQL = f"""

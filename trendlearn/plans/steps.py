@@ -17,6 +17,7 @@ from trendlearn.plans.overlap import CATEGORY_OVERLAP_SQL, SHARED_VIDEOS_SQL
 from trendlearn.plans.trending_files import PARSED_LINES_SQL
 from trendlearn.sources import matrix_csv, quarantine
 from trendlearn.sources.lines import LINE_KEY
+from trendlearn.sources.split_files import SplitFiles
 from trendlearn.sources.tables import read_table, read_test, read_train
 from trendlearn.sources.trending_csv import parse_trending_lines
 
@@ -188,13 +189,11 @@ SURGING_SERIES_SQL = f"SELECT * EXCLUDE (rank) FROM ({VIEW_GROWTH_SQL})"
 
 def label_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label that position assigns to each pixel line; null if it is unusable or missing."""
-    places = read_table(spark, data_dir, "pixel_lines").select(*LINE_KEY, "dataset")
-    return matrix_csv.attach_labels(places, read_table(spark, data_dir, "label_lines"))
+    lines = (read_table(spark, data_dir, name) for name in ("pixel_lines", "label_lines"))
+    return SplitFiles(*lines).alignment()
 
 
-LABEL_ALIGNMENT_SQL = f"""
-    SELECT file_id, byte_offset, dataset, line_no, label FROM ({LINE_PAIRS_SQL})
-"""
+LABEL_ALIGNMENT_SQL = f"SELECT file_id, line_no, byte_offset, label FROM ({LINE_PAIRS_SQL})"
 
 
 def label_values(spark: SparkSession, data_dir: str) -> DataFrame:

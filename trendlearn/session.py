@@ -1,22 +1,21 @@
 """Sessions and their settings. The command line builds a session; library callers bring one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Joins that must keep every row of a busy key rely on adaptive execution to split it.
+SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
 
-def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str) -> SparkSession:
     """Start or reuse a session; the master and executor sizes come from ``spark-submit``."""
-    options = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 @contextmanager

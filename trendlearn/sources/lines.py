@@ -41,7 +41,9 @@ def read_lines(spark: SparkSession, path: str, offsets: bool = True) -> DataFram
         lines = _with_byte_offsets(lines)
     else:
         lines = lines.withColumn("byte_offset", F.lit(None).cast("bigint"))
-    line = F.rtrim("value", F.lit("\r")).alias("line")
+    value = F.col("value")
+    without_return = value.substr(F.lit(1), F.length(value) - 1)
+    line = F.when(value.endswith("\r"), without_return).otherwise(value).alias("line")
     return lines.join(_file_ids(text), "file_path").select(*LINE_KEY, "file_path", line)
 
 

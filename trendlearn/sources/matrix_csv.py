@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from trendlearn.digits import CLASSES, MAX_PIXEL, PIXELS
 from trendlearn.operators.distribution import with_columns_once
-from trendlearn.operators.ordering import number_lines
-from trendlearn.sources.lines import LINE_KEY
 
 # Java matches a listed set of characters about twice as fast as a range joined to a character.
 _DIGITS_AND_COMMAS = r"\A[0123456789,]*\z"
@@ -52,56 +50,6 @@ def parse_label_lines(lines: DataFrame) -> DataFrame:
     return _with_reason(labeled, F.when(F.col("label").isNull(), "bad_label"))
 
 
-def attach_labels(pixel_lines: DataFrame, label_lines: DataFrame) -> DataFrame:
-    """Give every pixel line its ``line_no`` and the ``label`` at that place in its label file.
-
-    The label is null where that line is unusable or missing. Bad lines keep their place, so they
-    never shift later labels. Positions are matched on the keys alone; the long pixel lines take
-    part in the last join only.
-    """
-    return pixel_lines.join(_label_of_each(pixel_lines, label_lines), list(LINE_KEY), "left")
-
-
-def compare_file_lengths(pixel_lines: DataFrame, label_lines: DataFrame) -> DataFrame:
-    """Count the lines of each pair of files, and say whether the two are ``aligned``."""
-    is_pixels = F.col("is_pixels")
-    return (
-        pixel_lines.select("file_id", F.lit(True).alias("is_pixels"))
-        .union(label_lines.select("file_id", F.lit(False)))
-        .groupBy("file_id")
-        .agg(
-            F.count_if(is_pixels).alias("pixel_count"), F.count_if(~is_pixels).alias("label_count")
-        )
-        .withColumn("aligned", F.col("pixel_count") == F.col("label_count"))
-    )
-
-
-def check_split_files(
-    pixel_lines: DataFrame, label_lines: DataFrame, width: int = PIXELS
-) -> DataFrame:
-    """Extend :func:`compare_file_lengths` by the number of usable pairs of lines."""
-    usable_pairs = (
-        parse_pixel_lines(pixel_lines, width)
-        .where(F.col("reason").isNull())
-        .join(_label_of_each(pixel_lines, label_lines), list(LINE_KEY))
-        .groupBy("file_id")
-        .agg(F.count("label").alias("usable_pairs"))
-    )
-    return (
-        compare_file_lengths(pixel_lines, label_lines)
-        .join(usable_pairs, "file_id", "left")
-        .fillna(0, "usable_pairs")
-        .select("file_id", "pixel_count", "label_count", "usable_pairs", "aligned")
-    )
-
-
-def _label_of_each(pixel_lines: DataFrame, label_lines: DataFrame) -> DataFrame:
-    labels = number_lines(parse_label_lines(label_lines).select(*LINE_KEY, "label"))
-    return number_lines(pixel_lines.select(*LINE_KEY)).join(
-        labels.drop("byte_offset"), ["file_id", "line_no"], "left"
-    )
-
-
 def _parse_label(text: Column) -> Column:
     number = F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("int"))
     return F.when(number < CLASSES, number)

@@ -8,6 +8,7 @@ from trendlearn.functions.dates import utc_date
 from trendlearn.models import naive_bayes
 from trendlearn.models.classifiers import Predictor
 from trendlearn.operators import examples, metrics
+from trendlearn.operators.distribution import persisted
 from trendlearn.operators.prediction_log import logged_cells
 from trendlearn.sources.versioned import VersionedTable
 from trendlearn.streaming.core import LiveResult, added_up, first_arrivals, start
@@ -64,9 +65,11 @@ def track_daily_accuracy(
     fresh = first_arrivals(answered, ["sample_id", "model", "prediction", "scored_at"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        days = batch.withColumn("scored_day", utc_date(F.col("scored_at")))
-        increments = metrics.accuracy(logged_cells(days, truth, keys), keys).drop("accuracy")
-        totals = added_up(table, batch_id, increments, keys)
-        table.commit(totals.withColumn("accuracy", F.try_divide("correct", "n")), batch_id)
+        with persisted(batch.withColumn("scored_day", utc_date(F.col("scored_at")))) as days:
+            # State is saved only if the batch is read, which a join with no labels would skip.
+            days.count()
+            increments = metrics.accuracy(logged_cells(days, truth, keys), keys).drop("accuracy")
+            totals = added_up(table, batch_id, increments, keys)
+            table.commit(totals.withColumn("accuracy", F.try_divide("correct", "n")), batch_id)
 
     return LiveResult(start(fresh, folder, update, interval), table.snapshot)
