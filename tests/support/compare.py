@@ -10,8 +10,7 @@ from trendlearn.sources.tables import SCHEMAS, table_path
 
 def rows_of(result):
     """Turn a DataFrame or an Arrow table into a list of tuples."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
 def text_of(folder):
@@ -37,12 +36,16 @@ def run_sql(sql, data_dir):
 
 def assert_matches_sql(result, sql, data_dir):
     """Check the column names, the column types and the rows."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _as_arrow(result), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert_same_rows(actual, rows_of(expected))
 
 
+def _as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _kind(data_type):
     if pa.types.is_list(data_type):
         return [_kind(data_type.value_type)]

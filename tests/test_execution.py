@@ -7,7 +7,7 @@ import pytest
 
 from trendlearn import workspace
 from trendlearn.plans import digit_files, evaluation, growth, neighbors, overlap, steps
-from trendlearn.session import default_setting
+from trendlearn.session import default_settings
 
 
 def plan_of(result):
@@ -79,6 +79,6 @@ def test_a_cluster_gets_no_temporary_folder():
 
 def test_default_settings_yield_to_the_session_and_do_not_linger(spark):
     key = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
-    with default_setting(spark, key, "7"), default_setting(spark, key, "9"):
+    with default_settings(spark, {key: "7"}), default_settings(spark, {key: "9"}):
         assert spark.conf.get(key) == "7"
     assert spark.conf.get(key, None) is None

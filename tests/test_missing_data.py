@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import odd_tables
+from tests.support.prefetch import prefetched
 from trendlearn.plans.catalog import all_queries
 
 # The queries that have rows even without any input, with the number of those rows.
@@ -32,9 +33,15 @@ def untrained_dir(tmp_path_factory):
     return odd_tables.write_tables(tmp_path_factory.mktemp("untrained"), rows)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, empty_dir):
+    with prefetched(request, test_empty_tables, spark, empty_dir) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("name", sorted(set(all_queries()) - {"knn_resource_study"}))
-def test_empty_tables(spark, empty_dir, name):
-    assert len(all_queries()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_empty_tables(results, name):
+    assert results[name].result().num_rows == FIXED_ROWS.get(name, 0)
 
 
 @pytest.mark.parametrize(

@@ -3,12 +3,18 @@
 import pytest
 
 from tests.support.compare import assert_matches_sql
+from tests.support.prefetch import prefetched
 from trendlearn.plans.catalog import all_queries, sql_of
 
 QUERIES_WITH_SQL = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    with prefetched(request, test_query_matches_its_sql, spark, data_dir) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = QUERIES_WITH_SQL[name]
-    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+def test_query_matches_its_sql(results, data_dir, name):
+    assert_matches_sql(results[name].result(), sql_of(QUERIES_WITH_SQL[name]), data_dir)

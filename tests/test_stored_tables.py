@@ -24,6 +24,8 @@ def test_a_version_counts_once_and_only_when_complete(spark, tmp_path):
     assert_same_rows(table.appended([0]), [(0,), (1,)])
     with pytest.raises(FileNotFoundError):
         table.snapshot(2)
+    with pytest.raises(FileExistsError):
+        table.commit(spark.range(5), 0)
 
 
 def test_deliveries_may_come_in_any_order_twice_or_after_a_stop(spark, odd_dir, tmp_path):

@@ -11,6 +11,7 @@ from trendlearn.jobs.output import read_rejected
 from trendlearn.plans import trending_files
 from trendlearn.sources.lines import read_lines
 from trendlearn.sources.trending_csv import FIELDS
+from trendlearn.streaming.trending import stored_table
 
 HEADER = ",".join(FIELDS)
 
@@ -95,6 +96,17 @@ def test_loading_accounts_for_every_line(spark, run):
     assert read_rejected(spark, output).count() == 3
 
 
+def test_ingest_takes_up_only_new_files(spark, tmp_path):
+    arrivals, folder = tmp_path / "in", str(tmp_path / "stream")
+    arrivals.mkdir()
+    for name, lines in (("1.csv", [HEADER, CUT_LINE]), ("2.csv", [csv_line("a 17.1.1 x 5 GB")])):
+        (arrivals / name).write_text("\r\n".join([*lines, ""]))
+        cli.main(["ingest-trending", f"--input-path={arrivals}", f"--folder={folder}"])
+    ledger = stored_table(spark, folder, "ledger").snapshot()
+    assert_same_rows(ledger.select("headers", "loaded", "rejected"), [(1, 0, 1), (0, 1, 0)])
+    assert stored_table(spark, folder, "rejected").appended().first().line == CUT_LINE
+
+
 @pytest.mark.parametrize("command", ["category-overlap", "view-growth", "load-trending"])
 def test_an_existing_output_folder_is_refused(run, tmp_path, command, capsys):
     (tmp_path / "out").mkdir()

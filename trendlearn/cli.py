@@ -27,6 +27,7 @@ COMMANDS: dict[str, Callable] = {
     "view-growth": trending.run_view_growth,
     "load-trending": trending.load_trending,
     "quarantine-trending": trending.quarantine_trending,
+    "ingest-trending": trending.ingest_trending,
     "merge-trending": tables.merge_trending,
     "load-digits": digits.load_labeled,
     "load-split-digits": digits.load_split,

@@ -47,16 +47,19 @@ class JobOutput:
 
 def read_rejected(spark: SparkSession, output_path: str) -> DataFrame:
     """Read the lines that a job set aside."""
-    return spark.read.parquet(f"{output_path}/{REJECTED}/part-*")
+    return spark.read.parquet(*_part_files(spark, f"{output_path}/{REJECTED}"))
 
 
 def read_report(spark: SparkSession, output_path: str) -> DataFrame:
     """Read the lines of a job's report in order; there are none if it wrote no report."""
-    if not paths.exists(spark, f"{output_path}/{REPORT}"):
-        return spark.createDataFrame([], "line string")
     return (
-        spark.read.text(f"{output_path}/{REPORT}/part-*")
+        spark.read.text(_part_files(spark, f"{output_path}/{REPORT}"))
         .withColumn("serial", F.monotonically_increasing_id())
         .orderBy("_metadata.file_block_start", "serial")
         .select(F.col("value").alias("line"))
     )
+
+
+def _part_files(spark: SparkSession, folder: str) -> list[str]:
+    names = paths.child_names(spark, folder)
+    return [f"{folder}/{name}" for name in names if name.startswith("part-")]

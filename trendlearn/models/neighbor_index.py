@@ -1,8 +1,8 @@
 """Two ways of bringing queries and training examples together in a task.
 
-A training set of proven small size is copied to every executor, and the queries stay where they
-are. A larger one is divided into cells of the feature space, and each query travels to the cells
-that can hold its neighbours. Both give the same results, and neither ever forms a table of pairs.
+A training set of proven small size is copied to every executor. A larger one is divided into cells
+of the feature space, and each query travels to the cells that can hold its neighbours. Both give
+the same results, and neither ever forms a table of pairs.
 """
 
 import math
@@ -20,13 +20,13 @@ from trendlearn.kernels.arrays import to_matrix, to_ragged_lists
 from trendlearn.kernels.cells import Cells
 from trendlearn.kernels.comparisons import GROUPS, LIMIT, NearestSearch
 from trendlearn.models.batches import map_vectors
-from trendlearn.operators.distribution import spread
 from trendlearn.workspace import checkpoint
 
 # Takes a block of training examples and returns the function that answers queries from it.
 Comparison = Callable[[pa.Table], Callable[[pa.Table], pa.Table]]
 
-# Against fewer training values, comparing a query costs less than moving it to another core.
+# Against this many training values a query costs far more to compare than to move, so the queries
+# are first dealt out evenly.
 _VALUES_WORTH_SPREADING = 1_000_000
 
 # Among fewer cells, finding out which ones to skip costs more than visiting all of them.
@@ -72,7 +72,9 @@ class ReplicatedIndex:
                 answer = answer or comparison(block.value)
                 yield from answer(pa.table(batch)).select(schema.names).to_batches()
 
-        queries = spread(queries, "sample_id") if self._is_costly else queries
+        if self._is_costly:
+            cores = queries.sparkSession.sparkContext.defaultParallelism
+            queries = queries.repartition(max(cores, queries.rdd.getNumPartitions()), "sample_id")
         return queries.mapInArrow(answer_batches, schema)
 
     def nearest(self, queries: DataFrame, k: int, group_by: str | None = None) -> DataFrame:

@@ -7,8 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlearn.session import default_settings
+
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Without this, a cached join keeps all of its shuffle partitions, however tiny or skewed.
+_ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark narrow rows for a broadcast join if they are few; leave more to a shuffle join."""
@@ -22,7 +27,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a part of a small input that is costly to process.
 
     An input with a partition for every other core or more is returned as it is, so large tables
-    are never shuffled for this.
+    are never shuffled for this. Meant for scans: counting the partitions after a shuffle runs it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
@@ -42,7 +47,8 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for several actions. Spark recomputes the blocks of a lost executor."""
-    rows.persist()
+    with default_settings(rows.sparkSession, _ADAPTIVE_CACHING):
+        rows.persist()
     try:
         yield rows
     finally:

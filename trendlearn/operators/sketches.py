@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlearn.functions.ratios import percentage
 from trendlearn.operators.trending import having
-from trendlearn.session import default_setting
+from trendlearn.session import default_settings
 from trendlearn.workspace import checkpoint
 
 # A sketch of 2**14 entries has a relative standard error of about 0.8%.
@@ -15,8 +15,7 @@ SKETCH_BITS = 14
 
 # Beyond this many open sketches a task sorts its input instead. Spark's own limit of 128 is below
 # the usual number of countries times categories, and would make estimating slower than counting.
-MAX_OPEN_SKETCHES = 1024
-_OPEN_SKETCHES_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+_MANY_OPEN_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024"}
 
 # A quantile's place is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
@@ -68,7 +67,7 @@ def estimate_growth_quantiles(
 
 def _sketch(sightings: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate per country and category now, with room for all their sketches in each task."""
-    with default_setting(sightings.sparkSession, _OPEN_SKETCHES_SETTING, str(MAX_OPEN_SKETCHES)):
+    with default_settings(sightings.sparkSession, _MANY_OPEN_SKETCHES):
         return checkpoint(sightings.groupBy("country", "category").agg(*aggregates))
 
 

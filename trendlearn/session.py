@@ -1,6 +1,6 @@
 """Sessions and their settings. The command line builds a session; library callers bring one."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -18,14 +18,19 @@ def build_session(app_name: str) -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use a setting for the enclosed work, unless the session has its own value for it."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use settings for the enclosed work, except where the session has values of its own."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in missing:
+            spark.conf.unset(key)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trendlearn.operators.distribution import broadcast_if_small
 from trendlearn.operators.ordering import sum_before
-from trendlearn.sources.tables import LINES_SCHEMA, SET_LINES_SCHEMA
+from trendlearn.sources.tables import LINES_SCHEMA, SET_LINES_SCHEMA, file_stream
 
 LINE_KEY = ("file_id", "byte_offset")
 DATASETS = ("train", "test")
@@ -41,10 +41,7 @@ def read_lines(spark: SparkSession, path: str, offsets: bool = True) -> DataFram
         lines = _with_byte_offsets(lines)
     else:
         lines = lines.withColumn("byte_offset", F.lit(None).cast("bigint"))
-    value = F.col("value")
-    without_return = value.substr(F.lit(1), F.length(value) - 1)
-    line = F.when(value.endswith("\r"), without_return).otherwise(value).alias("line")
-    return lines.join(_file_ids(text), "file_path").select(*LINE_KEY, "file_path", line)
+    return lines.join(_file_ids(text), "file_path").select(*LINE_KEY, "file_path", _line())
 
 
 def read_line_sets(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
@@ -64,6 +61,30 @@ def read_line_sets(spark: SparkSession, train_path: str, test_path: str) -> Data
     return train.unionByName(test, allowMissingColumns=True)
 
 
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the lines of text files as they appear in a folder.
+
+    Files that keep coming cannot be numbered, so a file's id is the hash of its path. The offsets
+    are null.
+    """
+    return (
+        file_stream(spark)
+        .text(folder, lineSep="\n")
+        .select(
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.lit(None).cast("bigint").alias("byte_offset"),
+            _line(),
+        )
+    )
+
+
+def _line() -> Column:
+    """Drop the carriage return that remains of a CRLF line break."""
+    value = F.col("value")
+    shortened = value.substr(F.lit(1), F.length(value) - 1)
+    return F.when(value.endswith("\r"), shortened).otherwise(value).alias("line")
+
+
 def _is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 

@@ -1,6 +1,7 @@
 """The Parquet tables that the queries read, with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from trendlearn.operators.examples import usable_examples
 
@@ -51,7 +52,11 @@ def read_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream that takes up each of its files once, as they appear."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a single file only through a glob pattern, hence the braces.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """Start reading arriving files in micro-batches of bounded size."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)

@@ -30,7 +30,9 @@ class VersionedTable:
     schema: str
 
     def commit(self, rows: DataFrame, version: int, partition_by: str | None = None) -> None:
-        """Write ``rows`` as ``version``."""
+        """Write ``rows`` as ``version``. Only the newest version may be written again."""
+        if self._complete(version + 1):
+            raise FileExistsError(f"{self.path} is already past version {version}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         attempt = f"{self._version_folder(version)}/attempt-{uuid.uuid4().hex}"
         writer.parquet(attempt, partitionBy=partition_by)

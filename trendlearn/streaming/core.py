@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendlearn.session import default_setting
+from trendlearn.session import default_settings, is_local
 from trendlearn.sources.versioned import VersionedTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -50,7 +50,12 @@ def start(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
-    with default_setting(stream.sparkSession, _STATE_STORE_SETTING, _ON_DISK_STATE_STORE):
+    spark = stream.sparkSession
+    settings = {_STATE_STORE_SETTING: _ON_DISK_STATE_STORE}
+    if is_local(spark):
+        # Each shuffle partition opens a state store, and 200 are far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         return writer.start()
 
 
