@@ -5,7 +5,7 @@ import pytest
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from trendlearn import cli
-from trendlearn.operators.upsert import daily_table
+from trendlearn.jobs.upsert import daily_table
 from trendlearn.plans import overlap, trending_files
 from trendlearn.sources.tables import table_path
 from trendlearn.streaming.trending import stored_table

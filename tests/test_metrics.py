@@ -36,6 +36,11 @@ def test_a_null_prediction_is_only_a_miss(spark, classes):
     assert_same_rows(counts, [(0, 0, 0, 2, 3), (1, 3, 0, 0, 2)])
 
 
+def test_unlisted_classes_still_count_as_negatives(predictions):
+    counts = metrics.class_counts(metrics.confusion_cells(predictions), classes=[1, 7])
+    assert_same_rows(counts, [(1, 2, 3, 0, 3), (7, 0, 0, 0, 8)])
+
+
 def test_weighted_scores_agree_with_sparks_evaluator(predictions):
     counts = metrics.class_counts(metrics.confusion_cells(predictions))
     doubles = predictions.selectExpr("double(prediction) AS prediction", "double(label) AS label")

@@ -1,4 +1,6 @@
-"""Queries answer, and do not fail, when a table is empty."""
+"""Queries answer with their documented columns, and do not fail, when a table is empty."""
+
+from pathlib import Path
 
 import pytest
 
@@ -22,6 +24,12 @@ FIXED_ROWS = {
 }
 
 
+def documented_columns(name):
+    lines = (Path(__file__).parent.parent / "docs/queries.md").read_text("utf-8").splitlines()
+    row = next(line for line in lines if line.startswith(f"| `{name}` |"))
+    return row.split("|")[-2].strip().split(", ")
+
+
 @pytest.fixture(scope="module")
 def untrained_dir(tmp_path_factory):
     """Test images and predictions, but nothing to learn from or to score by."""
@@ -41,7 +49,9 @@ def results(request, spark, empty_dir):
 
 @pytest.mark.parametrize("name", sorted(set(all_queries()) - {"knn_resource_study"}))
 def test_empty_tables(results, name):
-    assert results[name].result().num_rows == FIXED_ROWS.get(name, 0)
+    result = results[name].result()
+    assert result.num_rows == FIXED_ROWS.get(name, 0)
+    assert result.column_names == documented_columns(name)
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from trendlearn.operators import upsert
+from trendlearn.jobs import upsert
 from trendlearn.plans.inputs import read_videos
 from trendlearn.plans.trending_files import TRENDING_DAILY_UPSERT_SQL
 from trendlearn.sources.versioned import VersionedTable

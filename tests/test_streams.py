@@ -1,5 +1,6 @@
 """Streams give the batch result, whatever the batches and wherever they were stopped."""
 
+import os
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -15,6 +16,8 @@ from trendlearn.sources.tables import read_table, read_train, stream_table, tabl
 from trendlearn.sources.versioned import VersionedTable
 from trendlearn.streaming import learning, trending
 
+SECONDS_PER_YEAR = 365 * 86_400
+
 
 @pytest.fixture
 def folder(tmp_path):
@@ -25,7 +28,8 @@ def folder(tmp_path):
 def troubled_run(spark, odd_dir, tmp_path, folder, monkeypatch):
     """Deliver a table in three files, with a restart for each and a crash on the second.
 
-    The crash comes right after the batch's first write, so the restart repeats that write.
+    The crash comes right after the batch's first write, so the restart repeats that write. Each
+    file looks a year older than the one before it.
     """
     commit = VersionedTable.commit
 
@@ -40,7 +44,9 @@ def troubled_run(spark, odd_dir, tmp_path, folder, monkeypatch):
         third = len(table) // 3 + 1
 
         def deliver_and_catch_up(number):
-            pq.write_table(table.slice(number * third, third), arrivals / f"{number}.parquet")
+            path = arrivals / f"{number}.parquet"
+            pq.write_table(table.slice(number * third, third), path)
+            os.utime(path, (0, path.stat().st_mtime - number * SECONDS_PER_YEAR))
             return start(stream_table(spark, str(tmp_path), name), folder).final()
 
         deliver_and_catch_up(0)

@@ -11,12 +11,11 @@ from trendlearn.digits import (
     STUDIED_DIMENSIONS,
     STUDIED_KS,
 )
-from trendlearn.jobs import costs, sweeps
+from trendlearn.jobs import costs, sweeps, upsert
 from trendlearn.jobs.output import JobOutput
 from trendlearn.models.classifiers import train_knn
 from trendlearn.models.logistic import ReducedLogisticModel, fit_reduced_logistic
 from trendlearn.models.pca import fit_components
-from trendlearn.operators import upsert
 from trendlearn.operators.examples import complete_examples
 from trendlearn.sources import paths
 from trendlearn.sources.tables import SCHEMAS, read_table, read_test, read_train, stream_table

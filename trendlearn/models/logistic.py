@@ -79,6 +79,7 @@ def fit_logistic(
         family="multinomial", fitIntercept=False, regParam=0.0, maxIter=max_iter, tol=TOLERANCE
     ).fit(vectors)
 
+    # Spark's mean losses include the blank example, whose own loss never changes.
     blank_loss = math.log(CLASSES)
     losses = [
         max(0.0, loss + (loss - blank_loss) / max(count, 1))

@@ -57,6 +57,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """Start reading arriving files in micro-batches of bounded size."""
+    """Start reading arriving files, however old they are, in micro-batches of bounded size."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
