@@ -6,11 +6,15 @@ from contextlib import contextmanager
 from trendlearn.plans.catalog import all_queries
 
 
-@contextmanager
-def prefetched(request, test, spark, data_dir):
-    """Start the queries that the selected cases of ``test`` name; give their futures by name."""
+def selected_names(request, test):
+    """Give the ``name`` of each case of a parametrised test that this run has selected."""
     cases = (item for item in request.session.items if item.function is test)
-    names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+    return list(dict.fromkeys(case.callspec.params["name"] for case in cases))
+
+
+@contextmanager
+def prefetched(spark, data_dir, names):
+    """Start the named queries, and give the futures of their Arrow tables by name."""
     queries = all_queries()
 
     def run(name):

@@ -3,9 +3,12 @@ import math
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.functions import array_to_vector
 
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.prefetch import prefetched
 from trendlearn.jobs import costs
 from trendlearn.models.linear import LinearClassifier
 from trendlearn.models.logistic import fit_logistic
@@ -14,6 +17,14 @@ from trendlearn.plans import classifiers as plans
 from trendlearn.sources.tables import read_test, read_train
 
 
+@pytest.fixture(scope="module")
+def sample_rows(spark, small_dir):
+    """Give the rows of the slow queries on the sample tables."""
+    names = ["logistic_model", "logistic_predictions", "logistic_dimension_sweep"]
+    with prefetched(spark, small_dir, [*names, "classifier_comparison"]) as futures:
+        yield lambda name: rows_of(futures[name].result())
+
+
 def examples(spark, rows):
     return spark.createDataFrame(rows, "label int, features array<int>")
 
@@ -30,6 +41,15 @@ def test_naive_bayes_predicts_label_values(spark):
     assert_predicts(classifier, examples(spark, [(3, [3, 0]), (7, [0, 3]), (3, [0, 0])]))
 
 
+def test_naive_bayes_equals_sparks_own(spark, odd_dir):
+    train = read_train(spark, odd_dir)
+    as_vectors = train.withColumn("features", array_to_vector("features"))
+    sparks = NaiveBayes(smoothing=2.5).fit(as_vectors)
+    classifier = fit_naive_bayes(train, smoothing=2.5)
+    assert classifier.bias == pytest.approx(sparks.pi.toArray())
+    assert classifier.weights == pytest.approx(sparks.theta.toArray())
+
+
 def test_tied_scores_go_to_the_lowest_label(spark):
     classifier = fit_naive_bayes(examples(spark, [(label, [1, 2]) for label in (8, 2, 5)]), 2)
     assert_predicts(classifier, examples(spark, [(2, [9, 4])]))
@@ -76,8 +96,8 @@ def test_the_iteration_limit_holds(spark, tiny_dir):
     assert len(fit_logistic(read_train(spark, tiny_dir), max_iter=3).losses) == 4
 
 
-def test_published_weights_fit_the_raw_pixels(spark, small_dir):
-    rows = sorted(rows_of(plans.logistic_model(spark, small_dir)))
+def test_published_weights_fit_the_raw_pixels(sample_rows, small_dir):
+    rows = sorted(sample_rows("logistic_model"))
     assert [row[:2] for row in rows] == [(c, pixel) for c in range(10) for pixel in range(784)]
     weights = np.array([weight for _, _, weight in rows]).reshape(10, 784)
     train, _ = brute_force.train_and_test(small_dir)
@@ -108,15 +128,15 @@ def test_probabilities_from_the_saved_model(spark, data_dir):
     assert np.mean(chances.argmax(axis=1) == test.labels) >= 0.5
 
 
-def test_logistic_predictions_on_held_out_images(spark, small_dir):
+def test_logistic_predictions_on_held_out_images(sample_rows, small_dir):
     _, test = brute_force.train_and_test(small_dir)
-    ids, labels, guesses, _ = zip(*sorted(rows_of(plans.logistic_predictions(spark, small_dir))))
+    ids, labels, guesses, _ = zip(*sorted(sample_rows("logistic_predictions")))
     assert (list(ids), list(labels)) == (test.ids, test.labels)
     assert np.mean(np.equal(labels, guesses)) >= 0.5
 
 
-def test_logistic_dimension_sweep(spark, small_dir):
-    rows = sorted(rows_of(plans.logistic_dimension_sweep(spark, small_dir)))
+def test_logistic_dimension_sweep(sample_rows, small_dir):
+    rows = sorted(sample_rows("logistic_dimension_sweep"))
     assert [row[0] for row in rows] == [16, 50, 128]
     for d, loss, n, correct, accuracy in rows:
         train, test = brute_force.train_and_test(small_dir, d)
@@ -124,8 +144,8 @@ def test_logistic_dimension_sweep(spark, small_dir):
         assert n == len(test.ids) and accuracy == correct / n >= 0.5
 
 
-def test_comparison_scores_all_models_on_the_same_images(spark, small_dir):
-    scores = {row[0]: row[1:] for row in rows_of(plans.classifier_comparison(spark, small_dir))}
+def test_comparison_scores_all_models_on_the_same_images(sample_rows, small_dir):
+    scores = {row[0]: row[1:] for row in sample_rows("classifier_comparison")}
     train, test = brute_force.train_and_test(small_dir, 50)
     votes = brute_force.knn_predictions(train, test)
     assert set(scores) == {"knn", "logistic_raw", "logistic_pca", "naive_bayes"}

@@ -7,14 +7,16 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.prefetch import prefetched
 from trendlearn import cli
 from trendlearn.jobs import digits
 from trendlearn.jobs.output import read_rejected
 from trendlearn.models.classifiers import train_knn
 from trendlearn.models.neighbor_index import IndexLimits
-from trendlearn.plans import digit_files
 from trendlearn.sources.tables import table_path
 
+PREDICTING_JOBS = ["logistic_raw_job", "logistic_pca_job", "naive_bayes_pca_job"]
+
 # Made-up images of three pixels. The blank lines, the question mark and the 999 are deliberate.
 FILES = {
     "train": ["0,9,0,0", "0,8,1,0", "", "1,0,9,0", "1,1,8,0", "2,0,0,9", "2,0,1,8", "2,0,0,999"],
@@ -41,20 +43,27 @@ def run(spark, tmp_path, capsys):
     return command
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    names = [*PREDICTING_JOBS, "knn_labeled_files_job", "knn_split_files_job"]
+    with prefetched(spark, data_dir, names) as futures:
+        yield futures
+
+
 def line_sets(data_dir):
     return [brute_force.labeled_line_images(data_dir, name) for name in ("train", "test")]
 
 
-def test_knn_on_labeled_lines(spark, data_dir):
+def test_knn_on_labeled_lines(results, data_dir):
     train, test = brute_force.reduced(*line_sets(data_dir), 50)
     votes = brute_force.knn_predictions(train, test)
     assert_same_rows(
-        digit_files.knn_labeled_files_job(spark, data_dir),
+        results["knn_labeled_files_job"].result(),
         [(label, *brute_force.class_scores(test.labels, votes, label)) for label in range(10)],
     )
 
 
-def test_knn_on_split_lines(spark, data_dir):
+def test_knn_on_split_lines(results, data_dir):
     sets = [brute_force.split_line_images(data_dir, name) for name in ("train", "test")]
     train, test = (images.labeled() for images in brute_force.reduced(*sets, 50))
     votes = brute_force.knn_predictions(train, test)
@@ -62,7 +71,7 @@ def test_knn_on_split_lines(spark, data_dir):
         (label, test.labels.count(label), *brute_force.class_scores(test.labels, votes, label)[4:])
         for label in range(10)
     ]
-    assert_same_rows(digit_files.knn_split_files_job(spark, data_dir), expected)
+    assert_same_rows(results["knn_split_files_job"].result(), expected)
 
 
 def test_a_partitioned_index_breaks_ties_by_file_and_offset(spark, odd_dir):
@@ -80,10 +89,10 @@ def test_a_partitioned_index_breaks_ties_by_file_and_offset(spark, odd_dir):
     )
 
 
-@pytest.mark.parametrize("job", ["logistic_raw_job", "logistic_pca_job", "naive_bayes_pca_job"])
-def test_held_out_predictions(spark, data_dir, small_dir, job):
+@pytest.mark.parametrize("job", PREDICTING_JOBS)
+def test_held_out_predictions(results, data_dir, small_dir, job):
     _, test = line_sets(data_dir)
-    rows = sorted(rows_of(getattr(digit_files, job)(spark, data_dir)))
+    rows = sorted(rows_of(results[job].result()))
     assert [(row[:2], row[2]) for row in rows] == list(zip(test.ids, test.labels))
     predictions = defaultdict(set)
     for row, vector in zip(rows, test.vectors):

@@ -36,6 +36,11 @@ def test_pairs_of_countries_need_no_join(spark, tiny_dir, query):
     assert "Join" not in plan_of(query(spark, tiny_dir))
 
 
+def test_line_numbering_broadcasts_the_stripe_sizes_and_not_the_lines(spark, tiny_dir):
+    plan = plan_of(digit_files.assign_row_ids(spark, tiny_dir))
+    assert re.search(r"BroadcastExchange.*\n.*LocalTableScan", plan)
+
+
 @pytest.mark.parametrize(
     "query, parser",
     [

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import odd_tables
-from tests.support.prefetch import prefetched
+from tests.support.prefetch import prefetched, selected_names
 from trendlearn.plans.catalog import all_queries
 
 # The queries that have rows even without any input, with the number of those rows.
@@ -43,7 +43,7 @@ def untrained_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, empty_dir):
-    with prefetched(request, test_empty_tables, spark, empty_dir) as futures:
+    with prefetched(spark, empty_dir, selected_names(request, test_empty_tables)) as futures:
         yield futures
 
 

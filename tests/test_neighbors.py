@@ -97,7 +97,7 @@ def test_predictions_on_raw_pixels(spark, data_dir):
     for sample_id, label, vector in zip(*test):
         nearest = brute_force.by_distance(train, vector)[:5]
         distance, nearest_id, _ = nearest[0]
-        squared = round(distance**2)
+        squared = int(distance**2 + 0.5)
         expected.append((sample_id, label, *brute_force.vote(nearest), nearest_id, squared))
     assert_same_rows(plans.knn_raw_predictions(spark, data_dir), expected)
 

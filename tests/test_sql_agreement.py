@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support.compare import assert_matches_sql
-from tests.support.prefetch import prefetched
+from tests.support.prefetch import prefetched, selected_names
 from trendlearn.plans.catalog import all_queries, sql_of
 
 QUERIES_WITH_SQL = {name: query for name, query in all_queries().items() if sql_of(query)}
@@ -11,7 +11,8 @@ QUERIES_WITH_SQL = {name: query for name, query in all_queries().items() if sql_
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    with prefetched(request, test_query_matches_its_sql, spark, data_dir) as futures:
+    names = selected_names(request, test_query_matches_its_sql)
+    with prefetched(spark, data_dir, names) as futures:
         yield futures
 
 

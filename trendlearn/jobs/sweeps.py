@@ -123,8 +123,13 @@ def compare_classifiers(train: DataFrame, test: DataFrame) -> DataFrame:
 def _accuracy_by(
     test: DataFrame, setting: str, models: Mapping[float, LinearClassifier]
 ) -> DataFrame:
-    predictions = {value: model.best_label(model.scores()) for value, model in models.items()}
-    return metrics.accuracy_by_setting(test, setting, predictions)
+    """Score several classifiers of the same labels as one, then let each choose from its part."""
+    scored = test.withColumn("scores", LinearClassifier.stacked(list(models.values())).scores())
+    predictions = {}
+    for place, (value, model) in enumerate(models.items()):
+        labels = len(model.labels)
+        predictions[value] = model.best_label(F.slice("scores", place * labels + 1, labels))
+    return metrics.accuracy_by_setting(scored, setting, predictions)
 
 
 def _side_by_side(

@@ -1,5 +1,6 @@
 """The form that logistic regression and naive Bayes share once they are fitted."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlearn.functions.vectors import vector_sum
 from trendlearn.kernels.arrays import to_lists
 from trendlearn.models.batches import map_vectors
 from trendlearn.models.pca import Components
@@ -21,6 +23,12 @@ class LinearClassifier(Storable):
     weights: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def stacked(cls, classifiers: Sequence["LinearClassifier"]) -> "LinearClassifier":
+        """Give the classifier whose scores are those of all the given ones, one after another."""
+        parts = ((one.labels, one.weights, one.bias) for one in classifiers)
+        return cls(*map(np.concatenate, zip(*parts)))
+
     def after(self, components: Components) -> "LinearClassifier":
         """Fold a projection into the weights, so that unprojected features score in one step."""
         return replace(self, weights=self.weights @ components.loadings.T)
@@ -57,7 +65,7 @@ class LinearClassifier(Storable):
     def probabilities(self, examples: DataFrame) -> DataFrame:
         """Give one row for each example and ``class``, with the softmax of the scores."""
         odds = F.transform("features", lambda score: F.exp(score - F.array_max("features")))
-        total = F.aggregate("features", F.lit(0.0), lambda so_far, value: so_far + value)
+        total = vector_sum(F.col("features"))
         by_class = F.map_from_arrays(F.lit(self.labels.tolist()), "features")
         return (
             examples.withColumn("features", self.scores())

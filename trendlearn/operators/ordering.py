@@ -86,5 +86,5 @@ def number_lines(
     if across:
         starts["_in_set"] = sum_before("count", [across], stripe)
         numbers["row_id"] = F.col("_in_set") + place_within(parts)
-    sizes = striped.groupBy(*parts).count().withColumns(starts).drop("count")
+    sizes = broadcast_if_small(striped.groupBy(*parts).count().withColumns(starts).drop("count"))
     return striped.join(sizes, parts).withColumns(numbers).select(*lines.columns, *numbers)

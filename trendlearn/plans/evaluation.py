@@ -115,7 +115,8 @@ OVERALL_ACCURACY_SQL = """
 
 def metrics_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy and scores per digit as report lines, also written as text."""
-    report = checkpoint(reports.metrics_report(_cells(spark, data_dir), BY_MODEL))
+    cells = checkpoint(_cells(spark, data_dir))
+    report = checkpoint(reports.metrics_report(cells, BY_MODEL))
     output = JobOutput(spark, scratch_path(spark, "metrics-report"))
     output.write_text(reports.with_model_headings(report))
     return report

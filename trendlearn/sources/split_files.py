@@ -58,8 +58,12 @@ class SplitFiles:
 
     def check(self, width: int = PIXELS) -> DataFrame:
         """Extend :meth:`lengths` by the number of usable pairs of lines."""
-        images = accepted(self.parsed_images(width))
-        usable_pairs = images.groupBy("file_id").agg(F.count("label").alias("usable_pairs"))
+        usable_pairs = (
+            accepted(parse_pixel_lines(self._pixel_lines, width))
+            .join(self.alignment(), list(LINE_KEY), "left")
+            .groupBy("file_id")
+            .agg(F.count("label").alias("usable_pairs"))
+        )
         return (
             self.lengths()
             .join(usable_pairs, "file_id", "left")

@@ -18,8 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 from trendlearn.session import default_settings, is_local
 from trendlearn.sources.versioned import VersionedTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State outgrows the heap, so it goes to RocksDB. A batch then uploads only its changes, and does
+# not read every key back just to count the rows for a progress report.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -41,8 +48,7 @@ def start(
     """Hand each micro-batch to ``on_batch``.
 
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without one it
-    works off the input that is there and ends. State goes to RocksDB, off the executors' heap,
-    unless the session names a state store of its own.
+    works off the input that is there and ends.
     """
     writer = (
         stream.writeStream.outputMode("update")
@@ -51,7 +57,7 @@ def start(
         .foreachBatch(on_batch)
     )
     spark = stream.sparkSession
-    settings = {_STATE_STORE_SETTING: _ON_DISK_STATE_STORE}
+    settings = dict(_STATE_SETTINGS)
     if is_local(spark):
         # Each shuffle partition opens a state store, and 200 are far too many for one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -146,18 +146,16 @@ def track_view_growth(
     leaders = stored_table(videos.sparkSession, folder, "leaders")
     surges = stored_table(videos.sparkSession, folder, "surges")
     series = list(growth.SERIES)
-    observations = trending.observations(videos).select(*series, "day", "views")
-    order = growth.series_order(observations)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         last_full_version = max(batch_id - 1, 0) // compact_every * compact_every
         stored = leaders.appended(range(last_full_version, batch_id))
         known = stored.join(batch.select(*series).distinct(), series, "left_semi")
-        contenders = known.withColumn("is_new", F.lit(False)).unionByName(
-            batch.withColumn("is_new", F.lit(True))
-        )
-        with persisted(growth.leading_rows(contenders, [*order, F.col("is_new")])) as leading:
-            entrants = leading.where("is_new").select(*batch.columns)
+        arrivals = trending.observations(batch).select(*stored.columns, F.lit(True).alias("is_new"))
+        contenders = known.withColumn("is_new", F.lit(False)).unionByName(arrivals)
+        order = [*growth.series_order(contenders), F.col("is_new")]
+        with persisted(growth.leading_rows(contenders, order)) as leading:
+            entrants = leading.where("is_new").select(*stored.columns)
             carried_over = stored.where(F.lit(batch_id % compact_every == 0))
             leaders.commit(carried_over.unionByName(entrants).hint("rebalance"), batch_id)
             unchanged = surges.snapshot(batch_id - 1).join(entrants, series, "left_anti")
@@ -166,7 +164,8 @@ def track_view_growth(
             )
             surges.commit(unchanged.unionByName(changed).hint("rebalance"), batch_id)
 
-    return LiveResult(start(observations, folder, update, interval), surges.snapshot)
+    query = start(videos.select(*series, "trending_date", "views"), folder, update, interval)
+    return LiveResult(query, surges.snapshot)
 
 
 def _one_if(condition: Column) -> Column:
