@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from trendlearn import workspace
+from trendlearn.operators.prediction_log import attach_truth
 from trendlearn.plans import digit_files, evaluation, growth, neighbors, overlap, steps
 from trendlearn.session import default_settings
 
@@ -70,6 +71,22 @@ def test_no_cross_join_and_no_python_per_row(spark, tiny_dir, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
+def test_a_busy_sample_is_split_when_truth_is_attached(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10000",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
+        }
+    )
+    rows = spark.range(90_000, numPartitions=8)
+    log = rows.selectExpr("if(id % 3 = 0, 0, id) AS sample_id", "hash(id) AS prediction")
+    joined = attach_truth(log, rows.selectExpr("id AS sample_id", "0 AS label"))
+    assert joined.toArrow().num_rows == 90_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_scratch_paths_are_new_and_in_the_shared_folder(spark):
     first, second = (workspace.scratch_path(spark, "trial") for _ in range(2))
     assert first != second

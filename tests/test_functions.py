@@ -1,3 +1,5 @@
+"""Column expressions on made-up values, many of them malformed on purpose."""
+
 import ast
 from datetime import UTC, date, datetime
 

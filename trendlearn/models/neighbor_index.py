@@ -44,11 +44,15 @@ class IndexLimits:
     block_values: int = 2**24
     block_rows: int = 2**16
     sample_values: int = 2**22
-    cells: int = 2048
+    min_cells: int = 1
+    max_cells: int = 2048
 
     def rows_per_block(self, width: int) -> int:
         return max(1, min(self.block_rows, self.block_values // width))
 
+    def cell_count(self, wanted: int) -> int:
+        return min(max(wanted, self.min_cells), self.max_cells)
+
     def sample_rows(self, width: int, cells: int) -> int:
         return min(_SAMPLE_ROWS_PER_CELL * cells, self.sample_values // width)
 
@@ -225,7 +229,7 @@ def build_index(
     block_rows = limits.rows_per_block(width)
     if cells is None:
         train = checkpoint(train)
-        cell_count = min(math.ceil(2 * count / block_rows), limits.cells)
+        cell_count = limits.cell_count(math.ceil(2 * count / block_rows))
         sample = sample_vectors(train, count, limits.sample_rows(width, cell_count))
         cells = Cells.around(sample if len(sample) else np.zeros((1, width)), cell_count)
     return PartitionedIndex(train.withColumn("cell", home_cell(cells)), cells, block_rows)

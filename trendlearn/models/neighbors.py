@@ -49,7 +49,7 @@ def approximate_nearest(
     """
     train = checkpoint(train)
     count = train.count()
-    cell_count = min(math.isqrt(count) // 4 + 1, limits.cells)
+    cell_count = limits.cell_count(math.isqrt(count) // 4 + 1)
     sample = sample_vectors(train, count, limits.sample_rows(width, cell_count))
     held_out = min(len(sample) // 4, _MAX_TRIALS)
     if not held_out:

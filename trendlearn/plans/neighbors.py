@@ -26,7 +26,7 @@ def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partitioned_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`nearest_neighbors` without broadcasting the training set, however small it is."""
-    index, test = _index_and_test(spark, data_dir, IndexLimits(broadcast_values=0))
+    index, test = _index_and_test(spark, data_dir, IndexLimits(broadcast_values=0, min_cells=16))
     return neighbors.neighbor_rows(index.nearest(test, NEIGHBORS))
 
 
