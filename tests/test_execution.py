@@ -7,7 +7,7 @@ import pytest
 
 from trendlearn import workspace
 from trendlearn.operators.prediction_log import attach_truth
-from trendlearn.plans import digit_files, evaluation, growth, neighbors, overlap, steps
+from trendlearn.plans import components, digit_files, evaluation, growth, neighbors, overlap, steps
 from trendlearn.session import default_settings
 
 
@@ -71,6 +71,11 @@ def test_no_cross_join_and_no_python_per_row(spark, tiny_dir, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
+def test_each_image_is_projected_once(spark, tiny_dir):
+    plan = plan_of(components.pca_projection(spark, tiny_dir))
+    assert plan.count("ArrowEvalPython") == plan.count("FileScan")
+
+
 def test_a_busy_sample_is_split_when_truth_is_attached(spark, settings):
     settings(
         {

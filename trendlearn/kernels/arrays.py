@@ -1,4 +1,6 @@
-"""Moving between Arrow list columns and NumPy matrices."""
+"""Moving between Arrow list columns and NumPy matrices, and finding rows in the latter."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,11 @@ def to_ragged_lists(owners: np.ndarray, values: pa.Array | np.ndarray, rows: int
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def slices(length: int, step: int) -> Iterator[slice]:
+    """Cut ``range(length)`` into consecutive slices."""
+    return (slice(start, min(start + step, length)) for start in range(0, length, step))
+
+
 def place_in_run(ascending: np.ndarray) -> np.ndarray:
     """Number each element from 0 among its equals."""
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

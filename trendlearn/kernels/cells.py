@@ -5,8 +5,8 @@ from functools import cached_property
 
 import numpy as np
 
-from trendlearn.kernels.arrays import first_copies
-from trendlearn.kernels.distances import PointSet, slices
+from trendlearn.kernels.arrays import first_copies, slices
+from trendlearn.kernels.distances import PointSet
 
 _REFINEMENTS = 6
 _CHUNK_ROWS = 1024

@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trendlearn.kernels.arrays import copy_codes, first_copies, to_matrix, to_ragged_lists
-from trendlearn.kernels.distances import TILE_QUERIES, Matches, PointSet, entries_within, slices
+from trendlearn.kernels.arrays import copy_codes, first_copies, slices, to_matrix, to_ragged_lists
+from trendlearn.kernels.distances import TILE_QUERIES, Matches, PointSet, entries_within
 
 # Optional column of the queries: the squared distance beyond which no neighbour is wanted.
 LIMIT = "_limit"

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from trendlearn.kernels.arrays import place_in_run
+from trendlearn.kernels.arrays import place_in_run, slices
 
 # A tile of this many points and queries stays within the processor's cache.
 TILE_POINTS = 2048
@@ -117,11 +117,6 @@ class PointSet:
         return candidates.select(candidates.squared <= bounds[candidates.query])
 
 
-def slices(length: int, step: int) -> Iterator[slice]:
-    """Cut ``range(length)`` into consecutive slices."""
-    return (slice(start, min(start + step, length)) for start in range(0, length, step))
-
-
 def entries_within(
     tile: np.ndarray,
     first_point: int,

@@ -25,13 +25,15 @@ from trendlearn.workspace import checkpoint
 # Takes a block of training examples and returns the function that answers queries from it.
 Comparison = Callable[[pa.Table], Callable[[pa.Table], pa.Table]]
 
-# Against this many training values a query costs far more to compare than to move, so the queries
-# are first dealt out evenly.
+# Against this many training examples or values a query costs far more to compare than to move, so
+# the queries are first dealt out evenly.
+_ROWS_WORTH_SPREADING = 20_000
 _VALUES_WORTH_SPREADING = 1_000_000
 
 # Among fewer cells, finding out which ones to skip costs more than visiting all of them.
 _CELLS_WORTH_SKIPPING = 8
 
+_TASKS_PER_CORE = 3
 _SHORTEST_LANE = 2048
 _SAMPLE_ROWS_PER_CELL = 256
 
@@ -63,7 +65,8 @@ class ReplicatedIndex:
     def __init__(self, train: DataFrame):
         block = train.toArrow()
         self._train_schema = train.schema
-        self._is_costly = to_matrix(block["features"]).size >= _VALUES_WORTH_SPREADING
+        rows, width = to_matrix(block["features"]).shape
+        self._is_costly = rows >= _ROWS_WORTH_SPREADING or rows * width >= _VALUES_WORTH_SPREADING
         self._block = train.sparkSession.sparkContext.broadcast(block)
 
     def compare(self, queries: DataFrame, comparison: Comparison, schema: StructType) -> DataFrame:
@@ -179,13 +182,16 @@ class PartitionedIndex:
     def _tile_layout(self, visitors: np.ndarray, first_shard_only: bool) -> tuple[DataFrame, int]:
         """Give one row per cell with its shards, lanes and first tile, and the number of tasks."""
         spark = self._train.sparkSession
-        cores = spark.sparkContext.defaultParallelism
+        min_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
         shards = np.ceil(self._sizes / self._block_rows).astype(np.int64)
         used_shards = np.minimum(shards, 1) if first_shard_only else shards
-        moved_queries = int(visitors @ used_shards)
-        # Shorter lanes keep idle cores busy, but each lane needs its own copy of the shard.
-        lane_rows = min(self._block_rows, max(moved_queries // cores, _SHORTEST_LANE))
-        lanes = np.ceil(visitors / lane_rows).astype(np.int64)
+        shard_rows = self._sizes / np.maximum(shards, 1)
+        # Lanes are cut shorter than a block until no tile has more than a task's share of the
+        # pairs, but not much shorter, as each lane needs its own copy of the shard.
+        pairs = shard_rows * visitors
+        for_balance = min_tasks * pairs / max(pairs @ used_shards, 1)
+        wanted = np.minimum(for_balance, visitors / _SHORTEST_LANE)
+        lanes = np.ceil(np.maximum(wanted, visitors / self._block_rows)).astype(np.int64)
         tiles = used_shards * lanes
         layout = pa.table(
             {
@@ -196,8 +202,8 @@ class PartitionedIndex:
                 "_first_tile": tiles.cumsum() - tiles,
             }
         )
-        moved_examples = int((self._sizes // np.maximum(shards, 1)) @ tiles)
-        tasks = max((moved_queries + moved_examples) // self._block_rows, cores)
+        moved_rows = int(visitors @ used_shards + shard_rows @ tiles)
+        tasks = max(moved_rows // self._block_rows, min_tasks)
         return spark.createDataFrame(layout.filter(tiles > 0)), max(1, min(tasks, int(tiles.sum())))
 
     def _count_by_cell(self, rows: DataFrame) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.digits import MAX_PIXEL, PIXELS
-from trendlearn.kernels.arrays import to_lists, to_matrix
+from trendlearn.kernels.arrays import slices, to_lists, to_matrix
 from trendlearn.models.batches import map_vectors, sum_matrices
 from trendlearn.models.storage import Storable
 
@@ -27,6 +27,8 @@ NEGLIGIBLE_VARIANCE = 1e-3
 SKETCH_OVERSAMPLING = 4
 SKETCH_MAX_LOSS = 0.1
 
+_SINGLE_PRECISION_NOISE = 1e-6
+
 
 @dataclass(frozen=True, eq=False)
 class Components(Storable):
@@ -149,42 +151,41 @@ def fit_components(examples: DataFrame, dimension: int, width: int = PIXELS) ->
 def sketch_components(examples: DataFrame, dimension: int, width: int = PIXELS) -> Components:
     """Fit directions that keep nearly the variance of :func:`fit_components`, at less cost.
 
-    The features are folded into a few columns with random signs, and the pass adds up only the
-    covariance between the features and those columns. The directions are the eigenvectors of the
-    Nyström approximation that it defines (Tropp, Yurtsever, Udell and Cevher, 2017). The same pass
-    measures how much variance the sketch missed; if that is too much, the exact fit is used.
+    The features are folded into a few columns with random signs, and the pass adds up only their
+    products with those columns, in single precision. The directions are the eigenvectors of the
+    Nyström approximation that this defines (Tropp, Yurtsever, Udell and Cevher, 2017). The same
+    pass measures how much variance the sketch missed; if that is too much, the exact fit is used.
     """
     _check_dimension(dimension, width)
     columns = min(width, SKETCH_OVERSAMPLING * dimension)
     random = np.random.default_rng(0)
-    shuffled, signs = random.permutation(width), random.choice([-1.0, 1.0], width)
+    shuffled, signs = random.permutation(width), random.choice([-1, 1], width).astype(np.float32)
 
     def fold(features: np.ndarray) -> np.ndarray:
-        folded = np.zeros((len(features), columns))
-        for start in range(0, width, columns):
-            chosen = shuffled[start : start + columns]
+        folded = np.zeros((len(features), columns), features.dtype)
+        for part in slices(width, columns):
+            chosen = shuffled[part]
             folded[:, : len(chosen)] += features.take(chosen, axis=1) * signs[chosen]
         return folded
 
     def moments(batch: pa.RecordBatch) -> np.ndarray:
-        features = to_matrix(batch["features"])
-        extended = _with_ones(features)
+        extended = _with_ones(to_matrix(batch["features"]), np.float32)
         squares = np.einsum("ij,ij->j", extended, extended)
-        return np.column_stack([squares, extended.T @ _with_ones(fold(features))])
+        return np.vstack([squares, _with_ones(fold(extended), np.float32).T @ extended])
 
-    sums = sum_matrices(examples.select("features"), moments, (width + 1, columns + 2))
-    count, mean, sketch = _covariance(sums[:, 1:])
-    total_variance = float((sums[:-1, 0] - count * mean**2).sum() / max(count - 1, 1))
+    sums = sum_matrices(examples.select("features"), moments, (columns + 2, width + 1))
+    count, mean, sketch = _covariance(sums[1:].T)
+    squares = sums[0, :-1].sum()
+    total_variance = float((squares - count * mean @ mean) / max(count - 1, 1))
+    noise = _SINGLE_PRECISION_NOISE * squares / max(count, 1)
     weights, basis = np.linalg.eigh(fold(sketch.T))
-    significant = weights > 1e-12 * weights.max()
-    root = sketch @ basis / np.sqrt(np.where(significant, weights, np.inf))
+    root = sketch @ basis / np.sqrt(np.where(weights > noise, weights, np.inf))
     directions, spreads, _ = np.linalg.svd(root, full_matrices=False)
     variances = spreads**2
-    if variances.sum() < (1 - SKETCH_MAX_LOSS) * total_variance:
+    if variances.sum() <= max((1 - SKETCH_MAX_LOSS) * total_variance, width * noise):
         return fit_components(examples, dimension, width)
-    return Components(_fix_signs(directions), variances, total_variance, mean, count).leading(
-        dimension
-    )
+    sketched = Components(_fix_signs(directions), variances, total_variance, mean, count)
+    return sketched.leading(dimension)
 
 
 def _check_dimension(dimension: int, available: int) -> None:
@@ -192,9 +193,9 @@ def _check_dimension(dimension: int, available: int) -> None:
         raise ValueError(f"dimension must be between 1 and {available}, not {dimension}")
 
 
-def _with_ones(matrix: np.ndarray) -> np.ndarray:
+def _with_ones(matrix: np.ndarray, dtype: type = np.float64) -> np.ndarray:
     """Append a column of ones, which makes a product matrix carry the sums and the count."""
-    extended = np.empty((len(matrix), matrix.shape[1] + 1))
+    extended = np.empty((len(matrix), matrix.shape[1] + 1), dtype)
     extended[:, :-1], extended[:, -1] = matrix, 1.0
     return extended
 

@@ -60,9 +60,10 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 coordinates of every usable image, on components of the training images alone."""
     components = fit_components(read_train(spark, data_dir), KNN_DIMENSION)
     usable = examples.usable_examples(read_images(spark, data_dir))
+    # For a plain explode Spark adds a filter on empty arrays, which would project each image twice.
     return (
         components.project(usable.where(F.lit(components.is_defined)))
-        .select("*", F.posexplode("features").alias("place", "coordinate"))
+        .select("*", F.posexplode_outer("features").alias("place", "coordinate"))
         .withColumn("component", F.col("place") + 1)
         .select("dataset", "sample_id", "component", "label", "coordinate")
     )
