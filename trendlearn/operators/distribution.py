@@ -1,10 +1,12 @@
 """Small controls over where Spark does the work, and how often."""
 
+import pickle
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.session import default_settings
@@ -15,6 +17,21 @@ MAX_BROADCAST_ROWS = 1_000_000
 _ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
+class _WithCode:
+    """Unpickles as the value that it holds, even where that value's class is not installed."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model of bounded size to each executor once, together with its code."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark narrow rows for a broadcast join if they are few; leave more to a shuffle join."""
     head = rows.limit(max_rows + 1).toArrow()

@@ -5,10 +5,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlearn.session import is_local
+from trendlearn.session import default_settings, is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles behind it again, so Spark may free them.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that ``spark.checkpoint.dir`` names.
@@ -36,3 +39,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them from the shared folder from then on."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to the shared folder as a Parquet table, and read them from there.
+
+    Unlike a checkpoint, the table lets later scans skip columns, and its size is known. A join
+    broadcasts it only if it is small, and otherwise splits the busy keys of the other side.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    with default_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
