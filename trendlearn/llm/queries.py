@@ -6,8 +6,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlearn.llm import byte_bpe, language_id, quality
+from trendlearn.llm import byte_bpe, language_id, mixing, quality, secret_scan, sharding, simhash
 from trendlearn.llm.tables import in_fold, read_table
+from trendlearn.llm.texts import or_empty
+from trendlearn.workspace import scratch_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -19,6 +21,42 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.identify(documents).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list the secrets of every document, starting from an empty ledger."""
+    documents = read_table(spark, data_dir, "documents")
+    ledger = secret_scan.SecretLedger(spark, scratch_path(spark, "secret-ledger"))
+    ledger.update(documents)
+    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column | str) -> Column:
+        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(spans, ",")
+
+    return ledger.annotate(documents).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        _sha256(listed(of_kinds(*base_kinds))).alias("base_sha256"),
+        listed("findings").alias("spans"),
+    )
+
+
+def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the documents into 16 shards whose row counts are at most one apart."""
+    sharded = sharding.assign_shards(read_table(spark, data_dir, "documents"), shards=16)
+    return sharded.select(
+        "doc_id",
+        (F.octet_length(or_empty()).cast("long") + 1).alias("size"),
+        F.crc32(or_empty()).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, with a fifth of the labels held out from learning."""
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
@@ -41,6 +79,20 @@ def token_digests(
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the words taken of every document when the sources weigh 1, 2, 3, 1, 2, 3, ..."""
+    documents = read_table(spark, data_dir, "documents")
+    allocated = mixing.allocate_copies(documents, mixing.repeating_weights(documents))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return allocated.select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's SimHash and the smallest id in its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def load_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.Vocabulary:
     """Read the 50,000 ranks from a folder, by default the one that ``TOKENIZER_DIR`` names."""
     return byte_bpe.Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / RANK_FILE)
