@@ -6,7 +6,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlearn.llm import byte_bpe, language_id, mixing, quality, secret_scan, sharding, simhash
+from trendlearn.llm import (
+    byte_bpe,
+    impact_search,
+    language_id,
+    language_model,
+    mixing,
+    multiprobe,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+)
 from trendlearn.llm.tables import in_fold, read_table
 from trendlearn.llm.texts import or_empty
 from trendlearn.workspace import scratch_path
@@ -43,6 +54,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model, with a seventh of them held out from learning."""
+    documents = read_table(spark, data_dir, "documents")
+    scores = language_model.fit_corpus_model(documents, training=~in_fold(2, 7)).scores()
+    held_out = (~F.col("trained_on")).alias("held_out")
+    return scores.select("doc_id", held_out, *scores.drop("doc_id", "trained_on").columns)
+
+
 def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the documents into 16 shards whose row counts are at most one apart."""
     sharded = sharding.assign_shards(read_table(spark, data_dir, "documents"), shards=16)
@@ -57,6 +76,12 @@ def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cosine_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find five near vectors, by cosine, for every vector whose id is divisible by 50."""
+    neighbors, _ = multiprobe.nearest(*_queries_and_rows(spark, data_dir))
+    return neighbors
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, with a fifth of the labels held out from learning."""
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
@@ -93,10 +118,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five highest quantised inner products of every vector whose id is divisible by 50."""
+    return impact_search.top_k(*_queries_and_rows(spark, data_dir))
+
+
 def load_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.Vocabulary:
     """Read the 50,000 ranks from a folder, by default the one that ``TOKENIZER_DIR`` names."""
     return byte_bpe.Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / RANK_FILE)
 
 
+def _queries_and_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return embeddings.filter(F.col("vec_id") % 50 == 0), embeddings
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)

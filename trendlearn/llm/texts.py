@@ -27,9 +27,10 @@ def word_count(text: Column | str = "text") -> Column:
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut texts into runs of about ``size`` bytes. No text is cut; a long one ends its run."""
+    """Cut texts into even runs of up to about ``size`` bytes. A long text ends its run, uncut."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
-    firsts = run_starts((np.cumsum(lengths) - lengths) // size)
+    even_size = lengths.sum() // (lengths.sum() // size + 1) + 1
+    firsts = run_starts((np.cumsum(lengths) - lengths) // even_size)
     return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(texts)]))
 
 
