@@ -17,7 +17,6 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from trendlearn.kernels.arrays import slices, to_ragged_lists
 from trendlearn.llm.perfect_hash import PerfectHash
@@ -135,22 +134,22 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = Fals
     empty text has no ids, and a text of any length is encoded whole. Every row gives one row, so
     repeated rows stay. Other columns are kept, except those with the new names.
     """
-    added = [StructField("token_ids", ArrayType(IntegerType()))]
-    if round_trip:
-        added.append(StructField("decoded", BinaryType()))
-    rows = documents.drop(*(field.name for field in added)).withColumn("text", or_empty())
+    added = {"token_ids": "array<int>"} | ({"decoded": "binary"} if round_trip else {})
+    rows = documents.drop(*added)
+    # The other columns travel as one value, so their names can be anything.
+    others = F.struct(rows["*"]).withField("text", F.lit(0)).alias("others")
+    packed = rows.select(others, or_empty().alias("text"))
+    schema = ", ".join([packed.drop("text").schema.toDDL(), *map(" ".join, added.items())])
     shared = broadcast_model(documents.sparkSession, vocabulary)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (batch[run] for batch in batches for run in chunks(batch["text"], _SHARED_BYTES))
         for run in runs:
             for part, ids in shared.value.encode(run["text"]):
-                result = run[part].append_column("token_ids", ids).drop_columns("text")
-                if round_trip:
-                    result = result.append_column("decoded", shared.value.decode(ids))
-                yield result
+                decoded = {"decoded": shared.value.decode(ids)} if round_trip else {}
+                yield pa.record_batch({"others": run["others"][part], "token_ids": ids, **decoded})
 
-    return rows.mapInArrow(encode_batches, StructType([*rows.drop("text").schema, *added]))
+    return packed.mapInArrow(encode_batches, schema).select("others.*", *added).drop("text")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -13,11 +13,11 @@ _KEYS_PER_BUCKET = 2
 class PerfectHash:
     """Maps ``size`` known 64-bit keys one to one onto ``range(size)``.
 
-    Keys fall into small buckets. Each bucket has a mask that scatters its keys and a shift that
+    Keys fall into small buckets. Each bucket has a factor that scatters its keys and a shift that
     moves them onto free slots. Any other key gets some slot too, so callers check what is there.
     """
 
-    masks: np.ndarray
+    factors: np.ndarray
     shifts: np.ndarray
     size: int
 
@@ -31,22 +31,23 @@ class PerfectHash:
         for key in keys.tolist():
             buckets[(key >> 32) % len(buckets)].append(key)
 
-        masks, shifts = np.zeros((2, len(buckets)), np.uint64)
+        factors, shifts = np.zeros((2, len(buckets)), np.uint64)
         generator, taken, free = random.Random(0), set(), 0
         for number, bucket in sorted(enumerate(buckets), key=lambda item: -len(item[1])):
             while free in taken:
                 free += 1
             while bucket:
-                mask = generator.getrandbits(64)
-                shift = (free - (bucket[0] ^ mask)) % size
-                slots = {((key ^ mask) + shift) % size for key in bucket}
+                factor = generator.getrandbits(64) | 1
+                scattered = [key * factor % 2**64 >> 32 for key in bucket]
+                shift = (free - scattered[0]) % size
+                slots = {(place + shift) % size for place in scattered}
                 if len(slots) == len(bucket) and taken.isdisjoint(slots):
-                    masks[number], shifts[number] = mask, shift
+                    factors[number], shifts[number] = factor, shift
                     taken |= slots
                     break
-        return cls(masks, shifts, size)
+        return cls(factors, shifts, size)
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """Give the slot of each key."""
-        buckets = (keys >> 32) % len(self.masks)
-        return ((keys ^ self.masks[buckets]) % self.size + self.shifts[buckets]) % self.size
+        buckets = (keys >> 32) % len(self.factors)
+        return ((keys * self.factors[buckets] >> 32) + self.shifts[buckets]) % self.size

@@ -123,6 +123,25 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact_search.top_k(*_queries_and_rows(spark, data_dir))
 
 
+TOP_INNER_PRODUCTS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+        FROM embeddings
+        WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+    ),
+    scores AS (
+        SELECT q.vec_id AS query_id, v.vec_id,
+               list_inner_product(q.vector, v.vector)::BIGINT AS score
+        FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+        WHERE q.vec_id % 50 = 0
+    )
+    SELECT query_id,
+           (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+           vec_id, score
+    FROM scores QUALIFY rank <= 5
+"""
+
+
 def load_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.Vocabulary:
     """Read the 50,000 ranks from a folder, by default the one that ``TOKENIZER_DIR`` names."""
     return byte_bpe.Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / RANK_FILE)

@@ -116,13 +116,13 @@ class SecretLedger:
         """
         place = F.array_position(self._by_rule("version"), F.col("rule_version")).cast("int")
         kind = F.element_at(self._by_rule("kind"), place).alias("kind")
-        ordered = F.sort_array(F.collect_set(F.struct("start", place.alias("place"), kind, "end")))
+        sortable = F.struct("start", place, F.struct(kind, "start", "end").alias("finding"))
         found = materialize(
             self.table.appended()
             .select("blob", F.inline("spans"))
             .filter(place > 0)
             .groupBy("blob")
-            .agg(F.transform(ordered, lambda span: span.dropFields("place")).alias("findings")),
+            .agg(F.sort_array(F.collect_set(sortable))["finding"].alias("findings")),
             "secret-findings",
         )
         rows = versions.drop("findings")

@@ -110,7 +110,8 @@ def _links_through_midpoints(fingerprints: DataFrame, max_distance: int) -> Data
     flips = np.array(golay.bit_patterns(64, (max_distance + 1) // 2), np.uint64).view(np.int64)
     around_word = Window.partitionBy(F.col("a").bitwiseXOR(F.col("flip")))
     hub = F.min(F.when(F.bit_count("flip") <= max_distance // 2, F.col("a"))).over(around_word)
-    return fingerprints.withColumn("flip", F.explode(F.lit(flips))).select("a", hub.alias("b"))
+    links = fingerprints.withColumn("flip", F.explode(F.lit(flips))).select("a", hub.alias("b"))
+    return links.filter(F.col("a") != F.col("b"))
 
 
 def _identity() -> Column:
