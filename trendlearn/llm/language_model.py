@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlearn.llm.ngram_counts import Block, store_blocks, store_counts
+from trendlearn.llm.ngram_counts import Block, CountedDocuments, shifted, store_blocks, store_counts
 from trendlearn.llm.texts import or_empty
 from trendlearn.workspace import materialize
 
@@ -37,64 +37,80 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class _Estimator:
-    """The model's arithmetic for one block. ``deleted`` leaves the held-out counts out."""
+    """The model's arithmetic, given the totals of the counted documents."""
 
     tokens: int
     documents: int
     vocabulary: int
-    deleted: bool = False
     weights: Sequence[np.ndarray] = ()
 
-    def estimates(
-        self, block: Block, replies: pa.Table, order: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For n from 1, give every token's maximum-likelihood estimate and its context's bucket."""
-        contexts = np.full(len(block.tokens), self.tokens)
-        for everywhere, held_out in block.counts(replies, order):
-            counts = everywhere - held_out if self.deleted else everywhere
-            yield counts / np.maximum(contexts, 1), np.frexp(contexts)[1]
-            contexts = block.shifted(counts, self.documents)
-
-    def mix(self, estimates: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray | float:
-        """Take up the estimates of all orders that have weights."""
+    def estimate(self, counted: CountedDocuments, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Give every token's maximum-likelihood estimate of order n, and its context's bucket."""
+        if n == 1:
+            contexts = np.full(counted.lengths.sum(), self.tokens)
+        else:
+            contexts = shifted(counted.counts[n - 2], counted.lengths, self.documents)
+        return counted.counts[n - 1] / np.maximum(contexts, 1), np.frexp(contexts)[1]
+
+    def mix(self, counted: CountedDocuments) -> np.ndarray | float:
+        """Give every token's probability under the orders that have weights."""
         probabilities = 1 / (self.vocabulary + 1)
-        for weights, (estimate, buckets) in zip(self.weights, estimates):
+        for n, weights in enumerate(self.weights, 1):
+            estimate, buckets = self.estimate(counted, n)
             probabilities = probabilities + weights[buckets] * (estimate - probabilities)
         return probabilities
 
-    def ratio_counts(self, block: Block, replies: pa.Table) -> pa.Table:
+    def ratio_counts(self, counted: CountedDocuments) -> pa.Table:
         """Count tokens by bucket and by how the next order's estimate compares with the mix."""
-        estimates = self.estimates(block, replies, len(self.weights) + 1)
-        lower = self.mix(estimates)
-        estimate, buckets = next(estimates)
-        octaves = np.log2(np.clip(estimate / lower, 2.0**-_OCTAVES, 2.0**_OCTAVES)) + _OCTAVES
-        cells = buckets * _BINS + np.rint(octaves * _BINS_PER_OCTAVE).astype(np.int64)
-        return pa.table(np.unique(cells, return_counts=True), ["cell", "count"])
-
-    def scores(self, block: Block, replies: pa.Table) -> pa.Table:
-        """Score each document of the block."""
-        counts, _ = next(block.counts(replies, 1))
+        estimate, buckets = self.estimate(counted, len(self.weights) + 1)
+        ratios = np.clip(estimate / self.mix(counted), 2.0**-_OCTAVES, 2.0**_OCTAVES)
+        bins = np.rint((np.log2(ratios) + _OCTAVES) * _BINS_PER_OCTAVE).astype(np.int64)
+        return pa.table(np.unique(buckets * _BINS + bins, return_counts=True), ["cell", "count"])
+
+    def scores(self, counted: CountedDocuments) -> pa.Table:
+        """Score each document."""
+        counts, starts = counted.counts[0], np.cumsum(counted.lengths) - counted.lengths
         add_one = (counts + 1) / (self.tokens + self.vocabulary + 1)
-        mixed = self.mix(self.estimates(block, replies, len(self.weights)))
         return pa.table(
             {
-                "doc_id": block.doc_ids,
-                "trained_on": block.training,
-                "n_tokens": block.lengths,
-                "n_known": np.add.reduceat(counts > 0, block.starts, dtype=np.int64),
-                "train_tokens": np.full(len(block.lengths), self.tokens),
-                "base_score": np.add.reduceat(np.log10(add_one), block.starts),
-                "score": np.add.reduceat(np.log10(mixed), block.starts),
+                "doc_id": counted.doc_ids,
+                "trained_on": counted.training,
+                "n_tokens": counted.lengths,
+                "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+                "train_tokens": np.full(len(starts), self.tokens),
+                "base_score": np.add.reduceat(np.log10(add_one), starts),
+                "score": np.add.reduceat(np.log10(self.mix(counted)), starts),
             }
         )
 
 
 @dataclass(frozen=True)
-class CorpusModel:
-    """A model together with the corpus that it scores, both stored in the shared folder."""
+class _CountedBlocks:
+    """Stored blocks and their stored replies. ``deleted`` leaves the held-out counts out."""
 
     blocks: DataFrame
     replies: DataFrame
+    deleted: bool
+
+    def map(
+        self, function: Callable[[CountedDocuments], pa.Table], order: int, schema: str
+    ) -> DataFrame:
+        """Apply ``function`` to all documents, a few at a time, with counts up to ``order``."""
+        deleted = self.deleted
+
+        def on_block(row: pa.Table, replies: pa.Table) -> pa.Table:
+            tables = map(function, Block(row).counted(replies, order, deleted))
+            return pa.concat_tables(tables).combine_chunks()
+
+        paired = self.blocks.groupBy("sender").cogroup(self.replies.groupBy("sender"))
+        return paired.applyInArrow(on_block, schema)
+
+
+@dataclass(frozen=True)
+class CorpusModel:
+    """A model together with the corpus that it scores, both stored in the shared folder."""
+
+    corpus: _CountedBlocks
     estimator: _Estimator
 
     @property
@@ -108,7 +124,7 @@ class CorpusModel:
         ``score`` is the log10 probability of the whole text, and ``base_score`` the same under
         add-one unigrams. ``n_known`` of its ``n_tokens`` occur among the ``train_tokens``.
         """
-        return _per_block(self.blocks, self.replies, self.estimator.scores, _SCORES)
+        return self.corpus.map(self.estimator.scores, len(self.weights), _SCORES)
 
 
 def fit_corpus_model(
@@ -135,19 +151,18 @@ def fit_corpus_model(
         return _Estimator(*totals(counted, "train_tokens", "train_documents"), *vocabulary)
 
     vocabulary = totals(replies.filter(F.col("n") == 1), "distinct")
-    tuning_blocks = blocks.filter("held_out")
-    tuning_replies = materialize(
-        replies.join(materialize(tuning_blocks.select("sender"), "held-out-blocks"), "sender"),
-        "held-out-counts",
-    )
-    tuner = replace(estimator(blocks.filter(~F.col("held_out"))), deleted=True)
-    for _ in range(order):
-        cells = _per_block(tuning_blocks, tuning_replies, tuner.ratio_counts, "cell long, count long")
+    senders = materialize(blocks.filter("held_out").select("sender"), "held-out-blocks")
+    their_replies = materialize(replies.join(senders, "sender"), "held-out-counts")
+    tuning = _CountedBlocks(blocks.filter("held_out"), their_replies, deleted=True)
+    tuner = estimator(blocks.filter(~F.col("held_out")))
+    for n in range(1, order + 1):
+        cells = tuning.map(tuner.ratio_counts, n, "cell long, count long")
         counted = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
         table = np.zeros((_BUCKETS, _BINS))
         table.flat[counted["cell"].to_numpy()] = counted["count"].to_numpy()
         tuner = replace(tuner, weights=[*tuner.weights, _learn_weights(table)])
-    return CorpusModel(blocks, replies, replace(estimator(blocks), weights=tuner.weights))
+    corpus = _CountedBlocks(blocks, replies, deleted=False)
+    return CorpusModel(corpus, replace(estimator(blocks), weights=tuner.weights))
 
 
 def mixture_weight(ratios: np.ndarray, counts: np.ndarray, tolerance: float = 1e-9) -> float:
@@ -170,13 +185,3 @@ def _learn_weights(table: np.ndarray) -> np.ndarray:
             weight = mixture_weight(2 ** (bins / _BINS_PER_OCTAVE - _OCTAVES), table[bucket, bins])
         weights[bucket] = weight
     return weights
-
-
-def _per_block(
-    blocks: DataFrame,
-    replies: DataFrame,
-    function: Callable[[Block, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    paired = blocks.groupBy("sender").cogroup(replies.groupBy("sender"))
-    return paired.applyInArrow(lambda row, answers: function(Block.from_row(row), answers), schema)

@@ -11,10 +11,9 @@ Many blocks times many ranges would make tiny messages. So no task hears from mo
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
-from typing import Self
+from itertools import pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,8 @@ BLOCK_BYTES = 2**24
 FAN_IN = 1024
 KEYS_PER_TASK = 2**21
 
+_TILE_TOKENS = 2**16
+
 _BLOCK = (
     "held_out boolean, doc_ids array<bigint>, training array<boolean>, lengths array<bigint>, "
     "words binary, codes binary, tokens bigint, train_tokens bigint, train_documents bigint"
@@ -39,48 +40,59 @@ _REQUEST = "n bigint, part bigint, sender bigint, keys binary, counts binary"
 _REPLY = "n bigint, part bigint, sender bigint, counts binary, distinct bigint"
 
 
-@dataclass(frozen=True)
-class Block:
-    """Documents as one stream of token hashes. Each ends with the end token."""
+class CountedDocuments(NamedTuple):
+    """Some documents, with the corpus count of the n-gram that ends at each token, for n from 1."""
 
     doc_ids: pa.Array
     training: np.ndarray
     lengths: np.ndarray
-    tokens: np.ndarray
-
-    @classmethod
-    def from_row(cls, row: pa.Table | pa.RecordBatch) -> Self:
-        """Read one row of :func:`store_blocks`."""
-        return cls(
-            row["doc_ids"][0].values,
-            row["training"][0].values.to_numpy(zero_copy_only=False),
-            row["lengths"][0].values.to_numpy(),
-            unpack_ascending(row["words"][0].as_py())[unpack(row["codes"][0].as_py())],
-        )
-
-    @property
-    def starts(self) -> np.ndarray:
-        """The place of each document's first token."""
-        return np.cumsum(self.lengths) - self.lengths
+    counts: list[np.ndarray]
 
-    def shifted(self, values: np.ndarray, at_start: int) -> np.ndarray:
-        """Give each token the value of the one before it, and first tokens ``at_start``."""
-        earlier = np.roll(values, 1)
-        earlier[self.starts] = at_start
-        return earlier
 
-    def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For n from 1, give the sorted distinct n-grams and the one that ends at each token."""
-        keys = self.tokens
-        for n in range(1, order + 1):
-            if n > 1:
-                keys = scramble(self.shifted(keys, n)) + self.tokens
-            yield np.unique(keys, return_inverse=True)
-
-    def counts(self, replies: pa.Table, order: int) -> Iterator[np.ndarray]:
-        """For n from 1, give the pair of corpus counts of the n-gram that ends at each token."""
-        for n, (_, places) in enumerate(self.ngrams(order), 1):
-            yield _joined_counts(replies.filter(pc.field("n") == n).sort_by("part"))[:, places]
+class Block:
+    """One row of :func:`store_blocks`: documents as a stream of tokens, each with its end token."""
+
+    def __init__(self, row: pa.Table | pa.RecordBatch):
+        self._row = row
+        self.training = row["training"][0].values.to_numpy(zero_copy_only=False)
+        self.lengths = row["lengths"][0].values.to_numpy()
+
+    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Give the sorted hashes of the distinct n-grams, and which one ends at each token."""
+        words = unpack_ascending(self._row["words"][0].as_py())
+        keys = words[unpack(self._row["codes"][0].as_py()).view(np.int64)]
+        for documents, span in self._tiles():
+            tokens = keys[span].copy()
+            for length in range(1, n):
+                keys[span] = scramble(shifted(keys[span], self.lengths[documents], length)) + tokens
+        return _distinct(keys)
+
+    def counted(self, replies: pa.Table, order: int, deleted: bool) -> Iterator[CountedDocuments]:
+        """Apply the block's replies. ``deleted`` leaves out the counts of held-out documents."""
+
+        def token_counts(n: int) -> np.ndarray:
+            pairs = _joined_counts(replies.filter(pc.equal(replies["n"], n)).sort_by("part"))
+            return (pairs[0] - pairs[1] * deleted)[self.ngrams(n)[1]]
+
+        by_order = [token_counts(n) for n in range(1, order + 1)]
+        for some, span in self._tiles():
+            counts = [counts[span].astype(np.int64) for counts in by_order]
+            doc_ids = self._row["doc_ids"][0].values[some]
+            yield CountedDocuments(doc_ids, self.training[some], self.lengths[some], counts)
+
+    def _tiles(self) -> Iterator[tuple[slice, slice]]:
+        """Cut the block into runs of whole documents, and give each with the span of its tokens."""
+        bounds = np.cumsum([0, *self.lengths])
+        firsts = run_starts(bounds[:-1] // _TILE_TOKENS).tolist()
+        for first, end in pairwise([*firsts, len(self.lengths)]):
+            yield slice(first, end), slice(bounds[first], bounds[end])
+
+
+def shifted(values: np.ndarray, lengths: np.ndarray, at_start: int) -> np.ndarray:
+    """Give each token the value of the one before it, and a document's first ``at_start``."""
+    earlier = np.roll(values, 1)
+    earlier[np.cumsum(lengths) - lengths] = at_start
+    return earlier
 
 
 def store_blocks(documents: DataFrame, training: Column, held_out: Column) -> DataFrame:
@@ -98,7 +110,7 @@ def store_blocks(documents: DataFrame, training: Column, held_out: Column) -> Da
 def store_counts(
     blocks: DataFrame, order: int, fan_in: int = FAN_IN, keys_per_task: int = KEYS_PER_TASK
 ) -> DataFrame:
-    """Store the replies for :meth:`Block.counts`, by ``sender``.
+    """Store the replies for :meth:`Block.counted`, by ``sender``.
 
     For each ``n``, the column ``distinct`` adds up to the number of n-grams seen in training.
     """
@@ -136,12 +148,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _block(rows: pa.RecordBatch) -> pa.RecordBatch:
     """Pack documents. The end token is the empty word, and frequent words get small codes."""
-    words, owners = split_words(pc.ascii_lower(rows["text"]))
-    encoded = words.dictionary_encode()
-    hashes = hash_strings(pa.concat_arrays([encoded.dictionary, pa.array([""], words.type)]))
-    lengths = np.bincount(owners, minlength=len(rows)) + 1
-    codes = np.full(lengths.sum(), len(hashes) - 1)
-    codes[np.arange(len(owners)) + owners] = encoded.indices.to_numpy()
+    words, counts = [], []
+    for chunk in chunks(rows["text"]):
+        found, owners = split_words(pc.ascii_lower(rows["text"][chunk]))
+        words.append(found)
+        counts.append(np.bincount(owners, minlength=chunk.stop - chunk.start))
+    encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    hashes = np.append(hash_strings(encoded.dictionary), hash_strings(pa.array([""])))
+    lengths = np.concatenate(counts) + 1
+    codes = np.insert(encoded.indices.to_numpy(), np.cumsum(lengths - 1), len(hashes) - 1)
     by_frequency = np.lexsort((hashes, -np.bincount(codes)))
     training = rows["training"].to_numpy(zero_copy_only=False)
     return pa.record_batch(
@@ -162,13 +177,17 @@ def _block(rows: pa.RecordBatch) -> pa.RecordBatch:
 def _first_requests(
     batches: Iterator[pa.RecordBatch], order: int, bits: int
 ) -> Iterator[pa.RecordBatch]:
-    for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
-        block = Block.from_row(row)
-        training = np.repeat(block.training, block.lengths)
-        for n, (keys, places) in enumerate(block.ngrams(order), 1):
-            counts = np.bincount(places[training], minlength=len(keys))
-            pairs = np.stack([counts, counts * row["held_out"][0].as_py()])
-            yield _requests(n, row["sender"][0].as_py(), keys, pairs, bits)
+    def requests(row: pa.RecordBatch, n: int) -> pa.RecordBatch:
+        block = Block(row)
+        keys, places = block.ngrams(n)
+        counts = np.zeros((2, len(keys)), np.uint32)
+        np.add.at(counts[0], places[np.repeat(block.training, block.lengths)], np.uint32(1))
+        counts[1] = counts[0] * row["held_out"][0].as_py()
+        return _requests(n, row["sender"][0].as_py(), keys, counts, bits)
+
+    for batch in batches:
+        for i, n in product(range(len(batch)), range(1, order + 1)):
+            yield requests(batch.slice(i, 1), n)
 
 
 def _requests(
@@ -193,23 +212,34 @@ class _Inbox:
     """The requests that reach one task, with their distinct keys and the sums of their counts."""
 
     def __init__(self, messages: pa.Table):
-        keys = [unpack_ascending(packed) for packed in messages["keys"].to_pylist()]
-        self.addresses = messages.select(["n", "part", "sender"])
-        self.ends = np.cumsum(list(map(len, keys)))
-        self.keys, self.places = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = _joined_counts(messages)
-        self.has_held_out = counts[1] > 0
-        self.sums = np.stack([np.bincount(self.places, row) for row in counts]).astype(np.int64)
+        self.messages = messages
+        self.keys, self.places = _distinct(
+            np.concatenate([unpack_ascending(packed.as_py()) for packed in messages["keys"]])
+        )
+        self.sums = np.zeros((2, len(self.keys)), np.uint64)
+        for places, pairs in self._each():
+            for sums, counts in zip(self.sums, pairs):
+                sums[places] += counts
 
     def replies(self, totals: np.ndarray, distinct: int) -> pa.Table:
         """Answer every request. Only those with held-out counts need the held-out totals."""
-        answers = totals[:, self.places]
-        answers[1] *= self.has_held_out
-        packed = [pack(part) for part in np.split(answers, self.ends[:-1], axis=1)]
-        return self.addresses.append_column("counts", pa.array(packed)).append_column(
-            "distinct", pa.array([distinct] + [0] * (len(packed) - 1))
+        packed = [
+            pack([totals[0, places], totals[1, places] * (pairs[1] > 0)])
+            for places, pairs in self._each()
+        ]
+        return (
+            self.messages.select(["n", "part", "sender"])
+            .append_column("counts", pa.array(packed))
+            .append_column("distinct", pa.array([distinct] + [0] * (len(packed) - 1)))
         )
 
+    def _each(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Give each request's places among the distinct keys, and its counts."""
+        done = 0
+        for pairs in map(_count_pairs, self.messages["counts"]):
+            yield self.places[done : done + pairs.shape[1]], pairs
+            done += pairs.shape[1]
+
 
 def _add_up(messages: pa.Table) -> pa.Table:
     inbox = _Inbox(messages)
@@ -226,6 +256,20 @@ def _pass_back(messages: pa.Table, totals: pa.Table) -> pa.Table:
     return _Inbox(messages).replies(_joined_counts(totals.sort_by("part")), distinct)
 
 
+def _count_pairs(packed: pa.Scalar) -> np.ndarray:
+    pairs = unpack(packed.as_py()).reshape(2, -1)
+    return pairs.astype(np.min_scalar_type(pairs.max()))
+
+
 def _joined_counts(messages: pa.Table) -> np.ndarray:
-    pairs = [unpack(packed).reshape(2, -1) for packed in messages["counts"].to_pylist()]
-    return np.hstack(pairs).view(np.int64)
+    return np.hstack([_count_pairs(packed) for packed in messages["counts"]])
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the distinct keys and each key's place among them. Sorts ``keys`` in place."""
+    order = np.argsort(keys)
+    keys.sort()
+    is_new = np.concatenate([[True], keys[1:] != keys[:-1]])
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return keys[is_new], places
