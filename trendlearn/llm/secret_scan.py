@@ -84,7 +84,7 @@ class SecretLedger:
         copies is not a busy key. They may hold nulls and repeats.
         """
         addressed = versions.select(
-            _address(versions).alias("blob"),
+            _address(),
             F.xxhash64(*path_columns).alias("holder"),
             or_empty().alias("text"),
         )
@@ -125,10 +125,10 @@ class SecretLedger:
             .agg(F.sort_array(F.collect_set(sortable))["finding"].alias("findings")),
             "secret-findings",
         )
-        rows = versions.drop("findings")
-        return rows.join(found, _address(rows) == found["blob"], "left").select(
-            rows["*"], F.coalesce(found["findings"], F.array()).alias("findings")
-        )
+        # With the address as a column of its own, texts are shuffled only if the caller uses them.
+        rows = versions.select(_address(), F.struct(versions.drop("findings")["*"]).alias("row"))
+        findings = F.coalesce("findings", F.array()).alias("findings")
+        return rows.join(found, "blob", "left").select("row.*", findings)
 
     def _by_rule(self, attribute: str) -> Column:
         return F.lit([getattr(rule, attribute) for rule in self.rules])
@@ -171,8 +171,8 @@ def redacted(text: Column, findings: Column, mask: str = MASK) -> Column:
     return F.when(F.size(findings) > 0, masked).otherwise(text)
 
 
-def _address(versions: DataFrame) -> Column:
-    return F.unhex(F.sha2(or_empty(versions["text"]), 256))
+def _address() -> Column:
+    return F.unhex(F.sha2(or_empty(), 256)).alias("blob")
 
 
 def _matches(rule: Rule) -> Column:
