@@ -51,8 +51,9 @@ def near_duplicate_groups(
     smallest id that links reach. Null and blank texts form one group. A repeated row comes out as
     often as it went in. A null id is never the smallest, unless its group has no other.
     """
-    grouped = _grouped(documents, shingle_words, max_distance)
-    return grouped.select("identity.doc_id", "fingerprint", "component_id")
+    rows, leaders = _rows_and_leaders(documents, shingle_words, max_distance)
+    names = materialize(leaders.selectExpr("root", "identity.doc_id AS component_id"), "leaders")
+    return rows.join(names, "root").select("identity.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -63,12 +64,12 @@ def drop_near_duplicates(
     Null ids come last, equal ids are told apart by a hash of the text, and one of any repeated
     rows stays.
     """
-    first = F.min(F.struct(F.isnull("identity.doc_id"), "identity"))["identity"]
-    kept = _grouped(documents, shingle_words, max_distance).groupBy("root").agg(first.alias("key"))
+    _, leaders = _rows_and_leaders(documents, shingle_words, max_distance)
     return (
-        documents.select(_identity().alias("key"), F.struct("*").alias("row"))
-        .dropDuplicates(["key"])
-        .join(kept, "key", "left_semi")
+        documents.select(_identity(), F.struct("*").alias("row"))
+        .groupBy("identity")
+        .agg(F.first("row").alias("row"))
+        .join(leaders, "identity")
         .select("row.*")
     )
 
@@ -115,24 +116,30 @@ def _links_through_midpoints(fingerprints: DataFrame, max_distance: int) -> Data
 
 
 def _identity() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    """Tell rows apart, and order them by id with null last.
+
+    The type is that which stored identities are read back with. Were it only nearly the same, a
+    join with those would convert it, and so shuffle the texts once more.
+    """
+    parts = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    return parts.cast("struct<unnamed boolean, doc_id bigint, text_hash bigint>").alias("identity")
 
 
-def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Give every row's identity and fingerprint, and its group's root fingerprint and least id."""
+def _rows_and_leaders(
+    documents: DataFrame, shingle_words: int, max_distance: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give every row the ``root`` fingerprint of its group, and every root the least identity."""
     value = fingerprint("text", shingle_words).alias("fingerprint")
-    rows = materialize(documents.select(_identity().alias("identity"), value), "fingerprints")
-    nodes = materialize(
-        rows.groupBy("fingerprint").agg(F.min("identity.doc_id").alias("doc_id")), "nodes"
-    )
+    least = F.min("identity").alias("identity")
+    rows = materialize(documents.select(_identity(), value), "fingerprints")
+    nodes = materialize(rows.groupBy("fingerprint").agg(least), "nodes")
     roots = smallest_reachable(close_links(nodes, max_distance)).toDF("fingerprint", "root")
 
     def rooted(table: DataFrame) -> DataFrame:
         joined = table.join(roots, "fingerprint", "left")
         return joined.withColumn("root", F.coalesce("root", "fingerprint"))
 
-    names = rooted(nodes).groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rooted(rows).join(materialize(names, "component-ids"), "root")
+    return rooted(rows), rooted(nodes).groupBy("root").agg(least)
 
 
 def _bucket_entries(
