@@ -8,7 +8,8 @@ from tests.support.compare import assert_matches_sql, assert_same_rows
 from trendlearn.jobs import upsert
 from trendlearn.plans.inputs import read_videos
 from trendlearn.plans.trending_files import TRENDING_DAILY_UPSERT_SQL
-from trendlearn.sources.versioned import VersionedTable
+from trendlearn.sources import paths
+from trendlearn.sources.versioned import ChangeLog, VersionedTable
 
 
 def test_a_version_counts_once_and_only_when_complete(spark, tmp_path):
@@ -52,3 +53,24 @@ def test_a_merge_rewrites_only_the_weeks_that_it_touches(spark, odd_dir, tmp_pat
     upsert.merge_delivery(table, videos.where("trending_date = '24.29.02' AND country = 'GB'"))
     assert [path.name for path in tmp_path.glob("version-1/*/week=*")] == ["week=2024-02-26"]
     assert_matches_sql(table.partitions(), TRENDING_DAILY_UPSERT_SQL, odd_dir)
+
+
+def test_reading_partitions_does_not_list_every_version(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for version in range(20):
+        row = spark.range(version, version + 1, numPartitions=1)
+        table.commit(row.withColumn("part", F.least("id", F.lit(2))), version, "part")
+    listed, child_names = set(), paths.child_names
+    monkeypatch.setattr(paths, "child_names", lambda *call: listed.add(call) or child_names(*call))
+    assert_same_rows(table.partitions(), [(0,), (1,), (19,)])
+    assert len(listed) <= 12
+
+
+def test_a_change_log_is_read_from_few_versions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    log = ChangeLog(table, lambda rows: rows.coalesce(1), fan_in=3)
+    for version in range(13):
+        log.append(spark.range(version, version + 1), version)
+    assert_same_rows(log.before(8), [(version,) for version in range(8)])
+    assert_same_rows(log.before(), [(version,) for version in range(13)])
+    assert len(log.before().inputFiles()) == 3

@@ -1,5 +1,7 @@
 """Looking at paths on any file system that Spark can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that does not exist yet."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder and return its full URI."""
     file_system, location = _resolve(spark, folder)

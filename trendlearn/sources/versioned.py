@@ -1,19 +1,19 @@
 """Stored results that change in whole steps."""
 
+import json
 import uuid
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlearn.sources import paths
 
-_VERSION_PREFIX = "version-"
-
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A Parquet table that one writer extends by numbered versions.
+    """A Parquet table that one writer extends by versions, numbered from 0 without gaps.
 
     Each attempt at a version goes to a folder of its own, and counts once Spark has put its
     ``_SUCCESS`` marker there. Nothing is overwritten, renamed or removed. A writer that is stopped
@@ -35,11 +35,18 @@ class VersionedTable:
             raise FileExistsError(f"{self.path} is already past version {version}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         attempt = f"{self._version_folder(version)}/attempt-{uuid.uuid4().hex}"
+        if partition_by:
+            earlier = json.dumps(self._partition_folders(version - 1))
+            paths.write_text(self.spark, f"{attempt}.json", earlier)
         writer.parquet(attempt, partitionBy=partition_by)
 
     def last_version(self) -> int:
         """Return the newest complete version, or -1 for a table without any."""
-        return next((number for number in reversed(self._started()) if self._complete(number)), -1)
+        beyond = 0
+        while self._complete(beyond):
+            beyond = 2 * beyond + 1
+        versions = range(beyond)
+        return bisect_left(versions, True, beyond // 2, key=lambda v: not self._complete(v)) - 1
 
     def snapshot(self, version: int | None = None) -> DataFrame:
         """Read one version, by default the newest. Version -1 is the empty table."""
@@ -49,41 +56,81 @@ class VersionedTable:
     def appended(self, versions: Iterable[int] | None = None) -> DataFrame:
         """Read the rows of all complete versions, or of the given ones, which must be complete."""
         if versions is None:
-            return self._read(self._complete_folders())
+            versions = range(self.last_version() + 1)
         folders = {version: self._complete(version) for version in versions}
         if missing := [version for version, folder in folders.items() if folder is None]:
             raise FileNotFoundError(f"{self.path} lacks the versions {missing}")
         return self._read(list(folders.values()))
 
     def partitions(self, values: set[str] | None = None) -> DataFrame:
-        """Read the newest copy of every partition, or of the partitions with these values."""
-        newest = {}
-        for folder in self._complete_folders():
-            for name in paths.child_names(self.spark, folder):
-                _, is_partition, value = name.partition("=")
-                if is_partition and (values is None or value in values):
-                    newest[value] = f"{folder}/{name}"
-        return self._read(list(newest.values()))
+        """Read the newest copy of every partition, or of the partitions with these values.
+
+        Each version notes where the partitions before it lie, so older versions are not listed.
+        """
+        folders = self._partition_folders(self.last_version())
+        wanted = folders.keys() if values is None else folders.keys() & values
+        return self._read([f"{self.path}/{folders[value]}" for value in wanted])
+
+    def _partition_folders(self, version: int) -> dict[str, str]:
+        """Locate every partition as of ``version``, by its value and relative to the table."""
+        if version < 0:
+            return {}
+        attempt = self._complete(version)
+        folders = json.loads(paths.read_text(self.spark, f"{attempt}.json"))
+        for name in paths.child_names(self.spark, attempt):
+            _, is_partition, value = name.partition("=")
+            if is_partition:
+                folders[value] = f"{attempt}/{name}".removeprefix(f"{self.path}/")
+        return folders
 
     def _version_folder(self, version: int) -> str:
-        return f"{self.path}/{_VERSION_PREFIX}{version}"
-
-    def _started(self) -> list[int]:
-        return sorted(
-            int(name.removeprefix(_VERSION_PREFIX))
-            for name in paths.child_names(self.spark, self.path)
-            if name.startswith(_VERSION_PREFIX)
-        )
+        return f"{self.path}/version-{version}"
 
     def _complete(self, version: int) -> str | None:
         folder = self._version_folder(version)
         for attempt in paths.child_names(self.spark, folder):
-            if paths.exists(self.spark, f"{folder}/{attempt}/_SUCCESS"):
+            if "." not in attempt and paths.exists(self.spark, f"{folder}/{attempt}/_SUCCESS"):
                 return f"{folder}/{attempt}"
         return None
 
-    def _complete_folders(self) -> list[str]:
-        return [folder for folder in map(self._complete, self._started()) if folder]
-
     def _read(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table of changes that stays quick to read however many small versions it gets.
+
+    Every ``fan_in``-th version also takes up the versions before it, every ``fan_in``-th of those
+    takes up its own kind, and so on. So a read opens a logarithmic number of folders, and a row is
+    copied a logarithmic number of times. ``condense`` drops what later rows have superseded.
+    """
+
+    table: VersionedTable
+    condense: Callable[[DataFrame], DataFrame]
+    fan_in: int = 32
+
+    def append(self, changes: DataFrame, version: int) -> None:
+        """Write the changes of ``version``."""
+        if taken_up := self._holders(version + 1 - self._span(version), version):
+            changes = changes.unionByName(self.table.appended(taken_up))
+        self.table.commit(self.condense(changes), version)
+
+    def before(self, version: int | None = None) -> DataFrame:
+        """Read the changes of all earlier versions, by default of all that are complete."""
+        end = self.table.last_version() + 1 if version is None else version
+        return self.table.appended(self._holders(0, end))
+
+    def _span(self, version: int) -> int:
+        """Count the versions whose changes ``version`` holds, itself included."""
+        span = 1
+        while self.fan_in > 1 and (version + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
+
+    def _holders(self, start: int, end: int) -> list[int]:
+        holders = []
+        while end > start:
+            holders.append(end - 1)
+            end -= self._span(end - 1)
+        return holders

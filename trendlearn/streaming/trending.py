@@ -7,7 +7,7 @@ from trendlearn.operators import growth, overlap, trending
 from trendlearn.operators.distribution import persisted, spread
 from trendlearn.sources import quarantine, trending_csv
 from trendlearn.sources.lines import LINE_KEY
-from trendlearn.sources.versioned import VersionedTable
+from trendlearn.sources.versioned import ChangeLog, VersionedTable
 from trendlearn.streaming.core import LiveResult, added_up, first_arrivals, start
 
 # The tables that these streams keep, by the name of their subfolder.
@@ -25,10 +25,14 @@ _SCHEMAS = {
     "weekly": "week_start date, country string, category string, appearances bigint, videos bigint",
     "leaders": "country string, video_id string, day date, views bigint",
     "surges": (
-        "country string, video_id string, first_views bigint, second_views bigint, ratio double"
+        "country string, video_id string, first_views bigint, second_views bigint, ratio double, "
+        "batch_id bigint"
     ),
 }
 
+# Up to this many video ids are handed to the Parquet reader, which then skips what holds none.
+_MAX_LOOKUPS = 500
+
 
 def stored_table(spark: SparkSession, folder: str, name: str) -> VersionedTable:
     """Open one of the tables in a stream's folder."""
@@ -138,34 +142,53 @@ def track_view_growth(
 ) -> LiveResult:
     """Keep the list of surging videos current; a late row may add, change or remove an entry.
 
-    The table ``leaders`` gains each row that is among the first two of its series when it arrives.
-    A batch is judged against the leaders of the series that it touches, and only the series with a
-    new leader are decided again. One version in ``compact_every`` holds all leaders so far, which
-    bounds the number of folders that a batch reads.
+    The log ``leaders`` gains each row that is among the first two of its series when it arrives.
+    It is sorted by video, so a small batch reads only the parts with its own videos. The series
+    with a new leader are decided again, and the log ``surges`` gains only the entries that change;
+    one without a ratio is a removal. ``compact_every`` is the fan-in of both logs.
     """
-    leaders = stored_table(videos.sparkSession, folder, "leaders")
-    surges = stored_table(videos.sparkSession, folder, "surges")
-    series = list(growth.SERIES)
+    series, spark = list(growth.SERIES), videos.sparkSession
+    leaders = ChangeLog(stored_table(spark, folder, "leaders"), _sorted_by_video, compact_every)
+    surges = ChangeLog(stored_table(spark, folder, "surges"), _newest_entries, compact_every)
+
+    def surges_among(rows: DataFrame) -> DataFrame:
+        return growth.surges(growth.first_two_observations(rows), min_ratio)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        last_full_version = max(batch_id - 1, 0) // compact_every * compact_every
-        stored = leaders.appended(range(last_full_version, batch_id))
-        known = stored.join(batch.select(*series).distinct(), series, "left_semi")
-        arrivals = trending.observations(batch).select(*stored.columns, F.lit(True).alias("is_new"))
-        contenders = known.withColumn("is_new", F.lit(False)).unionByName(arrivals)
-        order = [*growth.series_order(contenders), F.col("is_new")]
-        with persisted(growth.leading_rows(contenders, order)) as leading:
-            entrants = leading.where("is_new").select(*stored.columns)
-            carried_over = stored.where(F.lit(batch_id % compact_every == 0))
-            leaders.commit(carried_over.unionByName(entrants).hint("rebalance"), batch_id)
-            unchanged = surges.snapshot(batch_id - 1).join(entrants, series, "left_anti")
-            changed = growth.surges(growth.openings_of(leading), min_ratio).join(
-                entrants, series, "left_semi"
-            )
-            surges.commit(unchanged.unionByName(changed).hint("rebalance"), batch_id)
+        with persisted(_of_same_series(leaders.before(batch_id), batch)) as known:
+            arrivals = trending.observations(batch).select(*known.columns, F.lit(True).alias("new"))
+            contenders = known.withColumn("new", F.lit(False)).unionByName(arrivals)
+            order = [*growth.series_order(contenders), F.col("new")]
+            with persisted(growth.leading_rows(contenders, order)) as leading:
+                leaders.append(leading.where("new").select(*known.columns), batch_id)
+                before = surges_among(known)
+                now = growth.surges(growth.openings_of(leading), min_ratio)
+                removed = before.select(*series).join(now, series, "left_anti")
+                changes = now.subtract(before).unionByName(removed, allowMissingColumns=True)
+                surges.append(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+
+    def current() -> DataFrame:
+        return _newest_entries(surges.before()).where("ratio IS NOT NULL").drop("batch_id")
 
     query = start(videos.select(*series, "trending_date", "views"), folder, update, interval)
-    return LiveResult(query, surges.snapshot)
+    return LiveResult(query, current)
+
+
+def _of_same_series(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    ids = batch.select("video_id").distinct().limit(_MAX_LOOKUPS + 1).collect()
+    if len(ids) <= _MAX_LOOKUPS:
+        stored = stored.where(F.col("video_id").isin([video_id for (video_id,) in ids]))
+    return stored.join(batch.select(*growth.SERIES).distinct(), list(growth.SERIES), "left_semi")
+
+
+def _sorted_by_video(rows: DataFrame) -> DataFrame:
+    return rows.orderBy("video_id")
+
+
+def _newest_entries(changes: DataFrame) -> DataFrame:
+    values = F.struct(*changes.drop(*growth.SERIES).columns)
+    newest = changes.groupBy(*growth.SERIES).agg(F.max_by(values, "batch_id").alias("newest"))
+    return newest.select(*growth.SERIES, "newest.*")
 
 
 def _one_if(condition: Column) -> Column:
