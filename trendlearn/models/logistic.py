@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -11,15 +12,15 @@ from pyspark.sql import functions as F
 
 from trendlearn.digits import CLASSES, LOGISTIC_ITERATIONS, PIXELS
 from trendlearn.models.linear import LinearClassifier
+from trendlearn.models.newton import newton_steps
 from trendlearn.models.pca import Components
 from trendlearn.operators.distribution import spread
 from trendlearn.workspace import checkpoint
 
 TOLERANCE = 1e-6
 
-# Every iteration is a Spark job. A task with fewer feature values than this costs more to schedule
-# than to run.
-MIN_VALUES_PER_TASK = 1_500_000
+# A Newton step solves for all weights at once; with more than this many, that takes over 128 MB.
+MAX_NEWTON_WEIGHTS = 4096
 
 # A direction whose mean square is below this is rounding noise.
 _NOISE_POWER = 1e-6
@@ -61,17 +62,19 @@ class ReducedLogisticModel:
 def fit_logistic(
     examples: DataFrame, width: int = PIXELS, max_iter: int = LOGISTIC_ITERATIONS
 ) -> LogisticFit:
-    """Fit weights for all classes, seen or not."""
+    """Fit weights for all classes, seen or not.
+
+    The solver keeps its own packed copy of the examples, and reads them again if it loses a part.
+    So they should come straight from storage, and need no cache.
+    """
     # Spark refuses an empty set, and ignores a feature that never varies. One blank example cures
     # both. Without an intercept its gradient is zero, so it cannot move the optimum.
     blank = examples.sparkSession.range(1, numPartitions=1).select(
         F.lit(0), F.array_repeat(F.lit(0), width)
     )
-    # Every iteration ships the rows' lineage, and a lost executor replays it; so it is cut here.
-    rows = checkpoint(examples.select("label", "features").union(blank))
-    count = rows.count() - 1
+    rows = spread(examples.select("label", "features").union(blank))
     all_classes = {"ml_attr": {"type": "nominal", "num_vals": CLASSES}}
-    vectors = _sized_for_iteration(rows, count * width).select(
+    vectors = rows.select(
         F.col("label").cast("double").alias("label", metadata=all_classes),
         array_to_vector("features").alias("features"),
     )
@@ -80,11 +83,9 @@ def fit_logistic(
     ).fit(vectors)
 
     # Spark's mean losses include the blank example, whose own loss never changes.
-    blank_loss = math.log(CLASSES)
-    losses = [
-        max(0.0, loss + (loss - blank_loss) / max(count, 1))
-        for loss in model.summary.objectiveHistory
-    ]
+    blank_loss, count = math.log(CLASSES), max(examples.count(), 1)
+    history = model.summary.objectiveHistory
+    losses = [max(0.0, loss + (loss - blank_loss) / count) for loss in history]
     weights = np.ascontiguousarray(model.coefficientMatrix.toArray())
     return LogisticFit(LinearClassifier(np.arange(CLASSES), weights, np.zeros(CLASSES)), losses)
 
@@ -96,12 +97,20 @@ def fit_reduced_logistic(
 
     The coordinates are not centred, so their common mean ties them together and slows the solver.
     It is given whitened ones, which describe the same models, and the weights are mapped back.
+
+    L-BFGS gets half of the iterations, and Newton steps may use the rest. Dimensions too high for
+    those leave all iterations to L-BFGS.
     """
     whitening = _whitening(components)
     whitened = replace(components, loadings=components.loadings @ whitening).project(examples)
-    fit = fit_logistic(whitened, components.dimension, max_iter)
-    classifier = replace(fit.classifier, weights=fit.classifier.weights @ whitening)
-    return LogisticFit(classifier, fit.losses)
+    rows = checkpoint(whitened.select("label", "features"))
+    reserved = max_iter // 2 if CLASSES * components.dimension <= MAX_NEWTON_WEIGHTS else 0
+    start = fit_logistic(rows, components.dimension, max_iter - reserved)
+
+    weights, losses = start.classifier.weights, list(start.losses)
+    for weights, loss in islice(newton_steps(rows, max(components.count, 1), weights), reserved):
+        losses.append(loss)
+    return LogisticFit(replace(start.classifier, weights=weights @ whitening), losses)
 
 
 def _whitening(components: Components) -> np.ndarray:
@@ -113,10 +122,3 @@ def _whitening(components: Components) -> np.ndarray:
     mean = components.mean @ components.loadings
     powers, directions = np.linalg.eigh(np.diag(components.variances) + np.outer(mean, mean))
     return directions / np.sqrt(np.where(powers > _NOISE_POWER, powers, np.inf)) @ directions.T
-
-
-def _sized_for_iteration(rows: DataFrame, values: int) -> DataFrame:
-    tasks = values // MIN_VALUES_PER_TASK + 1
-    if tasks < rows.sparkSession.sparkContext.defaultParallelism:
-        return rows.repartition(tasks)
-    return spread(rows)
