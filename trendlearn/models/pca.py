@@ -5,6 +5,7 @@ collected and decomposed. ``pyspark.ml.feature.PCA`` needs several passes with a
 row, and leaves the sign of each component to chance.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -22,10 +23,10 @@ from trendlearn.models.storage import Storable
 NEGLIGIBLE_LOADING = 1e-9
 NEGLIGIBLE_VARIANCE = 1e-3
 
-# A sketch has this many columns for each component, and is trusted if it misses at most this
-# share of the total variance.
+# A sketch has this many columns for each component. It is trusted if it is expected to miss at most
+# this share of the variance that the exact components keep.
 SKETCH_OVERSAMPLING = 4
-SKETCH_MAX_LOSS = 0.1
+SKETCH_MAX_LOSS = 0.008
 
 _SINGLE_PRECISION_NOISE = 1e-6
 
@@ -153,8 +154,11 @@ def sketch_components(examples: DataFrame, dimension: int, width: int = PIXELS)
 
     The features are folded into a few columns with random signs, and the pass adds up only their
     products with those columns, in single precision. The directions are the eigenvectors of the
-    Nyström approximation that this defines (Tropp, Yurtsever, Udell and Cevher, 2017). The same
-    pass measures how much variance the sketch missed; if that is too much, the exact fit is used.
+    Nyström approximation that this defines (Tropp, Yurtsever, Udell and Cevher, 2017).
+
+    The variance outside the sketch blurs each direction the more, the weaker that direction is. If
+    the leading ones do not stand out from that blur, as in pure noise, no sketch can find them.
+    A warning is then logged, and the exact fit is used.
     """
     _check_dimension(dimension, width)
     columns = min(width, SKETCH_OVERSAMPLING * dimension)
@@ -182,7 +186,11 @@ def sketch_components(examples: DataFrame, dimension: int, width: int = PIXELS)
     root = sketch @ basis / np.sqrt(np.where(weights > noise, weights, np.inf))
     directions, spreads, _ = np.linalg.svd(root, full_matrices=False)
     variances = spreads**2
-    if variances.sum() <= max((1 - SKETCH_MAX_LOSS) * total_variance, width * noise):
+    blur = max(total_variance - variances.sum(), width * noise) / columns
+    leading = variances[:dimension]
+    missed = np.sum(blur**2 / np.maximum(leading, blur)) if blur else 0.0
+    if count > 1 and missed > SKETCH_MAX_LOSS * leading.sum():
+        logging.getLogger(__name__).warning("The sketch is too blurred; fitting exactly instead")
         return fit_components(examples, dimension, width)
     sketched = Components(_fix_signs(directions), variances, total_variance, mean, count)
     return sketched.leading(dimension)
