@@ -18,6 +18,12 @@ def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """Tables with over 5,000 training images, from which the classifiers become accurate."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     """Tables with fewer training images than logistic regression has components."""

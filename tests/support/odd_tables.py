@@ -126,7 +126,8 @@ def _trending_row(chance):
     row = {**_sighting(chance), "received_at": _moment(chance)}
     if chance.random() < 0.03:
         row["views"] = -row["views"]
-    return {name: None if chance.random() < 0.04 else value for name, value in row.items()}
+    row = {name: None if chance.random() < 0.04 else value for name, value in row.items()}
+    return {**row, "publish_time": row["received_at"]}
 
 
 def _trending_line(chance):

@@ -5,15 +5,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.prefetch import prefetched
-from trendlearn.jobs import costs
+from trendlearn.jobs import speedup, sweeps
 from trendlearn.models.linear import LinearClassifier
-from trendlearn.models.logistic import fit_logistic
+from trendlearn.models.logistic import fit_logistic, fit_reduced_logistic
 from trendlearn.models.naive_bayes import fit_naive_bayes
+from trendlearn.models.pca import fit_components
 from trendlearn.plans import classifiers as plans
+from trendlearn.plans.neighbors import knn_resource_study, knn_speedup_report
 from trendlearn.sources.tables import read_test, read_train
 
 
@@ -116,6 +119,30 @@ def test_the_loss_falls_to_its_lowest(spark, request, tables):
     assert losses[-1] == pytest.approx(brute_force.lowest_log_loss(train), abs=0.05)
 
 
+def first_images(spark, data_dir, count):
+    images = brute_force.table_images(data_dir, "digit_train")
+    first = brute_force.Images(*(column[:count] for column in images))
+    return first, read_train(spark, data_dir).where(f"sample_id <= {first.ids[-1]}")
+
+
+@pytest.mark.parametrize("count", [4000, 4400])
+def test_the_loss_falls_to_its_lowest_on_barely_separable_images(spark, large_dir, count):
+    images, train = first_images(spark, large_dir, count)
+    components = fit_components(train, 128)
+    fit, reduced = fit_reduced_logistic(train, components), images.projected(components.loadings)
+    assert len(fit.losses) <= 101 and fit.losses == sorted(fit.losses, reverse=True)
+    assert fit.losses[-1] == pytest.approx(brute_force.log_loss(reduced, fit.classifier.weights))
+    assert fit.losses[-1] <= brute_force.lowest_log_loss(reduced) + 0.02
+
+
+def test_accuracy_from_five_thousand_images(spark, large_dir):
+    (_, train), test = first_images(spark, large_dir, 5000), read_test(spark, large_dir)
+    floors = {"knn": 0.9, "logistic_raw": 0.78, "logistic_pca": 0.82, "naive_bayes": 0.73}
+    reached = dict(rows_of(sweeps.compare_classifiers(train, test).select("model", "accuracy")))
+    assert all(reached[model] >= floor for model, floor in floors.items()), reached
+    assert sweeps.logistic_sweep(train, test, [16, 50, 128]).where("accuracy >= 0.77").count() == 3
+
+
 def test_probabilities_from_the_saved_model(spark, data_dir):
     test = brute_force.table_images(data_dir, "digit_test", any_label=True)
     rows = sorted(rows_of(plans.logistic_saved_model_scoring(spark, data_dir)))
@@ -153,16 +180,34 @@ def test_comparison_scores_all_models_on_the_same_images(sample_rows, small_dir)
     assert all(n == len(test.ids) and accuracy >= 0.5 for n, _, accuracy in scores.values())
 
 
-def test_knn_costs_are_measured_for_each_run(spark, tiny_dir):
-    allocations = [costs.Allocation(1, 1), costs.Allocation(2, 2)]
-    sets = read_train(spark, tiny_dir), read_test(spark, tiny_dir)
-    runs = costs.knn_costs(*sets, [8], [3], allocations).collect()
-    train, test = brute_force.train_and_test(tiny_dir, 8)
-    score = brute_force.accuracy_row(test.labels, brute_force.knn_predictions(train, test, 3))
-    assert sorted(run[:4] for run in runs) == [(1, 1, 8, 3), (2, 2, 8, 3)]
+def test_the_resource_study_measures_real_differences_in_parallelism(spark, tiny_dir):
+    cores = spark.sparkContext.defaultParallelism
+    runs = knn_resource_study(spark, tiny_dir).collect()
     for run in runs:
-        assert (run.n, run.correct, run.accuracy) == score
+        train, test = brute_force.train_and_test(tiny_dir, run.d)
+        votes = brute_force.knn_predictions(train, test, run.k)
+        assert (run.n, run.correct, run.accuracy) == brute_force.accuracy_row(test.labels, votes)
+        assert (run.executors, run.cores, run.train_rows) == (1, cores, len(train.ids))
         assert min(run.seconds, run.task_seconds, run.input_bytes, run.shuffle_bytes) > 0
+    tasks = {(run.d, run.k, run.parallelism): run.tasks for run in runs}
+    assert all(tasks[d, k, cores] > tasks[d, k, cores // 2] for d in (16, 50) for k in (1, 5))
+
+
+def test_submissions_are_compared_by_their_real_resources(spark, tiny_dir, tmp_path):
+    path = str(tmp_path / "runs")
+    report = knn_speedup_report(spark, tiny_dir, path)
+    assert report.orderBy("slots").select("speedup", "efficiency", "io_ratio").first() == (1, 1, 1)
+
+    # Made-up measurements of another workload, as if from submissions with 2 and 8 executors.
+    like = spark.read.parquet(path).limit(1).checkpoint()
+    for executors, seconds in [(2, 90.0), (8, 20.0), (8, 40.0)]:
+        values = dict(d=3, executors=executors, cores=4, parallelism=64, seconds=seconds)
+        typed = {name: F.lit(value).cast(like.schema[name].dataType) for name, value in values.items()}
+        speedup.record_runs(like.withColumns(typed), path)
+    assert_same_rows(
+        speedup.speedup_report(spark, path).where("d = 3").select("slots", "speedup", "efficiency"),
+        [(8, 1.0, 1.0), (32, 3.0, 0.75)],
+    )
 
 
 def test_training_and_scoring_are_measured_apart(spark, tiny_dir):

@@ -12,7 +12,7 @@ from trendlearn import cli
 from trendlearn.jobs import digits
 from trendlearn.jobs.output import read_rejected
 from trendlearn.models.classifiers import train_knn
-from trendlearn.models.neighbor_index import IndexLimits
+from trendlearn.models.neighbor_index import Layout
 from trendlearn.sources.tables import table_path
 
 PREDICTING_JOBS = ["logistic_raw_job", "logistic_pca_job", "naive_bayes_pca_job"]
@@ -46,6 +46,7 @@ def run(spark, tmp_path, capsys):
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
     names = [*PREDICTING_JOBS, "knn_labeled_files_job", "knn_split_files_job"]
+    names += ["knn_bulk_labeling_job"]
     with prefetched(spark, data_dir, names) as futures:
         yield futures
 
@@ -74,6 +75,23 @@ def test_knn_on_split_lines(results, data_dir):
     assert_same_rows(results["knn_split_files_job"].result(), expected)
 
 
+def test_every_pixel_line_gets_a_label_or_nulls(results, data_dir):
+    train = brute_force.table_images(data_dir, "digit_train")
+    lines = {
+        (row["file_id"], row["byte_offset"]): brute_force.numbers_of(row["line"])
+        for row in brute_force.table_rows(data_dir, "pixel_lines")
+    }
+    usable = [(place, None, row) for place, row in lines.items() if brute_force.is_complete(row)]
+    train, usable = brute_force.reduced(train, brute_force.images_of(usable), 50)
+    expected = dict.fromkeys(lines, (None, None, None))
+    for place, _, vector in zip(*usable):
+        nearest = brute_force.by_distance(train, vector)[:5]
+        expected[place] = (*brute_force.vote(nearest), nearest[0][1])
+    assert_same_rows(
+        results["knn_bulk_labeling_job"].result(), [place + row for place, row in expected.items()]
+    )
+
+
 def test_a_partitioned_index_breaks_ties_by_file_and_offset(spark, odd_dir):
     schema = "sample_id struct<file_id: bigint, offset: bigint>, label int, features array<double>"
     train, test = line_sets(odd_dir)
@@ -81,7 +99,7 @@ def test_a_partitioned_index_breaks_ties_by_file_and_offset(spark, odd_dir):
         spark.createDataFrame(list(zip(ids, labels, vectors.tolist())), schema)
         for ids, labels, vectors in (train, test)
     )
-    predict = train_knn(train_rows, limits=IndexLimits(broadcast_values=0, block_rows=30))
+    predict = train_knn(train_rows, layout=Layout(block_rows=30))
     votes = brute_force.knn_predictions(*brute_force.reduced(train, test, 50))
     assert_same_rows(
         predict(test_rows).select("sample_id.*", "prediction"),
@@ -120,8 +138,9 @@ def test_held_out_accuracy_on_odd_lines(spark, odd_dir, tmp_path):
     )
 
 
-def test_knn_command(spark, run, tmp_path):
-    report = run("knn", "--dimension=2", "--k=1")
+@pytest.mark.parametrize("strategy", ["distributed", "replicated"])
+def test_knn_command(spark, run, tmp_path, strategy):
+    report = run("knn", "--dimension=2", "--k=1", f"--strategy={strategy}")
     assert len(report) == 40
     assert report[4:8] == [
         "Label 1.0 tp = 1 fp = 1 fn = 0 tn = 2",
@@ -138,12 +157,22 @@ def test_knn_command(spark, run, tmp_path):
 
 def test_split_knn_command(spark, run, tmp_path):
     report = run("split-knn", "--dimension=3", "--k=1")
-    assert report[0] == "File 0 has 6 pixel lines but 5 label lines"
+    assert report[0] == f"File file:{tmp_path}/train-pixels has 6 pixel lines but 5 label lines"
     assert len(report) == 31 and all(line.endswith("= 1.0") for line in report[1:10])
     rejected = read_rejected(spark, str(tmp_path / "output")).select("line", "reason")
     assert_same_rows(rejected, [("", "wrong_width"), ("?", "bad_label")])
 
 
+def test_a_missing_label_file_is_refused_instead_of_shifting_labels(spark, tmp_path):
+    for folder, names, line in [("pixels", "abc", "1,2,3"), ("labels", "ac", "7")]:
+        (tmp_path / folder).mkdir()
+        for name in names:
+            (tmp_path / folder / name).write_text(line)
+    paths = [str(tmp_path / folder) for folder in ("pixels", "labels")] * 2
+    with pytest.raises(ValueError, match=f"3 files in {paths[0]} with 2 in {paths[1]}"):
+        digits.load_split(spark, *paths, str(tmp_path / "output"), width=3)
+
+
 def test_logistic_raw_command(run):
     assert run("logistic-raw", "--max-iter=10") == [
         "Summary Stats",

@@ -1,14 +1,22 @@
 """Properties of the physical plans and of the shared folder that large inputs depend on."""
 
+import json
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from trendlearn import workspace
+from trendlearn.models.neighbor_index import PartitionedIndex
+from trendlearn.operators.growth import with_min_history
 from trendlearn.operators.prediction_log import attach_truth
 from trendlearn.plans import components, digit_files, evaluation, growth, neighbors, overlap, steps
+from trendlearn.plans.classifiers import classifier_comparison
+from trendlearn.plans.trending_files import view_growth_job
 from trendlearn.session import default_settings
+from trendlearn.sources import event_log
 
 
 def plan_of(result):
@@ -20,8 +28,47 @@ def unabridged_plans(settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
 
 
-def test_overlap_scans_three_columns_of_two_countries_once(spark, tiny_dir):
-    plan = plan_of(overlap.category_overlap(spark, tiny_dir))
+@pytest.fixture
+def plans_run_by(spark, tiny_dir, tmp_path):
+    """Give the nodes of all plans that a query runs, those of its intermediate steps too."""
+
+    def nodes(plan):
+        return [plan, *(node for child in plan["children"] for node in nodes(child))]
+
+    def run(query):
+        with event_log.logging_events(spark, str(tmp_path)):
+            query(spark, tiny_dir).collect()
+        events = map(json.loads, next(tmp_path.glob("local-*")).read_text().splitlines())
+        starts = (event for event in events if event["Event"].endswith("SQLExecutionStart"))
+        return [node for event in starts for node in nodes(event["sparkPlanInfo"])]
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "query, once",
+    [
+        (classifier_comparison, ["digit_train.parquet", "digit_test.parquet"]),
+        (digit_files.logistic_pca_job, ["digit_lines.parquet", "from_json"]),
+        (view_growth_job, ["rangepartitioning"]),
+    ],
+)
+def test_costly_steps_run_once(plans_run_by, query, once):
+    steps_run = [node["simpleString"] for node in plans_run_by(query)]
+    assert [sum(part in step for step in steps_run) for part in once] == [1] * len(once)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        overlap.category_overlap,
+        steps.common_category_videos,
+        steps.joined_category_counts,
+        steps.overlap_percentages,
+    ],
+)
+def test_overlap_scans_three_columns_of_two_countries_once(spark, tiny_dir, query):
+    plan = plan_of(query(spark, tiny_dir))
     assert plan.count("FileScan") == 1
     assert "In(country, [GB,US])" in plan
     assert "ReadSchema: struct<video_id:string,category:string,country:string>" in plan
@@ -76,7 +123,14 @@ def test_each_image_is_projected_once(spark, tiny_dir):
     assert plan.count("ArrowEvalPython") == plan.count("FileScan")
 
 
-def test_a_busy_sample_is_split_when_truth_is_attached(spark, settings):
+def test_a_small_batch_of_queries_does_not_shuffle_the_examples(spark):
+    rows = spark.range(99).selectExpr("id AS sample_id", "0 AS label", "array(id * 1d) AS features")
+    plan = plan_of(PartitionedIndex(rows, 1, 5).nearest_for_batch(rows.limit(1), 5))
+    assert "Exchange" not in plan[plan.index("MapInArrow") :]
+
+
+@pytest.fixture
+def small_skew_counts(settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -85,6 +139,17 @@ def test_a_busy_sample_is_split_when_truth_is_attached(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
         }
     )
+
+
+def test_a_busy_series_is_split_when_short_ones_are_dropped(spark, small_skew_counts, many_tasks):
+    video = "string(CASE WHEN id % 3 = 0 THEN -1 ELSE id div 2 END) AS video_id"
+    rows = spark.range(90_000, numPartitions=16).selectExpr("'GB' AS country", video, "hash(id)")
+    kept = with_min_history(rows).withColumn("task", F.spark_partition_id()).toArrow()
+    assert len(kept) == 60_000
+    assert max(Counter(kept["task"].to_pylist()).values()) < 5000
+
+
+def test_a_busy_sample_is_split_when_truth_is_attached(spark, small_skew_counts):
     rows = spark.range(90_000, numPartitions=8)
     log = rows.selectExpr("if(id % 3 = 0, 0, id) AS sample_id", "hash(id) AS prediction")
     joined = attach_truth(log, rows.selectExpr("id AS sample_id", "0 AS label"))

@@ -94,17 +94,24 @@ def test_distance_totals(block):
 @given(blocks())
 def test_no_cell_with_a_point_in_reach_is_skipped(block):
     train, queries = block
-    cells = Cells.around(train.vectors.astype(float), 12)
+    cells = Cells(train.vectors[:12].astype(float))
+    homes, radii = cells.home(train.vectors), np.full(len(cells), np.nan)
+    np.fmax.at(radii, homes, np.linalg.norm(train.vectors - cells.centers[homes], axis=1))
     squared = ((queries.vectors[:, None] - train.vectors) ** 2).sum(axis=2)
     limits = np.sort(squared, axis=1)[:, :5].max(axis=1).astype(float)
     query, point = np.nonzero(squared <= limits[:, None])
-    assert cells.reachable(queries.vectors, limits)[query, cells.home(train.vectors)[point]].all()
+    visited = set(zip(*cells.reachable(queries.vectors, limits, radii)))
+    assert set(zip(query, homes[point])) <= visited
 
 
-def test_cells_out_of_reach_are_skipped():
+@pytest.mark.parametrize(
+    "limit, radius, expected",
+    [(9, 9, [0]), (16, 9, [0, 1]), (16, 4, [0]), (np.inf, 4, [0, 1, 2]), (np.inf, np.nan, [0, 2])],
+)
+def test_cells_beyond_their_border_or_radius_are_skipped(limit, radius, expected):
     cells = Cells(np.array([[0.0], [10.0], [20.0]]))
-    reachable = cells.reachable(np.array([[1.0]] * 3), np.array([9.0, 16.0, np.inf]))
-    assert reachable.tolist() == [[True, False, False], [True, True, False], [True, True, True]]
+    _, visited = cells.reachable(np.array([[1.0]]), np.array([limit]), np.array([5, radius, 5]))
+    assert visited.tolist() == expected
 
 
 @pytest.mark.parametrize("vectors", [[[1, 2, 3], [4]], [[1, None]], [[1], None]])

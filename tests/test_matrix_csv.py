@@ -39,7 +39,9 @@ def test_a_bad_line_never_shifts_later_labels(spark):
     labels = lines_of(spark, {0: ["?", "2", "3"], 4: ["9"]})
     files = SplitFiles(pixels, labels)
     assert_same_rows(
-        files.parsed_images(width=2).select("pixels", "line_no", "label"),
+        files.parsed_images(width=2)
+        .join(files.alignment(), ["file_id", "byte_offset"])
+        .select("pixels", "line_no", "label"),
         [([1, 1], 0, None), ([], 1, 2), ([3, 3], 2, 3), ([4, 4], 3, None), ([5, 5], 0, None)],
     )
     assert_same_rows(

@@ -14,6 +14,8 @@ FIXED_ROWS = {
     "knn_split_files_job": 10,
     "knn_leave_one_out": 3,
     "knn_parameter_sweep": 9,
+    "knn_resource_study": 8,
+    "knn_speedup_report": 2,
     "naive_bayes_dimension_sweep": 3,
     "naive_bayes_smoothing_sweep": 4,
     "logistic_model": 7840,
@@ -47,7 +49,7 @@ def results(request, spark, empty_dir):
         yield futures
 
 
-@pytest.mark.parametrize("name", sorted(set(all_queries()) - {"knn_resource_study"}))
+@pytest.mark.parametrize("name", sorted(all_queries()))
 def test_empty_tables(results, name):
     result = results[name].result()
     assert result.num_rows == FIXED_ROWS.get(name, 0)
@@ -68,6 +70,8 @@ def test_empty_tables(results, name):
         ("stream_daily_accuracy", []),
         ("stream_knn_scoring", [(1, None)]),
         ("true_label_distance_rank", [(1, 3, None, None, None)]),
+        ("raw_models_scoring_job", [(1, None, None, None)]),
+        ("knn_training_update_job", []),
         ("naive_bayes_pca_job", [(1, 0, 3, None)]),
         ("logistic_raw_job", [(1, 0, 3, 0)]),
     ],

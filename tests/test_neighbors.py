@@ -2,25 +2,23 @@
 
 import math
 from collections import defaultdict
+from functools import partial
 from statistics import fmean
 
+import numpy as np
 import pytest
 
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from trendlearn.models import neighbors
-from trendlearn.models.neighbor_index import (
-    IndexLimits,
-    PartitionedIndex,
-    ReplicatedIndex,
-    build_index,
-)
+from trendlearn.models.clustering import fit_cells
+from trendlearn.models.neighbor_index import Layout, PartitionedIndex, ReplicatedIndex
 from trendlearn.models.pca import fit_components
 from trendlearn.plans import neighbors as plans
 from trendlearn.sources.tables import read_test, read_train
 
 # Small enough that cells have several shards and several lanes.
-TINY_BLOCKS = IndexLimits(broadcast_values=0, block_rows=40)
+TINY_BLOCKS = Layout(block_rows=40)
 
 EXAMPLE_SCHEMA = "sample_id bigint, label int, features array<double>"
 
@@ -42,15 +40,18 @@ def projected(spark, data_dir):
 @pytest.fixture(scope="module")
 def partitioned(projected):
     train, test = projected
-    return build_index(train, 50, limits=TINY_BLOCKS), test
+    return PartitionedIndex(train, 50, layout=TINY_BLOCKS), test
 
 
-@pytest.mark.parametrize("limits", [IndexLimits(), IndexLimits(broadcast_values=0, block_rows=2)])
-def test_votes_and_ties(spark, limits):
+@pytest.mark.parametrize(
+    "build",
+    [ReplicatedIndex, PartitionedIndex, partial(PartitionedIndex, layout=Layout(4, min_cells=3))],
+)
+def test_votes_and_ties(spark, build):
     places = [(0, 0.0), (1, 1.0), (1, 2.0), (0, 3.0), (2, 4.0), (2, 10.0)]
     train = [(id_, label, [x, 0.0]) for id_, (label, x) in enumerate(places)]
     queries = [(0, 0, [-1.0, 0.0]), (1, 1, [1.25, 0.0]), (2, 2, [7.0, 4.0])]
-    index = build_index(spark.createDataFrame(train, EXAMPLE_SCHEMA), 2, limits=limits)
+    index = build(spark.createDataFrame(train, EXAMPLE_SCHEMA), 2)
     found = index.nearest(spark.createDataFrame(queries, EXAMPLE_SCHEMA), 10)
     assert_same_rows(
         neighbors.with_vote(found).select("label", "neighbors.sample_id", "prediction", "votes"),
@@ -66,12 +67,17 @@ def test_votes_and_ties(spark, limits):
 
 def test_only_a_training_set_within_the_limit_is_broadcast(spark):
     train = spark.createDataFrame([(n, 0, [float(n), 0.0]) for n in range(5)], EXAMPLE_SCHEMA)
-    within, beyond = (build_index(train, 2, limits=IndexLimits(values)) for values in (10, 9))
-    assert isinstance(within, ReplicatedIndex)
-    assert isinstance(beyond, PartitionedIndex)
+    ReplicatedIndex(train, 2, max_values=10)
+    with pytest.raises(ValueError, match="too many to replicate"):
+        ReplicatedIndex(train, 2, max_values=9)
+
 
+def test_cells_are_the_means_of_all_examples(spark, many_tasks):
+    rows = spark.range(400).selectExpr("id AS sample_id", "array(id % 2 * 1e4 + id) AS features")
+    assert sorted(fit_cells(rows, 2, 1).centers.ravel()) == [199, 10_200]
 
-def test_nearest_neighbors(spark, data_dir, orders, partitioned):
+
+def test_nearest_neighbors(spark, data_dir, orders, projected, partitioned):
     expected = [
         (sample_id, rank, neighbor_id, label, distance)
         for (sample_id, _), order in orders.items()
@@ -81,6 +87,10 @@ def test_nearest_neighbors(spark, data_dir, orders, partitioned):
     assert_same_rows(plans.nearest_neighbors(spark, data_dir), expected)
     assert_same_rows(plans.partitioned_nearest_neighbors(spark, data_dir), expected)
     assert_same_rows(neighbors.neighbor_rows(index.nearest(test, 5)), expected)
+    assert_same_rows(neighbors.neighbor_rows(index.nearest_for_batch(test, 5)), expected)
+    assert_same_rows(neighbors.neighbor_rows(index.nearest_for_batch(test, 5, 50)), expected)
+    replicated = ReplicatedIndex(projected[0], 50)
+    assert_same_rows(neighbors.neighbor_rows(replicated.nearest(test, 5)), expected)
 
 
 def test_predictions(spark, data_dir, orders):
@@ -127,7 +137,7 @@ def test_rank_of_the_own_class(spark, data_dir, orders, partitioned):
     assert_same_rows(neighbors.own_class_rank(*partitioned), expected)
 
 
-def test_leave_one_out(spark, data_dir):
+def test_leave_one_out(spark, data_dir, projected):
     train, _ = brute_force.train_and_test(data_dir, 50)
     others = [
         [found for found in brute_force.by_distance(train, vector) if found[1] != sample_id]
@@ -137,6 +147,10 @@ def test_leave_one_out(spark, data_dir):
     expected = [(k, *brute_force.accuracy_row(train.labels, votes[k])) for k in votes]
     assert_same_rows(plans.knn_leave_one_out(spark, data_dir), expected)
 
+    both_sides, _ = projected
+    found = neighbors.nearest_others(PartitionedIndex(both_sides, 50, 6, TINY_BLOCKS), both_sides, 5)
+    assert_same_rows(neighbors.accuracy_by_k(found, list(votes)), expected)
+
 
 def test_each_row_of_the_sweep_equals_a_separate_run(spark, data_dir):
     expected = [
@@ -148,8 +162,10 @@ def test_each_row_of_the_sweep_equals_a_separate_run(spark, data_dir):
     assert_same_rows(plans.knn_parameter_sweep(spark, data_dir), expected)
 
 
-def test_approximate_neighbors_are_mostly_the_true_ones(spark, data_dir, orders, projected):
-    rows = rows_of(plans.approx_nearest_neighbors(spark, data_dir))
+@pytest.mark.parametrize("layout", [Layout(), TINY_BLOCKS])
+def test_approximate_neighbors_are_mostly_the_true_ones(orders, projected, layout):
+    approximate = neighbors.approximate_nearest(*projected, 5, 50, layout=layout)
+    rows = rows_of(neighbors.neighbor_rows(approximate).drop("neighbor_label"))
     found = defaultdict(list)
     for sample_id, _, neighbor_id, distance in sorted(rows):
         found[sample_id].append((distance, neighbor_id))
@@ -162,8 +178,15 @@ def test_approximate_neighbors_are_mostly_the_true_ones(spark, data_dir, orders,
             hits += true_distances[neighbor_id] <= order[4][0]
     assert hits >= 0.95 * len(rows)
 
-    distributed = neighbors.approximate_nearest(*projected, 5, 50, limits=TINY_BLOCKS)
-    assert_same_rows(neighbors.neighbor_rows(distributed).drop("neighbor_label"), rows)
+
+def test_approximate_search_holds_among_many_cells(spark, large_dir):
+    train, test = brute_force.train_and_test(large_dir, 50)
+    nearest = {id_: brute_force.by_distance(train, row)[:5] for id_, _, row in zip(*test)}
+    rows = rows_of(plans.approx_nearest_neighbors(spark, large_dir))
+    assert len(rows) == 5 * len(nearest)
+    assert np.mean([distance <= nearest[id_][4][0] + 1e-6 for id_, _, _, distance in rows]) >= 0.95
+    votes = rows_of(plans.approx_knn_predictions(spark, large_dir))
+    assert np.mean([vote == brute_force.vote(nearest[id_])[0] for id_, _, vote in votes]) >= 0.97
 
 
 def test_approximate_predictions_rarely_differ(spark, data_dir, orders):

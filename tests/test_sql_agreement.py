@@ -42,6 +42,8 @@ SQL_BY_QUERY = {
     growth.growth_by_category: growth.GROWTH_BY_CATEGORY_SQL,
     growth.growth_by_trending_day: growth.GROWTH_BY_TRENDING_DAY_SQL,
     growth.growth_by_overlap: growth.GROWTH_BY_OVERLAP_SQL,
+    growth.trending_spells: growth.TRENDING_SPELLS_SQL,
+    growth.trending_impact_job: growth.TRENDING_IMPACT_JOB_SQL,
     digit_files.load_labeled_matrix: digit_files.LOAD_LABELED_MATRIX_SQL,
     digit_files.quarantine_matrix_lines: digit_files.QUARANTINE_MATRIX_LINES_SQL,
     digit_files.load_split_matrix: digit_files.LOAD_SPLIT_MATRIX_SQL,

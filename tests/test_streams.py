@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 from tests.support import brute_force, odd_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from trendlearn.models.classifiers import train_knn
-from trendlearn.models.neighbor_index import IndexLimits
 from trendlearn.plans import streams, trending_files
 from trendlearn.sources.tables import read_table, read_train, stream_table, table_path
 from trendlearn.sources.versioned import VersionedTable
@@ -63,7 +62,7 @@ def troubled_run(spark, odd_dir, tmp_path, folder, monkeypatch):
     [
         (trending.track_category_overlap, streams.STREAM_CATEGORY_OVERLAP_SQL),
         (trending.track_view_growth, streams.STREAM_VIEW_GROWTH_SQL),
-        (partial(trending.track_view_growth, compact_every=1), streams.STREAM_VIEW_GROWTH_SQL),
+        (partial(trending.track_view_growth, compact_every=2), streams.STREAM_VIEW_GROWTH_SQL),
         (trending.track_weekly_videos, streams.STREAM_WEEKLY_CATEGORY_VIDEOS_SQL),
     ],
     ids=["overlap", "growth", "compacted growth", "weekly"],
@@ -101,7 +100,7 @@ def test_every_arriving_image_gets_one_row(spark, troubled_run, odd_dir):
     ids = [row["sample_id"] for row in brute_force.table_rows(odd_dir, "digit_test")]
     expected = [(sample_id, votes.get(sample_id)) for sample_id in ids]
 
-    predict = train_knn(read_train(spark, odd_dir), limits=IndexLimits(broadcast_values=0))
+    predict = train_knn(read_train(spark, odd_dir))
     result = troubled_run(
         "digit_test", lambda images, folder: learning.score_images(images, predict, folder)
     )
@@ -132,6 +131,26 @@ def test_late_rows_insert_update_and_remove_a_surge(spark, tmp_path, folder):
         live.query.stop()
 
 
+def test_a_small_batch_writes_only_its_own_changes(spark, tmp_path, folder):
+    arrivals = tmp_path / "trending_videos.parquet"
+    arrivals.mkdir()
+
+    def deliver(name, sightings):
+        rows = [
+            dict(country="GB", video_id=str(video), trending_date=f"24.{day}.1", views=views)
+            for video, day, views in sightings
+        ]
+        odd_tables.write_table(arrivals / name, "trending_videos", rows)
+        videos = stream_table(spark, str(tmp_path), "trending_videos")
+        return trending.track_view_growth(videos, folder).final().count()
+
+    assert deliver("all", [(video, day, 100**day) for video in range(600) for day in (2, 3)]) == 600
+    assert deliver("one", [(7, 1, 9_000)]) == 599
+    surges, leaders = (trending.stored_table(spark, folder, name) for name in ("surges", "leaders"))
+    assert rows_of(surges.snapshot(1)) == [("GB", "7", None, None, None, 1)]
+    assert leaders.snapshot(1).count() == 1
+
+
 def test_a_country_overlaps_itself_completely(spark, odd_dir, folder):
     videos = stream_table(spark, odd_dir, "trending_videos")
     result = trending.track_category_overlap(videos, folder, first="CA", second="CA").final()

@@ -7,7 +7,7 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlearn.jobs import digits, tables, trending
+from trendlearn.jobs import digits, saved_models, stored_knn, tables, trending
 from trendlearn.jobs.output import JobOutput, read_report
 from trendlearn.plans.catalog import all_queries
 from trendlearn.session import build_session
@@ -25,6 +25,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str) -
 COMMANDS: dict[str, Callable] = {
     "category-overlap": trending.run_category_overlap,
     "view-growth": trending.run_view_growth,
+    "trending-impact": tables.run_trending_impact,
     "load-trending": trending.load_trending,
     "quarantine-trending": trending.quarantine_trending,
     "ingest-trending": trending.ingest_trending,
@@ -34,13 +35,21 @@ COMMANDS: dict[str, Callable] = {
     "quarantine-digits": digits.quarantine_labeled,
     "knn": digits.run_knn,
     "split-knn": digits.run_split_knn,
+    "bulk-knn": digits.run_bulk_labeling,
+    "store-knn": stored_knn.create_classifier,
+    "update-knn": stored_knn.add_delivery,
     "logistic-raw": digits.run_logistic_raw,
     "logistic-pca": digits.run_logistic_pca,
     "naive-bayes": digits.run_naive_bayes,
     "knn-sweep": tables.run_knn_sweep,
     "knn-costs": tables.run_knn_costs,
+    "knn-speedup": tables.run_speedup_report,
     "train": tables.train_logistic_model,
     "score": tables.run_scoring,
+    "train-raw": saved_models.train_raw_model,
+    "score-raw": saved_models.score_raw_model,
+    "train-components": saved_models.train_components,
+    "project": saved_models.project_images,
     "stream": tables.run_stream,
     "query": run_query,
 }

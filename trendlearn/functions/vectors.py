@@ -22,6 +22,13 @@ def assemble(*columns: str) -> Column:
     )
 
 
+def try_assemble(*columns: str) -> tuple[Column, Column]:
+    """Give the vector of :func:`assemble` and a reason. Exactly one of the two is null."""
+    faults = (F.when(F.col(name).isNull(), f"Feature {name} is null") for name in columns)
+    reason = F.coalesce(*faults)
+    return F.when(reason.isNull(), assemble(*columns)), reason
+
+
 def vector_sum(vector: Column) -> Column:
     """Add up the elements; this also turns a one-element label vector into its number."""
     return F.aggregate(vector, F.lit(0.0), lambda total, element: total + element)

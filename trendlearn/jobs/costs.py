@@ -1,8 +1,7 @@
 """What the classifiers cost in time and I/O. Steps run one after another, so none slows another.
 
 A result has one row for each run: the elapsed seconds of each phase and of all together, and the
-``tasks``, ``task_seconds`` and bytes that Spark's event log records for them. The first run also
-pays for warming up the session.
+``tasks``, ``task_seconds`` and bytes that Spark's event log records for them.
 """
 
 import itertools
@@ -17,12 +16,12 @@ from pyspark.sql import functions as F
 
 from trendlearn.digits import PIXELS
 from trendlearn.models.classifiers import standard_trainers
-from trendlearn.models.neighbor_index import NeighborIndex, build_index
+from trendlearn.models.neighbor_index import Layout, PartitionedIndex
 from trendlearn.models.neighbors import with_vote
 from trendlearn.models.pca import fit_components
 from trendlearn.operators import metrics
 from trendlearn.sources import event_log
-from trendlearn.workspace import scratch_path
+from trendlearn.workspace import materialize, scratch_path
 
 Result = TypeVar("Result")
 
@@ -34,13 +33,12 @@ class Allocation(NamedTuple):
     cores: int
 
 
-def session_allocations(spark: SparkSession) -> list[Allocation]:
-    """Give the session's own allocation, and those with half the executors or half the cores."""
+def session_allocation(spark: SparkSession) -> Allocation:
+    """Give the executors that the session has now, and their cores. Local mode is one executor."""
     context = spark.sparkContext
     executors = max(1, len(context._jsc.sc().statusTracker().getExecutorInfos()) - 1)
-    cores = max(1, context.defaultParallelism // executors)
-    halves = itertools.product({max(1, executors // 2), executors}, {max(1, cores // 2), cores})
-    return sorted(itertools.starmap(Allocation, halves))
+    cores = context.defaultParallelism // executors
+    return Allocation(executors, int(spark.conf.get("spark.executor.cores", None) or cores or 1))
 
 
 def knn_costs(
@@ -48,31 +46,42 @@ def knn_costs(
     test: DataFrame,
     dimensions: Sequence[int],
     ks: Sequence[int],
-    allocations: Sequence[Allocation] | None = None,
+    parallelisms: Sequence[int] = (),
     width: int = PIXELS,
 ) -> DataFrame:
-    """Measure neighbour classification for every allocation, dimension and ``k``.
+    """Measure neighbour classification for every parallelism, dimension and ``k``.
 
     Its phases are to fit the components, to index the training set and to search. A phase that
-    several runs have in common is measured once and counted in each.
+    several runs have in common is measured once and counted in each. A first run warms the session
+    up and is not reported.
 
-    A running application cannot resize its executors. A smaller allocation is imitated by working
-    through the inputs with no more tasks than it has cores in all; to compare real allocations,
-    submit the study once with each.
+    ``parallelism`` is the number of tasks that the inputs and the search are divided into: by
+    default as many as there are cores, and half as many. ``executors`` and ``cores`` are the
+    session's real ones. To vary those, submit the study several times; see :mod:`speedup`.
     """
-    study = _Study(train.sparkSession)
+    spark = train.sparkSession
+    allocation = session_allocation(spark)
+    slots = allocation.executors * allocation.cores
+    train, test = materialize(train, "train"), materialize(test, "test")
+    facts = {**allocation._asdict(), "train_rows": train.count()}
+
+    def measure(study: _Study, tasks: int, dimensions: Sequence[int], ks: Sequence[int]) -> None:
+        examples, queries = train.repartition(tasks), test.repartition(tasks)
+        layout = Layout(shortest_lane=1, tasks=tasks)
+        components, fit = study.measure(fit_components, examples, max(dimensions), width)
+        for d in dimensions:
+            project = components.leading(d).project
+            index, indexing = study.measure(PartitionedIndex, project(examples), d, max(ks), layout)
+            for k in ks:
+                score, search = study.measure(_score_search, index, project(queries), k)
+                run = {**facts, "parallelism": tasks, "d": d, "k": k, **score}
+                study.add_run(run, fit=fit, index=indexing, search=search)
+
+    measure(_Study(spark), slots, dimensions[:1], ks[:1])
+    study = _Study(spark)
     with study.recording():
-        for allocation in allocations or session_allocations(train.sparkSession):
-            slots = allocation.executors * allocation.cores
-            examples = train.coalesce(slots)
-            components, fit = study.measure(fit_components, examples, max(dimensions), width)
-            for d in dimensions:
-                project = components.leading(d).project
-                index, indexing = study.measure(build_index, project(examples), d, components.count)
-                for k in ks:
-                    score, search = study.measure(_score_search, index, project(test), k, slots)
-                    run = {**allocation._asdict(), "d": d, "k": k, **score}
-                    study.add_run(run, fit=fit, index=indexing, search=search)
+        for tasks in parallelisms or sorted({max(slots // 2, 1), slots}):
+            measure(study, tasks, dimensions, ks)
     return study.table()
 
 
@@ -127,8 +136,8 @@ class _Study:
         )
 
 
-def _score_search(index: NeighborIndex, queries: DataFrame, k: int, slots: int) -> dict[str, int]:
-    return _score(with_vote(index.nearest(queries, k)).coalesce(slots))
+def _score_search(index: PartitionedIndex, queries: DataFrame, k: int) -> dict[str, int]:
+    return _score(with_vote(index.nearest(queries, k)))
 
 
 def _score(predictions: DataFrame) -> dict[str, int]:

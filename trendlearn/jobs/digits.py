@@ -4,11 +4,9 @@ A classification job stores one prediction for each usable test line, keyed by t
 reports on them. ``width`` is the number of pixels in an image.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.digits import (
@@ -22,12 +20,16 @@ from trendlearn.digits import (
 )
 from trendlearn.jobs.output import JobOutput
 from trendlearn.models import classifiers
+from trendlearn.models.pca import fit_components
 from trendlearn.operators import metrics, reports
 from trendlearn.operators.distribution import persisted, spread
+from trendlearn.operators.examples import usable_examples
 from trendlearn.sources import matrix_csv
-from trendlearn.sources.lines import DATASETS, LINE_KEY, read_line_sets
+from trendlearn.sources.lines import DATASETS, LINE_KEY, read_line_sets, read_lines
 from trendlearn.sources.quarantine import accepted, rejected
 from trendlearn.sources.split_files import SplitFiles
+from trendlearn.sources.tables import read_digits
+from trendlearn.workspace import materialize
 
 
 def run_knn(
@@ -38,15 +40,18 @@ def run_knn(
     dimension: int = KNN_DIMENSION,
     k: int = NEIGHBORS,
     width: int = PIXELS,
+    strategy: classifiers.Strategy = "distributed",
 ) -> DataFrame:
     """Classify label-first files by nearest neighbours; report counts and scores per label.
 
-    Returns those counts and scores.
+    Returns those counts and scores. The strategy ``replicated`` saves the shuffles, but refuses a
+    training set that is too large to broadcast.
     """
     output = JobOutput(spark, output_path)
-    trainer = partial(classifiers.train_knn, dimension=dimension, k=k, width=width)
-    with _labeled(_read_images(spark, train_path, test_path), output, width) as images:
-        scores = _class_scores(_classify(images, trainer, output))
+    trainer = partial(
+        classifiers.train_knn, dimension=dimension, k=k, width=width, strategy=strategy
+    )
+    scores = _class_scores(_classify(_parse(spark, train_path, test_path, width), trainer, output))
     output.write_report(reports.label_scores(scores, counts=True))
     return scores
 
@@ -68,17 +73,51 @@ def run_split_knn(
     report starts with the pairs of files whose lengths differ.
     """
     output = JobOutput(spark, output_path)
-    files = SplitFiles(
-        _read_images(spark, train_pixels_path, test_pixels_path),
-        read_line_sets(spark, train_labels_path, test_labels_path),
+    files = SplitFiles.read(
+        spark, train_pixels_path, train_labels_path, test_pixels_path, test_labels_path
     )
-    trainer = partial(classifiers.train_knn, dimension=dimension, k=k, width=width)
-    with _split(files, output, width) as images:
-        scores = _class_scores(_classify(images, trainer, output))
+    parsed = _stored_by_set(files.parsed_images(width))
+    images = _examples(accepted(parsed))
+    components = fit_components(images.where("dataset = 'train'"), dimension, width)
+    # Labels are joined to the few coordinates of an image, not to its pixels.
+    labels = files.alignment().where(F.col("label").isNotNull()).select(_sample_id(), "label")
+    labeled = components.project(images).join(labels, "sample_id")
+    train, test = _sets(_stored_by_set(labeled))
+    vote = classifiers.train_vote(train, dimension, k)
+    scores = _class_scores(_write_predictions(vote(test), output))
+    output.set_aside(_split_faults(parsed, files))
     output.write_report(reports.unequal_files(files.lengths()), reports.label_scores(scores))
     return scores
 
 
+def run_bulk_labeling(
+    spark: SparkSession,
+    train_table_path: str,
+    pixels_path: str,
+    output_path: str,
+    dimension: int = KNN_DIMENSION,
+    k: int = NEIGHBORS,
+    width: int = PIXELS,
+) -> DataFrame:
+    """Label every line of unlabelled pixel files by its nearest neighbours in a table of images.
+
+    Stores and returns one row for each line: the ``prediction``, its ``votes`` and the
+    ``nearest_id``. They are null for an unusable line, and without training images.
+    """
+    output = JobOutput(spark, output_path)
+    train = usable_examples(read_digits(spark, train_table_path), width)
+    predict = classifiers.train_knn(train, dimension, k, width)
+    lines = spread(read_lines(spark, pixels_path), *LINE_KEY)
+    parsed = materialize(matrix_csv.parse_pixel_lines(lines, width), "parsed-lines")
+    nearest_id = F.get("neighbors", 0)["sample_id"].alias("nearest_id")
+    voted = predict(_examples(accepted(parsed)))
+    labeled = voted.select("sample_id.*", "prediction", "votes", nearest_id)
+    unusable = rejected(parsed).select(*LINE_KEY)
+    table = output.write_table(labeled.unionByName(unusable, allowMissingColumns=True))
+    output.set_aside(rejected(parsed))
+    return table
+
+
 def run_logistic_raw(
     spark: SparkSession,
     train_path: str,
@@ -93,8 +132,7 @@ def run_logistic_raw(
     """
     output = JobOutput(spark, output_path)
     trainer = partial(classifiers.train_logistic_raw, max_iter=max_iter, width=width)
-    with _labeled(_read_images(spark, train_path, test_path), output, width) as images:
-        predictions = _classify(images, trainer, output)
+    predictions = _classify(_parse(spark, train_path, test_path, width), trainer, output)
     output.write_report(_summary(predictions), reports.class_precisions(_class_scores(predictions)))
     return predictions
 
@@ -116,8 +154,7 @@ def run_logistic_pca(
     trainer = partial(
         classifiers.train_logistic_pca, dimension=dimension, max_iter=max_iter, width=width
     )
-    with _labeled(_read_images(spark, train_path, test_path), output, width) as images:
-        predictions = _classify(images, trainer, output)
+    predictions = _classify(_parse(spark, train_path, test_path, width), trainer, output)
     output.write_report(_summary(predictions))
     return predictions
 
@@ -139,8 +176,7 @@ def run_naive_bayes(
     trainer = partial(
         classifiers.train_naive_bayes_pca, dimension=dimension, smoothing=smoothing, width=width
     )
-    with _labeled(_read_images(spark, train_path, test_path), output, width) as images:
-        predictions = _classify(images, trainer, output)
+    predictions = _classify(_parse(spark, train_path, test_path, width), trainer, output)
     output.write_report(_summary(predictions))
     return predictions
 
@@ -150,8 +186,10 @@ def load_labeled(
 ) -> DataFrame:
     """Load label-first files into a Parquet table of labelled images."""
     output = JobOutput(spark, output_path)
-    with _labeled(_read_images(spark, train_path, test_path), output, width) as images:
-        return output.write_table(images.select(*LINE_KEY, "dataset", "label", "pixels"))
+    with persisted(_parse(spark, train_path, test_path, width)) as parsed:
+        table = output.write_table(accepted(parsed).select(*LINE_KEY, "dataset", "label", "pixels"))
+        output.set_aside(rejected(parsed))
+    return table
 
 
 def load_split(
@@ -165,13 +203,14 @@ def load_split(
 ) -> DataFrame:
     """Load split pixel and label files into a Parquet table; report pairs of unequal length."""
     output = JobOutput(spark, output_path)
-    files = SplitFiles(
-        _read_images(spark, train_pixels_path, test_pixels_path),
-        read_line_sets(spark, train_labels_path, test_labels_path),
+    files = SplitFiles.read(
+        spark, train_pixels_path, train_labels_path, test_pixels_path, test_labels_path
     )
-    with _split(files, output, width) as images:
-        pairs = images.where(F.col("label").isNotNull())
+    labels = files.alignment().where(F.col("label").isNotNull())
+    with persisted(files.parsed_images(width)) as parsed:
+        pairs = accepted(parsed).join(labels, list(LINE_KEY))
         table = output.write_table(pairs.select("file_id", "line_no", "dataset", "label", "pixels"))
+        output.set_aside(_split_faults(parsed, files))
     output.write_report(reports.unequal_files(files.lengths()))
     return table
 
@@ -181,43 +220,49 @@ def quarantine_labeled(
 ) -> DataFrame:
     """Write the label-first lines that cannot be loaded, with their reasons, and load nothing."""
     output = JobOutput(spark, output_path)
-    parsed = matrix_csv.parse_labeled_lines(_read_images(spark, train_path, test_path), width)
+    parsed = _parse(spark, train_path, test_path, width)
     return output.write_table(rejected(parsed).hint("rebalance"))
 
 
-def _read_images(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
-    return spread(read_line_sets(spark, train_path, test_path), *LINE_KEY)
+def _parse(spark: SparkSession, train_path: str, test_path: str, width: int) -> DataFrame:
+    lines = spread(read_line_sets(spark, train_path, test_path), *LINE_KEY)
+    return matrix_csv.parse_labeled_lines(lines, width)
 
 
-@contextmanager
-def _labeled(lines: DataFrame, output: JobOutput, width: int) -> Iterator[DataFrame]:
-    """Lend out the usable images of label-first lines, then set the other lines aside."""
-    with persisted(matrix_csv.parse_labeled_lines(lines, width)) as parsed:
-        yield accepted(parsed)
-        output.set_aside(rejected(parsed))
+def _stored_by_set(rows: DataFrame) -> DataFrame:
+    return materialize(rows, "images", partition_by="dataset")
 
 
-@contextmanager
-def _split(files: SplitFiles, output: JobOutput, width: int) -> Iterator[DataFrame]:
-    """Lend out the usable images of split files, labelled or not, then set bad lines aside."""
-    with persisted(files.parsed_images(width)) as parsed:
-        yield accepted(parsed)
-        faults = rejected(parsed).unionByName(files.rejected_labels(), allowMissingColumns=True)
-        output.set_aside(faults)
-
-
-def _classify(images: DataFrame, trainer: classifiers.Trainer, output: JobOutput) -> DataFrame:
-    """Train on the training images and store the predictions for the labelled test images."""
-    train, test = (
-        images.where(F.col("dataset") == dataset).select(
-            F.struct(*LINE_KEY).alias("sample_id"), "label", F.col("pixels").alias("features")
-        )
-        for dataset in DATASETS
-    )
-    predictions = trainer(train)(test.where(F.col("label").isNotNull()))
+def _sample_id() -> Column:
+    return F.struct(*LINE_KEY).alias("sample_id")
+
+
+def _examples(images: DataFrame) -> DataFrame:
+    kept = (name for name in ("dataset", "label") if name in images.columns)
+    return images.select(_sample_id(), *kept, F.col("pixels").alias("features"))
+
+
+def _sets(examples: DataFrame) -> list[DataFrame]:
+    return [examples.where(F.col("dataset") == name).drop("dataset") for name in DATASETS]
+
+
+def _classify(parsed: DataFrame, trainer: classifiers.Trainer, output: JobOutput) -> DataFrame:
+    """Train on the training lines, store the test lines' predictions and set bad lines aside."""
+    parsed = _stored_by_set(parsed)
+    train, test = _sets(_examples(accepted(parsed)))
+    predictions = _write_predictions(trainer(train)(test), output)
+    output.set_aside(rejected(parsed))
+    return predictions
+
+
+def _write_predictions(predictions: DataFrame, output: JobOutput) -> DataFrame:
     return output.write_table(predictions.select("sample_id.*", "label", "prediction"))
 
 
+def _split_faults(parsed: DataFrame, files: SplitFiles) -> DataFrame:
+    return rejected(parsed).unionByName(files.rejected_labels(), allowMissingColumns=True)
+
+
 def _class_scores(predictions: DataFrame) -> DataFrame:
     cells = metrics.confusion_cells(predictions)
     return metrics.with_class_scores(metrics.class_counts(cells, classes=range(CLASSES)))

@@ -28,8 +28,9 @@ class JobOutput:
         return self._spark.read.schema(rows.schema).parquet(self._path)
 
     def write_text(self, lines: DataFrame) -> None:
-        """Write the result as text: the column ``line``, in the order of the other columns."""
-        lines.orderBy(*lines.drop("line").columns).select("line").write.text(self._path)
+        """Write the result as text: the column ``line``, sorted by the other columns, if any."""
+        keys = lines.drop("line").columns
+        (lines.orderBy(*keys) if keys else lines).select("line").write.text(self._path)
 
     def set_aside(self, rejected_lines: DataFrame) -> None:
         """Write the lines that the job could not use, after its result."""

@@ -17,10 +17,10 @@ from trendlearn.models import naive_bayes, neighbors
 from trendlearn.models.classifiers import standard_trainers
 from trendlearn.models.linear import LinearClassifier
 from trendlearn.models.logistic import fit_reduced_logistic
-from trendlearn.models.neighbor_index import build_index
+from trendlearn.models.neighbor_index import PartitionedIndex
 from trendlearn.models.pca import fit_components
 from trendlearn.operators import metrics
-from trendlearn.operators.distribution import union_all
+from trendlearn.operators.distribution import spread, union_all
 from trendlearn.workspace import checkpoint
 
 Setting = TypeVar("Setting")
@@ -42,7 +42,7 @@ def knn_sweep(
 
     def scores_in(dimension: int) -> DataFrame:
         leading = F.slice("features", 1, dimension)
-        index = build_index(train.withColumn("features", leading), dimension, components.count)
+        index = PartitionedIndex(train.withColumn("features", leading), dimension, max(ks))
         found = index.nearest(test.withColumn("features", leading), max(ks))
         return neighbors.accuracy_by_k(found, ks).select(F.lit(dimension).alias("d"), "*")
 
@@ -55,7 +55,7 @@ def knn_leave_one_out(
     """Score each ``k`` without a test set, by classifying every example from all the others."""
     components = fit_components(train, dimension, width)
     train = checkpoint(components.project(train))
-    index = build_index(train, dimension, components.count)
+    index = PartitionedIndex(train, dimension, max(ks) + 1)
     found = neighbors.nearest_others(index, train, max(ks))
     return neighbors.accuracy_by_k(found.where(F.size("neighbors") > 0), ks)
 
@@ -110,7 +110,11 @@ def naive_bayes_smoothing_sweep(
 
 
 def compare_classifiers(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Train the four classifiers on one training set and score them on one test set."""
+    """Train the four classifiers on one training set and score them on one test set.
+
+    Each set is read and checked once, and stored for all four.
+    """
+    train, test = checkpoint(spread(train)), checkpoint(test)
     trainers = standard_trainers(fit_components(train, PIXELS))
 
     def score(model: str) -> DataFrame:

@@ -11,11 +11,12 @@ from trendlearn.digits import (
     STUDIED_DIMENSIONS,
     STUDIED_KS,
 )
-from trendlearn.jobs import costs, sweeps, upsert
+from trendlearn.jobs import costs, speedup, sweeps, upsert
 from trendlearn.jobs.output import JobOutput
 from trendlearn.models.classifiers import train_knn
 from trendlearn.models.logistic import ReducedLogisticModel, fit_reduced_logistic
 from trendlearn.models.pca import fit_components
+from trendlearn.operators import stays
 from trendlearn.operators.examples import complete_examples
 from trendlearn.sources import paths
 from trendlearn.sources.tables import SCHEMAS, read_table, read_test, read_train, stream_table
@@ -40,14 +41,26 @@ def run_knn_sweep(
 def run_knn_costs(
     spark: SparkSession,
     data_dir: str,
-    output_path: str,
+    table_path: str,
     dimensions: Sequence[int] = STUDIED_DIMENSIONS,
     ks: Sequence[int] = STUDIED_KS,
-) -> DataFrame:
-    """Store the time and I/O of the neighbour vote for every dimension and k."""
-    output = JobOutput(spark, output_path)
+    parallelisms: Sequence[int] = (),
+) -> None:
+    """Measure the neighbour vote with this submission's executors, and add the runs to a table."""
     train, test = read_train(spark, data_dir), read_test(spark, data_dir)
-    return output.write_table(costs.knn_costs(train, test, dimensions, ks))
+    speedup.record_runs(costs.knn_costs(train, test, dimensions, ks, parallelisms), table_path)
+
+
+def run_speedup_report(spark: SparkSession, table_path: str, output_path: str) -> DataFrame:
+    """Store the speed-up, efficiency and I/O of the runs that 'knn-costs' has added to a table."""
+    output = JobOutput(spark, output_path)
+    return output.write_table(speedup.speedup_report(spark, table_path))
+
+
+def run_trending_impact(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
+    """Store per country whether videos gain views faster on the trending list than before it."""
+    output = JobOutput(spark, output_path)
+    return output.write_table(stays.trending_impact(read_table(spark, data_dir, "trending_videos")))
 
 
 def train_logistic_model(
@@ -102,7 +115,7 @@ def run_stream(
         case "weekly":
             live = trending.track_weekly_videos(arriving("trending_videos"), folder, interval)
         case "knn":
-            predict = train_knn(read_train(spark, data_dir))
+            predict = train_knn(read_train(spark, data_dir), strategy="batches")
             live = learning.score_images(arriving("digit_test"), predict, folder, interval)
         case "naive-bayes":
             live = learning.update_naive_bayes(arriving("digit_train"), folder, interval)

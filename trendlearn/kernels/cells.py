@@ -1,15 +1,14 @@
 """Dividing the feature space into cells, each the region nearest to one centre."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
-from trendlearn.kernels.arrays import first_copies, slices
-from trendlearn.kernels.distances import PointSet
+from trendlearn.kernels.arrays import slices
 
-_REFINEMENTS = 6
-_CHUNK_ROWS = 1024
+_DISTANCES_AT_ONCE = 2**19
 
 # Relative allowance for rounding, so that a cell on the very edge of a search is still visited.
 _ROUNDING = 1e-9
@@ -21,64 +20,45 @@ class Cells:
 
     centers: np.ndarray
 
-    @classmethod
-    def around(cls, sample: np.ndarray, count: int, min_members: int = 1) -> "Cells":
-        """Fit up to ``count`` cells to a shuffled sample with a few steps of k-means."""
-        cells = cls(np.unique(sample[:count], axis=0).astype(float))
-        for _ in range(_REFINEMENTS):
-            homes = cells.home(sample)
-            order = np.argsort(homes)
-            _, starts, sizes = np.unique(homes[order], return_index=True, return_counts=True)
-            cells = cls(np.add.reduceat(sample[order], starts) / sizes[:, None])
-        sizes = np.bincount(cells.home(sample), minlength=len(cells))
-        return cls(cells.centers[sizes >= min(min_members, sizes.max())])
-
     def __len__(self) -> int:
         return len(self.centers)
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
         """Give the cell of each vector."""
-        parts = slices(len(vectors), _CHUNK_ROWS)
-        homes = [self._squared_distances(vectors[part]).argmin(axis=1) for part in parts]
+        homes = [distances.argmin(axis=1) for _, distances in self._chunks(vectors)]
         return np.concatenate(homes).astype(np.int32)
 
-    def closest(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """Give, in no order, the ``count`` cells whose centres are closest to each vector."""
-        distances = self._squared_distances(vectors)
-        return np.argpartition(distances, count - 1, axis=1)[:, :count].astype(np.int32)
-
-    def reachable(self, vectors: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Mark the cells that may hold a point within each vector's squared distance limit.
-
-        Every point of another cell lies beyond the plane halfway between that cell's centre and the
-        centre of the vector's own cell, so it is at least as far away as that plane.
-        """
-        distances = self._squared_distances(vectors)
-        excess = distances - distances.min(axis=1, keepdims=True)
-        radii = np.sqrt(np.minimum(limits, np.finfo(float).max))[:, None]
-        scale = np.square(vectors, dtype=float).sum(axis=1, keepdims=True) + self._norms.max()
-        return excess <= 2 * radii * self._gaps[distances.argmin(axis=1)] + _ROUNDING * scale
-
-    def probes_needed(self, trials: np.ndarray, sample: np.ndarray, k: int, recall: float) -> int:
-        """Count the closest cells that hold the share ``recall`` of the trials' nearest points.
+    def reachable(
+        self, vectors: np.ndarray, limits: np.ndarray, radii: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pair each vector with its own cell, and all that may hold a point within its limit.
 
-        Neighbours lie farther apart in a sample than in the whole set, so this errs upwards.
+        Limits are squared distances. A cell's points lie within its radius of the centre, which is
+        NaN if it has none. They also lie beyond the plane halfway between that centre and the
+        centre of the vector's own cell.
         """
-        sample = sample[first_copies(sample, k)]
-        trial, point, _ = PointSet(sample).nearest(trials, k, np.full(len(trials), np.inf))
-        ranks = self._squared_distances(trials).argsort(axis=1).argsort(axis=1)
-        needed = ranks[trial, self.home(sample[point])] + 1
-        return int(np.quantile(needed, recall, method="higher"))
+        found = []
+        for part, distances in self._chunks(vectors):
+            reach = np.sqrt(np.minimum(limits[part], np.finfo(float).max))[:, None]
+            scale = np.square(vectors[part], dtype=float).sum(axis=1, keepdims=True)
+            allowance = _ROUNDING * (scale + self._norms.max())
+            homes = distances.argmin(axis=1)
+            gaps = np.sqrt(np.maximum(self._squared_distances(self.centers[homes]), 0) + allowance)
+            excess = distances - distances.min(axis=1, keepdims=True)
+            crosses_plane = excess <= 2 * reach * gaps + allowance
+            meets_ball = np.sqrt(np.maximum(distances - allowance, 0)) <= reach + radii
+            meets_ball[np.arange(len(homes)), homes] = True
+            vector, cell = np.nonzero(crosses_plane & meets_ball)
+            found.append((vector + part.start, cell.astype(np.int32)))
+        return tuple(map(np.concatenate, zip(*found)))
 
     @cached_property
     def _norms(self) -> np.ndarray:
         return np.square(self.centers).sum(axis=1)
 
-    @cached_property
-    def _gaps(self) -> np.ndarray:
-        """Upper bounds on the distances between the centres."""
-        allowance = _ROUNDING * self._norms.max()
-        return np.sqrt(np.maximum(self._squared_distances(self.centers), 0) + allowance)
+    def _chunks(self, vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        for part in slices(len(vectors), _DISTANCES_AT_ONCE // len(self) + 1):
+            yield part, self._squared_distances(vectors[part])
 
     def _squared_distances(self, vectors: np.ndarray) -> np.ndarray:
         vectors = np.asarray(vectors, float)

@@ -9,6 +9,7 @@ have seen, so without training examples their predictions are null.
 
 from collections.abc import Callable
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +24,17 @@ from trendlearn.digits import (
 )
 from trendlearn.models.logistic import fit_logistic, fit_reduced_logistic
 from trendlearn.models.naive_bayes import fit_naive_bayes
-from trendlearn.models.neighbor_index import IndexLimits, build_index
+from trendlearn.models.neighbor_index import Layout, PartitionedIndex, ReplicatedIndex
 from trendlearn.models.neighbors import with_vote
 from trendlearn.models.pca import Components, fit_components
 
 Predictor = Callable[[DataFrame], DataFrame]
 Trainer = Callable[[DataFrame], Predictor]
 
+# How neighbours are searched: with both sides distributed; likewise, but sending small batches of
+# queries to the stored examples; or with a copy of a small training set on every executor.
+Strategy = Literal["distributed", "batches", "replicated"]
+
 
 def train_knn(
     train: DataFrame,
@@ -37,18 +42,39 @@ def train_knn(
     k: int = NEIGHBORS,
     width: int = PIXELS,
     components: Components | None = None,
-    limits: IndexLimits = IndexLimits(),
+    strategy: Strategy = "distributed",
+    layout: Layout = Layout(),
 ) -> Predictor:
     """Vote among the ``k`` nearest examples in ``dimension`` principal components.
 
     Examples with a null label help to fit the components, but are nobody's neighbours.
     """
+    project = (components or fit_components(train, dimension, width)).leading(dimension).project
+    labeled = project(train.where(F.col("label").isNotNull()))
+    vote = train_vote(labeled, dimension, k, strategy, layout)
+    return lambda examples: vote(project(examples))
+
+
+def train_vote(
+    train: DataFrame,
+    width: int,
+    k: int = NEIGHBORS,
+    strategy: Strategy = "distributed",
+    layout: Layout = Layout(),
+) -> Predictor:
+    """Vote among the ``k`` nearest examples by their features as they are."""
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    components = (components or fit_components(train, dimension, width)).leading(dimension)
-    labeled = components.project(train.where(F.col("label").isNotNull()))
-    index = build_index(labeled, dimension, components.count, limits)
-    return lambda examples: with_vote(index.nearest(components.project(examples), k))
+    match strategy:
+        case "distributed":
+            search = PartitionedIndex(train, width, k, layout).nearest
+        case "batches":
+            search = PartitionedIndex(train, width, k, layout).nearest_for_batch
+        case "replicated":
+            search = ReplicatedIndex(train, width).nearest
+        case _:
+            raise ValueError(f"Unknown strategy: {strategy}")
+    return lambda examples: with_vote(search(examples, k))
 
 
 def train_logistic_raw(

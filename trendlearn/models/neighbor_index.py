@@ -1,8 +1,8 @@
-"""Two ways of bringing queries and training examples together in a task.
+"""Bringing queries and training examples together in a task, without ever forming pairs.
 
-A training set of proven small size is copied to every executor. A larger one is divided into cells
-of the feature space, and each query travels to the cells that can hold its neighbours. Both give
-the same results, and neither ever forms a table of pairs.
+At every size the training set stays distributed, divided into cells of the feature space, and each
+query travels to the cells that can hold its neighbours. A caller who knows the set to be small may
+ask for a copy on every executor instead, with the same results.
 """
 
 import math
@@ -16,61 +16,50 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from trendlearn.kernels.arrays import to_matrix, to_ragged_lists
-from trendlearn.kernels.cells import Cells
+from trendlearn.kernels.arrays import slices, to_matrix, to_ragged_lists
 from trendlearn.kernels.comparisons import GROUPS, LIMIT, NearestSearch
 from trendlearn.models.batches import map_vectors
+from trendlearn.models.clustering import fit_cells
 from trendlearn.workspace import checkpoint
 
 # Takes a block of training examples and returns the function that answers queries from it.
 Comparison = Callable[[pa.Table], Callable[[pa.Table], pa.Table]]
 
-# Against this many training examples or values a query costs far more to compare than to move, so
-# the queries are first dealt out evenly.
-_ROWS_WORTH_SPREADING = 20_000
-_VALUES_WORTH_SPREADING = 1_000_000
-
-# Among fewer cells, finding out which ones to skip costs more than visiting all of them.
-_CELLS_WORTH_SKIPPING = 8
+# The most feature values that are ever broadcast. Each takes at most 8 bytes.
+BROADCAST_VALUES = 2**23
 
 _TASKS_PER_CORE = 3
-_SHORTEST_LANE = 2048
-_SAMPLE_ROWS_PER_CELL = 256
+_VISITS_AT_ONCE = 2**22
 
 
 @dataclass(frozen=True)
-class IndexLimits:
-    """Bounds on what is held in one place. A feature value takes at most 8 bytes."""
+class Layout:
+    """How a search is divided. None of this changes the result of an exact search.
+
+    A task holds one block of examples and one of queries, of at most ``block_rows`` rows and
+    ``block_values`` feature values. Queries are cut further, but not below ``shortest_lane``, to
+    give ``tasks`` tasks an even share; by default there are three for each core.
+    """
 
-    broadcast_values: int = 2**23
     block_values: int = 2**24
     block_rows: int = 2**16
-    sample_values: int = 2**22
+    shortest_lane: int = 256
     min_cells: int = 1
-    max_cells: int = 2048
-
-    def rows_per_block(self, width: int) -> int:
-        return max(1, min(self.block_rows, self.block_values // width))
-
-    def cell_count(self, wanted: int) -> int:
-        return min(max(wanted, self.min_cells), self.max_cells)
-
-    def sample_rows(self, width: int, cells: int) -> int:
-        return min(_SAMPLE_ROWS_PER_CELL * cells, self.sample_values // width)
+    tasks: int | None = None
 
 
 class ReplicatedIndex:
-    """Training examples as a broadcast. :func:`build_index` checks their size first."""
+    """Training examples as a broadcast. More than ``max_values`` feature values are refused."""
 
-    def __init__(self, train: DataFrame):
-        block = train.toArrow()
+    def __init__(self, train: DataFrame, width: int, max_values: int = BROADCAST_VALUES):
+        train = train.select("sample_id", "label", "features")
+        if (block := _collect_if_small(train, max_values // width)) is None:
+            raise ValueError(f"Over {max_values // width} examples are too many to replicate")
         self._train_schema = train.schema
-        rows, width = to_matrix(block["features"]).shape
-        self._is_costly = rows >= _ROWS_WORTH_SPREADING or rows * width >= _VALUES_WORTH_SPREADING
         self._block = train.sparkSession.sparkContext.broadcast(block)
 
     def compare(self, queries: DataFrame, comparison: Comparison, schema: StructType) -> DataFrame:
-        """Answer the queries from the one block that there is."""
+        """Answer the queries where they are, from the one block that there is."""
         block = self._block
 
         def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,9 +68,6 @@ class ReplicatedIndex:
                 answer = answer or comparison(block.value)
                 yield from answer(pa.table(batch)).select(schema.names).to_batches()
 
-        if self._is_costly:
-            cores = queries.sparkSession.sparkContext.defaultParallelism
-            queries = queries.repartition(max(cores, queries.rdd.getNumPartitions()), "sample_id")
         return queries.mapInArrow(answer_batches, schema)
 
     def nearest(self, queries: DataFrame, k: int, group_by: str | None = None) -> DataFrame:
@@ -89,87 +75,145 @@ class ReplicatedIndex:
         schema = _with_neighbors(queries.drop("features", GROUPS), self._train_schema)
         return self.compare(queries, partial(NearestSearch, k=k, group_by=group_by), schema)
 
-    def nearest_in_cells(self, queries: DataFrame, k: int) -> DataFrame:
-        """Search only the cells that each query lists as its ``GROUPS``."""
-        return self.nearest(queries, k, group_by="cell")
-
 
 class PartitionedIndex:
-    """Training examples that stay distributed, each marked with its ``cell``.
+    """Training examples that are stored once in the shared folder, each with its ``cell``.
 
     A cell's examples are cut into shards and its visiting queries into lanes, both of bounded size
     and both by hash. A tile, the unit of work, is one shard with one lane, so a crowded cell
     becomes many ordinary tiles.
+
+    An index for ungrouped searches of up to ``max_k`` neighbours keeps only that many copies of a
+    vector. Cells are about half a block each, or much smaller if ``fine``. Either way their number
+    grows no faster than the root of the number of examples, so the centres always fit a task.
     """
 
-    def __init__(self, train: DataFrame, cells: Cells, block_rows: int):
-        self._train = checkpoint(train)
-        self._cells = cells
-        self._block_rows = block_rows
-        self._sizes = self._count_by_cell(self._train)
+    def __init__(
+        self,
+        train: DataFrame,
+        width: int,
+        max_k: int | None = None,
+        layout: Layout = Layout(),
+        fine: bool = False,
+    ):
+        train = train.select("sample_id", "label", "features")
+        train = checkpoint(_first_copies(train, max_k) if max_k else train)
+        count = train.count()
+        self._width, self._layout = width, layout
+        self._block_rows = max(1, min(layout.block_rows, layout.block_values // width))
+        most = math.isqrt(count) // 4
+        wanted = most if fine else min(2 * count // self._block_rows, most)
+        self._cells = fit_cells(train, max(wanted + 1, min(layout.min_cells, count)), width)
+
+        self._train = checkpoint(train.withColumn("_at", self._place()).select("*", "_at.*"))
+        extents = self._train.groupBy("cell").agg(F.count("*"), F.max("radius")).toArrow()
+        self._sizes, self._radii = self._by_cell(extents, 1, 0), self._by_cell(extents, 2, np.nan)
+        self._train = self._train.drop("_at", "radius")
 
     def compare(self, queries: DataFrame, comparison: Comparison, schema: StructType) -> DataFrame:
         """Answer the queries from each block within their ``LIMIT``, or from all without one."""
-        cells = self._cells
+        if LIMIT not in queries.columns:
+            queries = queries.withColumn(LIMIT, F.lit(math.inf))
+        return self._visit(self._routed(queries), comparison, schema)
 
-        def reachable(vectors: pa.Array, limits: pa.Array) -> pa.Array:
-            query, cell = np.nonzero(cells.reachable(to_matrix(vectors), limits.to_numpy()))
-            return to_ragged_lists(query, cell.astype(np.int32), len(vectors))
-
-        if LIMIT in queries.columns:
-            route = F.arrow_udf(reachable, "array<int>")("features", LIMIT)
-        else:
-            route = F.sequence(F.lit(0), F.lit(len(cells) - 1))
-        return self._visit(queries, route, comparison, schema)
-
-    def nearest(self, queries: DataFrame, k: int, group_by: str | None = None) -> DataFrame:
+    def nearest(
+        self, queries: DataFrame, k: int, group_by: str | None = None, reach: float = 1.0
+    ) -> DataFrame:
         """Replace the queries' ``features`` with their ``neighbors``.
 
         A first look into one shard of a query's own cell bounds the distance of its ``k``-th
-        neighbour. The search proper then skips every cell beyond that bound.
+        neighbour. It then visits the other shards within ``reach`` times that bound; at 1, the
+        result is exact.
         """
         search = partial(NearestSearch, k=k, group_by=group_by)
         schema = _with_neighbors(queries.drop("features", GROUPS), self._train.schema)
-        if len(self._cells) >= _CELLS_WORTH_SKIPPING:
-            first_look = self._visit(
-                queries,
-                F.array(home_cell(self._cells)),
-                search,
-                _with_neighbors(queries, self._train.schema),
-                first_shard_only=True,
-            )
-            bound = F.coalesce(F.get("neighbors", k - 1)["squared_distance"], F.lit(math.inf))
-            queries = first_look.withColumn(LIMIT, bound).drop("neighbors")
-        return _merge_neighbors(self.compare(queries, search, schema), k)
+        at_home = checkpoint(queries.withColumn("_seen", self._place()["cell"]))
+        first_look = self._visit(
+            at_home.withColumn("_route", F.array("_seen")),
+            search,
+            _with_neighbors(at_home, self._train.schema),
+            first_shard_only=True,
+        )
+        bound = F.coalesce(F.get("neighbors", k - 1)["squared_distance"], F.lit(math.inf))
+        routed = self._routed(first_look.withColumn(LIMIT, bound), reach)
+        travels, returns_home = F.size("_route") > 0, F.array_contains("_route", F.col("_seen"))
+        carried = routed.where(travels & ~returns_home).select(schema.names)
+        found = self._visit(routed.drop("neighbors"), search, schema).union(carried)
+        return routed.where(~travels).select(schema.names).union(merge_neighbors(found, k))
+
+    def nearest_for_batch(
+        self, queries: DataFrame, k: int, max_values: int = BROADCAST_VALUES // 8
+    ) -> DataFrame:
+        """Do as :meth:`nearest` for one of many batches, which may well be tiny.
 
-    def nearest_in_cells(self, queries: DataFrame, k: int) -> DataFrame:
-        """Search only the cells that each query lists as its ``GROUPS``."""
-        schema = _with_neighbors(queries.drop("features", GROUPS), self._train.schema)
-        found = self._visit(queries, F.col(GROUPS), partial(NearestSearch, k=k), schema)
-        return _merge_neighbors(found, k)
+        A batch of up to ``max_values`` feature values is broadcast to the stored examples. These
+        are then scanned but not shuffled, and nothing more is stored.
+        """
+        few = _collect_if_small(queries, max_values // self._width)
+        if few is None or not self._sizes.any():
+            return self.nearest(queries, k)
+        lane = queries.sparkSession.sparkContext.broadcast(few)
+        schema = _with_neighbors(queries.drop("features"), self._train.schema)
+
+        def answer_from(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks:
+                answer = NearestSearch(pa.table(block), k)(lane.value)
+                yield from answer.select(schema.names).to_batches()
+
+        scanned = self._train.where(F.lit(len(few) > 0))
+        return merge_neighbors(scanned.mapInArrow(answer_from, schema), k)
+
+    def _place(self) -> Column:
+        """Give the ``cell`` of a row's features, and their distance from its centre."""
+        cells = self._cells
+
+        def place(vectors: np.ndarray) -> pa.Array:
+            homes = cells.home(vectors)
+            radii = np.linalg.norm(vectors - cells.centers[homes], axis=1)
+            return pa.StructArray.from_arrays([homes, radii], ["cell", "radius"])
+
+        return map_vectors(place, "cell int, radius double")
+
+    def _routed(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
+        """Store the queries with the cells within their ``LIMIT``, but for one wholly ``_seen``."""
+        cells, radii, is_one_shard = self._cells, self._radii, self._sizes <= self._block_rows
+        step = _VISITS_AT_ONCE // len(cells) + 1
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in (batch[part] for batch in batches for part in slices(len(batch), step)):
+                vectors, limits = to_matrix(rows["features"]), rows[LIMIT].to_numpy()
+                query, cell = cells.reachable(vectors, limits * reach**2, radii)
+                if "_seen" in rows.column_names:
+                    new = (cell != rows["_seen"].to_numpy()[query]) | ~is_one_shard[cell]
+                    query, cell = query[new], cell[new]
+                yield rows.append_column("_route", to_ragged_lists(query, cell, len(rows)))
+
+        return checkpoint(queries.mapInArrow(route, f"{queries.schema.toDDL()}, _route array<int>"))
 
     def _visit(
         self,
-        queries: DataFrame,
-        route: Column,
+        routed: DataFrame,
         comparison: Comparison,
         schema: StructType,
         first_shard_only: bool = False,
     ) -> DataFrame:
-        """Compare each query with the shards of the cells that ``route`` lists for it."""
-        routed = checkpoint(queries.withColumn("_route", route))
-        visits = routed.select(*queries.columns, F.explode("_route").alias("cell"))
-        layout, tasks = self._tile_layout(self._count_by_cell(visits), first_shard_only)
+        """Compare each query with the shards of the cells on its ``_route``."""
+        # Aliases keep the two sides apart where both come from one table.
+        columns = (F.col(name).alias(name) for name in routed.drop("_route").columns)
+        visits = routed.select(*columns, F.explode("_route").alias("cell"))
+        visitors = self._by_cell(visits.groupBy("cell").count().toArrow(), 1, 0)
+        tiles, tasks = self._tiles(visitors, first_shard_only)
 
         def by_tile(rows: DataFrame, shard: Column, lane: Column) -> GroupedData:
             tile = F.col("_first_tile") + F.col("_shard") * F.col("_lanes") + F.col("_lane")
             return (
-                rows.join(F.broadcast(layout), "cell")
+                rows.join(F.broadcast(tiles), "cell")
                 .select("*", shard.alias("_shard"), lane.alias("_lane"))
                 .where("_shard < _used_shards")
-                .select(*rows.columns, tile.cast("int").alias("_tile"))
-                .repartitionById(tasks, "_tile")
-                .groupBy("_tile")
+                .select(*rows.columns, tile.alias("_tile"))
+                .withColumn("_task", (F.col("_tile") % tasks).cast("int"))
+                .repartitionById(tasks, "_task")
+                .groupBy("_task", "_tile")
             )
 
         def answer_tile(block: pa.Table, lane: pa.Table) -> pa.Table:
@@ -177,23 +221,24 @@ class PartitionedIndex:
 
         shard_tiles = by_tile(self._train, _one_of("_shards"), _each_of("_lanes"))
         lane_tiles = by_tile(visits, _each_of("_used_shards"), _one_of("_lanes"))
-        return shard_tiles.cogroup(lane_tiles).applyInArrow(answer_tile, schema)
+        answers = shard_tiles.cogroup(lane_tiles).applyInArrow(answer_tile, schema)
+        return answers.where(F.lit(bool(visitors.any())))
 
-    def _tile_layout(self, visitors: np.ndarray, first_shard_only: bool) -> tuple[DataFrame, int]:
+    def _tiles(self, visitors: np.ndarray, first_shard_only: bool) -> tuple[DataFrame, int]:
         """Give one row per cell with its shards, lanes and first tile, and the number of tasks."""
         spark = self._train.sparkSession
-        min_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-        shards = np.ceil(self._sizes / self._block_rows).astype(np.int64)
-        used_shards = np.minimum(shards, 1) if first_shard_only else shards
-        shard_rows = self._sizes / np.maximum(shards, 1)
+        min_tasks = self._layout.tasks or _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        shards = np.maximum(np.ceil(self._sizes / self._block_rows), 1).astype(np.int64)
+        used_shards = np.ones_like(shards) if first_shard_only else shards
+        shard_rows = self._sizes / shards
         # Lanes are cut shorter than a block until no tile has more than a task's share of the
         # pairs, but not much shorter, as each lane needs its own copy of the shard.
         pairs = shard_rows * visitors
         for_balance = min_tasks * pairs / max(pairs @ used_shards, 1)
-        wanted = np.minimum(for_balance, visitors / _SHORTEST_LANE)
+        wanted = np.minimum(for_balance, visitors / self._layout.shortest_lane)
         lanes = np.ceil(np.maximum(wanted, visitors / self._block_rows)).astype(np.int64)
         tiles = used_shards * lanes
-        layout = pa.table(
+        table = pa.table(
             {
                 "cell": np.arange(len(tiles), dtype=np.int32),
                 "_shards": shards,
@@ -203,53 +248,41 @@ class PartitionedIndex:
             }
         )
         moved_rows = int(visitors @ used_shards + shard_rows @ tiles)
-        tasks = max(moved_rows // self._block_rows, min_tasks)
-        return spark.createDataFrame(layout.filter(tiles > 0)), max(1, min(tasks, int(tiles.sum())))
+        tasks = self._layout.tasks or max(moved_rows // self._block_rows, min_tasks)
+        return spark.createDataFrame(table.filter(tiles > 0)), max(1, min(tasks, int(tiles.sum())))
 
-    def _count_by_cell(self, rows: DataFrame) -> np.ndarray:
-        counts = np.zeros(len(self._cells), np.int64)
-        found = rows.groupBy("cell").count().toArrow()
-        counts[found["cell"].to_numpy()] = found["count"].to_numpy()
-        return counts
+    def _by_cell(self, rows: pa.Table, column: int, missing: float) -> np.ndarray:
+        values = np.full(len(self._cells), missing)
+        values[rows["cell"].to_numpy()] = rows[column].to_numpy()
+        return values
 
 
 NeighborIndex = ReplicatedIndex | PartitionedIndex
 
 
-def build_index(
-    train: DataFrame,
-    width: int,
-    count: int | None = None,
-    limits: IndexLimits = IndexLimits(),
-    cells: Cells | None = None,
-) -> NeighborIndex:
-    """Prepare training examples for search, in the way that their size allows.
-
-    A ``count`` that is known to be at least the number of examples saves a pass. ``cells`` fixes
-    the division of the feature space for searches that name their cells.
-    """
-    train = train.select("sample_id", "label", "features")
-    count = train.count() if count is None else count
-    if count * width <= limits.broadcast_values:
-        return ReplicatedIndex(train.withColumn("cell", home_cell(cells)) if cells else train)
-    block_rows = limits.rows_per_block(width)
-    if cells is None:
-        train = checkpoint(train)
-        cell_count = limits.cell_count(math.ceil(2 * count / block_rows))
-        sample = sample_vectors(train, count, limits.sample_rows(width, cell_count))
-        cells = Cells.around(sample if len(sample) else np.zeros((1, width)), cell_count)
-    return PartitionedIndex(train.withColumn("cell", home_cell(cells)), cells, block_rows)
+def merge_neighbors(found: DataFrame, k: int) -> DataFrame:
+    """Keep the ``k`` nearest of the neighbours that different blocks found for each query."""
+    kept = found.drop("neighbors").columns
+    nearest_first = Window.partitionBy("sample_id").orderBy(F.asc_nulls_last("neighbor"))
+    return (
+        found.select(*kept, F.explode_outer("neighbors").alias("neighbor"))
+        .withColumn("place", F.row_number().over(nearest_first))
+        .where(F.col("place") <= k)
+        .groupBy(*kept)
+        .agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))
+    )
 
 
-def sample_vectors(train: DataFrame, count: int, size: int) -> np.ndarray:
-    """Collect about ``size`` of ``count`` vectors in random order, to place the cells by."""
-    sample = train.select("features").sample(min(1.0, size / max(count, 1)), seed=0).toArrow()
-    return np.random.default_rng(0).permutation(to_matrix(sample["features"]).astype(float))
+def _first_copies(train: DataFrame, k: int) -> DataFrame:
+    """Keep the ``k`` lowest ids of each vector. Tasks make that cut before the shuffle too."""
+    same_vector = Window.partitionBy(F.xxhash64("features"), "features").orderBy("sample_id")
+    numbered = train.withColumn("_copy", F.row_number().over(same_vector))
+    return numbered.where(F.col("_copy") <= k).drop("_copy")
 
 
-def home_cell(cells: Cells) -> Column:
-    """Give the cell of a row's ``features``."""
-    return map_vectors(lambda vectors: pa.array(cells.home(vectors)), "int")
+def _collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    head = rows.limit(max_rows + 1).toArrow()
+    return head if len(head) <= max_rows else None
 
 
 def _one_of(choices: str) -> Column:
@@ -264,16 +297,3 @@ def _with_neighbors(queries: DataFrame, train_schema: StructType) -> StructType:
     distance = StructField("squared_distance", DoubleType())
     neighbor = StructType([distance, train_schema["sample_id"], train_schema["label"]])
     return StructType([*queries.schema, StructField("neighbors", ArrayType(neighbor))]).toNullable()
-
-
-def _merge_neighbors(found: DataFrame, k: int) -> DataFrame:
-    """Keep the ``k`` nearest of the neighbours that different blocks found for each query."""
-    kept = found.drop("neighbors").columns
-    nearest_first = Window.partitionBy("sample_id").orderBy(F.asc_nulls_last("neighbor"))
-    return (
-        found.select(*kept, F.explode_outer("neighbors").alias("neighbor"))
-        .withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= k)
-        .groupBy(*kept)
-        .agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))
-    )

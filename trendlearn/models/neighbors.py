@@ -5,7 +5,6 @@ Queries are rows with a unique ``sample_id`` and ``features``. A search replaces
 near examples the one with the lower id first.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,18 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from trendlearn.kernels.arrays import to_lists
-from trendlearn.kernels.cells import Cells
 from trendlearn.kernels.comparisons import GROUPS, LIMIT, CloserCount, DistanceTotals
-from trendlearn.models.batches import map_vectors
-from trendlearn.models.neighbor_index import IndexLimits, NeighborIndex, build_index, sample_vectors
+from trendlearn.models.neighbor_index import Layout, NeighborIndex, PartitionedIndex
 from trendlearn.operators.metrics import accuracy_by_setting
 from trendlearn.workspace import checkpoint
 
-# The share of the true neighbours that an approximate search aims to find.
-TARGET_RECALL = 0.99
-
-_MAX_TRIALS = 1000
+# An approximate search crosses the cell borders within this share of the k-th distance.
+APPROXIMATE_REACH = 0.3
 
 
 def nearest_others(index: NeighborIndex, train: DataFrame, k: int) -> DataFrame:
@@ -38,28 +32,17 @@ def approximate_nearest(
     queries: DataFrame,
     k: int,
     width: int,
-    recall: float = TARGET_RECALL,
-    limits: IndexLimits = IndexLimits(),
+    reach: float = APPROXIMATE_REACH,
+    layout: Layout = Layout(),
 ) -> DataFrame:
-    """Search only the few cells whose centres are closest to each query.
+    """Search only a query's own cell and the few whose borders are close to it.
 
-    The number of cells grows with the root of the training set's size, and so does the work per
-    query. How many cells reach ``recall`` is measured on held-out rows of a training sample. The
-    distances of the neighbours that are found are exact.
+    In many dimensions, little of the way to a neighbour runs across any one border. So borders
+    beyond ``reach`` times the ``k``-th distance hide few neighbours, and none that is nearer than
+    that. The rule is relative and needs no tuning to the size of the data. Cells grow with the
+    root of that size, and so does the work per query. The distances that are given are exact.
     """
-    train = checkpoint(train)
-    count = train.count()
-    cell_count = limits.cell_count(math.isqrt(count) // 4 + 1)
-    sample = sample_vectors(train, count, limits.sample_rows(width, cell_count))
-    held_out = min(len(sample) // 4, _MAX_TRIALS)
-    if not held_out:
-        return build_index(train, width, count, limits).nearest(queries, k)
-    trials, sample = sample[:held_out], sample[held_out:]
-    cells = Cells.around(sample, cell_count, min_members=k)
-    probes = cells.probes_needed(trials, sample, k, recall)
-    probed = map_vectors(lambda vectors: to_lists(cells.closest(vectors, probes)), "array<int>")
-    index = build_index(train, width, count, limits, cells)
-    return index.nearest_in_cells(queries.withColumn(GROUPS, probed), k)
+    return PartitionedIndex(train, width, k, layout, fine=True).nearest(queries, k, reach=reach)
 
 
 def neighbor_rows(found: DataFrame) -> DataFrame:

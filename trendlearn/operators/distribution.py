@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trendlearn.session import default_settings
 
 MAX_BROADCAST_ROWS = 1_000_000
+NARROW_ROWS_PER_FILE = 500_000
 
 # Without this, a cached join keeps all of its shuffle partitions, however tiny or skewed.
 _ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -50,6 +51,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
 
 
+def in_full_files(rows: DataFrame, at_most: int) -> DataFrame:
+    """Gather up to ``at_most`` narrow rows for writing, so that they make no swarm of tiny files."""
+    return rows.repartition(at_most // NARROW_ROWS_PER_FILE + 1)
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that they are computed once for each row.
 

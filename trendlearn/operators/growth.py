@@ -11,8 +11,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendlearn.functions.ratios import growth_ratio
-from trendlearn.operators.ordering import median_by_position, with_position
+from trendlearn.operators.ordering import (
+    median_by_position,
+    number_sorted,
+    store_sorted,
+    with_position,
+)
 from trendlearn.operators.trending import having
+from trendlearn.workspace import materialize
 
 SERIES = ("country", "video_id")
 
@@ -73,23 +79,32 @@ def surges(openings: DataFrame, min_ratio: float = SURGE_RATIO) -> DataFrame:
     return openings.where(F.col("ratio") >= min_ratio).drop("first_day", "second_day")
 
 
-def rank_by_country(growth: DataFrame) -> DataFrame:
-    """Add the ``rank`` within the country: highest ratio first, then highest video id."""
-    ranked = with_position(growth, ["country"], [F.desc("ratio"), F.desc("video_id")])
-    return ranked.select(*growth.columns, F.col("position").alias("rank"))
+def in_rank_order(growth: DataFrame) -> DataFrame:
+    """Store surges sorted by country, then highest ratio first, then highest video id."""
+    return store_sorted(growth, ["country"], [F.desc("ratio"), F.desc("video_id")])
+
+
+def with_rank(ordered: DataFrame) -> DataFrame:
+    """Add the ``rank`` within the country to the result of :func:`in_rank_order`."""
+    ranked = number_sorted(ordered, ["country"])
+    return ranked.drop("group_size").withColumnRenamed("position", "rank")
 
 
 def view_growth(
     observations: DataFrame, min_ratio: float = SURGE_RATIO, ties: TieOrder = "text"
 ) -> DataFrame:
     """Rank per country the videos that surged between their first two appearances."""
-    return rank_by_country(surges(first_two_observations(observations, ties), min_ratio))
+    return with_rank(in_rank_order(surges(first_two_observations(observations, ties), min_ratio)))
 
 
 def with_min_history(observations: DataFrame, min_rows: int = 2) -> DataFrame:
-    """Keep the observations of the series that have at least ``min_rows`` of them."""
+    """Keep the observations of the series that have at least ``min_rows`` of them.
+
+    The short series are stored first. Joined straight from their aggregate, they would keep Spark
+    from splitting a busy series over several tasks.
+    """
     too_short = observations.groupBy(*SERIES).count().where(F.col("count") < min_rows)
-    return observations.join(too_short, list(SERIES), "left_anti")
+    return observations.join(materialize(too_short, "short-series"), list(SERIES), "left_anti")
 
 
 def view_history(observations: DataFrame, min_rows: int = 2) -> DataFrame:

@@ -31,12 +31,21 @@ def with_position(
     End ``order`` with a column that tells rows apart. It makes the positions repeatable, and lets
     the sort cut through a long run of equal values.
     """
+    return number_sorted(store_sorted(rows, groups, order), groups)
+
+
+def store_sorted(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Sort rows once, both to be written in that order and for :func:`number_sorted`."""
     # Spark samples the slice boundaries anew for each action; the checkpoint fixes one choice.
-    ordered = checkpoint(
-        rows.orderBy(*groups, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    ).withColumn("_group", F.struct(*groups))
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return checkpoint(rows.orderBy(*groups, *order).withColumns(places))
+
+
+def number_sorted(stored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Turn the result of :func:`store_sorted` into that of :func:`with_position`."""
+    rows, ordered = stored.drop("_slice", "_serial"), stored.withColumn("_group", F.struct(*groups))
     slices = (
         ordered.groupBy("_group", "_slice")
         .agg(F.count("*").alias("size"), F.min("_serial").alias("first"))

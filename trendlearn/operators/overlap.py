@@ -46,8 +46,13 @@ def with_percentage(counts: DataFrame) -> DataFrame:
 
 
 def overlap_by(sightings: DataFrame, first: str, second: str, by: Sequence[str]) -> DataFrame:
+    """Give :func:`overlap_counts` with their percentage."""
+    return with_percentage(overlap_counts(sightings, first, second, by))
+
+
+def overlap_counts(sightings: DataFrame, first: str, second: str, by: Sequence[str]) -> DataFrame:
     """Count, per group, the first country's videos and those also in the second's same group."""
-    return with_percentage(
+    return (
         presence(sightings, first, second, by)
         .where("first_rows > 0")
         .groupBy(*by)

@@ -5,26 +5,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.digits import LOGISTIC_DIMENSION, LOGISTIC_ITERATIONS, STUDIED_DIMENSIONS
-from trendlearn.jobs import costs, sweeps, tables
-from trendlearn.jobs.output import JobOutput
+from trendlearn.jobs import costs, saved_models, sweeps, tables
 from trendlearn.models import naive_bayes
 from trendlearn.models.classifiers import train_logistic_pca
 from trendlearn.models.logistic import fit_logistic, fit_reduced_logistic
 from trendlearn.models.pca import fit_components
 from trendlearn.plans.inputs import EXAMPLES_SQL
-from trendlearn.sources.tables import read_test, read_train
-from trendlearn.workspace import scratch_path
+from trendlearn.sources.tables import read_test, read_train, table_path
+from trendlearn.workspace import checkpoint, scratch_path
 
 STUDIED_SMOOTHINGS = (1, 100, 10_000, 1_000_000)
 STUDIED_LOGISTIC_DIMENSIONS = (16, 50, 128)
 COSTED_MODELS = ("naive_bayes", "logistic_pca", "logistic_raw")
 
 
-def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parameters of naive Bayes on raw pixels, as saved for ``naive_bayes.to_classifier``."""
-    parameters = naive_bayes.with_parameters(naive_bayes.class_totals(read_train(spark, data_dir)))
-    saved = JobOutput(spark, scratch_path(spark, "bayes-model")).write_table(parameters)
-    return saved.select("label", F.col("feature").alias("pixel"), "log_prior", "log_theta")
+def naive_bayes_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """The parameters of naive Bayes on raw pixels, which is also saved under ``model_path``."""
+    totals = naive_bayes.class_totals(read_train(spark, data_dir))
+    parameters = checkpoint(naive_bayes.with_parameters(totals))
+    classifier = naive_bayes.to_classifier(parameters)
+    classifier.save(spark, model_path or scratch_path(spark, "bayes-model"))
+    return parameters.select("label", F.col("feature").alias("pixel"), "log_prior", "log_theta")
 
 
 BAYES_PARAMETERS_SQL = f"""
@@ -74,13 +77,32 @@ def naive_bayes_smoothing_sweep(spark: SparkSession, data_dir: str) -> DataFrame
     return sweeps.naive_bayes_smoothing_sweep(train, test, STUDIED_SMOOTHINGS)
 
 
-def logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights of logistic regression on raw pixels, which are also saved for later scoring."""
+def logistic_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The weights of logistic regression on raw pixels, which is also saved under ``model_path``."""
     classifier = fit_logistic(read_train(spark, data_dir)).classifier
-    classifier.save(spark, scratch_path(spark, "logistic-model"))
+    classifier.save(spark, model_path or scratch_path(spark, "logistic-model"))
     return classifier.weight_table(spark).withColumnRenamed("feature", "pixel")
 
 
+def raw_models_scoring_job(
+    spark: SparkSession, data_dir: str, models_path: str | None = None
+) -> DataFrame:
+    """Every test image's digit under both models of raw pixels, as saved and loaded again."""
+    models_path = models_path or scratch_path(spark, "raw-models")
+    train, test = (table_path(data_dir, name) for name in ("digit_train", "digit_test"))
+
+    def scored_by(model: saved_models.RawModel) -> DataFrame:
+        path = f"{models_path}/{model}"
+        saved_models.train_raw_model(spark, model, train, path)
+        return saved_models.score_raw_model(spark, path, test, scratch_path(spark, "predictions"))
+
+    bayes = scored_by("naive-bayes").toDF("sample_id", "bayes_prediction", "bayes_score")
+    # Naive Bayes is silent without training images, whereas zero weights would still say 0.
+    logistic = F.when(F.col("bayes_prediction").isNotNull(), F.col("prediction"))
+    both = bayes.join(scored_by("logistic"), "sample_id")
+    return both.select(*bayes.columns, logistic.alias("logistic_prediction"))
+
+
 def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test image's digit under logistic regression on 128 components, with its score."""
     return train_logistic_pca(read_train(spark, data_dir))(read_test(spark, data_dir))

@@ -38,10 +38,10 @@ LIMIT_EXAMPLES_SQL = f"""
 """
 
 
-def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loadings of the 50 leading components, which are also saved for later projection."""
+def pca_components(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The loadings of the 50 leading components, which are also saved under ``model_path``."""
     components = fit_components(read_train(spark, data_dir), KNN_DIMENSION)
-    components.save(spark, scratch_path(spark, "components"))
+    components.save(spark, model_path or scratch_path(spark, "components"))
     return components.loading_table(spark)
 
 

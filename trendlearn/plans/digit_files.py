@@ -1,8 +1,10 @@
 """The jobs on CSV files of digits, run on the archived lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlearn.jobs import digits as jobs
+from trendlearn.jobs import stored_knn
 from trendlearn.operators.distribution import spread
 from trendlearn.operators.ordering import number_lines
 from trendlearn.sources.lines import LINE_KEY
@@ -48,6 +50,27 @@ def knn_split_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("label", "support", "precision", "recall", "f1")
 
 
+def knn_bulk_labeling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbour vote for every line of the unlabelled pixel files; null for unusable ones."""
+    inputs = (table_path(data_dir, name) for name in ("digit_train", "pixel_lines"))
+    return jobs.run_bulk_labeling(spark, *inputs, scratch_path(spark, "bulk-knn"))
+
+
+def knn_training_update_job(
+    spark: SparkSession, data_dir: str, classifier_path: str | None = None
+) -> DataFrame:
+    """How a stored classifier's predictions change when two deliveries of labelled files arrive."""
+    classifier_path = classifier_path or scratch_path(spark, "stored-knn")
+    tables = (table_path(data_dir, name) for name in ("digit_train", "digit_test"))
+    stored_knn.create_classifier(spark, *tables, classifier_path)
+    classifier = stored_knn.StoredClassifier(spark, classifier_path)
+    lines = read_table(spark, data_dir, "digit_lines").where("dataset = 'train'")
+    is_early = F.col("file_id") <= (lines.agg(F.avg("file_id")).first()[0] or 0)
+    for delivery in (lines.where(is_early), lines.where(~is_early)):
+        classifier.add(delivery)
+    return classifier.changes()
+
+
 def logistic_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of logistic regression on the pixels of label-first files."""
     return jobs.run_logistic_raw(spark, *_labeled_paths(data_dir), scratch_path(spark, "logistic"))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlearn.operators import growth, sketches
-from trendlearn.plans.inputs import OBSERVATIONS_SQL, read_observations
+from trendlearn.jobs.tables import run_trending_impact
+from trendlearn.operators import growth, sketches, stays
+from trendlearn.plans.inputs import DATED_SQL, OBSERVATIONS_SQL, read_observations, read_videos
+from trendlearn.workspace import scratch_path
 
 GROWTH_THRESHOLDS = (2, 5, 10, 20, 100)
 GROWTH_PERCENTILES = (50, 90, 99)
@@ -149,3 +151,50 @@ def approx_growth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of growth per country, which show how unusual a tenfold rise is."""
     openings = first_two_observations(spark, data_dir)
     return sketches.estimate_growth_quantiles(openings, GROWTH_PERCENTILES)
+
+
+def trending_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken stay of a video on a country's list, and the days since the one before."""
+    return stays.spells(read_videos(spark, data_dir))
+
+
+TRENDING_SPELLS_SQL = f"""
+    WITH days AS (
+        SELECT *, day - lag(day) OVER (PARTITION BY country, video_id ORDER BY day) - 1 AS away
+        FROM (SELECT DISTINCT country, video_id, day FROM ({DATED_SQL}))
+        WHERE country IS NOT NULL AND video_id IS NOT NULL
+    ),
+    numbered AS (
+        SELECT *, count(*) FILTER (away IS DISTINCT FROM 0)
+                  OVER (PARTITION BY country, video_id ORDER BY day) AS spell_no
+        FROM days
+    )
+    SELECT country, video_id, spell_no::INT AS spell_no, min(day) AS first_day,
+           max(day) AS last_day, count(*)::INT AS days, nullif(max(away), 0)::INT AS days_away
+    FROM numbered GROUP BY ALL
+"""
+
+
+def trending_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: do videos gain views faster on the list than they did before reaching it?"""
+    return run_trending_impact(spark, data_dir, scratch_path(spark, "impact"))
+
+
+TRENDING_IMPACT_JOB_SQL = f"""
+    WITH days AS (
+        SELECT country, video_id, day, max(views)::HUGEINT AS views, min(publish_time) AS published
+        FROM ({DATED_SQL})
+        WHERE country IS NOT NULL AND video_id IS NOT NULL
+          AND views IS NOT NULL AND publish_time IS NOT NULL
+        GROUP BY ALL
+    ),
+    series AS (
+        SELECT country, arg_min(views, day) AS start, arg_max(views, day) - start AS gain,
+               min(day) - make_timestamp(epoch_us(min(published)))::DATE AS waited,
+               max(day) - min(day) AS stayed
+        FROM days GROUP BY country, video_id
+    )
+    SELECT country, count(*) AS videos, count(*) FILTER (gain * waited > start * stayed) AS faster,
+           median(start / waited) AS median_before, median(gain / stayed) AS median_during
+    FROM series WHERE waited > 0 AND stayed > 0 GROUP BY country
+"""

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.digits import KNN_DIMENSION, NEIGHBORS, PIXELS, STUDIED_DIMENSIONS, STUDIED_KS
-from trendlearn.jobs import costs, sweeps
+from trendlearn.jobs import costs, speedup, sweeps, tables
 from trendlearn.models import neighbors
 from trendlearn.models.classifiers import train_knn
-from trendlearn.models.neighbor_index import IndexLimits, NeighborIndex, build_index
+from trendlearn.models.neighbor_index import Layout, PartitionedIndex
 from trendlearn.models.pca import fit_components
-from trendlearn.sources.tables import read_table, read_test, read_train
+from trendlearn.sources.tables import read_test, read_train
+from trendlearn.workspace import shared_folder
 
 COSTED_DIMENSIONS = (16, 50)
 COSTED_KS = (1, 5)
@@ -20,13 +21,13 @@ COSTED_KS = (1, 5)
 
 def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest training images of every test image, exactly."""
-    index, test = _index_and_test(spark, data_dir)
+    index, test = _index_and_test(spark, data_dir, NEIGHBORS)
     return neighbors.neighbor_rows(index.nearest(test, NEIGHBORS))
 
 
 def partitioned_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`nearest_neighbors` without broadcasting the training set, however small it is."""
-    index, test = _index_and_test(spark, data_dir, IndexLimits(broadcast_values=0, min_cells=16))
+    """:func:`nearest_neighbors` across sixteen cells or more, however small the training set is."""
+    index, test = _index_and_test(spark, data_dir, NEIGHBORS, Layout(min_cells=16))
     return neighbors.neighbor_rows(index.nearest(test, NEIGHBORS))
 
 
@@ -38,8 +39,7 @@ def knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_raw_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbour vote on all raw pixels: the baseline that dimension reduction is judged by."""
-    at_most = read_table(spark, data_dir, "digit_train").count()
-    index = build_index(read_train(spark, data_dir), PIXELS, at_most)
+    index = PartitionedIndex(read_train(spark, data_dir), PIXELS, NEIGHBORS)
     found = index.nearest(read_test(spark, data_dir), NEIGHBORS)
     nearest = F.get("neighbors", 0)
     return _decided(neighbors.with_vote(found)).select(
@@ -74,11 +74,24 @@ def knn_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_resource_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measured time and I/O over the dimension, ``k``, and the executors and cores in use."""
+    """Measured time and I/O by dimension, ``k`` and parallelism, on this session's executors."""
     train, test = read_train(spark, data_dir), read_test(spark, data_dir)
     return costs.knn_costs(train, test, COSTED_DIMENSIONS, COSTED_KS)
 
 
+def knn_speedup_report(
+    spark: SparkSession, data_dir: str, table_path: str | None = None
+) -> DataFrame:
+    """This submission's measured runs, compared with all earlier ones in the same table.
+
+    By default the table is ``knn-runs`` in the shared folder, so submissions that share that folder
+    are compared with each other.
+    """
+    table_path = table_path or f"{shared_folder(spark)}/knn-runs"
+    tables.run_knn_costs(spark, data_dir, table_path, [KNN_DIMENSION], [NEIGHBORS])
+    return speedup.speedup_report(spark, table_path)
+
+
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near training images for every test image, from a small part of the training set."""
     return neighbors.neighbor_rows(_approximate_neighbors(spark, data_dir)).drop("neighbor_label")
@@ -91,11 +104,11 @@ def approx_knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _index_and_test(
-    spark: SparkSession, data_dir: str, limits: IndexLimits = IndexLimits()
-) -> tuple[NeighborIndex, DataFrame]:
+    spark: SparkSession, data_dir: str, max_k: int | None = None, layout: Layout = Layout()
+) -> tuple[PartitionedIndex, DataFrame]:
     train = read_train(spark, data_dir)
     components = fit_components(train, KNN_DIMENSION)
-    index = build_index(components.project(train), KNN_DIMENSION, components.count, limits)
+    index = PartitionedIndex(components.project(train), KNN_DIMENSION, max_k, layout)
     return index, components.project(read_test(spark, data_dir))
 
 

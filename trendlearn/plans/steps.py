@@ -135,9 +135,9 @@ VIDEOS_BY_CATEGORY_SQL = f"""
 
 def common_category_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlap, step 5: the pairs that occur in the US as well."""
-    abroad = trending.in_countries(inputs.read_sightings(spark, data_dir), SECOND_COUNTRY)
-    pairs_abroad = abroad.select("category", "video_id").distinct()
-    return distinct_category_videos(spark, data_dir).intersect(pairs_abroad)
+    sightings = inputs.read_sightings(spark, data_dir)
+    shared = overlap.shared_videos(sightings, FIRST_COUNTRY, SECOND_COUNTRY)
+    return shared.select("category", "video_id")
 
 
 COMMON_CATEGORY_VIDEOS_SQL = f"SELECT category, video_id FROM ({SHARED_VIDEOS_SQL})"
@@ -145,16 +145,16 @@ COMMON_CATEGORY_VIDEOS_SQL = f"SELECT category, video_id FROM ({SHARED_VIDEOS_SQ
 
 def joined_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlap, step 6: total and shared videos side by side, for categories that share any."""
-    common = common_category_videos(spark, data_dir)
-    shared = common.groupBy("category").agg(F.count("*").alias("shared"))
-    return videos_by_category(spark, data_dir).join(shared, "category")
+    sightings = inputs.read_sightings(spark, data_dir)
+    counts = overlap.overlap_counts(sightings, FIRST_COUNTRY, SECOND_COUNTRY, ["category"])
+    return counts.where("shared > 0")
 
 
 JOINED_CATEGORY_COUNTS_SQL = f"SELECT category, total, shared FROM ({CATEGORY_OVERLAP_SQL})"
 
 
 def overlap_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlap, step 7: the percentages, which ``category_overlap`` reaches in a single scan."""
+    """Overlap, step 7: the shared videos as a percentage of the total."""
     return overlap.with_percentage(joined_category_counts(spark, data_dir))
 
 
@@ -225,15 +225,25 @@ SCORED_LABELS_SQL = f"SELECT DISTINCT label FROM ({inputs.EXAMPLES_SQL}) WHERE d
 
 
 def engagement_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four counts of a trending row packed into ``features``, as any wide table would be."""
-    counted = trending.having(inputs.read_videos(spark, data_dir), *ENGAGEMENT_COUNTS)
-    return counted.select(*KEY_FIELDS, vectors.assemble(*ENGAGEMENT_COUNTS).alias("features"))
+    """Every trending row's four counts packed into ``features``, or the ``reason`` why not."""
+    features, reason = vectors.try_assemble(*ENGAGEMENT_COUNTS)
+    videos = inputs.read_videos(spark, data_dir)
+    return videos.select(*KEY_FIELDS, features.alias("features"), reason.alias("reason"))
 
 
 ENGAGEMENT_VECTORS_SQL = """
     SELECT video_id, trending_date, category, country,
-           [views, likes, dislikes, comment_count]::DOUBLE[] AS features
-    FROM trending_videos WHERE list_count(features) = 4
+           CASE WHEN reason IS NULL
+                THEN [views, likes, dislikes, comment_count]::DOUBLE[] END AS features,
+           reason
+    FROM (
+        SELECT *, 'Feature ' || CASE WHEN views IS NULL THEN 'views'
+                                     WHEN likes IS NULL THEN 'likes'
+                                     WHEN dislikes IS NULL THEN 'dislikes'
+                                     WHEN comment_count IS NULL THEN 'comment_count'
+                                END || ' is null' AS reason
+        FROM trending_videos
+    )
 """
 
 

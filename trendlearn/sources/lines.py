@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlearn.operators.distribution import broadcast_if_small
@@ -35,6 +35,7 @@ def read_lines(spark: SparkSession, path: str, offsets: bool = True) -> DataFram
     lines = text.select(
         _plain_uri(F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_size").alias("file_size"),
         "value",
     )
     if offsets:
@@ -61,6 +62,15 @@ def read_line_sets(spark: SparkSession, train_path: str, test_path: str) -> Data
     return train.unionByName(test, allowMissingColumns=True)
 
 
+def require_partners(spark: SparkSession, path: str, other_path: str) -> None:
+    """Refuse text files that cannot be paired in order, because one side has more of them."""
+    if _is_archive(path) or _is_archive(other_path):
+        return
+    counts = [len(spark.read.text(side).inputFiles()) for side in (path, other_path)]
+    if counts[0] != counts[1]:
+        raise ValueError(f"Cannot pair {counts[0]} files in {path} with {counts[1]} in {other_path}")
+
+
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read the lines of text files as they appear in a folder.
 
@@ -109,17 +119,25 @@ def _with_byte_offsets(lines: DataFrame) -> DataFrame:
     """
     split = ["file_path", "split_start"]
     sized = lines.withColumn("size", F.octet_length("value").cast("bigint") + 1)
+    # The reader drops a byte order mark unseen. Its three bytes are then missing from the sizes,
+    # or two of them if the last line has no line break.
+    missing = F.col("file_size") - F.sum("size").over(Window.partitionBy("file_path"))
     earlier_splits = (
-        sized.groupBy(*split)
+        sized.groupBy(*split, "file_size")
         .agg(F.sum("size").alias("size"))
-        .select(*split, sum_before("size", ["file_path"], ["split_start"]).alias("earlier"))
+        .select(
+            *split,
+            sum_before("size", ["file_path"], ["split_start"]).alias("earlier"),
+            F.when(missing.between(2, 3), 3).otherwise(0).alias("mark"),
+        )
     )
+    before = F.col("earlier") + F.col("in_split")
     # Declaring the function nondeterministic keeps later filters from being moved ahead of it.
     in_split = F.pandas_udf(_bytes_before, "bigint").asNondeterministic()
     return (
         sized.withColumn("in_split", in_split(F.xxhash64(*split), "size"))
         .join(broadcast_if_small(earlier_splits), split)
-        .withColumn("byte_offset", F.col("earlier") + F.col("in_split"))
+        .withColumn("byte_offset", before + F.when(before > 0, F.col("mark")).otherwise(0))
     )
 
 

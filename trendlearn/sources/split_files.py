@@ -1,11 +1,12 @@
 """Pixel files and label files whose lines belong together by position alone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.digits import PIXELS
+from trendlearn.operators.distribution import spread
 from trendlearn.operators.ordering import number_lines
-from trendlearn.sources.lines import LINE_KEY
+from trendlearn.sources.lines import LINE_KEY, read_line_sets, require_partners
 from trendlearn.sources.matrix_csv import parse_label_lines, parse_pixel_lines
 from trendlearn.sources.quarantine import accepted, rejected
 from trendlearn.workspace import checkpoint
@@ -15,15 +16,36 @@ class SplitFiles:
     """Pairs the n-th line of each pixel file with the n-th line of the label file of the same id.
 
     Bad lines keep their place, so they never shift later labels. Positions are worked out on the
-    keys of the lines; the long pixel lines themselves take part in one join only.
+    keys of the lines; the long pixel lines themselves take part in no join.
     """
 
     def __init__(self, pixel_lines: DataFrame, label_lines: DataFrame):
         self._pixel_lines = pixel_lines
         self._labels = parse_label_lines(label_lines)
-        pixel_keys = pixel_lines.select(*LINE_KEY, F.lit(True).alias("is_pixels"))
-        label_keys = self._labels.select(*LINE_KEY, F.lit(False).alias("is_pixels"), "label")
-        self._keys = checkpoint(label_keys.unionByName(pixel_keys, allowMissingColumns=True))
+        pixel_keys = pixel_lines.withColumn("is_pixels", F.lit(True))
+        label_keys = self._labels.withColumn("is_pixels", F.lit(False))
+        keys = label_keys.unionByName(pixel_keys, allowMissingColumns=True)
+        path = F.col("file_path") if "file_path" in keys.columns else F.lit(None).cast("string")
+        # One mention of each path is enough to report it.
+        first_path = F.when(F.col("byte_offset") == 0, path).alias("file_path")
+        self._keys = checkpoint(keys.select(*LINE_KEY, "is_pixels", "label", first_path))
+
+    @classmethod
+    def read(
+        cls,
+        spark: SparkSession,
+        train_pixels_path: str,
+        train_labels_path: str,
+        test_pixels_path: str,
+        test_labels_path: str,
+    ) -> "SplitFiles":
+        """Read both sets. A missing file would shift the labels of all later ones, and is refused."""
+        require_partners(spark, train_pixels_path, train_labels_path)
+        require_partners(spark, test_pixels_path, test_labels_path)
+        return cls(
+            spread(read_line_sets(spark, train_pixels_path, test_pixels_path), *LINE_KEY),
+            read_line_sets(spark, train_labels_path, test_labels_path),
+        )
 
     def alignment(self) -> DataFrame:
         """Give each pixel line's key its ``line_no`` and ``label``, null if unusable or missing."""
@@ -36,9 +58,8 @@ class SplitFiles:
         )
 
     def parsed_images(self, width: int = PIXELS) -> DataFrame:
-        """Parse every pixel line, and add its :meth:`alignment`."""
-        aligned = self._pixel_lines.join(self.alignment(), list(LINE_KEY), "left")
-        return parse_pixel_lines(aligned, width)
+        """Parse every pixel line. Join the :meth:`alignment` once the rows are narrow."""
+        return parse_pixel_lines(self._pixel_lines, width)
 
     def rejected_labels(self) -> DataFrame:
         """List the label lines that are no labels."""
@@ -52,6 +73,7 @@ class SplitFiles:
             .agg(
                 F.count_if(is_pixels).alias("pixel_count"),
                 F.count_if(~is_pixels).alias("label_count"),
+                F.max(F.when(is_pixels, F.col("file_path"))).alias("file_path"),
             )
             .withColumn("aligned", F.col("pixel_count") == F.col("label_count"))
         )
@@ -59,7 +81,7 @@ class SplitFiles:
     def check(self, width: int = PIXELS) -> DataFrame:
         """Extend :meth:`lengths` by the number of usable pairs of lines."""
         usable_pairs = (
-            accepted(parse_pixel_lines(self._pixel_lines, width))
+            accepted(self.parsed_images(width))
             .join(self.alignment(), list(LINE_KEY), "left")
             .groupBy("file_id")
             .agg(F.count("label").alias("usable_pairs"))

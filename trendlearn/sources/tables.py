@@ -40,6 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_digits(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table of images from any path, unchecked."""
+    return spark.read.schema(DIGITS_SCHEMA).parquet(path)
+
+
 def read_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the usable training images."""
     return usable_examples(read_table(spark, data_dir, "digit_train"))

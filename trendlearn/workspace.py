@@ -41,7 +41,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder as a Parquet table, and read them from there.
 
     Unlike a checkpoint, the table lets later scans skip columns, and its size is known. A join
@@ -50,5 +50,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
     with default_settings(spark, _FREE_SHUFFLES):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
