@@ -202,8 +202,8 @@ def test_submissions_are_compared_by_their_real_resources(spark, tiny_dir, tmp_p
     like = spark.read.parquet(path).limit(1).checkpoint()
     for executors, seconds in [(2, 90.0), (8, 20.0), (8, 40.0)]:
         values = dict(d=3, executors=executors, cores=4, parallelism=64, seconds=seconds)
-        typed = {name: F.lit(value).cast(like.schema[name].dataType) for name, value in values.items()}
-        speedup.record_runs(like.withColumns(typed), path)
+        runs = like.withColumns({name: F.lit(value) for name, value in values.items()})
+        speedup.record_runs(runs.to(like.schema), path)
     assert_same_rows(
         speedup.speedup_report(spark, path).where("d = 3").select("slots", "speedup", "efficiency"),
         [(8, 1.0, 1.0), (32, 3.0, 0.75)],

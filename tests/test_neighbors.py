@@ -148,7 +148,8 @@ def test_leave_one_out(spark, data_dir, projected):
     assert_same_rows(plans.knn_leave_one_out(spark, data_dir), expected)
 
     both_sides, _ = projected
-    found = neighbors.nearest_others(PartitionedIndex(both_sides, 50, 6, TINY_BLOCKS), both_sides, 5)
+    index = PartitionedIndex(both_sides, 50, 6, TINY_BLOCKS)
+    found = neighbors.nearest_others(index, both_sides, 5)
     assert_same_rows(neighbors.accuracy_by_k(found, list(votes)), expected)
 
 

@@ -31,7 +31,8 @@ def test_published_components_project_later_images(spark, tiny_dir, model_path,
     assert loadings.T.ravel() == pytest.approx([row[2] for row in rows], abs=1e-9)
 
     images, output = table_path(tiny_dir, "digit_test"), str(tmp_path / "output")
-    cli.main(["project", "--model-path", model_path, "--images-path", images, "--output-path", output])
+    paths = ["--model-path", model_path, "--images-path", images, "--output-path", output]
+    cli.main(["project", *paths])
     test = brute_force.table_images(tiny_dir, "digit_test", any_label=True).projected(loadings)
     assert_same_rows(spark.read.parquet(output), zip(test.ids, test.labels, test.vectors.tolist()))
 

@@ -78,7 +78,7 @@ def test_impact(videos):
 def test_disagreement(spark):
     truth = spark.createDataFrame([(sample, 1) for sample in range(6)], "sample_id long, label int")
     answers = {"x": [1, 1, 2, 2, 3, 1], "y": [1, 2, 1, 2, 4]}
-    rows = [(sample, model, said, 9) for model in answers for sample, said in enumerate(answers[model])]
+    rows = [(i, model, said, 9) for model in answers for i, said in enumerate(answers[model])]
     log = spark.createDataFrame(
         [*rows, (0, "y", 0, 8)], "sample_id long, model string, prediction int, second int"
     ).selectExpr("*", "timestamp_seconds(second) AS scored_at")

@@ -20,7 +20,9 @@ from trendlearn.sources.tables import read_digits
 RawModel = Literal["logistic", "naive-bayes"]
 
 
-def train_raw_model(spark: SparkSession, model: RawModel, images_path: str, model_path: str) -> None:
+def train_raw_model(
+    spark: SparkSession, model: RawModel, images_path: str, model_path: str
+) -> None:
     """Fit logistic regression or naive Bayes to the raw pixels, and save it."""
     paths.require_absent(spark, model_path)
     train = usable_examples(read_digits(spark, images_path))

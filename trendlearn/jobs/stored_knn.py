@@ -82,7 +82,7 @@ class StoredClassifier:
         self._catch_up()
 
     def changes(self) -> DataFrame:
-        """Give each image's first and current prediction, and its number of delivered neighbours."""
+        """Give each image's first and current prediction, and count its delivered neighbours."""
         delivered = F.filter("neighbors", lambda neighbor: neighbor["sample_id"]["delivered"])
         first = self.predictions.snapshot(0).selectExpr("sample_id", "prediction AS old_prediction")
         current = self.predictions.snapshot().select(
@@ -95,7 +95,8 @@ class StoredClassifier:
     def _catch_up(self) -> None:
         settings = json.loads(paths.read_text(self._spark, f"{self._path}/settings.json"))
         dimension, k = settings["dimension"], settings["k"]
-        for version in range(self.predictions.last_version() + 1, self._examples.last_version() + 1):
+        done = self.predictions.last_version()
+        for version in range(done + 1, self._examples.last_version() + 1):
             index = PartitionedIndex(self._examples.snapshot(version), dimension, k)
             earlier = self.predictions.snapshot(version - 1).drop("prediction")
             found = merge_neighbors(index.nearest(self._queries.snapshot(), k).union(earlier), k)
@@ -111,8 +112,8 @@ def create_classifier(
     k: int = NEIGHBORS,
 ) -> None:
     """Store a neighbour classifier, and its predictions for the usable images of a table."""
-    sets = (usable_examples(read_digits(spark, path)) for path in (train_table_path, test_table_path))
-    StoredClassifier(spark, classifier_path).create(*sets, dimension, k)
+    tables = (read_digits(spark, path) for path in (train_table_path, test_table_path))
+    StoredClassifier(spark, classifier_path).create(*map(usable_examples, tables), dimension, k)
 
 
 def add_delivery(spark: SparkSession, delivery_path: str, classifier_path: str) -> DataFrame:

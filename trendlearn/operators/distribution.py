@@ -52,7 +52,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def in_full_files(rows: DataFrame, at_most: int) -> DataFrame:
-    """Gather up to ``at_most`` narrow rows for writing, so that they make no swarm of tiny files."""
+    """Gather up to ``at_most`` narrow rows for writing, to avoid a swarm of tiny files."""
     return rows.repartition(at_most // NARROW_ROWS_PER_FILE + 1)
 
 

@@ -47,6 +47,7 @@ def paces(videos: DataFrame) -> DataFrame:
     """
     first, last = F.col("first"), F.col("last")
     waited, stayed = F.datediff(first["day"], "release"), F.datediff(last["day"], first["day"])
+    # Inverted bits reverse the order, so the earliest day's minimum holds its highest views.
     start = _exact(F.bitwise_not(first["views"]))
     gain = _exact(last["views"]) - start
     return (
@@ -69,8 +70,9 @@ def paces(videos: DataFrame) -> DataFrame:
 
 def trending_impact(videos: DataFrame) -> DataFrame:
     """Count per country the measurable videos and the faster ones, and give both median paces."""
-    phases = paces(videos).unpivot([*SERIES, "faster"], ["before", "during"], "phase", "pace")
-    in_phase = {name: F.when(F.col("phase") == name, F.col("pace")) for name in ("before", "during")}
+    names = ["before", "during"]
+    phases = paces(videos).unpivot([*SERIES, "faster"], names, "phase", "pace")
+    in_phase = {name: F.when(F.col("phase") == name, F.col("pace")) for name in names}
     return (
         with_position(phases, ["country", "phase"], ["pace", "video_id"])
         .withColumns(in_phase)

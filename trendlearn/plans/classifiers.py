@@ -22,7 +22,7 @@ COSTED_MODELS = ("naive_bayes", "logistic_pca", "logistic_raw")
 def naive_bayes_model(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
-    """The parameters of naive Bayes on raw pixels, which is also saved under ``model_path``."""
+    """The parameters of naive Bayes on raw pixels, also saved under ``model_path``."""
     totals = naive_bayes.class_totals(read_train(spark, data_dir))
     parameters = checkpoint(naive_bayes.with_parameters(totals))
     classifier = naive_bayes.to_classifier(parameters)
@@ -78,7 +78,7 @@ def naive_bayes_smoothing_sweep(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def logistic_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """The weights of logistic regression on raw pixels, which is also saved under ``model_path``."""
+    """The weights of logistic regression on raw pixels, also saved under ``model_path``."""
     classifier = fit_logistic(read_train(spark, data_dir)).classifier
     classifier.save(spark, model_path or scratch_path(spark, "logistic-model"))
     return classifier.weight_table(spark).withColumnRenamed("feature", "pixel")

@@ -66,9 +66,9 @@ def require_partners(spark: SparkSession, path: str, other_path: str) -> None:
     """Refuse text files that cannot be paired in order, because one side has more of them."""
     if _is_archive(path) or _is_archive(other_path):
         return
-    counts = [len(spark.read.text(side).inputFiles()) for side in (path, other_path)]
-    if counts[0] != counts[1]:
-        raise ValueError(f"Cannot pair {counts[0]} files in {path} with {counts[1]} in {other_path}")
+    count, other_count = (len(spark.read.text(side).inputFiles()) for side in (path, other_path))
+    if count != other_count:
+        raise ValueError(f"Cannot pair {count} files in {path} with {other_count} in {other_path}")
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,7 @@ class SplitFiles:
         test_pixels_path: str,
         test_labels_path: str,
     ) -> "SplitFiles":
-        """Read both sets. A missing file would shift the labels of all later ones, and is refused."""
+        """Read both sets. A missing file would shift all later labels, and is refused."""
         require_partners(spark, train_pixels_path, train_labels_path)
         require_partners(spark, test_pixels_path, test_labels_path)
         return cls(

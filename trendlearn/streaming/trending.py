@@ -151,9 +151,6 @@ def track_view_growth(
     leaders = ChangeLog(stored_table(spark, folder, "leaders"), _sorted_by_video, compact_every)
     surges = ChangeLog(stored_table(spark, folder, "surges"), _newest_entries, compact_every)
 
-    def surges_among(rows: DataFrame) -> DataFrame:
-        return growth.surges(growth.first_two_observations(rows), min_ratio)
-
     def update(batch: DataFrame, batch_id: int) -> None:
         with persisted(_of_same_series(leaders.before(batch_id), batch)) as known:
             arrivals = trending.observations(batch).select(*known.columns, F.lit(True).alias("new"))
@@ -161,11 +158,9 @@ def track_view_growth(
             order = [*growth.series_order(contenders), F.col("new")]
             with persisted(growth.leading_rows(contenders, order)) as leading:
                 leaders.append(leading.where("new").select(*known.columns), batch_id)
-                before = surges_among(known)
+                before = growth.surges(growth.first_two_observations(known), min_ratio)
                 now = growth.surges(growth.openings_of(leading), min_ratio)
-                removed = before.select(*series).join(now, series, "left_anti")
-                changes = now.subtract(before).unionByName(removed, allowMissingColumns=True)
-                surges.append(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+                surges.append(_changes(before, now, batch_id), batch_id)
 
     def current() -> DataFrame:
         return _newest_entries(surges.before()).where("ratio IS NOT NULL").drop("batch_id")
@@ -181,6 +176,12 @@ def _of_same_series(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.join(batch.select(*growth.SERIES).distinct(), list(growth.SERIES), "left_semi")
 
 
+def _changes(before: DataFrame, now: DataFrame, batch_id: int) -> DataFrame:
+    removed = before.select(*growth.SERIES).join(now, list(growth.SERIES), "left_anti")
+    changes = now.subtract(before).unionByName(removed, allowMissingColumns=True)
+    return changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
 def _sorted_by_video(rows: DataFrame) -> DataFrame:
     return rows.orderBy("video_id")
 
