@@ -95,6 +95,6 @@ def test_components_of_a_long_path_a_star_and_a_random_graph(spark):
     links += [tuple(generator.sample(range(1000, 1400), 2)) for _ in range(250)]
     roots = plain_roots({node for link in links for node in link}, links)
     assert_same_rows(
-        smallest_reachable(spark.createDataFrame(links, "a long, b long")),
+        smallest_reachable(spark.createDataFrame(links, "a long, b long"), len(links)),
         [(node, root) for node, root in roots.items() if node != root],
     )

@@ -1,12 +1,13 @@
 """Connected components by hooking and pointer jumping, as joins."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlearn.operators.distribution import in_full_files
 from trendlearn.workspace import materialize
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, expected_links: int) -> DataFrame:
     """Give each ``node`` of the links ``(a, b)`` the smallest node of its component as ``root``.
 
     Roots themselves get no row. In every step each node hooks onto its smallest neighbour. That
@@ -15,32 +16,33 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
     Minima are combined before the shuffle and are joined as a stored table, so a node with very
     many links does not load one task. Each step is stored, so a lost executor costs only its tasks.
+    ``expected_links`` sizes the files of the first, and need not be right.
     """
-    edges = materialize(_oriented(links, F.col("a"), F.col("b")).distinct(), "links")
+    edges = _oriented(links, F.col("a"), F.col("b"), F.lit(True)).distinct()
+    count = expected_links
     while True:
-        parents = materialize(edges.groupBy("high").agg(F.min("low").alias("up")), "parents")
-        hooked = edges.join(parents.toDF("high", "high_up"), "high").join(
-            parents.toDF("low", "low_up"), "low", "left"
-        )
-        is_hook = F.col("low") == F.col("high_up")
-        progress = Observation()
-        moved = _oriented(
-            hooked,
-            F.when(is_hook, F.col("high")).otherwise(F.col("high_up")),
-            F.coalesce("low_up", "low"),
-            (~is_hook | F.col("low_up").isNotNull()).alias("moved"),
-        )
-        edges = materialize(
-            moved.groupBy("high", "low")
-            .agg(F.bool_or("moved").alias("moved"))
-            .observe(progress, F.count_if("moved").alias("moved"))
-            .drop("moved"),
-            "links",
-        )
-        if not progress.get["moved"]:
-            return edges.toDF("node", "root")
-
-
-def _oriented(rows: DataFrame, a: Column, b: Column, *kept: Column) -> DataFrame:
+        edges = materialize(in_full_files(edges, count), "links")
+        count, moved = edges.agg(F.count("*"), F.count_if("moved")).first()
+        if not moved:
+            return edges.drop("moved").toDF("node", "root")
+        parents = edges.groupBy("high").agg(F.min("low").alias("up"))
+        edges = _step(edges, materialize(in_full_files(parents, count), "parents"))
+
+
+def _step(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    hooked = edges.join(parents.toDF("high", "high_up"), "high").join(
+        parents.toDF("low", "low_up"), "low", "left"
+    )
+    is_hook = F.col("low") == F.col("high_up")
+    start = F.when(is_hook, F.col("high")).otherwise(F.col("high_up"))
+    moved = ~is_hook | F.col("low_up").isNotNull()
+    return (
+        _oriented(hooked, start, F.coalesce("low_up", "low"), moved)
+        .groupBy("high", "low")
+        .agg(F.bool_or("moved").alias("moved"))
+    )
+
+
+def _oriented(rows: DataFrame, a: Column, b: Column, moved: Column) -> DataFrame:
     high, low = F.greatest(a, b).alias("high"), F.least(a, b).alias("low")
-    return rows.filter(a != b).select(high, low, *kept)
+    return rows.filter(a != b).select(high, low, moved.alias("moved"))

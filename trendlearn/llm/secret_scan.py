@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlearn.llm.texts import or_empty
+from trendlearn.operators.distribution import in_full_files
 from trendlearn.sources.versioned import VersionedTable
 from trendlearn.workspace import materialize
 
@@ -94,19 +95,19 @@ class SecretLedger:
             .agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
         )
         unseen = F.array_except(self._by_rule("version"), F.coalesce("seen", F.array()))
-        pending = materialize(
+        due = (
             addressed.groupBy("blob")
             .agg(F.min("holder").alias("holder"))
             .join(seen, "blob", "left")
             .select("blob", "holder", unseen.alias("rule_versions"))
-            .filter(F.size("rule_versions") > 0),
-            "unseen-blobs",
+            .filter(F.size("rule_versions") > 0)
         )
-        pairs = pending.agg(F.sum(F.size("rule_versions"))).first()[0] or 0
-        if pairs:
+        pending = materialize(in_full_files(due, versions.count()), "unseen-blobs")
+        blobs, pairs = pending.agg(F.count("*"), F.sum(F.size("rule_versions"))).first()
+        if blobs:
             entries = self._scan(addressed.join(pending, ["blob", "holder"]))
-            self.table.commit(entries, self.table.last_version() + 1)
-        return pairs
+            self.table.commit(in_full_files(entries, blobs), self.table.last_version() + 1)
+        return pairs or 0
 
     def annotate(self, versions: DataFrame) -> DataFrame:
         """Add or replace ``findings``: what the ledger has on each text under the present rules.
@@ -117,14 +118,14 @@ class SecretLedger:
         place = F.array_position(self._by_rule("version"), F.col("rule_version")).cast("int")
         kind = F.element_at(self._by_rule("kind"), place).alias("kind")
         sortable = F.struct("start", place, F.struct(kind, "start", "end").alias("finding"))
-        found = materialize(
-            self.table.appended()
-            .select("blob", F.inline("spans"))
+        entries = self.table.appended()
+        by_blob = (
+            entries.select("blob", F.inline("spans"))
             .filter(place > 0)
             .groupBy("blob")
-            .agg(F.sort_array(F.collect_set(sortable))["finding"].alias("findings")),
-            "secret-findings",
+            .agg(F.sort_array(F.collect_set(sortable))["finding"].alias("findings"))
         )
+        found = materialize(in_full_files(by_blob, entries.count()), "secret-findings")
         # With the address as a column of its own, texts are shuffled only if the caller uses them.
         rows = versions.select(_address(), F.struct(versions.drop("findings")["*"]).alias("row"))
         findings = F.coalesce("findings", F.array()).alias("findings")

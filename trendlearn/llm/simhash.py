@@ -22,6 +22,7 @@ from trendlearn.kernels.arrays import to_ragged_lists
 from trendlearn.llm import golay
 from trendlearn.llm.components import smallest_reachable
 from trendlearn.llm.texts import hash_strings, map_texts, split_words
+from trendlearn.operators.distribution import in_full_files, spread
 from trendlearn.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -90,7 +91,7 @@ def close_links(
             for table in range(len(_SEGMENTS)):
                 yield _bucket_entries(batch[0].to_numpy(), table, max_distance, decoder)
 
-    entries = fingerprints.select("fingerprint").mapInArrow(
+    entries = spread(fingerprints.select("fingerprint")).mapInArrow(
         entries_of, "bucket long, a long, nearest boolean"
     )
     sizes = entries.groupBy("bucket").count()
@@ -132,8 +133,9 @@ def _rows_and_leaders(
     value = fingerprint("text", shingle_words).alias("fingerprint")
     least = F.min("identity").alias("identity")
     rows = materialize(documents.select(_identity(), value), "fingerprints")
-    nodes = materialize(rows.groupBy("fingerprint").agg(least), "nodes")
-    roots = smallest_reachable(close_links(nodes, max_distance)).toDF("fingerprint", "root")
+    count = rows.count()
+    nodes = materialize(in_full_files(rows.groupBy("fingerprint").agg(least), count), "nodes")
+    roots = smallest_reachable(close_links(nodes, max_distance), count).toDF("fingerprint", "root")
 
     def rooted(table: DataFrame) -> DataFrame:
         joined = table.join(roots, "fingerprint", "left")
