@@ -144,6 +144,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = batch.filter(pc.equal(batch["held_out"], held_out))
             for run in chunks(rows["text"], BLOCK_BYTES):
                 yield _block(rows[run])
+                # Arrow would keep the words' memory for this worker's later tasks, which need none.
+                pa.default_memory_pool().release_unused()
 
 
 def _block(rows: pa.RecordBatch) -> pa.RecordBatch:
