@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlearn.llm import vector_search
+from trendlearn.workspace import materialize
 
 # Reading on costs more than rescoring once no more than this share of the rows is undecided.
 _RESCORED_SHARE = 1 / 16
@@ -91,7 +92,7 @@ def top_k(
     scaled = F.transform("embedding", lambda value: F.floor(value.cast("double") * scale))
     queries = vector_search.usable_vectors(queries).withColumn("embedding", scaled)
     rows = vector_search.usable_vectors(rows).withColumn("embedding", scaled)
-    candidates = vector_search.store_candidates(rows, k)
+    queries, candidates = materialize(queries, "queries"), vector_search.store_candidates(rows, k)
 
     magnitudes = F.transform("embedding", lambda value: F.abs(value.cast("double")))
     extremes = F.max(F.size("embedding")), F.max(F.array_max(magnitudes))
@@ -99,14 +100,13 @@ def top_k(
     if width * largest**2 > _MAX_SCORE:
         raise ValueError("The components are too large for 64-bit scores; lower the scale")
 
-    found = vector_search.search_blocks(
-        queries.withColumn("cell", F.lit(0)),
-        candidates.withColumn("cell", F.lit(0)),
-        partial(_search_block, k=k, width=width),
-        "long",
-        block_queries,
-        max(block_values // width, 1),
-    )
+    grid = {
+        "cell": F.lit(0),
+        "query_blocks": F.lit(queries.count() // block_queries + 1),
+        "row_blocks": F.lit(candidates.count() * width // block_values + 1),
+    }
+    sides = queries.withColumns(grid), candidates.withColumns(grid)
+    found = vector_search.search_blocks(*sides, partial(_search_block, k=k, width=width), "long")
     return vector_search.best_per_query(found, k)
 
 

@@ -82,14 +82,15 @@ def nearest(
         schema = f"{vectors.schema.toDDL()}, visits array<struct<cell long, buckets array<long>>>"
         return vectors.mapInArrow(route, schema).select("vec_id", "embedding", F.inline("visits"))
 
-    found = vector_search.search_blocks(
-        routed(queries, tuning.probes),
-        routed(rows, 1),
-        partial(_search_cell, k=k, width=width),
-        "double",
-        settings.block_queries,
-        block_rows,
-    )
+    def blocks(side: DataFrame, size: int, name: str) -> DataFrame:
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
+
+    # A cell with a crowded bucket has too many queries or rows for one task, and is cut further.
+    visitors, members = routed(queries, tuning.probes), routed(rows, 1)
+    across = blocks(visitors, settings.block_queries, "query_blocks")
+    grid = materialize(across.join(blocks(members, block_rows, "row_blocks"), "cell"), "grid")
+    sides = visitors.join(grid, "cell"), members.join(grid, "cell")
+    found = vector_search.search_blocks(*sides, partial(_search_cell, k=k, width=width), "double")
     return vector_search.best_per_query(found, k), tuning
 
 

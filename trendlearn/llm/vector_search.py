@@ -44,37 +44,27 @@ def search_blocks(
     rows: DataFrame,
     search: Callable[[pa.Table, pa.Table], pa.Table],
     score_type: str,
-    block_queries: int,
-    block_rows: int,
 ) -> DataFrame:
     """Call ``search`` so that it sees every query together with every row of the same ``cell``.
 
-    A cell with too many queries or rows for one call is cut into a grid of blocks. ``search``
-    gives ``query_id``, ``vec_id`` and ``score`` of the best few rows for each query.
+    Both sides say in ``query_blocks`` and ``row_blocks`` what grid their cell is cut into.
+    ``search`` gives ``query_id``, ``vec_id`` and ``score`` of the best few rows for each query.
     """
 
-    def parts(side: DataFrame, size: int, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(blocks))
 
-    def own(parts: str) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.col(parts))
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
 
-    def every(parts: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-
-    def dealt(side: DataFrame, query_part: Column, row_part: Column) -> GroupedData:
+    def dealt(side: DataFrame, query_block: Column, row_block: Column) -> GroupedData:
         # Aliases keep the sides apart where both come from one table.
         columns = [F.col(name).alias(name) for name in side.columns]
-        return (
-            side.join(grid, "cell")
-            .select(*columns, query_part.alias("query_part"), row_part.alias("row_part"))
-            .groupBy("cell", "query_part", "row_part")
-        )
-
-    sizes = parts(queries, block_queries, "across").join(parts(rows, block_rows, "down"), "cell")
-    grid = materialize(sizes, "search-grid")
-    blocks = dealt(queries, own("across"), every("down")).cogroup(
-        dealt(rows, every("across"), own("down"))
+        places = query_block.alias("query_block"), row_block.alias("row_block")
+        return side.select(*columns, *places).groupBy("cell", "query_block", "row_block")
+
+    blocks = dealt(queries, own("query_blocks"), every("row_blocks")).cogroup(
+        dealt(rows, every("query_blocks"), own("row_blocks"))
     )
     return blocks.applyInArrow(search, f"query_id long, vec_id long, score {score_type}")
 
