@@ -2,14 +2,13 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlearn.session import default_settings, is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-# Once a table is written, nothing reads the shuffles behind it again, so Spark may free them.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -41,6 +40,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Let Spark free the shuffles of each enclosed write at once, not at some later collection."""
+    return default_settings(spark, _FREE_SHUFFLES)
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder as a Parquet table, and read them from there.
 
@@ -49,6 +53,6 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    with default_settings(spark, _FREE_SHUFFLES):
+    with freeing_shuffles(spark):
         rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
