@@ -8,6 +8,7 @@ from tests.llm.test_simhash import close_roots, plain_fingerprint
 from tests.support.compare import assert_same_rows, rows_of
 from tests.test_lost_executors import lose_local_data
 from trendlearn.llm import queries
+from trendlearn.llm.language_id import learn_profiles
 from trendlearn.llm.tables import read_table
 from trendlearn.workspace import materialize
 
@@ -86,3 +87,10 @@ def test_odd_rows_pass_through_alike_when_executors_lose_their_data(spark, corpu
 def test_rewriting_stages_keep_every_odd_row(spark, documents, corpus_dir, stage):
     kept = ["doc_id", "lang", "source"]
     assert_same_rows(stage(spark, documents, corpus_dir).select(kept), rows_of(documents[kept]))
+
+
+def test_invalid_utf8_is_read_as_replacement_characters(spark):
+    # The byte FF is deliberate corruption.
+    docs = spark.sql("SELECT 1L doc_id, string(X'61FF2062') text, 'en' lang, '' source, 4L n_chars")
+    assert learn_profiles(docs).identify(docs).select("lang_pred").first() == ("en",)
+    assert corpus_pipeline.encode_tokens(spark, docs, "").first().text == "a\ufffd b"

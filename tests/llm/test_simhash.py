@@ -65,7 +65,7 @@ def test_other_shingle_lengths(spark, length):
     assert_same_rows(found, [(f"{plain_fingerprint(text, length):X}",) for text in texts])
 
 
-@pytest.mark.parametrize("distance, crowded", [(2, 10**6), (2, 1), (2, 6), (3, 10**6), (3, 6), (1, 6)])
+@pytest.mark.parametrize("distance, crowded", [(2, 999), (2, 1), (2, 6), (3, 999), (3, 6), (1, 6)])
 def test_links_connect_exactly_the_close_fingerprints(spark, distance, crowded):
     generator, values = random.Random(distance), set()
     for steps in [1] * 300 + [60] * 4:

@@ -38,7 +38,8 @@ def inner_product(a, b):
 def best_five(vectors, score):
     rows = []
     for query_id in (vec_id for vec_id in vectors if vec_id % 50 == 0):
-        order = sorted((-score(vectors[query_id], v), i) for i, v in vectors.items() if i != query_id)
+        others = (vec_id for vec_id in vectors if vec_id != query_id)
+        order = sorted((-score(vectors[query_id], vectors[i]), i) for i in others)
         rows += [(query_id, rank, i, -low) for rank, (low, i) in enumerate(order[:5], 1)]
     return rows
 
@@ -111,6 +112,17 @@ def test_recall_holds_beyond_the_sample_and_blocks_change_nothing(spark):
     assert_same_rows(multiprobe.nearest(*frames(spark, vectors * 2), 5, small_blocks)[0], rows)
 
 
+def test_a_query_whose_buckets_are_empty_still_gets_its_neighbours(spark):
+    crowd = np.random.default_rng(2).normal(1, 0.01, (1000, 16)).astype(np.float32)
+    crowd[500] *= -1
+    vectors = list(enumerate(crowd.tolist()))
+    tight = dict(sample_queries=3, tables=2, bucket_rows=1)
+    found, tuning = multiprobe.nearest(*frames(spark, vectors), 5, multiprobe.Settings(**tight))
+    assert tuning.tables.offsets.shape == (2, 15) and found.count() == 100
+    expected = [row for row in best_five(finite(vectors), cosine) if row[0] == 500]
+    assert_same_rows(found.filter("query_id = 500"), expected)
+
+
 def test_probes_come_in_the_order_of_their_boundary_distances():
     tables = HashTables(np.zeros((1, 1, 2)), np.array([[0.1, 0.7]]), np.array([[10, 1]]))
     assert tables.probes(np.ones((1, 1)), 6).ravel().tolist() == [0, -10, 1, -9, -1, -11]
@@ -122,5 +134,6 @@ def test_few_rows_ties_and_shorter_vectors(spark):
         multiprobe.nearest(*sides)[0], [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, -1.0)]
     )
     assert_same_rows(
-        impact_search.top_k(*sides, scale=2), [(0, 1, 1, 4), (0, 2, 2, 4), (0, 3, 4, 0), (0, 4, 3, -4)]
+        impact_search.top_k(*sides, scale=2),
+        [(0, 1, 1, 4), (0, 2, 2, 4), (0, 3, 4, 0), (0, 4, 3, -4)],
     )

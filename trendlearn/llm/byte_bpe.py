@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from trendlearn.kernels.arrays import slices, to_ragged_lists
 from trendlearn.llm.perfect_hash import PerfectHash
-from trendlearn.llm.texts import chunks, hash_strings, or_empty
+from trendlearn.llm.texts import chunks, hash_strings, readable
 from trendlearn.operators.distribution import broadcast_model
 
 # The pre-tokens of the public byte-level vocabularies with 50,000 ranks.
@@ -132,13 +132,14 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = Fals
 
     With ``round_trip``, the same pass decodes the ids again into the bytes ``decoded``. A null or
     empty text has no ids, and a text of any length is encoded whole. Every row gives one row, so
-    repeated rows stay. Other columns are kept, except those with the new names.
+    repeated rows stay and an empty table stays empty. Other columns are kept, except those with
+    the new names. What counts as a letter follows the Unicode version of the ``regex`` library.
     """
     added = {"token_ids": "array<int>"} | ({"decoded": "binary"} if round_trip else {})
     rows = documents.drop(*added)
     # The other columns travel as one value, so their names can be anything.
     others = F.struct(rows["*"]).withField("text", F.lit(0)).alias("others")
-    packed = rows.select(others, or_empty().alias("text"))
+    packed = rows.select(others, readable().alias("text"))
     schema = ", ".join([packed.drop("text").schema.toDDL(), *map(" ".join, added.items())])
     shared = broadcast_model(documents.sparkSession, vocabulary)
 

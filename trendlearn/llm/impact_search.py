@@ -83,7 +83,7 @@ def top_k(
     block_queries: int = 512,
     block_values: int = 2**21,
 ) -> DataFrame:
-    """Find the ``k`` highest inner products of ``floor(scale * x)`` for every query, or all if fewer.
+    """Find each query's ``k`` highest inner products of ``floor(scale * x)``, or all if fewer.
 
     Returns ``query_id``, ``rank``, ``vec_id`` and ``score``. :mod:`vector_search` says what becomes
     of nulls, ties, repeats and empty tables; zero vectors take part. Components so large that a

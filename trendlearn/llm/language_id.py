@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlearn.kernels.arrays import place_in_run
-from trendlearn.llm.texts import chunks, map_texts, run_starts
+from trendlearn.kernels.arrays import place_in_run, slices
+from trendlearn.llm.texts import chunks, map_texts, readable, run_starts
 from trendlearn.operators.distribution import broadcast_model
 
 UNDETERMINED = "und"
@@ -24,6 +24,7 @@ _GRAM_BITS = 48
 _GRAM_MASK = 2**_GRAM_BITS - 1
 _BLANK = ord(" ")
 _SURROGATES = range(0xD800, 0xE000)
+_WINDOWS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,8 @@ class LanguageProfiles:
         The score is 1 minus the out-of-place distance as a share of the largest possible one. Of
         equally near languages the first by name wins. A text that is null or has no letter gets
         ``und`` and 0, as does every text if no language was learned. Each row is judged alone, so
-        repeated rows stay. Other columns are kept, except those with the two new names.
+        repeated rows stay and an empty table stays empty. Other columns are kept, except those
+        with the two new names.
         """
         profiles = broadcast_model(documents.sparkSession, self)
         size = min(text_profile_size, self.profile_size)
@@ -86,7 +88,7 @@ def learn_profiles(
     """
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
     entries = (
-        documents.select("lang", "text")
+        documents.select("lang", readable().alias("text"))
         .dropna()
         .mapInArrow(_count_by_language, "lang string, gram bigint, count bigint")
         .groupBy("lang", "gram")
@@ -124,15 +126,16 @@ def _text_profiles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Count the n-grams in each group of texts. One sort serves all three lengths."""
+    """Count the n-grams in each group of texts. The shorter ones are the heads of the longer."""
     padded = [f" {text}  " for text in texts.to_pylist()]
-    symbols = _symbols("".join(padded))
-    owners = np.repeat(groups.astype(np.uint16), list(map(len, padded)))
-    fields = np.stack([symbols[2:], symbols[1:-1], symbols[:-2], owners[:-2]], axis=1, dtype="<u2")
-    windows = np.sort(fields.view("<i8").ravel())
-
-    starts = run_starts(windows)
-    triples, triple_counts = windows[starts], np.diff(starts, append=len(windows))
+    joined, owners = "".join(padded), np.repeat(groups.astype(np.uint16), list(map(len, padded)))
+    tiles = [
+        _count_windows(joined[tile.start : tile.stop + 2], owners[tile])
+        for tile in slices(len(joined) - 2, _WINDOWS_AT_ONCE)
+    ]
+    windows, window_counts = map(np.concatenate, zip(*tiles))
+    order = np.argsort(windows, kind="stable")
+    triples, triple_counts = _add_runs(windows[order], window_counts[order])
     pairs, pair_counts = _add_runs(triples >> 16 << 16, triple_counts)
     singles, single_counts = _add_runs(pairs >> 32 << 32, pair_counts)
     within_word = np.concatenate(
@@ -147,6 +150,13 @@ def _count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[within_word], counts[within_word]
 
 
+def _count_windows(text: str, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count the runs of three symbols in a text, each under the owner of its first."""
+    symbols = _symbols(text)
+    fields = np.stack([symbols[2:], symbols[1:-1], symbols[:-2], owners], axis=1, dtype="<u2")
+    return np.unique(fields.view("<i8"), return_counts=True)
+
+
 def _add_runs(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = run_starts(keys)
     return keys[starts], np.add.reduceat(counts, starts)

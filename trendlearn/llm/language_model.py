@@ -10,7 +10,7 @@ To learn the weights, a part of the training documents is deleted from the count
 expectation-maximisation makes that part as likely as it can be. Scoring then uses all counts.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -135,7 +135,7 @@ def fit_corpus_model(
     Tokens are the words between ASCII white space with A to Z lower-cased, and one end token. So a
     null or blank text is one token. Texts of any length count whole, and repeated rows count and
     are scored each time. ``doc_id`` is only carried along and may be null; other columns are
-    ignored. Without training rows, all scores are 0.
+    ignored. Without training rows all scores are 0, and an empty table gives no rows.
 
     One of ``held_out_parts`` parts of the training rows tunes the weights. It is chosen by the
     hash of the text, so exact copies cannot vouch for each other.

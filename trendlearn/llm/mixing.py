@@ -43,7 +43,8 @@ def allocate_copies(
 
     A null or blank text has size 0 and gets only its source's whole copies. The draw depends on
     ``seed``, ``doc_id`` and the size alone. So reruns agree, and rows that tie in all of those,
-    such as repeated ones, are taken or left together. All rows and other columns stay.
+    such as repeated ones, are taken or left together. Long texts count and are copied whole.
+    All rows and other columns stay, and an empty table stays empty.
     """
 
     def measured(*kept: Column) -> DataFrame:

@@ -61,11 +61,11 @@ class Tuning:
 def nearest(
     queries: DataFrame, rows: DataFrame, k: int = 5, settings: Settings = Settings()
 ) -> tuple[DataFrame, Tuning]:
-    """Find ``k`` near rows for every query, or all its candidates if they are fewer.
+    """Find ``k`` near rows for every query, or all other rows if they are fewer.
 
     Returns ``query_id``, ``rank``, ``vec_id`` and the exact cosine ``score``, and the tuning.
     :mod:`vector_search` says what becomes of nulls, ties, repeats and empty tables. Zero vectors
-    take no part either.
+    take no part either. A query that meets fewer than ``k`` rows is compared with all of them.
     """
     non_zero = F.exists("embedding", lambda value: value != 0)
     queries = materialize(vector_search.usable_vectors(queries.filter(non_zero)), "queries")
@@ -74,8 +74,23 @@ def nearest(
     count = rows.count()
     tuning = _tune(_true_pairs(queries, rows, k, width, settings), count, width, settings)
 
+    found = materialize(_search(queries, rows, count, k, tuning, settings), "neighbors")
+    served = found.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    lonely = materialize(queries.join(served, "vec_id", "left_anti"), "lonely-queries")
+    if lonely.isEmpty():
+        return found, tuning
+    one_bucket = Tuning(HashTables.random(1, 0, width), probes=1, recall=1.0)
+    complete = found.join(served.toDF("query_id"), "query_id", "left_semi")
+    return complete.union(_search(lonely, rows, count, k, one_bucket, settings)), tuning
+
+
+def _search(
+    queries: DataFrame, rows: DataFrame, count: int, k: int, tuning: Tuning, settings: Settings
+) -> DataFrame:
+    """Rank, for each query, those of the ``count`` rows that are in the buckets it probes."""
+    width, tables, _ = tuning.tables.directions.shape
     block_rows = max(settings.block_values // width, 1)
-    cells = math.ceil(2 * count * settings.tables / block_rows) or 1
+    cells = math.ceil(2 * count * tables / block_rows) or 1
 
     def routed(vectors: DataFrame, probes: int) -> DataFrame:
         route = partial(_route, tables=tuning.tables, probes=probes, cells=cells)
@@ -91,7 +106,7 @@ def nearest(
     grid = materialize(across.join(blocks(members, block_rows, "row_blocks"), "cell"), "grid")
     sides = visitors.join(grid, "cell"), members.join(grid, "cell")
     found = vector_search.search_blocks(*sides, partial(_search_cell, k=k, width=width), "double")
-    return vector_search.best_per_query(found, k), tuning
+    return vector_search.best_per_query(found, k)
 
 
 def _true_pairs(
@@ -135,7 +150,7 @@ def _tune(
 def _probes_needed(
     tables: HashTables, query: np.ndarray, neighbors: np.ndarray, limit: int
 ) -> np.ndarray:
-    """Count the probes per table until the query meets each neighbour; beyond ``limit``, one more."""
+    """Count the probes per table until the query meets each neighbour, up to ``limit + 1``."""
     met = (tables.probes(query, limit) == tables.probes(neighbors)).any(axis=1)
     return np.where(met.any(axis=1), met.argmax(axis=1), limit) + 1
 

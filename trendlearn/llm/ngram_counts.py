@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlearn.llm.packing import pack, pack_ascending, unpack, unpack_ascending
-from trendlearn.llm.texts import chunks, hash_strings, or_empty, run_starts, scramble, split_words
+from trendlearn.llm.texts import chunks, hash_strings, readable, run_starts, scramble, split_words
 from trendlearn.workspace import materialize
 
 BLOCK_BYTES = 2**24
@@ -100,7 +100,7 @@ def store_blocks(documents: DataFrame, training: Column, held_out: Column) -> Da
     training = F.coalesce(training, F.lit(False))
     blocks = documents.select(
         F.col("doc_id").cast("long"),
-        or_empty().alias("text"),
+        readable().alias("text"),
         training.alias("training"),
         (training & held_out).alias("held_out"),
     ).mapInArrow(_blocks, _BLOCK)

@@ -20,6 +20,7 @@ class QualityClassifier:
     """Judges each row by its whole ``text`` alone, without a shuffle.
 
     A null text is judged as an empty one, equal texts get equal scores, and repeated rows stay.
+    Other columns play no part and are kept. An empty table stays empty.
     """
 
     word_vectors: WordVectors

@@ -119,7 +119,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the five highest quantised inner products of every vector whose id is divisible by 50."""
+    """Find the five highest integer inner products of every vector whose id is divisible by 50."""
     return impact_search.top_k(*_queries_and_rows(spark, data_dir))
 
 

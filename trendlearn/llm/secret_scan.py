@@ -20,6 +20,7 @@ from trendlearn.workspace import materialize
 
 MASK = "[SECRET]"
 
+_CHUNK_CHARACTERS = 256
 _LEDGER_SCHEMA = (
     "blob binary, rule_versions array<string>, "
     "spans array<struct<rule_version: string, start: bigint, end: bigint>>"
@@ -71,7 +72,8 @@ class SecretLedger:
     """The ledger under ``path``, for one writer at a time. An update counts whole or not at all.
 
     Its methods take ``versions``: any rows with a ``text``, such as one for each path and commit.
-    A null text is the empty blob, and texts of any length are scanned whole.
+    A null text is the empty blob and has no findings. Texts of any length are scanned whole, each
+    of any repeated rows gets its findings, and an empty table changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[Rule] = RULES):
@@ -160,15 +162,19 @@ def redacted(text: Column, findings: Column, mask: str = MASK) -> Column:
     # Sorted apart, an end and the next start enclose text only where no finding covers it.
     clear = F.filter(gaps, lambda gap, i: (gap["length"] > 0) | (i % F.size(findings) == 0))
 
-    def joined(characters: Column) -> Column:
+    # A substring is found by counting from the start, so each is taken from its own chunks only.
+    def joined(chunks: Column) -> Column:
         def piece(gap: Column) -> Column:
             begin, length = gap["begin"].cast("int"), gap["length"].cast("int")
-            return F.array_join(F.slice(characters, begin + 1, length), "")
+            first, count = ((value / _CHUNK_CHARACTERS).cast("int") for value in (begin, length))
+            around = F.array_join(F.slice(chunks, first + 1, count + 2), "")
+            return F.substring(around, begin % _CHUNK_CHARACTERS + 1, length)
 
         return F.array_join(F.transform(clear, piece), mask)
 
-    # The array of one element makes Spark split the text once, not once for each gap.
-    masked = F.transform(F.array(F.split(text, "")), joined)[0]
+    # The array of one element makes Spark cut the text once, not once for each gap.
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARACTERS}}}"), 0)
+    masked = F.transform(F.array(chunks), joined)[0]
     return F.when(F.size(findings) > 0, masked).otherwise(text)
 
 

@@ -35,9 +35,11 @@ def assign_shards(
 
     Without ``slack`` the shards' row counts are at most one apart. With it, a shard may take that
     share more, and fewer keys leave their first node. The result does not depend on how the input
-    is ordered or divided. Every row gets a slot of its own, also with a null or repeated key, and
-    all other columns stay. A point with over ``crowded_point`` rows, as a very frequent key makes,
-    is numbered by a sort across tasks, with the same result.
+    is ordered or divided. Every row gets a slot of its own, also with a null or repeated key. All
+    other columns stay as they are, however long or null, and an empty table stays empty.
+
+    A point with over ``crowded_point`` rows, as a very frequent key makes, is numbered by a sort
+    across tasks, with the same result.
     """
     if shards < 1 or slack < 0 or not 0 < points <= _MAX_POINTS:
         raise ValueError(f"Needs a shard or more, no negative slack, and 1 to {_MAX_POINTS} points")

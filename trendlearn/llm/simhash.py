@@ -50,7 +50,8 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and ``component_id`` is the
     smallest id that links reach. Null and blank texts form one group. A repeated row comes out as
-    often as it went in. A null id is never the smallest, unless its group has no other.
+    often as it went in. A null id is never the smallest, unless its group has no other. Texts of
+    any length are hashed whole, and an empty table gives no rows.
     """
     rows, leaders = _rows_and_leaders(documents, shingle_words, max_distance)
     names = materialize(leaders.selectExpr("root", "identity.doc_id AS component_id"), "leaders")
@@ -63,7 +64,7 @@ def drop_near_duplicates(
     """Keep one row of each group, with all its columns: that with the smallest ``doc_id``.
 
     Null ids come last, equal ids are told apart by a hash of the text, and one of any repeated
-    rows stays.
+    rows stays. The groups are those of :func:`near_duplicate_groups`.
     """
     _, leaders = _rows_and_leaders(documents, shingle_words, max_distance)
     return (
@@ -96,10 +97,11 @@ def close_links(
     )
     sizes = entries.groupBy("bucket").count()
     crowded = materialize(sizes.filter(F.col("count") > crowded_bucket), "crowded-buckets")
+    ordinary = entries.join(crowded, "bucket", "left_anti")
     # A close fingerprint lists this one's nearest codeword, so one side needs only that.
-    homes = entries.filter("nearest").join(crowded, "bucket", "left_anti")
+    homes = ordinary.filter("nearest").select("bucket", F.col("a").alias("b"))
     verified = (
-        entries.join(homes.select("bucket", F.col("a").alias("b")), "bucket")
+        ordinary.join(homes, "bucket")
         .filter(F.col("a") > F.col("b"))
         .filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     )

@@ -1,7 +1,7 @@
 """Columns of texts: handing them to a task in small chunks, and finding and hashing words there."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise, repeat
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,13 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trendlearn.kernels.arrays import slices
+
 CHUNK_BYTES = 2**19
 
 # Every text counts as this much longer, which also limits the number of rows in a chunk.
 _ROW_BYTES = 128
+_OBJECTS_AT_ONCE = 2**14
 
 
 def or_empty(text: Column | str = "text") -> Column:
@@ -21,6 +24,11 @@ def or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable(text: Column | str = "text") -> Column:
+    """Make a text safe for Python: null is empty, and invalid UTF-8 becomes U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def word_count(text: Column | str = "text") -> Column:
     """Count the runs of characters other than ASCII white space; a null text has none."""
     return F.regexp_count(or_empty(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
@@ -37,12 +45,12 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
 def map_texts(
     function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text"
 ) -> Column:
-    """Compute a column from chunks of texts. The function sees nulls as empty texts."""
+    """Compute a column from chunks of texts. The function sees them :func:`readable`."""
 
     def on_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[chunk]) for chunk in chunks(texts)])
 
-    return F.arrow_udf(on_batch, result_type)(or_empty(text))
+    return F.arrow_udf(on_batch, result_type)(readable(text))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -55,7 +63,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def hash_strings(values: pa.Array, seed: int = 0) -> np.ndarray:
     """Give the unsigned XXH64 hash of the bytes of each value."""
-    encoded = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    parts = (values[part].cast(pa.binary()) for part in slices(len(values), _OBJECTS_AT_ONCE))
+    encoded = chain.from_iterable(part.to_numpy(zero_copy_only=False) for part in parts)
     return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(seed)), np.uint64, len(values))
 
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from trendlearn.kernels.arrays import slices
-from trendlearn.llm.texts import chunks, hash_strings, or_empty, run_starts, scramble, split_words
+from trendlearn.llm.texts import chunks, hash_strings, readable, run_starts, scramble, split_words
 from trendlearn.models.batches import sum_matrices
 
 # The non-zero entries of an index vector. Each takes its place from 16 bits of a hash.
@@ -65,7 +65,7 @@ def learn_word_vectors(documents: DataFrame, rows: int = 2**15, width: int = 32)
             _add_contexts(sums, batch["text"][chunk])
         return sums.reshape(-1, width)
 
-    texts = documents.select(or_empty().alias("text"))
+    texts = documents.select(readable().alias("text"))
     sums = sum_matrices(texts, contexts, (len(_VIEWS) * rows, width))
     lengths = np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
     return WordVectors((sums / lengths).astype(np.float32).reshape(shape))
