@@ -3,32 +3,47 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables.
 All but the last return the columns of ``documents``; any others are left behind. Nulls, empty and
 long texts, repeated rows and empty inputs are treated as the stage's operator describes.
+
+To run it and store the result: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_PATH``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlearn.jobs.output import JobOutput
 from trendlearn.llm import byte_bpe, mixing, quality, secret_scan, simhash
 from trendlearn.llm.queries import load_vocabulary
 from trendlearn.llm.tables import in_fold, read_table
+from trendlearn.session import build_session
 from trendlearn.workspace import materialize, scratch_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. A fifth of the labels stay unseen, for its evaluation."""
+    """Drop what the classifier rejects. A fifth of the labels stay unseen, for its evaluation.
+
+    A null text is judged as an empty one, and repeated rows stay or go together.
+    """
     labels = read_table(spark, sf_dir, "labels").filter(~in_fold(0, 5))
     return quality.train_classifier(docs, labels).keep_good(docs.select(COLUMNS))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Null and blank texts are one group, a null id comes last, and one of any repeated rows stays.
+    """
     return simhash.drop_near_duplicates(docs.select(COLUMNS), shingle_words=3, max_distance=2)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and recount ``n_chars``. Documents without any stay as they are."""
+    """Mask every secret and recount ``n_chars``. Documents without any stay as they are.
+
+    No row is dropped, whether it is repeated or has a null or empty text.
+    """
     ledger = secret_scan.SecretLedger(spark, scratch_path(spark, "secret-ledger"))
     ledger.update(docs)
     length = F.when(F.size("findings") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -41,13 +56,19 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, under its own id, so that sources weigh 1, 2, 3, ..."""
+    """Take each document up to three times, under its own id, so that sources weigh 1, 2, 3, ...
+
+    Null is a source of its own. A text without words gets only its source's whole copies.
+    """
     allocated = mixing.allocate_copies(docs.select(COLUMNS), mixing.repeating_weights(docs))
     return mixing.take_copies(allocated).select(COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``. The ``text`` that comes out is decoded from those ids."""
+    """Add ``token_ids`` and ``n_tokens``. The ``text`` that comes out is decoded from those ids.
+
+    Every row gives one row; a null text comes out empty, without ids.
+    """
     encoded = byte_bpe.encode(docs.select(COLUMNS), load_vocabulary(), round_trip=True)
     return encoded.withColumn("text", F.col("decoded").cast("string")).select(
         *COLUMNS, "token_ids", F.size("token_ids").cast("long").alias("n_tokens")
@@ -64,8 +85,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
+    """Apply the stages to ``documents``. Each reads what the one before it wrote as Parquet."""
+    *earlier, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, into a folder that must not exist."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir")
+    parser.add_argument("output_path")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    output = JobOutput(spark, options.output_path)
+    output.write_table(run(spark, options.data_dir))
+
+
+if __name__ == "__main__":
+    main()
