@@ -73,14 +73,14 @@ class VersionedTable:
 
     def _partition_folders(self, version: int) -> dict[str, str]:
         """Locate every partition as of ``version``, by its value and relative to the table."""
-        if version < 0:
-            return {}
-        attempt = self._complete(version)
-        folders = json.loads(paths.read_text(self.spark, f"{attempt}.json"))
-        for name in paths.child_names(self.spark, attempt):
-            _, is_partition, value = name.partition("=")
-            if is_partition:
-                folders[value] = f"{attempt}/{name}".removeprefix(f"{self.path}/")
+        folders = {}
+        for attempt in map(self._complete, range(version, -1, -1)):
+            for name in paths.child_names(self.spark, attempt):
+                _, is_partition, value = name.partition("=")
+                if is_partition:
+                    folders.setdefault(value, f"{attempt}/{name}".removeprefix(f"{self.path}/"))
+            if paths.exists(self.spark, note := f"{attempt}.json"):
+                return json.loads(paths.read_text(self.spark, note)) | folders
         return folders
 
     def _version_folder(self, version: int) -> str:
