@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trendlearn.llm.texts import or_empty
 from trendlearn.operators.distribution import in_full_files
 from trendlearn.sources.versioned import VersionedTable
-from trendlearn.workspace import materialize
+from trendlearn.workspace import freeing_shuffles, materialize
 
 MASK = "[SECRET]"
 
@@ -108,7 +108,8 @@ class SecretLedger:
         blobs, pairs = pending.agg(F.count("*"), F.sum(F.size("rule_versions"))).first()
         if blobs:
             entries = self._scan(addressed.join(pending, ["blob", "holder"]))
-            self.table.commit(in_full_files(entries, blobs), self.table.last_version() + 1)
+            with freeing_shuffles(self.table.spark):
+                self.table.commit(in_full_files(entries, blobs), self.table.last_version() + 1)
         return pairs or 0
 
     def annotate(self, versions: DataFrame) -> DataFrame:
