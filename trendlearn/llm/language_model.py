@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trendlearn.llm.ngram_counts import Block, CountedDocuments, shifted, store_blocks, store_counts
@@ -96,14 +96,20 @@ class _CountedBlocks:
         self, function: Callable[[CountedDocuments], pa.Table], order: int, schema: str
     ) -> DataFrame:
         """Apply ``function`` to all documents, a few at a time, with counts up to ``order``."""
-        deleted = self.deleted
+        # The high bits of a block's number are its input partition, so dealing by them is as even
+        # as the input was. Hashing a few large blocks would not be.
+        origin = F.shiftright("sender", 33).cast("int")
+        tasks, deleted = (self.blocks.agg(F.max(origin)).first()[0] or 0) + 1, self.deleted
+
+        def by_block(rows: DataFrame) -> GroupedData:
+            dealt = rows.withColumn("origin", origin).repartitionById(tasks, "origin")
+            return dealt.groupBy("origin", "sender")
 
         def on_block(row: pa.Table, replies: pa.Table) -> pa.Table:
             tables = map(function, Block(row).counted(replies, order, deleted))
             return pa.concat_tables(tables).combine_chunks()
 
-        paired = self.blocks.groupBy("sender").cogroup(self.replies.groupBy("sender"))
-        return paired.applyInArrow(on_block, schema)
+        return by_block(self.blocks).cogroup(by_block(self.replies)).applyInArrow(on_block, schema)
 
 
 @dataclass(frozen=True)
