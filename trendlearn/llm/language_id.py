@@ -52,10 +52,10 @@ class LanguageProfiles:
         """
         profiles = broadcast_model(documents.sparkSession, self)
         size = min(text_profile_size, self.profile_size)
-        verdict = map_texts(
+        guess = map_texts(
             lambda texts: profiles.value.nearest(texts, size), "lang_pred string, score double"
         )
-        return documents.withColumns({name: verdict[name] for name in ("lang_pred", "score")})
+        return documents.withColumns({name: guess[name] for name in ("lang_pred", "score")})
 
     def nearest(self, texts: pa.Array, text_profile_size: int) -> pa.StructArray:
         """Give the nearest language and its score for each text of a chunk."""

@@ -1,7 +1,7 @@
 """Near-duplicate groups by SimHash (Charikar, 2002), searched with Golay-code fuzzy hashing.
 
 A fingerprint is cut into three segments. If two differ in at most two bits then, by the pigeonhole
-principle, some segment is equal and the next one round the circle differs in at most one bit. So a
+principle, some segment is equal and the next one, in a circle, differs in at most one bit. So a
 bucket key is one segment as it is, and the index of a codeword near the next. With three differing
 bits, two segments differ in at most one each, and both are decoded. Fingerprints that share a
 bucket are joined and their distance is verified.
@@ -53,9 +53,12 @@ def near_duplicate_groups(
     often as it went in. A null id is never the smallest, unless its group has no other. Texts of
     any length are hashed whole, and an empty table gives no rows.
     """
-    rows, leaders = _rows_and_leaders(documents, shingle_words, max_distance)
-    names = materialize(leaders.selectExpr("root", "identity.doc_id AS component_id"), "leaders")
-    return rows.join(names, "root").select("identity.doc_id", "fingerprint", "component_id")
+    rows, nodes = _rows_and_nodes(documents, shingle_words, max_distance)
+    count = rows.count()
+    leaders = _least_by(nodes, "root").selectExpr("root", "identity.doc_id AS component_id")
+    named = nodes.join(materialize(in_full_files(leaders, count), "leaders"), "root")
+    names = materialize(in_full_files(named.select("fingerprint", "component_id"), count), "names")
+    return rows.join(names, "fingerprint").select("identity.doc_id", *names.columns)
 
 
 def drop_near_duplicates(
@@ -66,12 +69,12 @@ def drop_near_duplicates(
     Null ids come last, equal ids are told apart by a hash of the text, and one of any repeated
     rows stays. The groups are those of :func:`near_duplicate_groups`.
     """
-    _, leaders = _rows_and_leaders(documents, shingle_words, max_distance)
+    _, nodes = _rows_and_nodes(documents, shingle_words, max_distance)
     return (
         documents.select(_identity(), F.struct("*").alias("row"))
         .groupBy("identity")
         .agg(F.first("row").alias("row"))
-        .join(leaders, "identity")
+        .join(_least_by(nodes, "root"), "identity")
         .select("row.*")
     )
 
@@ -128,22 +131,21 @@ def _identity() -> Column:
     return parts.cast("struct<unnamed boolean, doc_id bigint, text_hash bigint>").alias("identity")
 
 
-def _rows_and_leaders(
+def _least_by(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.min("identity").alias("identity"))
+
+
+def _rows_and_nodes(
     documents: DataFrame, shingle_words: int, max_distance: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Give every row the ``root`` fingerprint of its group, and every root the least identity."""
+    """Give every row its fingerprint, and every fingerprint its least identity and group root."""
     value = fingerprint("text", shingle_words).alias("fingerprint")
-    least = F.min("identity").alias("identity")
     rows = materialize(documents.select(_identity(), value), "fingerprints")
     count = rows.count()
-    nodes = materialize(in_full_files(rows.groupBy("fingerprint").agg(least), count), "nodes")
+    nodes = materialize(in_full_files(_least_by(rows, "fingerprint"), count), "nodes")
     roots = smallest_reachable(close_links(nodes, max_distance), count).toDF("fingerprint", "root")
-
-    def rooted(table: DataFrame) -> DataFrame:
-        joined = table.join(roots, "fingerprint", "left")
-        return joined.withColumn("root", F.coalesce("root", "fingerprint"))
-
-    return rooted(rows), rooted(nodes).groupBy("root").agg(least)
+    rooted = nodes.join(roots, "fingerprint", "left")
+    return rows, rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _bucket_entries(
