@@ -12,11 +12,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlearn.digits import KNN_DIMENSION, LOGISTIC_ITERATIONS, PIXELS
+from trendlearn.digits import KNN_DIMENSION, LOGISTIC_DIMENSION, LOGISTIC_ITERATIONS, PIXELS
 from trendlearn.models import naive_bayes, neighbors
-from trendlearn.models.classifiers import standard_trainers
+from trendlearn.models.classifiers import train_knn
 from trendlearn.models.linear import LinearClassifier
-from trendlearn.models.logistic import fit_reduced_logistic
+from trendlearn.models.logistic import fit_logistic, fit_reduced_logistic
 from trendlearn.models.neighbor_index import PartitionedIndex
 from trendlearn.models.pca import fit_components
 from trendlearn.operators import metrics
@@ -112,16 +112,26 @@ def naive_bayes_smoothing_sweep(
 def compare_classifiers(train: DataFrame, test: DataFrame) -> DataFrame:
     """Train the four classifiers on one training set and score them on one test set.
 
-    Each set is read and checked once, and stored for all four.
+    Each set is read and checked once, and stored for all four. One pass scores the linear three.
     """
     train, test = checkpoint(spread(train)), checkpoint(test)
-    trainers = standard_trainers(fit_components(train, PIXELS))
-
-    def score(model: str) -> DataFrame:
-        cells = metrics.confusion_cells(trainers[model](train)(test))
-        return metrics.accuracy(cells).select(F.lit(model).alias("model"), "*")
-
-    return union_all(_side_by_side(train.sparkSession, score, list(trainers)).values())
+    components = fit_components(train, PIXELS)
+    reduced = components.leading(LOGISTIC_DIMENSION)
+    fits = {
+        "logistic_raw": lambda: fit_logistic(train).classifier,
+        "logistic_pca": lambda: fit_reduced_logistic(train, reduced).classifier.after(reduced),
+        "naive_bayes": lambda: naive_bayes.fit_naive_bayes(components.project(train, clamp=True)),
+        "knn": lambda: train_knn(train, components=components)(test),
+    }
+    models = _side_by_side(train.sparkSession, lambda name: fits[name](), list(fits))
+    votes = metrics.accuracy_by_setting(models.pop("knn"), "model", {"knn": F.col("prediction")})
+
+    on_pixels = {name: models[name].scores() for name in ("logistic_raw", "logistic_pca")}
+    scored = components.project(test.withColumns(on_pixels), clamp=True).withColumn(
+        "naive_bayes", models["naive_bayes"].scores()
+    )
+    predictions = {name: model.best_label(F.col(name)) for name, model in models.items()}
+    return votes.unionByName(metrics.accuracy_by_setting(scored, "model", predictions))
 
 
 def _accuracy_by(

@@ -3,12 +3,9 @@
 Training reads the training examples only, and returns a function that replaces the ``features`` of
 any examples with a ``prediction``. The neighbour vote and naive Bayes predict only labels that they
 have seen, so without training examples their predictions are null.
-
-``components`` that were already fitted to the same training examples save a pass over them.
 """
 
 from collections.abc import Callable
-from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -48,6 +45,7 @@ def train_knn(
     """Vote among the ``k`` nearest examples in ``dimension`` principal components.
 
     Examples with a null label help to fit the components, but are nobody's neighbours.
+    ``components`` that were already fitted to the same examples save a pass over them.
     """
     project = (components or fit_components(train, dimension, width)).leading(dimension).project
     labeled = project(train.where(F.col("label").isNotNull()))
@@ -89,10 +87,9 @@ def train_logistic_pca(
     dimension: int = LOGISTIC_DIMENSION,
     max_iter: int = LOGISTIC_ITERATIONS,
     width: int = PIXELS,
-    components: Components | None = None,
 ) -> Predictor:
     """Fit logistic regression to ``dimension`` principal components."""
-    components = (components or fit_components(train, dimension, width)).leading(dimension)
+    components = fit_components(train, dimension, width)
     return fit_reduced_logistic(train, components, max_iter).classifier.after(components).predict
 
 
@@ -101,19 +98,17 @@ def train_naive_bayes_pca(
     dimension: int = PIXELS,
     smoothing: float = SMOOTHING,
     width: int = PIXELS,
-    components: Components | None = None,
 ) -> Predictor:
     """Fit naive Bayes to principal components, with the negative coordinates set to 0."""
-    components = (components or fit_components(train, dimension, width)).leading(dimension)
+    components = fit_components(train, dimension, width)
     classifier = fit_naive_bayes(components.project(train, clamp=True), dimension, smoothing)
     return lambda examples: classifier.predict(components.project(examples, clamp=True))
 
 
-def standard_trainers(components: Components | None = None) -> dict[str, Trainer]:
-    """Name the classifiers with their usual settings. They can share one fit of all components."""
-    return {
-        "knn": partial(train_knn, components=components),
-        "logistic_raw": train_logistic_raw,
-        "logistic_pca": partial(train_logistic_pca, components=components),
-        "naive_bayes": partial(train_naive_bayes_pca, components=components),
-    }
+# The classifiers by name, with their usual settings.
+TRAINERS: dict[str, Trainer] = {
+    "knn": train_knn,
+    "logistic_raw": train_logistic_raw,
+    "logistic_pca": train_logistic_pca,
+    "naive_bayes": train_naive_bayes_pca,
+}

@@ -27,7 +27,7 @@ def accuracy(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def accuracy_by_setting(
-    rows: DataFrame, setting: str, predictions: Mapping[float, Column]
+    rows: DataFrame, setting: str, predictions: Mapping[float | str, Column]
 ) -> DataFrame:
     """Score, in one pass, the predictions that several values of a setting give for the same rows.
 
