@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlearn.llm.packing import pack, pack_ascending, unpack, unpack_ascending
-from trendlearn.llm.texts import chunks, hash_strings, readable, run_starts, scramble, split_words
+from trendlearn.llm.texts import (
+    even_runs,
+    hash_strings,
+    readable,
+    run_starts,
+    scramble,
+    split_words,
+)
 from trendlearn.workspace import materialize
 
 BLOCK_BYTES = 2**24
@@ -71,8 +78,9 @@ class Block:
         """Apply the block's replies. ``deleted`` leaves out the counts of held-out documents."""
 
         def token_counts(n: int) -> np.ndarray:
+            places = self.ngrams(n)[1]
             pairs = _joined_counts(replies.filter(pc.equal(replies["n"], n)).sort_by("part"))
-            return (pairs[0] - pairs[1] * deleted)[self.ngrams(n)[1]]
+            return (pairs[0] - pairs[1] if deleted else pairs[0])[places]
 
         by_order = [token_counts(n) for n in range(1, order + 1)]
         for some, span in self._tiles():
@@ -141,25 +149,34 @@ def store_counts(
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for held_out in (False, True):
-            rows = batch.filter(pc.equal(batch["held_out"], held_out))
-            for run in chunks(rows["text"], BLOCK_BYTES):
-                yield _block(rows[run])
-                # Arrow would keep the words' memory for this worker's later tasks, which need none.
-                pa.default_memory_pool().release_unused()
-
-
-def _block(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Pack documents. The end token is the empty word, and frequent words get small codes."""
-    words, counts = [], []
-    for chunk in chunks(rows["text"]):
-        found, owners = split_words(pc.ascii_lower(rows["text"][chunk]))
-        words.append(found)
-        counts.append(np.bincount(owners, minlength=chunk.stop - chunk.start))
-    encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+            members = np.flatnonzero(batch["held_out"].to_numpy(zero_copy_only=False) == held_out)
+            sizes = pc.binary_length(batch["text"]).to_numpy()[members]
+            for run in even_runs(sizes, BLOCK_BYTES):
+                parts = (members[run][chunk] for chunk in even_runs(sizes[run]))
+                texts = (batch["text"].take(part) for part in parts)
+                yield _block(batch.drop_columns("text").take(members[run]), texts)
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give the distinct tokens' hashes, each token's place among them, and the texts' lengths.
+
+    The end token is the empty word.
+    """
+    words, owners = split_words(pc.ascii_lower(texts))
+    encoded, counts = words.dictionary_encode(), np.bincount(owners, minlength=len(texts))
     hashes = np.append(hash_strings(encoded.dictionary), hash_strings(pa.array([""])))
-    lengths = np.concatenate(counts) + 1
-    codes = np.insert(encoded.indices.to_numpy(), np.cumsum(lengths - 1), len(hashes) - 1)
-    by_frequency = np.lexsort((hashes, -np.bincount(codes)))
+    codes = np.insert(encoded.indices.to_numpy(), np.cumsum(counts), len(hashes) - 1)
+    return hashes, codes, counts + 1
+
+
+def _block(rows: pa.RecordBatch, texts: Iterator[pa.Array]) -> pa.RecordBatch:
+    """Pack documents, whose texts come in chunks. Frequent words get small codes."""
+    vocabularies, chunk_codes, chunk_lengths = zip(*map(_tokens, texts))
+    hashes, places = _distinct(np.concatenate(vocabularies))
+    starts = np.cumsum([0, *map(len, vocabularies)])
+    codes = np.concatenate([places[start + codes] for start, codes in zip(starts, chunk_codes)])
+    lengths = np.concatenate(chunk_lengths)
+    by_frequency = np.argsort(-np.bincount(codes), kind="stable")
     training = rows["training"].to_numpy(zero_copy_only=False)
     return pa.record_batch(
         {
@@ -196,7 +213,7 @@ def _requests(
     n: int, sender: int, keys: np.ndarray, counts: np.ndarray, bits: int
 ) -> pa.RecordBatch:
     """Cut sorted keys into one message for each value of their leading ``bits``."""
-    parts = (keys >> 1 >> (63 - bits)).astype(np.int64)
+    parts = (keys >> (64 - bits)).view(np.int64)
     starts = run_starts(parts)
     spans = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
     return pa.record_batch(
@@ -269,9 +286,10 @@ def _joined_counts(messages: pa.Table) -> np.ndarray:
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give the distinct keys and each key's place among them. Sorts ``keys`` in place."""
-    order = np.argsort(keys)
+    order = np.argsort(keys).astype(np.int32)
     keys.sort()
     is_new = np.concatenate([[True], keys[1:] != keys[:-1]])
     places = np.empty(len(keys), np.int32)
-    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    places[order] = np.cumsum(is_new, dtype=np.int32)
+    places -= 1
     return keys[is_new], places

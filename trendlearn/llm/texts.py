@@ -36,10 +36,15 @@ def word_count(text: Column | str = "text") -> Column:
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut texts into even runs of up to about ``size`` bytes. A long text ends its run, uncut."""
-    lengths = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
+    return even_runs(pc.binary_length(texts).to_numpy(), size)
+
+
+def even_runs(lengths: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Do as :func:`chunks`, given only the lengths of the texts in bytes."""
+    lengths = lengths.astype(np.int64) + _ROW_BYTES
     even_size = lengths.sum() // (lengths.sum() // size + 1) + 1
     firsts = run_starts((np.cumsum(lengths) - lengths) // even_size)
-    return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(texts)]))
+    return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(lengths)]))
 
 
 def map_texts(
