@@ -19,6 +19,11 @@ from trendlearn.workspace import checkpoint
 
 TOLERANCE = 1e-6
 
+# Every iteration is a Spark job. A task with fewer feature values than this costs more to schedule
+# than to run, so small partitions are merged.
+_VALUES_PER_TASK = 1_500_000
+_FEWEST_TASKS = 4
+
 # A Newton step solves for all weights at once; with more than this many, that takes over 128 MB.
 MAX_NEWTON_WEIGHTS = 4096
 
@@ -72,7 +77,9 @@ def fit_logistic(
     blank = examples.sparkSession.range(1, numPartitions=1).select(
         F.lit(0), F.array_repeat(F.lit(0), width)
     )
-    rows = spread(examples.select("label", "features").union(blank))
+    count = max(examples.count(), 1)
+    tasks = max(count * width // _VALUES_PER_TASK, _FEWEST_TASKS)
+    rows = spread(examples.select("label", "features").union(blank)).coalesce(tasks)
     all_classes = {"ml_attr": {"type": "nominal", "num_vals": CLASSES}}
     vectors = rows.select(
         F.col("label").cast("double").alias("label", metadata=all_classes),
@@ -83,7 +90,7 @@ def fit_logistic(
     ).fit(vectors)
 
     # Spark's mean losses include the blank example, whose own loss never changes.
-    blank_loss, count = math.log(CLASSES), max(examples.count(), 1)
+    blank_loss = math.log(CLASSES)
     history = model.summary.objectiveHistory
     losses = [max(0.0, loss + (loss - blank_loss) / count) for loss in history]
     weights = np.ascontiguousarray(model.coefficientMatrix.toArray())
