@@ -1,16 +1,13 @@
 """The command line. Each command is a job function, and its parameters are the options."""
 
-import argparse
-import inspect
 from collections.abc import Callable, Sequence
-from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlearn.jobs import digits, saved_models, stored_knn, tables, trending
-from trendlearn.jobs.output import JobOutput, read_report
+from trendlearn.jobs.commands import run_command, summary
+from trendlearn.jobs.output import JobOutput
 from trendlearn.plans.catalog import all_queries
-from trendlearn.session import build_session
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> DataFrame:
@@ -22,6 +19,12 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str) -
     return output.write_table(queries[name](spark, data_dir))
 
 
+def list_queries() -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name}: {summary(query)}")
+
+
 COMMANDS: dict[str, Callable] = {
     "category-overlap": trending.run_category_overlap,
     "view-growth": trending.run_view_growth,
@@ -52,52 +55,10 @@ COMMANDS: dict[str, Callable] = {
     "project": saved_models.project_images,
     "stream": tables.run_stream,
     "query": run_query,
+    "queries": list_queries,
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Give every job a subcommand."""
-    parser = argparse.ArgumentParser(prog="trendlearn")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
-    commands.add_parser("queries", help="List the ready-made queries.")
-    return parser
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print the job's report if it writes one."""
-    parser = build_parser()
-    options = vars(parser.parse_args(arguments))
-    command = options.pop("command")
-    if command == "queries":
-        for name, query in all_queries().items():
-            print(f"{name}: {_summary(query)}")
-        return
-    spark = build_session(f"trendlearn {command}")
-    try:
-        COMMANDS[command](spark, **options)
-    except (FileExistsError, ValueError) as error:
-        parser.exit(1, f"{parser.prog} {command}: {error}\n")
-    if "output_path" in options:
-        for (line,) in read_report(spark, options["output_path"]).toLocalIterator():
-            print(line)
-
-
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
-
-
-def _option(parameter: inspect.Parameter) -> dict:
-    annotation = parameter.annotation
-    if get_origin(annotation) is Literal:
-        option = {"choices": get_args(annotation)}
-    elif get_origin(annotation) is Sequence:
-        option = {"type": get_args(annotation)[0], "nargs": "+"}
-    else:
-        option = {"type": next(iter(get_args(annotation)), annotation)}
-    if parameter.default is parameter.empty:
-        return {**option, "required": True}
-    return {**option, "default": parameter.default, "help": "default: %(default)s"}
+    run_command("trendlearn", COMMANDS, arguments)
