@@ -1,8 +1,10 @@
 import hashlib
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,6 +59,14 @@ def test_any_text_is_encoded_as_tiktoken_does(vocabulary, expected_ids, texts):
     assert ids_of(vocabulary, texts) == [expected_ids(text) for text in texts]
 
 
+def test_every_letter_and_digit_is_split_as_tiktoken_does(vocabulary, expected_ids):
+    # After a letter or digit, 's is one piece. Any other sign takes the apostrophe for itself.
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"{character}'s" for character in characters]
+    found = ids_of(vocabulary, texts)
+    assert [text for text, ids in zip(texts, found) if ids != expected_ids(text)] == []
+
+
 def test_a_whole_token_wins_even_if_no_merges_lead_to_it():
     ranks = {bytes([value]): value for value in range(256)} | {b"xyz": 300, b"aa": 301}
     found = ids_of(byte_bpe.Vocabulary(ranks), ["xyz", "xyzz", "aaa"])

@@ -14,12 +14,12 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlearn.kernels.arrays import slices, to_ragged_lists
 from trendlearn.llm.perfect_hash import PerfectHash
+from trendlearn.llm.pre_tokens import split_texts
 from trendlearn.llm.texts import chunks, hash_strings, readable
 from trendlearn.operators.distribution import broadcast_model
 
@@ -41,7 +41,7 @@ class Vocabulary:
             raise ValueError("A byte-level vocabulary needs a token for every byte")
         if max(ranks.values()) >= MAX_VOCABULARY:
             raise ValueError(f"Ranks must stay below {MAX_VOCABULARY} to be broadcast")
-        self.ranks, self.pattern = ranks, regex.compile(pattern)
+        self.ranks, self.pattern = ranks, pattern
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         keys = hash_strings(pa.array(list(ranks), pa.binary()))
@@ -58,7 +58,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
         """Give the ids of the texts, one chunk of rows after the other."""
         parts = list(chunks(texts))
-        counts, pieces = zip(*(self._split(texts[part]) for part in parts))
+        counts, pieces = zip(*(split_texts(texts[part], self.pattern) for part in parts))
         pieces = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
         distinct = pieces.dictionary
         resolved = pa.chunked_array(
@@ -79,10 +79,6 @@ class Vocabulary:
         rows = pc.list_parent_indices(id_lists).to_numpy()
         return pc.binary_join(to_ragged_lists(rows, tokens, len(id_lists)), b"")
 
-    def _split(self, texts: pa.Array) -> tuple[list[int], pa.Array]:
-        pieces = [self.pattern.findall(text) for text in texts.to_pylist()]
-        return list(map(len, pieces)), pa.array(pieces, pa.list_(pa.binary())).flatten()
-
     def _resolve(self, pieces: pa.Array) -> pa.ListArray:
         guesses = self.id_in_slot[self.whole.slots(hash_strings(pieces))]
         hits = pc.equal(self.tokens.take(guesses), pieces).to_numpy(zero_copy_only=False)
@@ -133,7 +129,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = Fals
     With ``round_trip``, the same pass decodes the ids again into the bytes ``decoded``. A null or
     empty text has no ids, and a text of any length is encoded whole. Every row gives one row, so
     repeated rows stay and an empty table stays empty. Other columns are kept, except those with
-    the new names. What counts as a letter follows the Unicode version of the ``regex`` library.
+    the new names. Letters and digits are those of Unicode 16.
     """
     added = {"token_ids": "array<int>"} | ({"decoded": "binary"} if round_trip else {})
     rows = documents.drop(*added)
