@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from trendlearn.llm.texts import or_empty
 from trendlearn.operators.distribution import in_full_files
-from trendlearn.sources.versioned import VersionedTable
+from trendlearn.sources.versioned import ChangeLog, VersionedTable
 from trendlearn.workspace import freeing_shuffles, materialize
 
 MASK = "[SECRET]"
 
 _CHUNK_CHARACTERS = 256
+_UPDATES_PER_MERGE = 32
 _LEDGER_SCHEMA = (
     "blob binary, rule_versions array<string>, "
     "spans array<struct<rule_version: string, start: bigint, end: bigint>>"
@@ -74,11 +75,16 @@ class SecretLedger:
     Its methods take ``versions``: any rows with a ``text``, such as one for each path and commit.
     A null text is the empty blob and has no findings. Texts of any length are scanned whole, each
     of any repeated rows gets its findings, and an empty table changes nothing.
+
+    Now and then an update takes up the entries of those before it, so that reading the ledger
+    opens few folders however often it was updated.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[Rule] = RULES):
         self.table = VersionedTable(spark, path, _LEDGER_SCHEMA)
         self.rules = rules
+        # No entry supersedes another: each is about pairs that were unseen until then.
+        self._log = ChangeLog(self.table, lambda entries: entries, _UPDATES_PER_MERGE)
 
     def update(self, versions: DataFrame, path_columns: Sequence[str] = ("doc_id",)) -> int:
         """Scan the unseen pairs of blob and rule version, and return how many there were.
@@ -92,7 +98,7 @@ class SecretLedger:
             or_empty().alias("text"),
         )
         seen = (
-            self.table.appended()
+            self._log.before()
             .groupBy("blob")
             .agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
         )
@@ -109,7 +115,7 @@ class SecretLedger:
         if blobs:
             entries = self._scan(addressed.join(pending, ["blob", "holder"]))
             with freeing_shuffles(self.table.spark):
-                self.table.commit(in_full_files(entries, blobs), self.table.last_version() + 1)
+                self._log.append(in_full_files(entries, blobs), self.table.last_version() + 1)
         return pairs or 0
 
     def annotate(self, versions: DataFrame) -> DataFrame:
@@ -121,7 +127,7 @@ class SecretLedger:
         place = F.array_position(self._by_rule("version"), F.col("rule_version")).cast("int")
         kind = F.element_at(self._by_rule("kind"), place).alias("kind")
         sortable = F.struct("start", place, F.struct(kind, "start", "end").alias("finding"))
-        entries = self.table.appended()
+        entries = self._log.before()
         by_blob = (
             entries.select("blob", F.inline("spans"))
             .filter(place > 0)
