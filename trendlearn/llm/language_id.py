@@ -7,10 +7,11 @@ characters and come from lower-cased runs of letters, with a blank at either end
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlearn.kernels.arrays import place_in_run, slices
@@ -26,6 +27,8 @@ _BLANK = ord(" ")
 _SURROGATES = range(0xD800, 0xE000)
 _WINDOWS_AT_ONCE = 2**20
 
+_STORED_ENTRIES = "lang string, gram bigint, place int, profile_size int"
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -41,6 +44,34 @@ class LanguageProfiles:
     ranks: np.ndarray
     profile_size: int
 
+    @classmethod
+    def from_entries(cls, entries: pa.Table, profile_size: int) -> Self:
+        """Build the profiles from rows of ``lang``, ``gram`` and its ``place``, counted from 1."""
+        languages, rows = np.unique(entries["lang"].to_numpy(), return_inverse=True)
+        grams = np.union1d([0], entries["gram"].to_numpy())
+        ranks = np.full((len(languages), len(grams)), -1, np.int32)
+        ranks[rows, np.searchsorted(grams, entries["gram"])] = entries["place"].to_numpy() - 1
+        return cls(languages.tolist(), grams, ranks, profile_size)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read profiles that :meth:`save` wrote."""
+        entries = spark.read.schema(_STORED_ENTRIES).parquet(path).toArrow()
+        return cls.from_entries(entries, max(entries["profile_size"].to_pylist(), default=1))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one row for each n-gram of each profile to ``path``, which must not exist."""
+        rows, columns = np.nonzero(self.ranks >= 0)
+        entries = pa.table(
+            {
+                "lang": pa.array(self.languages, pa.string()).take(rows),
+                "gram": self.grams[columns],
+                "place": self.ranks[rows, columns] + 1,
+                "profile_size": np.full(len(rows), self.profile_size),
+            }
+        )
+        spark.createDataFrame(entries, _STORED_ENTRIES).coalesce(1).write.parquet(path)
+
     def identify(self, documents: DataFrame, text_profile_size: int = 300) -> DataFrame:
         """Add ``lang_pred`` and ``score`` for the whole ``text``, without a shuffle.
 
@@ -98,13 +129,9 @@ def learn_profiles(
         .limit(max_languages * profile_size + 1)
         .toArrow()
     )
-    languages, rows = np.unique(entries["lang"].to_numpy(), return_inverse=True)
-    if len(languages) > max_languages:
+    if len(entries["lang"].unique()) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} languages")
-    grams = np.union1d([0], entries["gram"].to_numpy())
-    ranks = np.full((len(languages), len(grams)), -1, np.int32)
-    ranks[rows, np.searchsorted(grams, entries["gram"])] = entries["place"].to_numpy() - 1
-    return LanguageProfiles(languages.tolist(), grams, ranks, profile_size)
+    return LanguageProfiles.from_entries(entries, profile_size)
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

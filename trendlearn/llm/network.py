@@ -4,6 +4,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+from trendlearn.models.storage import Storable
+
 _CALIBRATION_STRIDE = 5
 _TEMPERATURES = np.geomspace(1 / 8, 8, 121)
 _BATCH_ROWS = 256
@@ -12,7 +14,7 @@ _WEIGHT_PENALTY = 1e-3
 
 
 @dataclass(frozen=True)
-class Network:
+class Network(Storable):
     """Standardised inputs, a layer of rectified units, and one output."""
 
     center: np.ndarray

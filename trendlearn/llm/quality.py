@@ -1,9 +1,10 @@
 """A quality classifier: pooled random-indexing vectors, then a small calibrated network."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlearn.kernels.arrays import to_lists, to_matrix
@@ -35,6 +36,18 @@ class QualityClassifier:
         """Keep the rows that score ``threshold`` or more, with all their columns."""
         return documents.filter(self._probability(documents) >= threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write both parts under ``path``."""
+        self.word_vectors.save(spark, f"{path}/word-vectors")
+        self.network.save(spark, f"{path}/network")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a classifier that :meth:`save` wrote."""
+        return cls(
+            WordVectors.load(spark, f"{path}/word-vectors"), Network.load(spark, f"{path}/network")
+        )
+
     def _probability(self, documents: DataFrame) -> Column:
         shared = broadcast_model(documents.sparkSession, self)
 

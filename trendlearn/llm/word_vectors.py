@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from trendlearn.kernels.arrays import slices
 from trendlearn.llm.texts import chunks, hash_strings, readable, run_starts, scramble, split_words
 from trendlearn.models.batches import sum_matrices
+from trendlearn.models.storage import Storable
 
 # The non-zero entries of an index vector. Each takes its place from 16 bits of a hash.
 _INDEX_ENTRIES = (1, -1, 1, -1)
@@ -24,7 +25,7 @@ _WORDS_AT_ONCE = 2**13
 
 
 @dataclass(frozen=True)
-class WordVectors:
+class WordVectors(Storable):
     """Unit vectors by view and hashed row. Rows that no word fell into are zero."""
 
     vectors: np.ndarray
