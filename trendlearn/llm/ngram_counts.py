@@ -12,7 +12,7 @@ Many blocks times many ranges would make tiny messages. So no task hears from mo
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise, product
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ from trendlearn.llm.texts import (
     scramble,
     split_words,
 )
+from trendlearn.operators.distribution import union_all
 from trendlearn.workspace import materialize
 
 BLOCK_BYTES = 2**24
@@ -121,6 +122,7 @@ def store_counts(
     """Store the replies for :meth:`Block.counted`, by ``sender``.
 
     For each ``n``, the column ``distinct`` adds up to the number of n-grams seen in training.
+    The orders are counted one after the other, so the disks hold the shuffles of only one.
     """
     senders, tokens = blocks.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
@@ -142,8 +144,12 @@ def store_counts(
         paired = grouped.cogroup(totals.groupBy("n", "wider", "sender"))
         return materialize(paired.applyInArrow(_pass_back, _REPLY), "ngram-counts")
 
-    requests = partial(_first_requests, order=order, bits=range_bits(senders))
-    return exchange(blocks.mapInArrow(requests, _REQUEST), senders)
+    def count(n: int) -> DataFrame:
+        requests = partial(_first_requests, n=n, bits=range_bits(senders))
+        return exchange(blocks.mapInArrow(requests, _REQUEST), senders)
+
+    # The longest n-grams need the most room, so they come before any replies are stored.
+    return union_all(map(count, range(order, 0, -1)))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,9 +200,9 @@ def _block(rows: pa.RecordBatch, texts: Iterator[pa.Array]) -> pa.RecordBatch:
 
 
 def _first_requests(
-    batches: Iterator[pa.RecordBatch], order: int, bits: int
+    batches: Iterator[pa.RecordBatch], n: int, bits: int
 ) -> Iterator[pa.RecordBatch]:
-    def requests(row: pa.RecordBatch, n: int) -> pa.RecordBatch:
+    def requests(row: pa.RecordBatch) -> pa.RecordBatch:
         block = Block(row)
         keys, places = block.ngrams(n)
         counts = np.zeros((2, len(keys)), np.uint32)
@@ -205,8 +211,8 @@ def _first_requests(
         return _requests(n, row["sender"][0].as_py(), keys, counts, bits)
 
     for batch in batches:
-        for i, n in product(range(len(batch)), range(1, order + 1)):
-            yield requests(batch.slice(i, 1), n)
+        for i in range(len(batch)):
+            yield requests(batch.slice(i, 1))
 
 
 def _requests(
