@@ -15,6 +15,7 @@ from trendlearn.models.neighbors import with_vote
 from trendlearn.models.pca import Components, fit_components
 from trendlearn.operators.distribution import spread
 from trendlearn.operators.examples import usable_examples
+from trendlearn.session import small_batches
 from trendlearn.sources import paths
 from trendlearn.sources.lines import LINE_KEY, read_lines
 from trendlearn.sources.matrix_csv import parse_labeled_lines
@@ -57,9 +58,10 @@ class StoredClassifier:
         settings = json.dumps({"dimension": dimension, "k": k})
         paths.write_text(self._spark, f"{self._path}/settings.json", settings)
         scored = queries.select("sample_id", "features").where(F.lit(components.is_defined))
-        self._queries.commit(components.project(scored), 0)
         identity = _identity(False, F.lit(""), F.lit(0), F.col("sample_id"))
-        self._examples.commit(components.project(train.select(identity, "label", "features")), 0)
+        examples = train.select(identity, "label", "features")
+        self._commit(self._queries, components.project(scored), 0)
+        self._commit(self._examples, components.project(examples), 0)
         self._catch_up()
 
     def add(self, lines: DataFrame) -> None:
@@ -78,7 +80,7 @@ class StoredClassifier:
         new_faults = faults.withColumn("sample_id", identity).join(reported, "sample_id", "anti")
         self.rejected.commit(new_faults.drop("sample_id"), self.rejected.last_version() + 1)
         fresh = components.project(images).join(known, "sample_id", "anti")
-        self._examples.commit(fresh, self._examples.last_version() + 1)
+        self._commit(self._examples, fresh, self._examples.last_version() + 1)
         self._catch_up()
 
     def changes(self) -> DataFrame:
@@ -100,7 +102,12 @@ class StoredClassifier:
             index = PartitionedIndex(self._examples.snapshot(version), dimension, k)
             earlier = self.predictions.snapshot(version - 1).drop("prediction")
             found = merge_neighbors(index.nearest(self._queries.snapshot(), k).union(earlier), k)
-            self.predictions.commit(with_vote(found).select(*found.columns, "prediction"), version)
+            voted = with_vote(found).select(*found.columns, "prediction")
+            self._commit(self.predictions, voted, version)
+
+    def _commit(self, table: VersionedTable, rows: DataFrame, version: int) -> None:
+        with small_batches(self._spark):
+            table.commit(rows, version)
 
 
 def create_classifier(

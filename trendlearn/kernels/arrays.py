@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_VALUES_AT_ONCE = 2**18
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View a column of equally long arrays as a matrix with one row for each."""
@@ -22,6 +24,35 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def pack(matrix: np.ndarray) -> pa.BinaryArray:
+    """Turn each row into bytes: one for each value if all are integers that fit, else doubles.
+
+    Spark copies such a value in one piece, where it converts an array element by element.
+    """
+
+    def as_bytes(dtype: type) -> pa.BinaryArray:
+        return _row_bytes(matrix.astype(dtype, copy=False)).cast(pa.binary())
+
+    if matrix.dtype.kind not in "iu":
+        return as_bytes(np.float64)
+    fits = (matrix.min(axis=1) >= 0) & (matrix.max(axis=1) <= np.iinfo(np.uint8).max)
+    narrow = as_bytes(np.uint8)
+    return narrow if fits.all() else pc.if_else(fits, narrow, as_bytes(np.float64))
+
+
+def unpack(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Give the matrix of vectors of ``width`` values, be they arrays or made by :func:`pack`."""
+    if vectors.type not in (pa.binary(), pa.large_binary()):
+        return to_matrix(vectors)
+    is_narrow = pc.binary_length(vectors).to_numpy() == width
+    matrix = np.empty((len(vectors), width), np.uint8 if is_narrow.all() else np.float64)
+    for part in row_slices(matrix):
+        for dtype, chosen in ((np.uint8, is_narrow[part]), (np.float64, ~is_narrow[part])):
+            rows = vectors[part].filter(chosen).to_numpy(zero_copy_only=False)
+            matrix[part][chosen] = np.frombuffer(b"".join(rows), dtype).reshape(-1, width)
+    return matrix
+
+
 def to_ragged_lists(owners: np.ndarray, values: pa.Array | np.ndarray, rows: int) -> pa.ListArray:
     """Gather values into ``rows`` arrays, given the ascending row number that owns each value."""
     offsets = np.searchsorted(owners, np.arange(rows + 1)).astype(np.int32)
@@ -33,6 +64,11 @@ def slices(length: int, step: int) -> Iterator[slice]:
     return (slice(start, min(start + step, length)) for start in range(0, length, step))
 
 
+def row_slices(matrix: np.ndarray) -> Iterator[slice]:
+    """Cut the rows of a matrix into slices whose working copies take a few megabytes."""
+    return slices(len(matrix), max(1, _VALUES_AT_ONCE // max(1, matrix.shape[1])))
+
+
 def place_in_run(ascending: np.ndarray) -> np.ndarray:
     """Number each element from 0 among its equals."""
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
@@ -40,14 +76,23 @@ def place_in_run(ascending: np.ndarray) -> np.ndarray:
 
 def copy_codes(matrix: np.ndarray) -> np.ndarray:
     """Give equal rows the same code, counting from 0 in order of first appearance."""
-    matrix = np.ascontiguousarray(matrix)
-    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
-    rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])
-    return rows.dictionary_encode().indices.to_numpy().astype(np.int64)
+    return _row_bytes(matrix).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def first_copies(matrix: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+    """Give the places in ``rows`` of each vector's first ``k`` copies; no other is a neighbour."""
+    # Copies have equal checksums, so only rows that share theirs with many need to be compared.
+    factors = np.random.default_rng(0).integers(2**63, size=matrix.shape[1], dtype=np.uint64) | 1
+    bits = matrix.view(f"u{matrix.itemsize}")
+    checksums = np.concatenate([bits[part] @ factors for part in row_slices(bits)])
+    _, kind, counts = np.unique(checksums[rows], return_inverse=True, return_counts=True)
+    suspects = np.flatnonzero(counts[kind] > k)
+    codes = copy_codes(matrix[rows[suspects]])
+    order = np.argsort(codes, kind="stable")
+    return np.delete(np.arange(len(rows)), suspects[order[place_in_run(codes[order]) >= k]])
 
 
-def first_copies(matrix: np.ndarray, k: int) -> np.ndarray:
-    """Choose the first ``k`` copies of each row; a later one is never among ``k`` neighbours."""
-    codes = copy_codes(matrix)
-    order = np.argsort(codes, kind="stable")
-    return np.sort(order[place_in_run(codes[order]) < k])
+def _row_bytes(matrix: np.ndarray) -> pa.FixedSizeBinaryArray:
+    matrix = np.ascontiguousarray(matrix)
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])

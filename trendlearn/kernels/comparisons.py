@@ -31,17 +31,17 @@ class NearestSearch:
     """
 
     def __init__(self, block: pa.Table, k: int, group_by: str | None = None):
-        block = _in_id_order(block)
+        order = _id_order(block)
         points = to_matrix(block["features"])
         groups = block[group_by].to_numpy() if group_by else np.zeros(len(points))
         self._k = k
         self._grouped = group_by is not None
-        self._ids = block["sample_id"].combine_chunks()
-        self._labels = block["label"].combine_chunks()
+        self._ids = block["sample_id"].take(order).combine_chunks()
+        self._labels = block["label"].take(order).combine_chunks()
         self._parts = {}
-        for group, members in _rows_by_value(groups).items():
-            members = members[first_copies(points[members], k)]
-            self._parts[group] = members, PointSet(points[members])
+        for group, members in _rows_by_value(groups[order]).items():
+            members = members[first_copies(points, order[members], k)]
+            self._parts[group] = members, PointSet(points[order[members]])
 
     def __call__(self, queries: pa.Table) -> pa.Table:
         vectors, names = to_matrix(queries["features"]), queries.column_names
@@ -69,7 +69,7 @@ class CloserCount:
     """
 
     def __init__(self, block: pa.Table):
-        block = _in_id_order(block)
+        block = block.take(_id_order(block))
         self._ids = block["sample_id"].to_numpy()
         self._points, codes = _distinct(to_matrix(block["features"]))
         self._copies = np.bincount(codes)
@@ -154,10 +154,11 @@ class DistanceTotals:
         }
 
 
-def _in_id_order(block: pa.Table) -> pa.Table:
-    """Sort a block so that a lower row number means a lower id, also where ids are structs."""
+def _id_order(block: pa.Table) -> np.ndarray:
+    """Give a block's row numbers by rising id, also where ids are structs."""
     keys = block.select(["sample_id"]).flatten()
-    return block.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
+    return order.to_numpy().astype(np.intp)
 
 
 def _rows_by_value(values: np.ndarray) -> dict[np.number, np.ndarray]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlearn.kernels.arrays import to_lists, to_matrix
+from trendlearn.kernels.arrays import row_slices, to_lists, to_matrix
 
 _MATRIX_ROWS = "row bigint, values array<double>"
 
@@ -15,10 +15,11 @@ _MATRIX_ROWS = "row bigint, values array<double>"
 def map_vectors(
     function: Callable[[np.ndarray], pa.Array], result_type: str, vectors: Column | str = "features"
 ) -> Column:
-    """Compute a column from the matrix that each batch of ``vectors`` forms."""
+    """Compute a column from ``vectors``, which the function gets as matrices of bounded size."""
 
     def on_batch(batch: pa.Array) -> pa.Array:
-        return function(to_matrix(batch))
+        matrix = to_matrix(batch)
+        return pa.concat_arrays([function(matrix[part]) for part in row_slices(matrix)])
 
     return F.arrow_udf(on_batch, result_type)(vectors)
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlearn.kernels.arrays import to_matrix
+from trendlearn.kernels.arrays import unpack
 from trendlearn.kernels.cells import Cells
 from trendlearn.models.batches import sum_matrices
 
@@ -18,7 +18,7 @@ def fit_cells(examples: DataFrame, count: int, width: int, steps: int = 4) -> Ce
     if count == 1:
         return Cells(np.zeros((1, width)))
     seeds = examples.orderBy(F.xxhash64("sample_id")).limit(count).toArrow()
-    cells = Cells(np.unique(to_matrix(seeds["features"]), axis=0).astype(float))
+    cells = Cells(np.unique(unpack(seeds["features"], width), axis=0).astype(float))
     for _ in range(steps):
         cells = _recentred(cells, examples.select("features"))
     return cells
@@ -26,12 +26,16 @@ def fit_cells(examples: DataFrame, count: int, width: int, steps: int = 4) -> Ce
 
 def _recentred(cells: Cells, examples: DataFrame) -> Cells:
     """Move each centre to the mean of its examples, and give up the centres that have none."""
-    shape = len(cells), cells.centers.shape[1] + 1
+    width = cells.centers.shape[1]
+    shape = len(cells), width + 1
 
     def totals(batch: pa.RecordBatch) -> np.ndarray:
-        vectors = to_matrix(batch["features"])
-        homes, columns = cells.home(vectors), [*vectors.T, np.ones(len(vectors))]
-        return np.column_stack([np.bincount(homes, column, len(cells)) for column in columns])
+        vectors = unpack(batch["features"], width)
+        homes, total = cells.home(vectors), np.zeros(shape)
+        for cell in np.unique(homes):
+            members = vectors[homes == cell]
+            total[cell] = np.append(members.sum(axis=0, dtype=float), len(members))
+        return total
 
     sums = sum_matrices(examples, totals, shape)
     filled = sums[sums[:, -1] > 0]

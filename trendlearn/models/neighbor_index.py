@@ -9,17 +9,19 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from trendlearn.kernels.arrays import slices, to_matrix, to_ragged_lists
+from trendlearn.kernels.arrays import pack, row_slices, slices, to_lists, to_ragged_lists, unpack
 from trendlearn.kernels.comparisons import GROUPS, LIMIT, NearestSearch
 from trendlearn.models.batches import map_vectors
 from trendlearn.models.clustering import fit_cells
+from trendlearn.session import small_batches
 from trendlearn.workspace import checkpoint
 
 # Takes a block of training examples and returns the function that answers queries from it.
@@ -30,15 +32,16 @@ BROADCAST_VALUES = 2**23
 
 _TASKS_PER_CORE = 3
 _VISITS_AT_ONCE = 2**22
+_QUERIES_AT_ONCE = 2**11
 
 
 @dataclass(frozen=True)
 class Layout:
     """How a search is divided. None of this changes the result of an exact search.
 
-    A task holds one block of examples and one of queries, of at most ``block_rows`` rows and
-    ``block_values`` feature values. Queries are cut further, but not below ``shortest_lane``, to
-    give ``tasks`` tasks an even share; by default there are three for each core.
+    A task holds one block of examples, of at most ``block_rows`` rows and ``block_values`` feature
+    values, while up to as many queries stream past it. Queries are cut further, but not below
+    ``shortest_lane``, to give ``tasks`` tasks an even share; by default three for each core.
     """
 
     block_values: int = 2**24
@@ -81,7 +84,7 @@ class PartitionedIndex:
 
     A cell's examples are cut into shards and its visiting queries into lanes, both of bounded size
     and both by hash. A tile, the unit of work, is one shard with one lane, so a crowded cell
-    becomes many ordinary tiles.
+    becomes many ordinary tiles. Features are stored and shuffled as bytes, in ``_packed``.
 
     An index for ungrouped searches of up to ``max_k`` neighbours keeps only that many copies of a
     vector. Cells are about half a block each, or much smaller if ``fine``. Either way their number
@@ -96,16 +99,18 @@ class PartitionedIndex:
         layout: Layout = Layout(),
         fine: bool = False,
     ):
-        train = train.select("sample_id", "label", "features")
-        train = checkpoint(_first_copies(train, max_k) if max_k else train)
+        train = train.select("sample_id", "label", _packed(width).alias("features"))
+        train = _stored(_first_copies(train, max_k) if max_k else train)
         count = train.count()
         self._width, self._layout = width, layout
         self._block_rows = max(1, min(layout.block_rows, layout.block_values // width))
         most = math.isqrt(count) // 4
         wanted = most if fine else min(2 * count // self._block_rows, most)
-        self._cells = fit_cells(train, max(wanted + 1, min(layout.min_cells, count)), width)
+        with small_batches(train.sparkSession):
+            self._cells = fit_cells(train, max(wanted + 1, min(layout.min_cells, count)), width)
 
-        self._train = checkpoint(train.withColumn("_at", self._place()).select("*", "_at.*"))
+        train = train.withColumnRenamed("features", "_packed")
+        self._train = _stored(train.withColumn("_at", self._place()).select("*", "_at.*"))
         extents = self._train.groupBy("cell").agg(F.count("*"), F.max("radius")).toArrow()
         self._sizes, self._radii = self._by_cell(extents, 1, 0), self._by_cell(extents, 2, np.nan)
         self._train = self._train.drop("_at", "radius")
@@ -114,7 +119,7 @@ class PartitionedIndex:
         """Answer the queries from each block within their ``LIMIT``, or from all without one."""
         if LIMIT not in queries.columns:
             queries = queries.withColumn(LIMIT, F.lit(math.inf))
-        return self._visit(self._routed(queries), comparison, schema)
+        return self._visit(self._routed(self._stored_queries(queries)), comparison, schema)
 
     def nearest(
         self, queries: DataFrame, k: int, group_by: str | None = None, reach: float = 1.0
@@ -127,7 +132,7 @@ class PartitionedIndex:
         """
         search = partial(NearestSearch, k=k, group_by=group_by)
         schema = _with_neighbors(queries.drop("features", GROUPS), self._train.schema)
-        at_home = checkpoint(queries.withColumn("_seen", self._place()["cell"]))
+        at_home = _stored(self._stored_queries(queries).withColumn("_seen", self._place()["cell"]))
         first_look = self._visit(
             at_home.withColumn("_route", F.array("_seen")),
             search,
@@ -135,10 +140,14 @@ class PartitionedIndex:
             first_shard_only=True,
         )
         bound = F.coalesce(F.get("neighbors", k - 1)["squared_distance"], F.lit(math.inf))
-        routed = self._routed(first_look.withColumn(LIMIT, bound), reach)
+        routed = self._routed(_stored(first_look.withColumn(LIMIT, bound)), reach)
         travels, returns_home = F.size("_route") > 0, F.array_contains("_route", F.col("_seen"))
-        carried = routed.where(travels & ~returns_home).select(schema.names)
-        found = self._visit(routed.drop("neighbors"), search, schema).union(carried)
+        # Every traveller keeps a row here, so the many visits that find nothing need none.
+        carried = routed.where(travels).withColumn(
+            "neighbors", F.when(~returns_home, F.col("neighbors"))
+        )
+        answers = self._visit(routed.drop("neighbors"), search, schema)
+        found = answers.where(F.size("neighbors") > 0).union(carried.select(schema.names))
         return routed.where(~travels).select(schema.names).union(merge_neighbors(found, k))
 
     def nearest_for_batch(
@@ -152,43 +161,50 @@ class PartitionedIndex:
         few = _collect_if_small(queries, max_values // self._width)
         if few is None or not self._sizes.any():
             return self.nearest(queries, k)
-        lane = queries.sparkSession.sparkContext.broadcast(few)
+        lane, width = queries.sparkSession.sparkContext.broadcast(few), self._width
         schema = _with_neighbors(queries.drop("features"), self._train.schema)
 
         def answer_from(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks:
-                answer = NearestSearch(pa.table(block), k)(lane.value)
+                answer = NearestSearch(_with_features(pa.table(block), width), k)(lane.value)
                 yield from answer.select(schema.names).to_batches()
 
         scanned = self._train.where(F.lit(len(few) > 0))
         return merge_neighbors(scanned.mapInArrow(answer_from, schema), k)
 
+    def _stored_queries(self, queries: DataFrame) -> DataFrame:
+        return _stored(queries.withColumn("_packed", _packed(self._width)).drop("features"))
+
     def _place(self) -> Column:
-        """Give the ``cell`` of a row's features, and their distance from its centre."""
-        cells = self._cells
+        """Give the ``cell`` of a row's packed features, and their distance from its centre."""
+        cells, width = self._cells, self._width
 
         def place(vectors: np.ndarray) -> pa.Array:
             homes = cells.home(vectors)
             radii = np.linalg.norm(vectors - cells.centers[homes], axis=1)
             return pa.StructArray.from_arrays([homes, radii], ["cell", "radius"])
 
-        return map_vectors(place, "cell int, radius double")
+        def on_batch(packed: pa.Array) -> pa.Array:
+            vectors = unpack(packed, width)
+            return pa.concat_arrays([place(vectors[part]) for part in row_slices(vectors)])
+
+        return F.arrow_udf(on_batch, "cell int, radius double")("_packed")
 
     def _routed(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
         """Store the queries with the cells within their ``LIMIT``, but for one wholly ``_seen``."""
         cells, radii, is_one_shard = self._cells, self._radii, self._sizes <= self._block_rows
-        step = _VISITS_AT_ONCE // len(cells) + 1
+        step, width = _VISITS_AT_ONCE // len(cells) + 1, self._width
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in (batch[part] for batch in batches for part in slices(len(batch), step)):
-                vectors, limits = to_matrix(rows["features"]), rows[LIMIT].to_numpy()
+                vectors, limits = unpack(rows["_packed"], width), rows[LIMIT].to_numpy()
                 query, cell = cells.reachable(vectors, limits * reach**2, radii)
                 if "_seen" in rows.column_names:
                     new = (cell != rows["_seen"].to_numpy()[query]) | ~is_one_shard[cell]
                     query, cell = query[new], cell[new]
                 yield rows.append_column("_route", to_ragged_lists(query, cell, len(rows)))
 
-        return checkpoint(queries.mapInArrow(route, f"{queries.schema.toDDL()}, _route array<int>"))
+        return _stored(queries.mapInArrow(route, f"{queries.schema.toDDL()}, _route array<int>"))
 
     def _visit(
         self,
@@ -198,30 +214,28 @@ class PartitionedIndex:
         first_shard_only: bool = False,
     ) -> DataFrame:
         """Compare each query with the shards of the cells on its ``_route``."""
-        # Aliases keep the two sides apart where both come from one table.
-        columns = (F.col(name).alias(name) for name in routed.drop("_route").columns)
-        visits = routed.select(*columns, F.explode("_route").alias("cell"))
+        visits = routed.select(*routed.drop("_route").columns, F.explode("_route").alias("cell"))
         visitors = self._by_cell(visits.groupBy("cell").count().toArrow(), 1, 0)
         tiles, tasks = self._tiles(visitors, first_shard_only)
 
-        def by_tile(rows: DataFrame, shard: Column, lane: Column) -> GroupedData:
+        def by_tile(rows: DataFrame, side: str, shard: Column, lane: Column) -> DataFrame:
             tile = F.col("_first_tile") + F.col("_shard") * F.col("_lanes") + F.col("_lane")
+            turn = 2 * tile + int(side == "query")
             return (
                 rows.join(F.broadcast(tiles), "cell")
                 .select("*", shard.alias("_shard"), lane.alias("_lane"))
                 .where("_shard < _used_shards")
-                .select(*rows.columns, tile.alias("_tile"))
-                .withColumn("_task", (F.col("_tile") % tasks).cast("int"))
-                .repartitionById(tasks, "_task")
-                .groupBy("_task", "_tile")
+                .select(turn.alias("turn"), F.struct(*rows.drop("cell").columns).alias(side))
             )
 
-        def answer_tile(block: pa.Table, lane: pa.Table) -> pa.Table:
-            return comparison(block)(lane).select(schema.names)
-
-        shard_tiles = by_tile(self._train, _one_of("_shards"), _each_of("_lanes"))
-        lane_tiles = by_tile(visits, _each_of("_used_shards"), _one_of("_lanes"))
-        answers = shard_tiles.cogroup(lane_tiles).applyInArrow(answer_tile, schema)
+        shard_tiles = by_tile(self._train, "example", _one_of("_shards"), _each_of("_lanes"))
+        lane_tiles = by_tile(visits, "query", _each_of("_used_shards"), _one_of("_lanes"))
+        answers = (
+            shard_tiles.unionByName(lane_tiles, allowMissingColumns=True)
+            .repartitionById(tasks, (F.shiftright("turn", 1) % tasks).cast("int"))
+            .sortWithinPartitions("turn")
+            .mapInArrow(partial(_answer_tiles, comparison, self._width, schema.names), schema)
+        )
         return answers.where(F.lit(bool(visitors.any())))
 
     def _tiles(self, visitors: np.ndarray, first_shard_only: bool) -> tuple[DataFrame, int]:
@@ -273,6 +287,56 @@ def merge_neighbors(found: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _answer_tiles(
+    comparison: Comparison, width: int, names: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Answer tile after tile. The examples of tile N come in turn 2N, its queries in the next."""
+
+    def table_of(parts: list[pa.StructArray]) -> pa.Table:
+        return _with_features(pa.Table.from_struct_array(pa.chunked_array(parts)), width)
+
+    for _, runs in groupby(_turns(batches), lambda run: run[0] // 2):
+        examples, answer = [], None
+        for turn, rows in runs:
+            if turn % 2 == 0:
+                examples.append(rows["example"])
+                continue
+            if answer is None:
+                block = table_of(examples or [rows["example"][:0]]).drop_columns("_packed")
+                examples.clear()
+                answer = comparison(block)
+                del block
+            for part in slices(len(rows), _QUERIES_AT_ONCE):
+                yield from answer(table_of([rows["query"][part]])).select(names).to_batches()
+
+
+def _turns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut batches that are sorted by ``turn`` wherever it changes."""
+    for batch in batches:
+        runs = np.unique(batch["turn"].to_numpy(), return_index=True, return_counts=True)
+        for turn, start, length in zip(*runs):
+            yield turn, batch.slice(start, length)
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Store the result of a Python step. Two such steps in one task would need a worker each."""
+    with small_batches(rows.sparkSession):
+        return checkpoint(rows)
+
+
+def _packed(width: int) -> Column:
+    def checked(vectors: np.ndarray) -> pa.Array:
+        if vectors.shape[1] != width:
+            raise ValueError(f"Vectors must have {width} features, not {vectors.shape[1]}")
+        return pack(vectors)
+
+    return map_vectors(checked, "binary")
+
+
+def _with_features(rows: pa.Table, width: int) -> pa.Table:
+    return rows.append_column("features", to_lists(unpack(rows["_packed"], width)))
+
+
 def _first_copies(train: DataFrame, k: int) -> DataFrame:
     """Keep the ``k`` lowest ids of each vector. Tasks make that cut before the shuffle too."""
     same_vector = Window.partitionBy(F.xxhash64("features"), "features").orderBy("sample_id")

@@ -18,6 +18,7 @@ from trendlearn.digits import MAX_PIXEL, PIXELS
 from trendlearn.kernels.arrays import slices, to_lists, to_matrix
 from trendlearn.models.batches import map_vectors, sum_matrices
 from trendlearn.models.storage import Storable
+from trendlearn.session import small_batches
 
 # Published values below these are rounding noise, and are given as 0.
 NEGLIGIBLE_LOADING = 1e-9
@@ -137,7 +138,8 @@ def fit_components(examples: DataFrame, dimension: int, width: int = PIXELS) ->
         extended = _with_ones(to_matrix(batch["features"]))
         return extended.T @ extended
 
-    sums = sum_matrices(examples.select("features"), moments, (width + 1, width + 1))
+    with small_batches(examples.sparkSession):
+        sums = sum_matrices(examples.select("features"), moments, (width + 1, width + 1))
     count, mean, covariance = _covariance(sums)
     variances, directions = np.linalg.eigh(covariance)
     return Components(
