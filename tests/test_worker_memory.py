@@ -41,3 +41,7 @@ def test_updating_a_stored_classifier(in_small_batches):
     changes = in_small_batches("knn_training_update_job")
     right = "old_prediction = sample_id % 10 AND new_prediction = old_prediction"
     assert changes.where(f"{right} AND new_neighbors = 2").count() == IMAGES
+
+
+def test_measuring_neighbor_searches(in_small_batches):
+    assert {run.correct for run in in_small_batches("knn_resource_study").collect()} == {IMAGES}
