@@ -10,6 +10,7 @@ from tests.support import brute_force
 from trendlearn.kernels.arrays import to_lists, to_matrix
 from trendlearn.kernels.cells import Cells
 from trendlearn.kernels.comparisons import GROUPS, LIMIT, CloserCount, DistanceTotals, NearestSearch
+from trendlearn.kernels.distances import PointSet
 
 SHAPES = {
     "scattered": lambda random, shape: random.normal(0, 100, shape),
@@ -118,3 +119,33 @@ def test_cells_beyond_their_border_or_radius_are_skipped(limit, radius, expected
 def test_ragged_or_null_vectors_are_refused(vectors):
     with pytest.raises(ValueError):
         to_matrix(pa.array(vectors))
+
+
+def near_a_subspace(random, shape):
+    flat = random.normal(0, 10, (shape[0], 6)) @ random.normal(0, 1, (6, shape[1]))
+    return np.clip(128 + flat, 0, 255).astype(np.uint8)
+
+
+def assert_exact_at_the_limit(vectors):
+    """Search with each query's limit at the very distance of its fifth neighbour."""
+    points, queries = vectors[20:], vectors[:30]
+    squared = np.stack([np.square(points - row.astype(float)).sum(axis=1) for row in queries])
+    found = PointSet(points).nearest(queries, 5, np.sort(squared)[:, 4])
+    assert found.point.tolist() == np.argsort(squared, kind="stable")[:, :5].ravel().tolist()
+
+
+@pytest.mark.parametrize("make", [*SHAPES.values(), near_a_subspace])
+def test_wide_vectors_lose_no_neighbor(make):
+    assert_exact_at_the_limit(make(np.random.default_rng(0), (2500, 300)))
+
+
+def test_wide_vectors_are_ruled_out_by_short_products(monkeypatch):
+    widths, estimate = [], PointSet.estimate
+
+    def recorded(points, queries, dtype):
+        widths.append(queries.shape[1])
+        return estimate(points, queries, dtype)
+
+    monkeypatch.setattr(PointSet, "estimate", recorded)
+    assert_exact_at_the_limit(near_a_subspace(np.random.default_rng(0), (2500, 784)))
+    assert max(widths) < 784 / 10

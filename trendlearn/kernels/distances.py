@@ -3,14 +3,17 @@
 Matrix products give all squared distances of a tile quickly, but only up to a rounding error. They
 are used to rule pairs out, with that error as a margin. The few pairs that remain are measured
 directly, so the result is what measuring every pair would give.
+
+Wide vectors are first compared by short outlines, which are never farther apart than the vectors.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from trendlearn.kernels.arrays import place_in_run, slices
+from trendlearn.kernels.arrays import place_in_run, row_slices, slices
 
 # A tile of this many points and queries stays within the processor's cache.
 TILE_POINTS = 2048
@@ -19,6 +22,11 @@ TILE_QUERIES = 256
 _LONGEST_RUN = 32
 _MEASURED_VALUES = 2**18
 
+_OUTLINE_DIRECTIONS = 64
+_OUTLINE_FIT_POINTS = 1024
+# Measuring more than this share of the pairs costs more than estimating all of them in full.
+_OUTLINE_MAX_SHARE = 1 / 64
+
 
 class Matches(NamedTuple):
     """Pairs of a query and a point, by their row numbers, with their squared distance."""
@@ -76,7 +84,9 @@ class PointSet:
         found = []
         for part in slices(len(queries), TILE_QUERIES):
             chunk, limit = queries[part], limits[part]
-            candidates = self._candidates(chunk, k, limit, np.float32)
+            candidates = self._outline_candidates(chunk, limit)
+            if candidates is None:
+                candidates = self._candidates(chunk, k, limit, np.float32)
             if candidates is None:
                 candidates = self._candidates(chunk, k, limit, np.float64)
             query, point, _ = candidates
@@ -92,6 +102,49 @@ class PointSet:
         lifted[:, -2] = np.einsum("ij,ij->i", centred, centred)
         return lifted
 
+    @cached_property
+    def _directions(self) -> np.ndarray:
+        """Orthonormal directions in which the points vary much. Any would give the same result."""
+        some = self.points[:: len(self.points) // _OUTLINE_FIT_POINTS] - self._origin
+        directions = some[:_OUTLINE_DIRECTIONS].T
+        for _ in range(2):
+            directions, _ = np.linalg.qr(some.T @ (some @ directions))
+        return directions
+
+    @cached_property
+    def _outlines(self) -> tuple["PointSet", float]:
+        """The outlines of the points, and the length of the longest."""
+        outlines = self._outline(self.points)
+        return PointSet(outlines), np.sqrt(np.vecdot(outlines, outlines).max())
+
+    def _outline(self, vectors: np.ndarray) -> np.ndarray:
+        """Give each vector's coordinates along the directions, and the length of the rest."""
+        outlines = np.empty((len(vectors), _OUTLINE_DIRECTIONS + 1))
+        for part in row_slices(vectors):
+            centred = vectors[part] - self._origin
+            along = centred @ self._directions
+            rest = np.vecdot(centred, centred) - np.vecdot(along, along)
+            outlines[part, :-1], outlines[part, -1] = along, np.sqrt(np.maximum(rest, 0))
+        return outlines
+
+    def _outline_candidates(self, queries: np.ndarray, limits: np.ndarray) -> Matches | None:
+        """Keep the pairs whose outlines are within the limit; None if that saves no work."""
+        count, width = self.points.shape
+        if width < 4 * _OUTLINE_DIRECTIONS or count < _OUTLINE_FIT_POINTS or np.isinf(limits).any():
+            return None
+        (points, longest), outlines = self._outlines, self._outline(queries)
+        margin, tiles = points.estimate(outlines, np.float32)
+        # The length of the rest is the root of a difference, and so has half the usual precision.
+        span = np.linalg.norm(outlines, axis=1) + longest
+        bounds = limits + margin + 8 * np.sqrt(width * np.finfo(float).eps) * span**2
+        room, hits = _OUTLINE_MAX_SHARE * count * len(queries), []
+        for part, tile in tiles:
+            hits.append(entries_within(tile, part.start, bounds))
+            room -= len(hits[-1].query)
+            if room < 0:
+                return None
+        return Matches.concat(hits)
+
     def _candidates(
         self, queries: np.ndarray, k: int, limits: np.ndarray, dtype: type
     ) -> Matches | None:
