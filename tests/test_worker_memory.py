@@ -5,9 +5,11 @@ import pyarrow as pa
 import pytest
 
 from tests.support.batches import IMAGES, refuse_large_batches, write_images
+from trendlearn.jobs.sweeps import _side_by_side
 from trendlearn.kernels.arrays import pack, unpack
 from trendlearn.models.neighbor_index import PartitionedIndex
 from trendlearn.plans.catalog import all_queries
+from trendlearn.session import small_batches
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +47,15 @@ def test_updating_a_stored_classifier(in_small_batches):
 
 def test_measuring_neighbor_searches(in_small_batches):
     assert {run.correct for run in in_small_batches("knn_resource_study").collect()} == {IMAGES}
+
+
+def test_no_fit_ends_the_small_batches_of_those_beside_it(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def fit(_):
+        with small_batches(spark):
+            during = spark.conf.get(key)
+        return spark.conf.get(key) == during
+
+    assert all(_side_by_side(spark, fit, range(4)).values())
+    assert spark.conf.get(key, None) is None

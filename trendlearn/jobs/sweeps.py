@@ -21,6 +21,7 @@ from trendlearn.models.neighbor_index import PartitionedIndex
 from trendlearn.models.pca import fit_components
 from trendlearn.operators import metrics
 from trendlearn.operators.distribution import spread, union_all
+from trendlearn.session import small_batches
 from trendlearn.workspace import checkpoint
 
 Setting = TypeVar("Setting")
@@ -150,7 +151,8 @@ def _side_by_side(
     spark: SparkSession, fit: Callable[[Setting], Result], settings: Sequence[Setting]
 ) -> dict[Setting, Result]:
     """Run independent fits from several threads, so that one fills the pauses of another."""
-    with ThreadPoolExecutor(_MAX_PARALLEL_FITS) as pool:
+    # The threads share the session's settings, so none may end the small batches of another.
+    with small_batches(spark), ThreadPoolExecutor(_MAX_PARALLEL_FITS) as pool:
         futures = {
             setting: pool.submit(inheritable_thread_target(spark)(fit), setting)
             for setting in settings
