@@ -59,3 +59,7 @@ def test_no_fit_ends_the_small_batches_of_those_beside_it(spark):
 
     assert all(_side_by_side(spark, fit, range(4)).values())
     assert spark.conf.get(key, None) is None
+
+
+def test_classifying_files_by_naive_bayes(in_small_batches):
+    assert in_small_batches("naive_bayes_pca_job").where("prediction = label").count() == IMAGES

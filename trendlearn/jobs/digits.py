@@ -24,6 +24,7 @@ from trendlearn.models.pca import fit_components
 from trendlearn.operators import metrics, reports
 from trendlearn.operators.distribution import persisted, spread
 from trendlearn.operators.examples import usable_examples
+from trendlearn.session import small_batches
 from trendlearn.sources import matrix_csv
 from trendlearn.sources.lines import DATASETS, LINE_KEY, read_line_sets, read_lines
 from trendlearn.sources.quarantine import accepted, rejected
@@ -256,7 +257,8 @@ def _classify(parsed: DataFrame, trainer: classifiers.Trainer, output: JobOutput
 
 
 def _write_predictions(predictions: DataFrame, output: JobOutput) -> DataFrame:
-    return output.write_table(predictions.select("sample_id.*", "label", "prediction"))
+    with small_batches(predictions.sparkSession):
+        return output.write_table(predictions.select("sample_id.*", "label", "prediction"))
 
 
 def _split_faults(parsed: DataFrame, files: SplitFiles) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trendlearn.digits import PIXELS, SMOOTHING
 from trendlearn.kernels.arrays import to_lists, to_matrix
 from trendlearn.models.linear import LinearClassifier
+from trendlearn.session import small_batches
 
 
 def class_totals(examples: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def with_parameters(totals: DataFrame, smoothing: float = SMOOTHING) -> DataFram
 
 def to_classifier(parameters: DataFrame, width: int = PIXELS) -> LinearClassifier:
     """Collect the parameters, one row for each label and feature, into a classifier."""
-    rows = parameters.select("label", "feature", "log_prior", "log_theta").toArrow()
+    with small_batches(parameters.sparkSession):
+        rows = parameters.select("label", "feature", "log_prior", "log_theta").toArrow()
     rows = rows.sort_by([("label", "ascending"), ("feature", "ascending")])
     return LinearClassifier(
         labels=rows["label"].to_numpy()[::width],
