@@ -49,6 +49,10 @@ def test_measuring_neighbor_searches(in_small_batches):
     assert {run.correct for run in in_small_batches("knn_resource_study").collect()} == {IMAGES}
 
 
+def test_classifying_files_by_neighbors(in_small_batches):
+    assert sum(row.tp for row in in_small_batches("knn_labeled_files_job").collect()) == IMAGES
+
+
 def test_no_fit_ends_the_small_batches_of_those_beside_it(spark):
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
 
