@@ -1,15 +1,19 @@
 """Python workers hold a bounded part of a task's rows, however many the task has."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.support.batches import IMAGES, refuse_large_batches, write_images
+from trendlearn.jobs.costs import knn_costs
 from trendlearn.jobs.sweeps import _side_by_side
 from trendlearn.kernels.arrays import pack, unpack
-from trendlearn.models.neighbor_index import PartitionedIndex
+from trendlearn.models.neighbor_index import Layout, PartitionedIndex, _answer_tiles
 from trendlearn.plans.catalog import all_queries
 from trendlearn.session import small_batches
+from trendlearn.sources.tables import read_test, read_train
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +53,34 @@ def test_measuring_neighbor_searches(in_small_batches):
     assert {run.correct for run in in_small_batches("knn_resource_study").collect()} == {IMAGES}
 
 
+def test_measuring_searches_in_many_dimensions(spark, images_dir, monkeypatch):
+    refuse_large_batches(monkeypatch)
+    # With small blocks, queries visit further shards after their first look, as in large sets.
+    monkeypatch.setattr("trendlearn.jobs.costs.Layout", partial(Layout, block_rows=100))
+    train, test = read_train(spark, images_dir), read_test(spark, images_dir)
+    assert knn_costs(train, test, [400], [1], [1]).first().correct == IMAGES
+
+
+def test_a_block_does_not_keep_the_batches_that_it_came_in():
+    rows, width, parts = 500, 50, 20
+
+    def batch(turn):
+        columns = [np.arange(rows), pack(np.ones((rows, width)))]
+        side = pa.StructArray.from_arrays(columns, ["sample_id", "_packed"])
+        sent = pa.record_batch({"turn": np.full(rows, turn), "example": side, "query": side})
+        return pa.ipc.read_record_batch(sent.serialize(), sent.schema)
+
+    def comparison(block):
+        held = pa.total_allocated_bytes() - at_start
+        return lambda queries: pa.table({"examples": [len(block)], "held": [held]})
+
+    at_start = pa.total_allocated_bytes()
+    batches = map(batch, [0] * parts + [1])
+    (answer,) = _answer_tiles(comparison, width, ["examples", "held"], batches)
+    assert answer["examples"].to_pylist() == [rows * parts]
+    assert answer["held"][0].as_py() < 3 * batch(0).nbytes
+
+
 def test_classifying_files_by_neighbors(in_small_batches):
     assert sum(row.tp for row in in_small_batches("knn_labeled_files_job").collect()) == IMAGES
 

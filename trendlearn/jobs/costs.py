@@ -20,6 +20,7 @@ from trendlearn.models.neighbor_index import Layout, PartitionedIndex
 from trendlearn.models.neighbors import with_vote
 from trendlearn.models.pca import fit_components
 from trendlearn.operators import metrics
+from trendlearn.session import small_batches
 from trendlearn.sources import event_log
 from trendlearn.workspace import materialize, scratch_path
 
@@ -137,7 +138,8 @@ class _Study:
 
 
 def _score_search(index: PartitionedIndex, queries: DataFrame, k: int) -> dict[str, int]:
-    return _score(with_vote(index.nearest(queries, k)))
+    with small_batches(queries.sparkSession):
+        return _score(with_vote(index.nearest(queries, k)))
 
 
 def _score(predictions: DataFrame) -> dict[str, int]:

@@ -303,6 +303,8 @@ def _answer_tiles(
                 continue
             if answer is None:
                 block = table_of(examples or [rows["example"][:0]]).drop_columns("_packed")
+                # A batch's columns share one buffer, so ids that are not copied keep all of it.
+                block = block.combine_chunks()
                 examples.clear()
                 answer = comparison(block)
                 del block
