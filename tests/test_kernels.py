@@ -1,5 +1,7 @@
 """The block comparisons give what measuring every pair gives."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -149,3 +151,18 @@ def test_wide_vectors_are_ruled_out_by_short_products(monkeypatch):
     monkeypatch.setattr(PointSet, "estimate", recorded)
     assert_exact_at_the_limit(near_a_subspace(np.random.default_rng(0), (2500, 784)))
     assert max(widths) < 784 / 10
+
+
+def test_memory_does_not_grow_with_the_number_of_equally_near_points():
+    def peak_bytes(count):
+        corners = PointSet(np.random.default_rng(0).choice([-1.0, 1.0], (count, 30)))
+        tracemalloc.start()
+        try:
+            found = corners.nearest(np.zeros((100, 30)), 5, np.full(100, np.inf))
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        assert found.point.tolist() == [0, 1, 2, 3, 4] * 100
+        return peak
+
+    assert peak_bytes(25_000) < 1.5 * peak_bytes(5_000)

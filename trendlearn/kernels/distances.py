@@ -84,15 +84,12 @@ class PointSet:
         found = []
         for part in slices(len(queries), TILE_QUERIES):
             chunk, limit = queries[part], limits[part]
-            candidates = self._outline_candidates(chunk, limit)
-            if candidates is None:
-                candidates = self._candidates(chunk, k, limit, np.float32)
-            if candidates is None:
-                candidates = self._candidates(chunk, k, limit, np.float64)
-            query, point, _ = candidates
-            squared = self.measure(chunk, query, point)
-            measured = Matches(query + part.start, point, squared)
-            found.append(measured.select(squared <= limit[query]).closest(k))
+            closest = Matches.concat([])
+            for query, point, _ in self._candidates(chunk, k, limit):
+                squared = self.measure(chunk, query, point)
+                within = Matches(query + part.start, point, squared).select(squared <= limit[query])
+                closest = Matches.concat([closest, within]).closest(k)
+            found.append(closest)
         return Matches.concat(found)
 
     def _lift(self, vectors: np.ndarray, dtype: type) -> np.ndarray:
@@ -145,29 +142,46 @@ class PointSet:
                 return None
         return Matches.concat(hits)
 
-    def _candidates(
-        self, queries: np.ndarray, k: int, limits: np.ndarray, dtype: type
-    ) -> Matches | None:
+    def _candidates(self, queries: np.ndarray, k: int, limits: np.ndarray) -> Iterator[Matches]:
+        """Give the pairs that cannot be ruled out: at once if they are few, else tile by tile.
+
+        No estimate rules out equally near points, and a query may have a whole block of them.
+        """
+        few = self._outline_candidates(queries, limits)
+        if few is None:
+            few = self._few_candidates(queries, k, limits)
+        if few is None:
+            yield from (hits for hits, _ in self._tile_candidates(queries, k, limits, np.float64))
+        else:
+            yield few
+
+    def _few_candidates(self, queries: np.ndarray, k: int, limits: np.ndarray) -> Matches | None:
         """Rule out all but a few points for each query.
 
         Returns None if single precision cannot tell a crowd of nearly equal points apart.
         """
+        room, found = _LONGEST_RUN * k * len(queries), []
+        for hits, bounds in self._tile_candidates(queries, k, limits, np.float32):
+            found.append(hits)
+            room -= len(hits.query)
+            if room < 0:
+                return None
+        candidates = Matches.concat(found)
+        return candidates.select(candidates.squared <= bounds[candidates.query])
+
+    def _tile_candidates(
+        self, queries: np.ndarray, k: int, limits: np.ndarray, dtype: type
+    ) -> Iterator[tuple[Matches, np.ndarray]]:
+        """Give each tile's pairs within the bounds that the tiles so far set, and those bounds."""
         margin, tiles = self.estimate(queries, dtype)
         run = min(max(1, min(len(self.points), TILE_POINTS) // (8 * k)), _LONGEST_RUN)
-        room = _LONGEST_RUN * k * len(queries) if dtype is np.float32 else np.inf
         best = np.full((k, len(queries)), np.inf, dtype)
-        hits = []
         for part, tile in tiles:
             # The minima of k different runs belong to k different points, so they bound the k-th.
             minima = _run_minima(tile, run)
             best = np.partition(np.vstack([best, minima]), k - 1, axis=0)[:k]
             bounds = np.minimum(best[-1] + margin, limits) + margin
-            hits.append(entries_within(tile, part.start, bounds, run, minima))
-            room -= len(hits[-1].query)
-            if room < 0:
-                return None
-        candidates = Matches.concat(hits)
-        return candidates.select(candidates.squared <= bounds[candidates.query])
+            yield entries_within(tile, part.start, bounds, run, minima), bounds
 
 
 def entries_within(
